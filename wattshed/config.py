@@ -73,6 +73,7 @@ class Settings:
     forecast_origin: datetime = datetime(2026, 9, 11, 23)
     splits: Splits = Splits()
     load_model: Boosting = Boosting()
+    residual_model: Boosting = Boosting(trees=12, learning_rate=0.25, loss="absolute")
     city_model: Boosting = Boosting(trees=36, depth=6, learning_rate=0.05, loss="absolute", seed=20260915)
     portal_model: Boosting = Boosting(trees=30, depth=5, learning_rate=0.05, loss="absolute", seed=20260915)
     demand_model: Factorization = Factorization()

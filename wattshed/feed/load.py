@@ -56,7 +56,8 @@ class Span(NamedTuple):
 EMPTY_SPAN = Span(0, -1)
 
 
-def _allocated(sessions: DataFrame, width: int) -> DataFrame:
+def allocated(sessions: DataFrame, width: int) -> DataFrame:
+    """Sessions repeated per ``cell`` of ``width`` seconds, with their shares as ``load_kwh`` and ``revenue``."""
     shares = {"load_kwh": "kwh_total", "revenue": "charging_fees"}
     return allocate(sessions, epoch_seconds("created"), epoch_seconds("ended"), width, shares)
 
@@ -67,7 +68,7 @@ def session_allocation(sessions: DataFrame) -> DataFrame:
     Energy flows evenly, so the running sums follow from the time elapsed and need no window.
     """
     elapsed = f"least((cell + 1) * {QUARTER} - unix_timestamp(created), duration_seconds) / duration_seconds"
-    return _allocated(sessions, QUARTER).select(
+    return allocated(sessions, QUARTER).select(
         "session_id",
         "station_id",
         cell_start(F.col("cell"), QUARTER).alias("record_time"),
@@ -112,7 +113,7 @@ def _cell_parts(feed: CleanFeed, span: Span, width: int, state: tuple[str, ...])
     """The span's empty grid, its sessions' shares and its snapshots' ``state``, each by station and cell."""
     start, end = span.bounds()
     sessions = feed.sessions.where((F.col("ended") > start) & (F.col("created") < end))
-    shares = _allocated(sessions, width).where(F.col("cell").between(*span.cells(width)))
+    shares = allocated(sessions, width).where(F.col("cell").between(*span.cells(width)))
     snapshots = feed.snapshots.where((F.col("record_time") >= start) & (F.col("record_time") < end))
     return [
         explode_range(feed.stations.select("station_id"), *span.cells(width), "cell", spread=True),

@@ -27,13 +27,6 @@ def _sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return RawFeed.from_tables(spark, data_dir).sessions()
 
 
-def _latest_day(feed: CleanFeed) -> tuple:
-    """The hourly load of the latest data day alone, and that day."""
-    spark = feed.stations.sparkSession
-    span, day = concurrently(spark, lambda: load.load_span(feed), lambda: reports.latest_data_day(feed.snapshots))
-    return load.hourly_load(feed, span.on(day)), day
-
-
 def ingest_raw_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliver the feed as CSV and land it in the raw layer, twice; the second time changes nothing."""
     lake, folder = Lake(spark), delivery.export_delivery(spark, data_dir)
@@ -158,19 +151,19 @@ def build_load_layer(spark: SparkSession, data_dir: str) -> DataFrame:
 def operation_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Network totals for the latest data day."""
     feed = _clean(spark, data_dir)
-    return reports.overview(feed, *_latest_day(feed))
+    return reports.overview(feed, *reports.latest_day_load(feed))
 
 
 def station_health_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stations ranked by health on the latest data day, with alerts for queues and faults."""
     feed = _clean(spark, data_dir)
-    return reports.health_rank(reports.station_health(feed.stations, *_latest_day(feed)))
+    return reports.health_rank(reports.station_health(feed.stations, *reports.latest_day_load(feed)))
 
 
 def district_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest data day's energy, capacity and congestion per district."""
     feed = _clean(spark, data_dir)
-    return reports.district_summary(reports.station_health(feed.stations, *_latest_day(feed)))
+    return reports.district_summary(reports.station_health(feed.stations, *reports.latest_day_load(feed)))
 
 
 def operation_trend(spark: SparkSession, data_dir: str) -> DataFrame:

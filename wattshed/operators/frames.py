@@ -6,7 +6,7 @@ from collections.abc import Iterable, Sequence
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -25,6 +25,15 @@ def with_scalars(rows: DataFrame, *summaries: DataFrame) -> DataFrame:
     return rows.withColumns(packed).select("*", *(f"{name}.*" for name in packed)).drop(*packed)
 
 
+def with_overall(summary: DataFrame, *aggregates: Column) -> DataFrame:
+    """Add aggregates over all rows to every row, without computing ``summary`` twice.
+
+    The rows meet in one task, so their number must be bounded by design: one per day, say.
+    """
+    packed = summary.agg(F.collect_list(F.struct("*")).alias("_rows"), *aggregates)
+    return packed.select(F.inline("_rows"), *packed.columns[1:])
+
+
 def join_nulls_equal(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join on ``keys`` so that null matches null, keeping the left side's key columns."""
     renamed = {key: f"_right_{key}" for key in keys}

@@ -9,6 +9,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, MapType, StructType
 
 from wattshed.runtime import for_each
 from wattshed.sources.files import utc_now
@@ -17,6 +18,35 @@ from wattshed.sources.lake import Version
 SCHEMA_VERSION = "1.0"
 INLINE_ROWS = 10_000
 KEEP_NULLS = {"ignoreNullFields": "false"}
+USER_FIELDS = frozenset({"user_id", "model_id"})
+
+
+class NamesUsers(ValueError):
+    """Content that is meant to be published holds user ids."""
+
+
+def field_names(content: Any) -> set[str]:
+    """The names of all columns and keys in a document's content, at any depth."""
+    match content:
+        case DataFrame():
+            return field_names(content.schema)
+        case StructType():
+            return field_names({field.name: field.dataType for field in content.fields})
+        case ArrayType():
+            return field_names(content.elementType)
+        case MapType():
+            return field_names(content.valueType)
+        case Mapping():
+            return {*content, *field_names(list(content.values()))}
+        case list() | tuple():
+            return {name for entry in content for name in field_names(entry)}
+    return set()
+
+
+def require_anonymous(content: Any) -> None:
+    """Refuse content with a field that identifies users."""
+    if found := field_names(content) & USER_FIELDS:
+        raise NamesUsers(f"content to be published holds {', '.join(sorted(found))}")
 
 
 def _table_section(version: Version, name: str, rows: DataFrame, inline_rows: int) -> dict:

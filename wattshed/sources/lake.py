@@ -145,6 +145,11 @@ class Lake:
         """Keep a record in this run's audit folder."""
         self.files.write_json(f"{self.audit_folder}/{name}.json", {"run_id": self.run_id} | record)
 
+    def read_audit(self, name: str) -> dict | None:
+        """A record in this run's audit folder, if there is one."""
+        path = f"{self.audit_folder}/{name}.json"
+        return self.files.read_json(path) if self.files.exists(path) else None
+
     def stamp(self, rows: DataFrame) -> DataFrame:
         """Add the run id and the time of writing (UTC) to every row."""
         return rows.withColumns({"run_id": F.lit(self.run_id), "written_at": time_literal(utc_now())})

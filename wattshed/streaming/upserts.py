@@ -1,0 +1,79 @@
+"""A Parquet table that a stream can upsert into."""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from wattshed.operators.frames import join_nulls_equal, small_table, union_all
+from wattshed.sources.files import Files
+
+COMPACT_EVERY = 20
+
+
+class UpsertTable:
+    """Each batch adds a folder of changed rows, and reading keeps the latest change per ``key``.
+
+    A batch therefore costs what it changes, not what the table holds. Its commit record, written
+    last, lists the folders that make up the table. A batch that is run again after a crash either
+    finds its record and does nothing, or writes a fresh folder, so no row counts twice.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, columns: str, key: Sequence[str], compact_every: int = COMPACT_EVERY) -> None:
+        self._spark = spark
+        self._files = Files(spark, folder)
+        self._folder = folder
+        self._columns = columns
+        self._key = list(key)
+        self._compact_every = compact_every
+
+    def read(self, before_batch: int | None = None, matching: DataFrame | None = None) -> DataFrame:
+        """The table now, or as it was before a batch.
+
+        ``matching`` keeps the rows that agree with it in some of the key's columns, and does so
+        before changes are merged.
+        """
+        return self._merged(self._parts(before_batch), matching)
+
+    def upsert(self, rows: DataFrame, batch_id: int, deleted: DataFrame | None = None) -> None:
+        """Insert or replace ``rows``, and remove those keys of ``deleted`` that are not among them."""
+        if self._files.exists(self._commit(batch_id)):
+            return
+        changes = [self._as_change(rows, batch_id)]
+        if deleted is not None:
+            changes.append(self._as_change(deleted.select(*self._key), batch_id, live=False))
+        parts = [*self._parts(batch_id), self._write(union_all(changes), batch_id)]
+        if len(parts) > self._compact_every:
+            parts = [self._write(self._as_change(self._merged(parts), batch_id), batch_id)]
+        self._files.write_json(self._commit(batch_id), {"parts": parts})
+
+    @staticmethod
+    def _as_change(rows: DataFrame, batch_id: int, live: bool = True) -> DataFrame:
+        """Odd revisions are rows and even ones deletions, so that within a batch a row beats its deletion."""
+        return rows.withColumn("revision", F.lit(2 * batch_id + live).cast("bigint"))
+
+    def _merged(self, parts: list[str], matching: DataFrame | None = None) -> DataFrame:
+        if not parts:
+            return small_table(self._spark, [], self._columns)
+        changes = self._spark.read.schema(f"{self._columns}, revision bigint").parquet(*(f"{self._folder}/{part}" for part in parts))
+        names = changes.columns[:-1]
+        if matching is not None:
+            changes = join_nulls_equal(changes, matching, matching.columns, "left_semi")
+        latest = (F.expr(f"max_by({name}, revision) as {name}") for name in names if name not in self._key)
+        return changes.groupBy(*self._key).agg(F.max("revision").alias("revision"), *latest).where("revision % 2 = 1").selectExpr(*names)
+
+    def _write(self, changes: DataFrame, batch_id: int) -> str:
+        part = f"parts/{batch_id:012d}-{uuid.uuid4().hex[:8]}"
+        changes.write.parquet(f"{self._folder}/{part}")
+        return part
+
+    def _commit(self, batch_id: int) -> str:
+        return f"{self._folder}/commits/{batch_id:012d}.json"
+
+    def _parts(self, before_batch: int | None) -> list[str]:
+        committed = (int(name.removesuffix(".json")) for name in self._files.names_in(f"{self._folder}/commits"))
+        earlier = [batch_id for batch_id in committed if before_batch is None or batch_id < before_batch]
+        return self._files.read_json(self._commit(max(earlier)))["parts"] if earlier else []
