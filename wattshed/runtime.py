@@ -30,6 +30,7 @@ SESSION_DEFAULTS = {
 }
 
 _shared_folder_lock = threading.Lock()
+_own_scratch_name = f"wattshed-{uuid.uuid4().hex}"
 
 
 def build_session(app_name: str = "wattshed", master: str | None = None, conf: dict | None = None) -> SparkSession:
@@ -59,8 +60,15 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """An unused path in this application's part of the shared folder."""
-    return f"{shared_folder(spark)}/wattshed-{spark.sparkContext.applicationId}/{label}-{uuid.uuid4().hex[:12]}"
+    """An unused path in the part of the shared folder that this process makes for itself."""
+    return f"{shared_folder(spark)}/{_own_scratch_name}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def discard_scratch(spark: SparkSession) -> None:
+    """Remove the scratch folder that this process made, and nothing else. Call it once all results are used."""
+    context = spark.sparkContext
+    own_folder = context._jvm.org.apache.hadoop.fs.Path(shared_folder(spark), _own_scratch_name)
+    own_folder.getFileSystem(context._jsc.hadoopConfiguration()).delete(own_folder, True)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

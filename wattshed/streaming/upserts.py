@@ -18,8 +18,9 @@ class UpsertTable:
     """Each batch adds a folder of changed rows, and reading keeps the latest change per ``key``.
 
     A batch therefore costs what it changes, not what the table holds. Its commit record, written
-    last, lists the folders that make up the table. A batch that is run again after a crash either
-    finds its record and does nothing, or writes a fresh folder, so no row counts twice.
+    last, lists the folders that make up the table. A batch that is run again after a crash writes
+    a fresh folder in place of its first, so no row counts twice. It cannot simply be skipped,
+    because a stateful query saves its state only while its rows are being consumed.
     """
 
     def __init__(self, spark: SparkSession, folder: str, columns: str, key: Sequence[str], compact_every: int = COMPACT_EVERY) -> None:
@@ -40,8 +41,6 @@ class UpsertTable:
 
     def upsert(self, rows: DataFrame, batch_id: int, deleted: DataFrame | None = None) -> None:
         """Insert or replace ``rows``, and remove those keys of ``deleted`` that are not among them."""
-        if self._files.exists(self._commit(batch_id)):
-            return
         changes = [self._as_change(rows, batch_id)]
         if deleted is not None:
             changes.append(self._as_change(deleted.select(*self._key), batch_id, live=False))
