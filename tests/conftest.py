@@ -15,7 +15,6 @@ TEST_SESSION = {
     # A zone with daylight saving, so that any result that depends on the session's zone fails.
     "spark.sql.session.timeZone": "America/Denver",
     "spark.sql.shuffle.partitions": "8",
-    "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
     "spark.driver.memory": "8g",
     # Test inputs are too small for the optimizing compiler to repay its time.
     "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",

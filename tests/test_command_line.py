@@ -4,6 +4,7 @@ import pytest
 
 from tests.support import assert_same_rows, stated, tuples
 from wattshed import cli
+from wattshed.booking.reservations import RESERVATIONS
 from wattshed.feed import load
 from wattshed.plans import audit
 from wattshed.plans.nightly import STAGES
@@ -21,9 +22,13 @@ def test_every_query_is_listed_with_its_purpose(capsys):
     assert len(lines) == len(cli.named_queries()) and all(line.endswith(".") for line in lines)
 
 
-def test_a_query_result_can_be_stored(spark, lake, tiny_tables, tmp_path):
-    assert run(lake, "query", "order_outcome_mix", "--data", tiny_tables, "--output", str(tmp_path / "mix")) == 0
-    assert_same_rows(spark.read.parquet(str(tmp_path / "mix")), stated(tiny_tables, "order_outcome_mix"))
+def test_a_query_takes_parameters_and_stores_its_result_and_its_tables(spark, lake, tiny_tables, tmp_path):
+    query = ["query", "reservation_sweep", "--data", tiny_tables]
+    assert run(lake, *query, "--set", "now=2026-01-01 00:00", "--output", str(tmp_path / "actions")) == 0
+    assert tuples(spark.read.parquet(str(tmp_path / "actions")).select("action").distinct()) == [("none",)]
+    assert lake.has(RESERVATIONS)
+    with pytest.raises(SystemExit, match="no parameter when"):
+        run(lake, *query, "--set", "when=later")
 
 
 def test_a_job_without_a_lake_is_refused(spark):

@@ -13,6 +13,7 @@ from tests.support import at, rows_of, tuples
 from wattshed.functions.clock import QUARTER, epoch_seconds
 from wattshed.operators import frames, grids, ordering
 from wattshed.operators.joins import salted_join
+from wattshed.operators.regression import fit_correction
 from wattshed.operators.rules import Rule, flag_rows, mark_repeats, repeated_keys
 from wattshed.operators.screening import RowsUnaccounted, loss_rates, store_screened
 from wattshed.operators.series import HourlySeries
@@ -128,3 +129,10 @@ def test_screening_must_account_for_every_raw_row(spark, lake):
     with pytest.raises(RowsUnaccounted):
         store_screened(lake, "orders", spark.range(5), screened)
     assert len(lake.history("orders")) == 1
+
+
+def test_a_correction_finds_its_weights_despite_outliers_and_idle_terms(spark):
+    rows = spark.range(1, 201).selectExpr("double(id) as a", "double(id % 7) as b", "0d as idle")
+    rows = rows.withColumn("miss", F.expr("2 * a - 3 * b + if(a % 50 = 0, 300, 0)"))
+    assert fit_correction(rows, ["a", "b", "idle"], "miss") == pytest.approx({"a": 2, "b": -3, "idle": 0}, abs=0.01)
+    assert fit_correction(rows.limit(0), ["a"], "miss") == {"a": 0}

@@ -25,7 +25,7 @@ def store(lake, count):
 
 def test_the_example_settings_are_the_defaults():
     example = Settings.from_toml(str(Path(__file__).parents[1] / "examples" / "nightly.toml"))
-    assert example == replace(Settings(), root=example.root, run_id=example.run_id, map_centres=example.map_centres)
+    assert example == replace(Settings(), root=example.root, map_centres=example.map_centres)
 
 
 def test_unusable_settings_are_refused(tmp_path):

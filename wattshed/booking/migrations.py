@@ -14,6 +14,7 @@ from wattshed.booking.codes import OrderStatus
 from wattshed.functions.numbers import MONEY, total
 from wattshed.functions.parsing import matches
 from wattshed.functions.text import mask_phone, salted_hash
+from wattshed.runtime import materialize
 from wattshed.sources.lake import Lake
 
 MERGED_ACCOUNTS = "booking/merged_accounts"
@@ -26,9 +27,8 @@ def duplicate_accounts(users: DataFrame) -> DataFrame:
     """The accounts that share their masked phone with an older one, each with that ``survivor_id``."""
     masked = users.where("phone_masked != ''").select("phone_masked", "user_id")
     shared = masked.groupBy("phone_masked").agg(F.min("user_id").alias("survivor_id"), F.count("*").alias("accounts"))
-    return (
-        masked.join(shared.where("accounts > 1"), "phone_masked").where("user_id != survivor_id").select("user_id", "survivor_id")
-    )
+    grouped = masked.join(materialize(shared.where("accounts > 1")), "phone_masked")
+    return grouped.where("user_id != survivor_id").select("user_id", "survivor_id")
 
 
 def merged_users(users: DataFrame, duplicates: DataFrame) -> DataFrame:

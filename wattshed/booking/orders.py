@@ -12,6 +12,7 @@ from wattshed.functions.text import label
 from wattshed.operators.frames import join_nulls_equal
 from wattshed.operators.ordering import with_running_totals
 from wattshed.operators.rules import names_where, repeated_keys
+from wattshed.runtime import materialize
 
 PAGE_SIZE = 20
 ADMIN_LIST_SIZE = 500
@@ -30,10 +31,13 @@ FINDINGS = {
 def audit(orders: DataFrame, stations: DataFrame, users: DataFrame) -> DataFrame:
     """The orders whose bill, refund, target or references break the app's rules, with their findings."""
     charging_twice = repeated_keys(orders.where(f"status = {OrderStatus.CHARGING}"), ["user_id"])
+    # Putting all that is known of a user together first leaves one join by user, which Spark can split for a fleet.
+    accounts = users.selectExpr("user_id", "true as has_account").join(
+        charging_twice.selectExpr("user_id", "true as charges_twice"), "user_id", "full"
+    )
     return (
         orders.join(stations.select("station_id", pile_count().alias("piles")), "station_id", "left")
-        .join(users.selectExpr("user_id", "true as has_account"), "user_id", "left")
-        .join(charging_twice.selectExpr("user_id", "true as charges_twice"), "user_id", "left")
+        .join(accounts, "user_id", "left")
         .withColumn("expected_amount", F.expr("cast(if(price_snapshot > 0, energy * price_snapshot, null) as decimal(22,2))"))
         .select("order_id", "user_id", "amount", "expected_amount", names_where(FINDINGS).alias("findings"))
         .where("size(findings) > 0")
@@ -65,7 +69,7 @@ def history_pages(
         "order_id", "user_id", "status", "station_name", "pile_code", "energy", "amount", "listed"
     )
     # Spark applies a rank limit before the shuffle, so each task sends only its newest orders per status.
-    oldest_in_admin_list = (
+    oldest_in_admin_list = materialize(
         named.where("listed = 1")
         .withColumn("place", F.row_number().over(Window.partitionBy("status").orderBy(F.desc("order_id"))))
         .where(F.col("place") <= admin_list_size)

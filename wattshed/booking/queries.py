@@ -9,6 +9,7 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wattshed.config import DEFAULTS, Settings
 from wattshed.booking import accounts, migrations, orders, outlook, reservations, sales, stations, tariffs
 from wattshed.sources.lake import Lake
 from wattshed.sources.tables import read_table
@@ -20,19 +21,19 @@ def _read(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFrame]:
     return [read_table(spark, data_dir, f"app_{table}") for table in tables]
 
 
-def merge_duplicate_users(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_duplicate_users(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Merge accounts that share a masked phone number into the oldest, with all that they own."""
-    return migrations.merge_accounts(Lake(spark), *_read(spark, data_dir, "users", "orders", "reservations"))
+    return migrations.merge_accounts(Lake(spark, settings), *_read(spark, data_dir, "users", "orders", "reservations"))
 
 
-def protect_phone_numbers(spark: SparkSession, data_dir: str, salt: str = "demo-salt") -> DataFrame:
+def protect_phone_numbers(spark: SparkSession, data_dir: str, salt: str = "demo-salt", settings: Settings = DEFAULTS) -> DataFrame:
     """Replace plain phone numbers by a salted hash and a mask. Real accounts need a secret ``salt``."""
-    return migrations.protect_phones(Lake(spark), *_read(spark, data_dir, "users"), salt)
+    return migrations.protect_phones(Lake(spark, settings), *_read(spark, data_dir, "users"), salt)
 
 
-def release_frozen_funds(spark: SparkSession, data_dir: str) -> DataFrame:
+def release_frozen_funds(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Return the deposits of open orders to their users' wallets, exactly once."""
-    return migrations.release_deposits(Lake(spark), *_read(spark, data_dir, "users", "orders"))
+    return migrations.release_deposits(Lake(spark, settings), *_read(spark, data_dir, "users", "orders"))
 
 
 def wallet_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,9 +46,9 @@ def user_directory_search(spark: SparkSession, data_dir: str, text: str = "vel")
     return accounts.search_directory(*_read(spark, data_dir, "users", "orders"), text)
 
 
-def default_tariff_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def default_tariff_upsert(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Store the tariff table with defaults for stations without rules, twice; the second run adds nothing."""
-    lake, listed = Lake(spark), read_table(spark, data_dir, "app_stations")
+    lake, listed = Lake(spark, settings), read_table(spark, data_dir, "app_stations")
     tariffs.upsert_tariffs(lake, listed)
     return tariffs.upsert_tariffs(lake, listed)
 
@@ -77,9 +78,9 @@ def order_history_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.history_pages(*_read(spark, data_dir, "orders", "stations"))
 
 
-def recover_pile_state(spark: SparkSession, data_dir: str) -> DataFrame:
+def recover_pile_state(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Free chargers that are marked busy without an open order, and check their usage counters."""
-    return stations.store_recovered_piles(Lake(spark), *_read(spark, data_dir, "stations", "orders"))
+    return stations.store_recovered_piles(Lake(spark, settings), *_read(spark, data_dir, "stations", "orders"))
 
 
 def station_inventory_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,9 +115,9 @@ def free_booking_slots(spark: SparkSession, data_dir: str, day: date = date(2026
     return reservations.free_slots(*_read(spark, data_dir, "reservations", "stations"), day)
 
 
-def reservation_sweep(spark: SparkSession, data_dir: str, now: datetime = EXPORT_TIME) -> DataFrame:
+def reservation_sweep(spark: SparkSession, data_dir: str, now: datetime = EXPORT_TIME, settings: Settings = DEFAULTS) -> DataFrame:
     """Expire lapsed reservations, call the next in each queue, send due reminders and renumber the queues."""
-    return reservations.sweep(Lake(spark), *_read(spark, data_dir, "reservations", "stations"), now)
+    return reservations.sweep(Lake(spark, settings), *_read(spark, data_dir, "reservations", "stations"), now)
 
 
 def reservation_fulfilment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,6 +135,6 @@ def station_idle_outlook(spark: SparkSession, data_dir: str, now: datetime = EXP
     return outlook.idle_outlook(*_read(spark, data_dir, "stations"), hour_profile_forecast(spark, data_dir, now))
 
 
-def sales_dashboard_export(spark: SparkSession, data_dir: str, now: datetime = EXPORT_TIME) -> DataFrame:
+def sales_dashboard_export(spark: SparkSession, data_dir: str, now: datetime = EXPORT_TIME, settings: Settings = DEFAULTS) -> DataFrame:
     """Export the sales and network summary as one document."""
-    return sales.export_sales(Lake(spark), *_read(spark, data_dir, "orders", "stations", "users"), now)
+    return sales.export_sales(Lake(spark, settings), *_read(spark, data_dir, "orders", "stations", "users"), now)

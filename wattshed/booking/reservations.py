@@ -15,6 +15,7 @@ from wattshed.operators.frames import union_all
 from wattshed.operators.grids import explode_range
 from wattshed.operators.joins import salted_join
 from wattshed.operators.ordering import with_rank, with_running_totals
+from wattshed.runtime import materialize
 from wattshed.sources.lake import Lake
 
 RESERVATIONS = "booking/reservations"
@@ -183,7 +184,7 @@ def fulfilment(reservations: DataFrame, orders: DataFrame) -> DataFrame:
     arrivals = (
         orders.withColumn("reserve_date", F.to_date("start_time"))
         .select(*visit, "order_id", "start_time")
-        .join(appointments.select(*visit).distinct(), visit, "left_semi")
+        .join(materialize(appointments.select(*visit).distinct()), visit, "left_semi")
     )
     both = union_all([appointments, arrivals]).withColumn("is_order", F.col("order_id").isNotNull())
     numbered = with_rank(both, ["start_time", "order_id", "reservation_id"], "turn", [*visit, "is_order"])

@@ -151,34 +151,21 @@ def band_split(orders: DataFrame, stations: DataFrame) -> DataFrame:
     The seconds spent in a daily segment are a difference of two running counts, so an order
     costs the same work however many midnights it crosses.
     """
-    bands = (
-        day_schedules(stations)
-        .groupBy("station_id", F.coalesce("band", F.lit(NO_BAND)).alias("band"))
-        .agg(F.expr("collect_list(struct(from_second, to_second, double(unit_price) as price)) as segments"))
-    )
-    unknown_station = F.expr(f"array(struct(0 as from_second, {DAY} as to_second, double({FALLBACK_PRICE}) as price))")
-
-    def seconds_before(time: Column, segment: Column) -> Column:
-        length = segment["to_second"] - segment["from_second"]
-        return floor_div(time, DAY) * length + clamp(F.pmod(time, DAY) - segment["from_second"], 0, length)
 
-    def add_segment(spent: Column, segment: Column) -> Column:
-        seconds = seconds_before(F.col("end"), segment) - seconds_before(F.col("start"), segment)
-        return F.struct((spent["seconds"] + seconds).alias("seconds"), (spent["priced"] + seconds * segment["price"]).alias("priced"))
+    def seconds_before(time: Column) -> Column:
+        length = F.col("to_second") - F.col("from_second")
+        return floor_div(time, DAY) * length + clamp(F.pmod(time, DAY) - F.col("from_second"), 0, length)
 
-    nothing = F.expr("struct(0L as seconds, 0d as priced)")
+    without_rules = {"from_second": 0, "to_second": DAY, "band": NO_BAND, "unit_price": float(FALLBACK_PRICE)}
     return (
         orders.where(f"status = {OrderStatus.FINISHED} and energy is not null")
         .withColumns({"start": epoch_seconds("start_time"), "end": epoch_seconds("end_time")})
         .where("end > start")
-        .join(bands, "station_id", "left")
-        .select("*", F.inline(F.array(F.aggregate(F.coalesce("segments", unknown_station), nothing, add_segment))))
+        .join(day_schedules(stations).withColumn("unit_price", F.col("unit_price").cast("double")), "station_id", "left")
+        .fillna(without_rules)
+        .withColumn("seconds", seconds_before(F.col("end")) - seconds_before(F.col("start")))
         .where("seconds > 0")
-        .selectExpr(
-            "order_id",
-            f"coalesce(band, {NO_BAND}) as band",
-            "seconds as band_seconds",
-            "double(energy) * seconds / (end - start) as energy_kwh",
-            "double(energy) * priced / (end - start) as cost",
-        )
+        .withColumn("kwh", F.expr("double(energy) * seconds / (end - start)"))
+        .groupBy("order_id", "band")
+        .agg(F.sum("seconds").alias("band_seconds"), F.sum("kwh").alias("energy_kwh"), F.expr("sum(kwh * unit_price) as cost"))
     )

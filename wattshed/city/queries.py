@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wattshed.config import DEFAULTS, Settings
 from wattshed.city import day_ahead, load, orders, run
 from wattshed.operators.ordering import with_rank
 from wattshed.runtime import materialize
@@ -58,13 +59,13 @@ def public_load_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return load.feature_table(load.hourly_load(clean.join(stations, "station_id", "left_semi")), stations)
 
 
-def public_orders_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def public_orders_run(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Take the published orders from raw files to trained and scored forecasts."""
-    return run.run(Lake(spark), *_raw(spark, data_dir))
+    return run.run(Lake(spark, settings), *_raw(spark, data_dir))
 
 
-def public_day_ahead_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def public_day_ahead_profile(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each model station's best 24-hour forecast, spread over the hours, with an error band."""
-    lake = Lake(spark)
+    lake = Lake(spark, settings)
     run.run(lake, *_raw(spark, data_dir))
     return day_ahead.store_day_ahead(lake)

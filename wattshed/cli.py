@@ -8,6 +8,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import replace
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -51,8 +52,21 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     }
 
 
+def _query_options(query: Callable, given: Sequence[str], settings: Settings) -> dict:
+    """A query's further arguments: the run's settings, and each ``name=value`` read as the type of its default."""
+    defaults = {name: parameter.default for name, parameter in list(inspect.signature(query).parameters.items())[2:]}
+    options = {"settings": settings} if defaults.pop("settings", None) else {}
+    for name, _, text in (option.partition("=") for option in given):
+        if name not in defaults:
+            raise SystemExit(f"{query.__name__} has no parameter {name}; it has: {', '.join(defaults) or 'none'}")
+        kind = type(defaults[name])
+        options[name] = kind.fromisoformat(text) if issubclass(kind, date) else kind(text)
+    return options
+
+
 def _query(lake: Lake, args: argparse.Namespace) -> None:
-    result = named_queries()[args.name](lake.spark, args.data)
+    query = named_queries()[args.name]
+    result = query(lake.spark, args.data, **_query_options(query, args.set, lake.settings))
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -120,6 +134,7 @@ def build_parser() -> argparse.ArgumentParser:
     query = command("query", _query, "run one query and show or store its result")
     query.add_argument("name", choices=named_queries(), metavar="name")
     query.add_argument("--data", required=True, help=tables_help)
+    query.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the query")
     query.add_argument("--output", help="new folder for the result as Parquet")
 
     nightly = command("nightly", _nightly, "take the operator's feed from raw files to a published release")

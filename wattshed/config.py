@@ -62,25 +62,25 @@ def new_run_id() -> str:
 class Settings:
     """Everything that may differ between two runs of the same jobs.
 
-    Without a ``root``, a run writes to a fresh folder under ``spark.checkpoint.dir``.
+    Without a ``root``, a run writes to a fresh folder under ``spark.checkpoint.dir``; without a
+    ``run_id`` it gets a new one.
     """
 
     root: str | None = None
-    run_id: str = field(default_factory=new_run_id)
+    run_id: str | None = None
     data_nature: str = "simulated"
     catalog_namespace: str = "charging"
     ingest_date: date = date(2026, 9, 12)
     forecast_origin: datetime = datetime(2026, 9, 11, 23)
     splits: Splits = Splits()
     load_model: Boosting = Boosting()
-    residual_model: Boosting = Boosting(trees=12, learning_rate=0.25, loss="absolute")
     city_model: Boosting = Boosting(trees=36, depth=6, learning_rate=0.05, loss="absolute", seed=20260915)
     portal_model: Boosting = Boosting(trees=30, depth=5, learning_rate=0.05, loss="absolute", seed=20260915)
     demand_model: Factorization = Factorization()
     map_centres: MapCentres = field(default_factory=MapCentres)
 
     def __post_init__(self) -> None:
-        if not re.fullmatch(r"\w[\w.-]*", self.run_id):
+        if self.run_id is not None and not re.fullmatch(r"\w[\w.-]*", self.run_id):
             raise ValueError(f"run id {self.run_id!r} cannot be used in a folder name")
         if self.forecast_origin != self.forecast_origin.replace(minute=0, second=0, microsecond=0, tzinfo=None):
             raise ValueError("the forecast origin must be a full wall-clock hour without a zone")
@@ -95,3 +95,6 @@ class Settings:
             if is_dataclass(section := getattr(defaults, name, None)):
                 given[name] = replace(section, **value)
         return replace(defaults, **given)
+
+
+DEFAULTS = Settings()

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wattshed.config import DEFAULTS, Settings
 from wattshed.demand import models, profile, scoring
 from wattshed.feed.inputs import RawFeed
 from wattshed.operators.frames import with_scalars
@@ -15,15 +16,15 @@ def _split(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(profile.split_sessions(RawFeed.from_tables(spark, data_dir).sessions()))
 
 
-def _trained(spark: SparkSession, data_dir: str) -> tuple[Lake, DataFrame]:
-    lake = Lake(spark)
+def _trained(spark: SparkSession, data_dir: str, settings: Settings) -> tuple[Lake, DataFrame]:
+    lake = Lake(spark, settings)
     profile.store_profile(lake, RawFeed.from_tables(spark, data_dir).sessions())
     return lake, models.train(lake)
 
 
-def user_slot_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_slot_profile(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Hold out each user's last two sessions and store the ratings of the weekly hours from the rest."""
-    return profile.store_profile(Lake(spark), RawFeed.from_tables(spark, data_dir).sessions())
+    return profile.store_profile(Lake(spark, settings), RawFeed.from_tables(spark, data_dir).sessions())
 
 
 def slot_ranking_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,20 +39,20 @@ def next_energy_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.energy_errors(users, scoring.ENERGY_BASELINES)
 
 
-def train_user_demand_models(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_user_demand_models(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Learn when and how much users charge, choose the best models, and store the demand report."""
-    lake, scores = _trained(spark, data_dir)
+    lake, scores = _trained(spark, data_dir, settings)
     models.store_report(lake)
     return scores
 
 
-def user_next_charge(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_next_charge(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every user's most likely hours and the energy of the next charge."""
-    lake, _ = _trained(spark, data_dir)
+    lake, _ = _trained(spark, data_dir, settings)
     return models.store_next_charges(lake)
 
 
-def user_demand_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_demand_report(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Expected demand by weekly hour, day and energy, as group counts that expose no user."""
-    lake, _ = _trained(spark, data_dir)
+    lake, _ = _trained(spark, data_dir, settings)
     return models.store_report(lake)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from wattshed.feed.checks import KEYS, typed_sessions
 from wattshed.feed.clean_layer import DATED_BY
 from wattshed.operators.frames import small_table, union_all
-from wattshed.runtime import for_each
+from wattshed.runtime import for_each, materialize
 from wattshed.sources.files import utc_now
 from wattshed.sources.lake import Lake, Version
 from wattshed.sources.tables import FEED_TABLES, read_table
@@ -88,7 +88,8 @@ def sample_feed(feed: Mapping[str, DataFrame], station_ids: Sequence[int] | None
         smallest = feed["station"].select("station_id").dropna().distinct().orderBy("station_id").limit(SAMPLE_STATIONS)
         station_ids = [row.station_id for row in smallest.collect()]
     kept = {name: feed[name].where(F.col("station_id").isin(list(station_ids))) for name in ("station", "session", "snapshot")}
-    readings = feed["bms"].join(kept["session"].select("session_id").distinct(), "session_id", "left_semi")
+    session_ids = materialize(kept["session"].select("session_id").distinct())
+    readings = feed["bms"].join(session_ids, "session_id", "left_semi")
     return kept | {"weather": feed["weather"], "bms": readings}
 
 

@@ -78,6 +78,18 @@ def ranked_station_days(snapshots: DataFrame) -> DataFrame:
     return with_rank(station_days(snapshots), _best_first(), within=["dt"])
 
 
+def power_profile(snapshots: DataFrame) -> DataFrame:
+    """One row per date with the mean station power in each of its 24 hours, null where nobody reported."""
+    hours = snapshots.groupBy(F.to_date("record_time").alias("dt"), F.hour("record_time").alias("hour_of_day")).agg(
+        F.avg("charging_power_kw").alias("kw")
+    )
+    return hours.groupBy("dt").agg(
+        F.array(*(F.expr(f"max(if(hour_of_day = {hour}, kw, null))") for hour in range(24))).alias("hourly_kw"),
+        F.expr("min_by(hour_of_day, struct(0 - round(kw, 6), hour_of_day)) as peak_hour"),
+        F.max("kw").alias("peak_kw"),
+    )
+
+
 def power_outlook(snapshots: DataFrame, days: list[date]) -> DataFrame:
     """Mean station power for each hour of the day after the last of ``days``, from the same weekday's history."""
     latest = days[-1] if days else None

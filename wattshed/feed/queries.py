@@ -1,13 +1,14 @@
 """The feed's jobs as functions of a session and a folder of input tables.
 
-Jobs that store something write to a fresh lake in the session's shared folder. To keep their
-output, call the underlying ``store_*`` function with a ``Lake`` of your own.
+Jobs that store something write to the lake that their ``settings`` name, by default a fresh one
+in the session's shared folder.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wattshed.config import DEFAULTS, Settings
 from wattshed.feed import clean_layer, copies, dashboard, load, profile, quality, reports
 from wattshed.feed.checks import SESSION_AMOUNTS, SESSION_TIMES, typed_sessions
 from wattshed.feed.inputs import CleanFeed, RawFeed
@@ -27,9 +28,9 @@ def _sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return RawFeed.from_tables(spark, data_dir).sessions()
 
 
-def ingest_raw_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_raw_feed(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Deliver the feed as CSV and land it in the raw layer, twice; the second time changes nothing."""
-    lake, folder = Lake(spark), delivery.export_delivery(spark, data_dir)
+    lake, folder = Lake(spark, settings), delivery.export_delivery(spark, data_dir)
     delivery.ingest_delivery(lake, folder)
     return delivery.ingest_delivery(lake, folder)
 
@@ -40,7 +41,7 @@ def typed_session_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     cells = delivery.open_delivered(spark, f"{folder}/session.csv", "session")
     converted = (*SESSION_AMOUNTS, *SESSION_TIMES)
     unread = " + ".join(f"int({name} is null)" for name in converted)
-    return typed_sessions(delivery.under_schema(cells, "session")).selectExpr(
+    return typed_sessions(delivery.evidence_as_text(delivery.under_schema(cells, "session"))).selectExpr(
         "session_id", "user_id", "station_id", *converted, f"{unread} as unread_cells", *delivery.EVIDENCE
     )
 
@@ -80,9 +81,9 @@ def session_power_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.power_outliers(sessions, materialize(profile.power_limits(sessions)))
 
 
-def distribution_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def distribution_profile(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Store each station's power quantiles together with the spread of sessions over users."""
-    return profile.store_profiles(Lake(spark), _sessions(spark, data_dir))
+    return profile.store_profiles(Lake(spark, settings), _sessions(spark, data_dir))
 
 
 def missing_feed_cells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,9 +92,9 @@ def missing_feed_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.missing_cells(feed["station"], feed["weather"], feed["snapshot"])
 
 
-def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def quality_report(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Store the hits of every quality rule over the five raw tables."""
-    return quality.store_rule_report(Lake(spark), RawFeed.from_tables(spark, data_dir))
+    return quality.store_rule_report(Lake(spark, settings), RawFeed.from_tables(spark, data_dir))
 
 
 def quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,14 +102,14 @@ def quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.scorecard(quality.rule_report(RawFeed.from_tables(spark, data_dir)))
 
 
-def clean_feed_layer(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_feed_layer(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Store the clean tables and the quarantine, and count their rows."""
-    return clean_layer.store_clean_layer(Lake(spark), RawFeed.from_tables(spark, data_dir))
+    return clean_layer.store_clean_layer(Lake(spark, settings), RawFeed.from_tables(spark, data_dir))
 
 
-def import_feed_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+def import_feed_reconcile(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Load the feed into typed tables, load it again over them, and reconcile the result with the source."""
-    lake = Lake(spark)
+    lake = Lake(spark, settings)
     copies.import_feed(lake, data_dir)
     return copies.import_feed(lake, data_dir)
 
@@ -123,6 +124,12 @@ def session_quarter_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
     return load.session_allocation(_sessions(spark, data_dir))
 
 
+def energy_conservation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sessions' energy against its shares in quarter hours, with the worst session's error."""
+    sessions = _sessions(spark, data_dir)
+    return load.energy_balance(sessions, load.session_allocation(sessions))
+
+
 def station_quarter_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gap-free quarter-hour energy, revenue and charger state per station."""
     return load.quarter_load(_clean(spark, data_dir))
@@ -143,9 +150,9 @@ def station_daily_operation(spark: SparkSession, data_dir: str) -> DataFrame:
     return load.daily_operation(station_hourly_load(spark, data_dir))
 
 
-def build_load_layer(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_load_layer(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Store the four load tables after proving that no energy is lost."""
-    return load.store_load_layer(Lake(spark), _clean(spark, data_dir))
+    return load.store_load_layer(Lake(spark, settings), _clean(spark, data_dir))
 
 
 def operation_overview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -198,10 +205,10 @@ def approx_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.active_users(_sessions(spark, data_dir))
 
 
-def build_operation_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_operation_reports(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Store the ten operating reports under one run id."""
     feed = _clean(spark, data_dir)
-    return reports.store_reports(Lake(spark), feed, materialize(load.hourly_load(feed)))
+    return reports.store_reports(Lake(spark, settings), feed, materialize(load.hourly_load(feed)))
 
 
 def station_day_status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -209,6 +216,11 @@ def station_day_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.ranked_station_days(RawFeed.from_tables(spark, data_dir).snapshots())
 
 
+def network_power_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's curve of mean station power, with its peak."""
+    return dashboard.power_profile(RawFeed.from_tables(spark, data_dir).snapshots())
+
+
 def weekday_profile_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tomorrow's hourly mean station power, with a backtested band and a warning threshold."""
     feed = _clean(spark, data_dir)
@@ -223,6 +235,6 @@ def operations_event_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.event_feed(feed, days, status, outlook)
 
 
-def daily_dashboard_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_dashboard_export(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Export the daily dashboard and return its headline figures."""
-    return dashboard.export_dashboard(Lake(spark), _clean(spark, data_dir))
+    return dashboard.export_dashboard(Lake(spark, settings), _clean(spark, data_dir))

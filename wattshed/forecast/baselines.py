@@ -21,6 +21,14 @@ RECENT_DAYS = 7
 TEST_BLOCKS = 3
 BACKTEST_COLUMNS = ("station_id", "dt", "step", "model", "split", "actual_kwh", "predicted_kwh")
 
+RESIDUAL = "actual_kwh - predicted_kwh"
+BAND_QUANTILES = "array(0.1, 0.9)"
+# A band always holds the forecast itself and never goes below 0.
+BOUNDS = (
+    "least(load_kwh, greatest(0, load_kwh + coalesce(p10, 0))) as lower_kwh",
+    "greatest(load_kwh, load_kwh + coalesce(p90, 0)) as upper_kwh",
+)
+
 
 def backtest_hours(features: DataFrame) -> DataFrame:
     """The feature rows of complete validation and test days, with ``dt``, ``step`` and ``actual_kwh``."""
@@ -73,11 +81,30 @@ def residual_intervals(selection: DataFrame) -> DataFrame:
     return (
         selection.where("selected and split = 'validation'")
         .groupBy("station_id", "step", "model")
-        .agg(F.count("*").alias("n"), F.expr("percentile(actual_kwh - predicted_kwh, array(0.1, 0.9)) as band"))
+        .agg(F.count("*").alias("n"), F.expr(f"percentile({RESIDUAL}, {BAND_QUANTILES}) as band"))
         .selectExpr("station_id", "step", "model", "n", "band[0] as p10", "band[1] as p90")
     )
 
 
+def interval_coverage(selection: DataFrame) -> DataFrame:
+    """How often each station's test hours fell inside the band learned on validation days; 0.8 is the aim."""
+    band = f"percentile(if(split = 'validation', {RESIDUAL}, null), {BAND_QUANTILES}) over (partition by station_id, step)"
+    return (
+        selection.where("selected")
+        .withColumn("band", F.expr(band))
+        .where("split = 'test' and band is not null")
+        .selectExpr("station_id", "model", "actual_kwh", "predicted_kwh as load_kwh", "band[0] as p10", "band[1] as p90")
+        .selectExpr("*", *BOUNDS)
+        .groupBy("station_id", "model")
+        .agg(
+            F.count("*").alias("n"),
+            F.expr("avg(double(actual_kwh between lower_kwh - 1e-9 and upper_kwh + 1e-9)) as coverage"),
+            F.expr("avg(double(actual_kwh > upper_kwh + 1e-9)) as above_share"),
+            F.expr("avg(upper_kwh - lower_kwh) as mean_width_kwh"),
+        )
+    )
+
+
 def stability_blocks(selection: DataFrame) -> DataFrame:
     """The selected model's errors over three consecutive blocks of each station's test days."""
     block = F.ntile(TEST_BLOCKS).over(Window.partitionBy("station_id", "step").orderBy("dt"))

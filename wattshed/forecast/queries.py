@@ -9,7 +9,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattshed.config import Settings
+from wattshed.config import DEFAULTS, Settings
 from wattshed.feed.inputs import CleanFeed, RawFeed
 from wattshed.feed.load import hourly_load
 from wattshed.feed.queries import station_hourly_load
@@ -24,24 +24,25 @@ class _Prepared(NamedTuple):
     hourly: DataFrame
 
 
-def _features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return features.feature_table(station_hourly_load(spark, data_dir), Settings.splits)
+def _features(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
+    return features.feature_table(station_hourly_load(spark, data_dir), settings.splits)
 
 
-def _selection(spark: SparkSession, data_dir: str) -> DataFrame:
-    return baselines.with_selection(baselines.backtest(_features(spark, data_dir)))
+def _selection(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
+    return baselines.with_selection(baselines.backtest(_features(spark, data_dir, settings)))
 
 
-def _lake_with_features(hourly: DataFrame) -> Lake:
-    lake = Lake(hourly.sparkSession)
-    features.store_features(lake, hourly)
+def _lake_with_features(spark: SparkSession, data_dir: str, settings: Settings) -> Lake:
+    lake = Lake(spark, settings)
+    features.store_features(lake, station_hourly_load(spark, data_dir))
     return lake
 
 
-def _prepared(spark: SparkSession, data_dir: str) -> _Prepared:
-    feed = RawFeed.from_tables(spark, data_dir).clean()
+def _prepared(spark: SparkSession, data_dir: str, settings: Settings) -> _Prepared:
+    lake, feed = Lake(spark, settings), RawFeed.from_tables(spark, data_dir).clean()
     hourly = materialize(hourly_load(feed))
-    return _Prepared(_lake_with_features(hourly), feed, hourly)
+    features.store_features(lake, hourly)
+    return _Prepared(lake, feed, hourly)
 
 
 def _train_stations(run: _Prepared) -> DataFrame:
@@ -49,113 +50,118 @@ def _train_stations(run: _Prepared) -> DataFrame:
     return station_models.train(run.lake, run.feed.stations, run.hourly)
 
 
-def _with_all_models(spark: SparkSession, data_dir: str) -> _Prepared:
-    run = _prepared(spark, data_dir)
+def _with_all_models(spark: SparkSession, data_dir: str, settings: Settings) -> _Prepared:
+    run = _prepared(spark, data_dir, settings)
     concurrently(spark, lambda: _train_stations(run), lambda: direct_models.train(run.lake))
     return run
 
 
-def load_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_feature_table(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Store the versioned table of 40 leak-free features per station and hour."""
-    return features.store_features(Lake(spark), station_hourly_load(spark, data_dir))
+    return features.store_features(Lake(spark, settings), station_hourly_load(spark, data_dir))
 
 
-def direct_load_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+def direct_load_targets(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each feature row's energy over the next 1, 6 and 24 hours, never across gaps or splits."""
-    return features.direct_targets(_features(spark, data_dir))
+    return features.direct_targets(_features(spark, data_dir, settings))
 
 
-def load_training_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_training_windows(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Unbroken 168-hour histories with their targets and baselines, as samples for sequence models."""
-    return features.training_windows(_features(spark, data_dir))
+    return features.training_windows(_features(spark, data_dir, settings))
 
 
-def baseline_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+def baseline_backtest(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Four seasonal baselines backtested as day-ahead forecasts."""
-    return baselines.with_recent(baselines.backtest(_features(spark, data_dir)))
+    return baselines.with_recent(baselines.backtest(_features(spark, data_dir, settings)))
 
 
-def baseline_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+def baseline_selection(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each baseline's errors per station, with the best on validation days selected."""
-    return baselines.model_errors(_selection(spark, data_dir))
+    return baselines.model_errors(_selection(spark, data_dir, settings))
 
 
-def forecast_residual_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_residual_intervals(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The empirical error band of each station's chosen baseline, per hour ahead."""
-    return baselines.residual_intervals(_selection(spark, data_dir))
+    return baselines.residual_intervals(_selection(spark, data_dir, settings))
+
+
+def forecast_interval_coverage(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """How often each station's error band held the actual load on test days."""
+    return baselines.interval_coverage(_selection(spark, data_dir, settings))
 
 
-def backtest_stability_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
+def backtest_stability_blocks(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each station's forecast error over three consecutive blocks of test days."""
-    return baselines.stability_blocks(_selection(spark, data_dir))
+    return baselines.stability_blocks(_selection(spark, data_dir, settings))
 
 
-def effective_pile_power(spark: SparkSession, data_dir: str) -> DataFrame:
+def effective_pile_power(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The power that one busy charger really draws at each station."""
     feed = RawFeed.from_tables(spark, data_dir)
     snapshots = feed.snapshots()
-    return capacity.effective_power(feed.stations(), snapshots, Settings.forecast_origin).drop("device_count")
+    return capacity.effective_power(feed.stations(), snapshots, settings.forecast_origin).drop("device_count")
 
 
-def baseline_capacity_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def baseline_capacity_forecast(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each station's next 24 hours by its best baseline, as free chargers, queues and alerts."""
-    return issue.baseline_forecast(RawFeed.from_tables(spark, data_dir).clean(), Settings())
+    return issue.baseline_forecast(RawFeed.from_tables(spark, data_dir).clean(), settings)
 
 
-def low_congestion_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+def low_congestion_stations(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each station's forecast peak and valley, with the least congested stations recommended."""
-    return capacity.congestion_rank(baseline_capacity_forecast(spark, data_dir))
+    return capacity.congestion_rank(baseline_capacity_forecast(spark, data_dir, settings))
 
 
-def train_global_load_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_global_load_model(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Train, store and apply the next-hour model that all stations share."""
-    return shared_model.train(_lake_with_features(station_hourly_load(spark, data_dir)))
+    return shared_model.train(_lake_with_features(spark, data_dir, settings))
 
 
-def load_model_importances(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_model_importances(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The shared model's training range and ranked feature importances, from its stored manifest."""
-    lake = _lake_with_features(station_hourly_load(spark, data_dir))
+    lake = _lake_with_features(spark, data_dir, settings)
     shared_model.train(lake)
     return shared_model.importances(lake)
 
 
-def recursive_model_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+def recursive_model_backtest(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The shared model backtested 24 hours ahead on its own predictions."""
-    run = _prepared(spark, data_dir)
+    run = _prepared(spark, data_dir, settings)
     shared_model.train(run.lake)
     return shared_model.recursive_backtest(run.lake, run.hourly)
 
 
-def train_direct_load_models(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_direct_load_models(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Train the 1, 6 and 24 hour models, and choose model or baseline per station."""
-    return direct_models.train(_lake_with_features(station_hourly_load(spark, data_dir)))
+    return direct_models.train(_lake_with_features(spark, data_dir, settings))
 
 
-def score_feature_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_feature_history(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The whole feature history scored by the three stored direct models."""
-    lake = _lake_with_features(station_hourly_load(spark, data_dir))
+    lake = _lake_with_features(spark, data_dir, settings)
     direct_models.train(lake)
     return direct_models.score_history(lake)
 
 
-def train_residual_load_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_residual_load_model(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Learn a correction to the weekly baseline, and choose among three forecasts per station."""
-    lake = _lake_with_features(station_hourly_load(spark, data_dir))
+    lake = _lake_with_features(spark, data_dir, settings)
     direct_models.train(lake)
     direct_models.score_history(lake)
     return residual_model.train(lake)
 
 
-def train_station_load_models(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_station_load_models(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Train a model for every station and pick its production model among six candidates."""
-    return _train_stations(_prepared(spark, data_dir))
+    return _train_stations(_prepared(spark, data_dir, settings))
 
 
-def evaluate_load_models(spark: SparkSession, data_dir: str) -> DataFrame:
+def evaluate_load_models(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """All load model candidates compared across the network on the test days."""
-    return station_models.evaluate(_with_all_models(spark, data_dir).lake)
+    return station_models.evaluate(_with_all_models(spark, data_dir, settings).lake)
 
 
-def predict_station_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_station_load(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each station's 24-hour forecast from its production model."""
-    return issue.store_forecast(*_with_all_models(spark, data_dir))
+    return issue.store_forecast(*_with_all_models(spark, data_dir, settings))

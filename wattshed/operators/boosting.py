@@ -12,11 +12,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattshed.config import Boosting
-from wattshed.runtime import for_each, shared_folder
+from wattshed.functions.numbers import non_negative
+from wattshed.runtime import enable_checkpoints, for_each
 from wattshed.sources.lake import Version
 
 # Boosting runs one Spark job per tree level, so tasks are sized to be worth their overhead.
-ROWS_PER_TASK = 16_000
+MIN_TASK_ROWS, MAX_TASK_ROWS = 16_000, 500_000
 
 Models = Mapping[str, GBTRegressionModel | None]
 
@@ -39,7 +40,7 @@ def fit_and_store(
     samples them by position: the same rows then give the same model however they arrived.
     """
     spark = train.sparkSession
-    shared_folder(spark)
+    enable_checkpoints(spark)
     labelled = train.withColumn("label", label).where("label is not null")
     seen = labelled.selectExpr("count(*) as train_rows", "min(event_hour) as train_start", "max(event_hour) as train_end").first()
     entry = seen.asDict() | {"features": list(features), "settings": asdict(settings)}
@@ -47,9 +48,11 @@ def fit_and_store(
     if not seen.train_rows:
         return None
 
-    tasks = math.ceil(seen.train_rows / ROWS_PER_TASK)
-    tasks = min(tasks, max(spark.sparkContext.defaultParallelism, tasks // 32))
-    samples = labelled.repartition(tasks, *key).sortWithinPartitions(*key).select(feature_vector(features).alias("features"), "label")
+    fewest, most = (math.ceil(seen.train_rows / rows) for rows in (MAX_TASK_ROWS, MIN_TASK_ROWS))
+    tasks = min(max(spark.sparkContext.defaultParallelism, fewest), most)
+    laid_out = labelled.repartition(tasks, *key).sortWithinPartitions(*key)
+    # MLlib plans its input twice, so without the checkpoint it would also shuffle it twice.
+    samples = laid_out.select(feature_vector(features).alias("features"), "label").checkpoint()
     model = GBTRegressor(
         maxIter=settings.trees,
         maxDepth=settings.depth,
@@ -83,12 +86,12 @@ def load_models(version: Version, features: Sequence[str], names: Sequence[str]
     return for_each(version.lake.spark, names or entries, load)
 
 
-def with_predictions(rows: DataFrame, features: Sequence[str], models: Models, floor: float = 0.0) -> DataFrame:
-    """Add one column per model, raised to ``floor`` and null without the model. One pass, and no join."""
+def with_predictions(rows: DataFrame, features: Sequence[str], models: Models) -> DataFrame:
+    """Add one column per model, raised to 0 and null without the model. One pass, and no join."""
     rows = rows.withColumn("features", feature_vector(features))
     for name, model in models.items():
         if model is None:
             rows = rows.withColumn(name, F.lit(None).cast("double"))
         else:
-            rows = model.transform(rows).withColumn(name, F.greatest("prediction", F.lit(floor))).drop("prediction")
+            rows = model.transform(rows).withColumn(name, non_negative("prediction")).drop("prediction")
     return rows.drop("features")

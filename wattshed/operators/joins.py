@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattshed.operators.grids import explode_range
+from wattshed.runtime import materialize
 
 ROWS_PER_SALT = 256
 
@@ -19,7 +20,10 @@ def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per
     rows give millions of matches. Here a key gets one salt per ``rows_per_salt`` left rows, and
     only the right rows of such keys are copied, once per salt.
     """
-    crowded = left.groupBy(*keys).agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts")).where("_salts > 1")
+    sizes = left.groupBy(*keys).agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts"))
+    crowded = materialize(sizes.where("_salts > 1"))
+    if crowded.isEmpty():
+        return left.join(right, list(keys))
     salts = F.coalesce("_salts", F.lit(1))
     tasks = left.sparkSession.sparkContext.defaultParallelism
     dealt = left.join(crowded, list(keys), "left").withColumn("_salt", F.pmod(F.xxhash64(*left.columns), salts))

@@ -6,6 +6,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wattshed.config import DEFAULTS, Settings
 from wattshed.city import day_ahead
 from wattshed.city import run as city_run
 from wattshed.demand import models as demand_models
@@ -34,14 +35,14 @@ def _publish_and_rank(lake: Lake, dataset: str, release: Release) -> DataFrame:
     return open_data_releases.ranking_of(release)
 
 
-def nightly_lake_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def nightly_lake_run(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Take the operator's feed through all sixteen stages, from CSV files to a published release."""
-    return NightlyRun(Lake(spark), export_delivery(spark, data_dir)).execute()
+    return NightlyRun(Lake(spark, settings), export_delivery(spark, data_dir)).execute()
 
 
-def register_catalog_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+def register_catalog_tables(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Store the layers and register them as external tables, twice; the second time changes nothing."""
-    lake, raw = Lake(spark), RawFeed.from_tables(spark, data_dir)
+    lake, raw = Lake(spark, settings), RawFeed.from_tables(spark, data_dir)
     layers = [lambda: quality.store_rule_report(lake, raw), lambda: clean_layer.store_clean_layer(lake, raw)]
     if not clean_layer.is_blocked(raw):
         layers += [lambda: load.store_load_layer(lake, raw.clean()), lambda: store_profile(lake, raw.sessions())]
@@ -50,9 +51,9 @@ def register_catalog_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return register_tables(lake, CATALOG_TABLES)
 
 
-def publish_dashboard_release(spark: SparkSession, data_dir: str) -> DataFrame:
+def publish_dashboard_release(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Build what the operator's dashboard shows, and publish its seven payloads if all are sound."""
-    lake, raw = Lake(spark), RawFeed.from_tables(spark, data_dir)
+    lake, raw = Lake(spark, settings), RawFeed.from_tables(spark, data_dir)
     feed = raw.clean()
     hourly = materialize(load.hourly_load(feed))
 
@@ -84,9 +85,9 @@ def publish_dashboard_release(spark: SparkSession, data_dir: str) -> DataFrame:
         return feed_release.describe_refusal(lake, refusal)
 
 
-def publish_hybrid_release(spark: SparkSession, data_dir: str) -> DataFrame:
+def publish_hybrid_release(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Publish the city's dashboard, its gaps filled from the operator's feed, and return its station ranking."""
-    lake, raw = Lake(spark), RawFeed.from_tables(spark, data_dir)
+    lake, raw = Lake(spark, settings), RawFeed.from_tables(spark, data_dir)
 
     def store_city() -> None:
         city_run.run(lake, read_table(spark, data_dir, "public_orders"), read_table(spark, data_dir, "public_sites"))
@@ -96,9 +97,9 @@ def publish_hybrid_release(spark: SparkSession, data_dir: str) -> DataFrame:
     return _publish_and_rank(lake, open_data_releases.CITY_RELEASE, open_data_releases.city_release(lake, raw.clean(), figures))
 
 
-def publish_portal_release(spark: SparkSession, data_dir: str) -> DataFrame:
+def publish_portal_release(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Publish the portal's dashboard and return its stations, ranked by forecast accuracy."""
-    lake = Lake(spark)
+    lake = Lake(spark, settings)
     portal_run.run(lake, portal_run.archive_pages(read_table(spark, data_dir, "portal_lines")))
     ranking = _publish_and_rank(lake, open_data_releases.PORTAL_RELEASE, open_data_releases.portal_release(lake))
     return ranking.drop(*open_data_releases.UNKNOWN_TO_PORTAL)

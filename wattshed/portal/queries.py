@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wattshed.config import DEFAULTS, Settings
+from wattshed.forecast.series_models import choose_models
 from wattshed.portal import run, sessions
 from wattshed.runtime import materialize
 from wattshed.sources.lake import Lake
@@ -25,6 +27,13 @@ def portal_hourly_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return sessions.hourly_load(materialize(clean_portal_sessions(spark, data_dir).where("quality_reason is null")))
 
 
-def portal_sessions_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def portal_sessions_run(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Take the portal's lines from compressed pages to trained and scored forecasts."""
-    return run.run(Lake(spark), run.archive_pages(read_table(spark, data_dir, "portal_lines")))
+    return run.run(Lake(spark, settings), run.archive_pages(read_table(spark, data_dir, "portal_lines")))
+
+
+def portal_model_selection(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Choose among the weekly baseline, the trees and a corrected baseline per portal station and horizon."""
+    lake = Lake(spark, settings)
+    scored = portal_sessions_run(spark, data_dir, lake.settings)
+    return choose_models(lake, run.PORTAL_SELECTION, scored, "station_name")

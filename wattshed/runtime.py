@@ -7,7 +7,7 @@ import shutil
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Hashable, Iterable
+from collections.abc import Callable, Hashable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 from typing import Any
@@ -20,6 +20,7 @@ CONCURRENT_JOBS = 8
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -29,6 +30,13 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# On one machine a task is cheap and a folder listing is local, so small stages may use all
+# cores and date folders need no Spark job to be listed.
+SINGLE_MACHINE_DEFAULTS = {
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
+}
+
 _shared_folder_lock = threading.Lock()
 _own_scratch_name = f"wattshed-{uuid.uuid4().hex}"
 
@@ -38,7 +46,27 @@ def build_session(app_name: str = "wattshed", master: str | None = None, conf: d
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    return builder.config(map=SESSION_DEFAULTS | (conf or {})).getOrCreate()
+    spark = builder.config(map=SESSION_DEFAULTS | (conf or {})).getOrCreate()
+    if _is_single_machine(spark):
+        set_defaults(spark, SINGLE_MACHINE_DEFAULTS | one_partition_per_core(spark))
+    return spark
+
+
+def one_partition_per_core(spark: SparkSession) -> dict[str, str]:
+    """The setting that sizes shuffles to the session's cores."""
+    return {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+
+
+def set_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
+    """Apply those settings that the user has not made, and return their keys."""
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, defaults[key])
+    return unset
+
+
+def _is_single_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -51,7 +79,7 @@ def shared_folder(spark: SparkSession) -> str:
     with _shared_folder_lock:
         if folder := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
             return folder.rstrip("/")
-        if not context.master.startswith("local"):
+        if not _is_single_machine(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
         own_folder = tempfile.mkdtemp(prefix="wattshed-")
         atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
@@ -59,6 +87,13 @@ def shared_folder(spark: SparkSession) -> str:
         return context.getCheckpointDir()
 
 
+def enable_checkpoints(spark: SparkSession) -> None:
+    """Let ``checkpoint()`` and MLlib's iterative fits cut their lineage into the shared folder."""
+    folder = shared_folder(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(folder)
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """An unused path in the part of the shared folder that this process makes for itself."""
     return f"{shared_folder(spark)}/{_own_scratch_name}/{label}-{uuid.uuid4().hex[:12]}"
@@ -74,8 +109,9 @@ def discard_scratch(spark: SparkSession) -> None:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a table in the shared folder and return that table.
 
-    This cuts the lineage in a way that survives lost executors. It also gives Spark the
-    table's true size, so a later join broadcasts it only if it really is small.
+    This cuts the lineage in a way that survives lost executors. It also makes a good side
+    for a join with skewed rows: Spark knows the table's true size and broadcasts it only if it is
+    small, and otherwise splits the hot key, which it cannot do when joining an aggregate directly.
     """
     spark = rows.sparkSession
     path = scratch_folder(spark, "table")

@@ -18,11 +18,14 @@ from wattshed.sources.lake import Lake
 from wattshed.sources.tables import FEED_TABLES, read_table, schema_of
 
 EVIDENCE = ("raw_values", "source_file")
+EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 # RFC 4180 quoting with nothing trimmed. A bare empty cell is null and a quoted one is empty text;
 # Spark tells the two apart only if its null marker is text that never occurs, here a noncharacter.
 CSV_FORMAT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-CSV_READING = CSV_FORMAT | {"multiLine": True, "enforceSchema": False, "nullValue": "￿"}
+CSV_READING = CSV_FORMAT | {"multiLine": True, "enforceSchema": False, "nullValue": "\uffff"}
+# A file whose cells may hold line breaks is read by one task, so no written file may grow large.
+CSV_WRITING = CSV_FORMAT | {"maxRecordsPerFile": 250_000}
 
 MANIFEST_COLUMNS = "table_name string, source_rows bigint, stored_rows bigint, column_names array<string>, checksum string"
 
@@ -38,7 +41,7 @@ def export_delivery(spark: SparkSession, data_dir: str, tables: Sequence[str] =
     def export(table: str) -> None:
         rows = read_table(spark, data_dir, FEED_TABLES[table])
         cells = rows.selectExpr(*(f"string({name}) as {name}" for name in rows.columns))
-        cells.write.options(**CSV_FORMAT).csv(f"{folder}/{table}.csv")
+        cells.write.options(**CSV_WRITING).csv(f"{folder}/{table}.csv")
 
     for_each(spark, tables, export)
     return folder
@@ -62,9 +65,13 @@ def open_delivered(spark: SparkSession, path: str, table: str) -> DataFrame:
 
 
 def with_evidence(rows: DataFrame) -> DataFrame:
-    """Add each freshly read row's cells as JSON and the name of its file, for the quarantine."""
-    raw_values = F.to_json(F.struct("*"), KEEP_NULLS)
-    return rows.select("*", raw_values.alias("raw_values"), F.col("_metadata.file_path").alias("source_file"))
+    """Add each freshly read row's cells as ``raw_values`` and the name of its file, for the quarantine."""
+    return rows.selectExpr("*", "struct(*) as raw_values", "_metadata.file_path as source_file")
+
+
+def evidence_as_text(rows: DataFrame) -> DataFrame:
+    """Spell ``raw_values`` as JSON. That is costly, so it is left until the rows that need it are known."""
+    return rows.withColumn("raw_values", F.to_json("raw_values", KEEP_NULLS | EXACT_TIMES))
 
 
 def under_schema(cells: DataFrame, table: str) -> DataFrame:
@@ -124,7 +131,7 @@ def _land(lake: Lake, path: str, source: dict) -> dict:
         return landed.manifest | {"stored_rows": verified_rows(landed.path("files"))}
     with lake.new_version(dataset) as landed:
         stored = landed.path("files")
-        read_cells(lake.spark, path, table).hint("rebalance").write.options(**CSV_FORMAT).csv(stored)
+        read_cells(lake.spark, path, table).write.options(**CSV_WRITING).csv(stored)
         landed.note(**source, stored_rows=verified_rows(stored), source_path=path, path=stored)
     return landed.manifest
 

@@ -12,13 +12,14 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from dataclasses import replace
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wattshed.config import Settings
+from wattshed.config import DEFAULTS, Settings, new_run_id
 from wattshed.functions.clock import time_literal
 from wattshed.runtime import for_each, scratch_folder
 from wattshed.sources.files import Files, utc_now
@@ -85,13 +86,13 @@ class Version:
 class Lake:
     """The datasets and audit records under one root, as one run sees them."""
 
-    def __init__(self, spark: SparkSession, settings: Settings | None = None) -> None:
+    def __init__(self, spark: SparkSession, settings: Settings = DEFAULTS) -> None:
         self.spark = spark
-        self.settings = settings or Settings()
-        self.run_id = self.settings.run_id
-        root = self.settings.root or scratch_folder(spark, "lake")
+        self.run_id = settings.run_id or new_run_id()
+        root = settings.root or scratch_folder(spark, "lake")
         self.files = Files(spark, root)
         self.root = self.files.qualified(root).rstrip("/")
+        self.settings = replace(settings, root=self.root, run_id=self.run_id)
         self.audit_folder = f"{self.root}/audit/{self.run_id}"
         self._versions: dict[tuple[str, str], Version] = {}
 

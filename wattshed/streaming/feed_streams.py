@@ -131,7 +131,9 @@ class SnapshotQuality(StreamJob):
     def route(self, batch: DataFrame, batch_id: int) -> None:
         """Check a batch together with the stored rows whose keys it repeats."""
         keys = batch.select(*SNAPSHOT_KEY)
-        earlier = union_all(table.read(batch_id, keys.distinct()) for table in self.outputs.values())
+        times = keys.agg(F.min("record_time"), F.max("record_time")).first()
+        in_reach = F.col("record_time").isNull() | F.col("record_time").between(*map(time_literal, times))
+        earlier = union_all(table.read(batch_id, keys.distinct(), in_reach) for table in self.outputs.values())
         arrived = batch.selectExpr("struct(*) as raw_values", f"{batch_id}L as batch_id", "monotonically_increasing_id() as row_no")
         with cached(earlier):
             lone = earlier.where("not array_contains(quality_flags, 'duplicate')").select(*arrived.columns)

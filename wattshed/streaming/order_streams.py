@@ -99,7 +99,9 @@ class UserVisits(StreamJob):
         """Merge a batch's orders into the stored visits, writing only the visits that change."""
         # A visit changes only by gaining orders, so these columns tell whether it did.
         same = ["user_id", "visit_start", "orders"]
-        with cached(self.visits.read(batch_id, pieces.select("user_id").distinct())) as before:
+        reach = pieces.agg(F.timestamp_add("SECOND", F.lit(-VISIT_GAP_SECONDS), F.min("visit_start"))).first()[0]
+        in_reach = F.col("visit_end").isNull() | (F.col("visit_end") >= time_literal(reach))
+        with cached(self.visits.read(batch_id, pieces.select("user_id").distinct(), in_reach)) as before:
             with cached(merge_visits(union_all([before, pieces]))) as after:
                 self.visits.upsert(after.join(before, same, "left_anti"), batch_id, deleted=before.join(after, same, "left_anti"))
 

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wattshed.config import DEFAULTS, Settings
 from wattshed.feed.inputs import RawFeed
 from wattshed.forecast.queries import effective_pile_power
 from wattshed.runtime import materialize, scratch_folder
@@ -26,9 +27,9 @@ def stream_quarter_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return _replay(QuarterLoad, spark, data_dir)
 
 
-def stream_peak_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_peak_alerts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Sliding hours in which a station's measured load passes 85% of its capacity."""
-    return _replay(PeakAlerts, spark, data_dir, materialize(effective_pile_power(spark, data_dir)))
+    return _replay(PeakAlerts, spark, data_dir, materialize(effective_pile_power(spark, data_dir, settings)))
 
 
 def stream_snapshot_quality(spark: SparkSession, data_dir: str) -> DataFrame:

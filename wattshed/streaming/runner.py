@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from wattshed.runtime import scratch_folder
+from wattshed.runtime import one_partition_per_core, scratch_folder, set_defaults
 from wattshed.sources.tables import SCHEMAS
 
 # A batch's size bounds what any one key can send to a task, however skewed the source is.
@@ -63,10 +63,8 @@ class StreamJob(ABC):
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
         # A query copies the session's settings as it starts, so the defaults can be withdrawn at once.
         with _starting:
-            defaults = {key: value for key, value in STATE_ON_DISK.items() if self.spark.conf.get(key, None) is None}
+            defaults = set_defaults(self.spark, STATE_ON_DISK | one_partition_per_core(self.spark))
             try:
-                for key, value in defaults.items():
-                    self.spark.conf.set(key, value)
                 return writer.start()
             finally:
                 for key in defaults:

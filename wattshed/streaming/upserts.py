@@ -5,7 +5,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattshed.operators.frames import join_nulls_equal, small_table, union_all
@@ -31,13 +31,14 @@ class UpsertTable:
         self._key = list(key)
         self._compact_every = compact_every
 
-    def read(self, before_batch: int | None = None, matching: DataFrame | None = None) -> DataFrame:
+    def read(self, before_batch: int | None = None, matching: DataFrame | None = None, within: Column | None = None) -> DataFrame:
         """The table now, or as it was before a batch.
 
-        ``matching`` keeps the rows that agree with it in some of the key's columns, and does so
-        before changes are merged.
+        Two filters apply before changes are merged. ``matching`` keeps the rows that agree with it
+        in some of the key's columns. ``within`` lets the scan skip files by their statistics; once
+        it holds for a change, it must hold for all later ones of that key, deletions included.
         """
-        return self._merged(self._parts(before_batch), matching)
+        return self._merged(self._parts(before_batch), matching, within)
 
     def upsert(self, rows: DataFrame, batch_id: int, deleted: DataFrame | None = None) -> None:
         """Insert or replace ``rows``, and remove those keys of ``deleted`` that are not among them."""
@@ -54,11 +55,13 @@ class UpsertTable:
         """Odd revisions are rows and even ones deletions, so that within a batch a row beats its deletion."""
         return rows.withColumn("revision", F.lit(2 * batch_id + live).cast("bigint"))
 
-    def _merged(self, parts: list[str], matching: DataFrame | None = None) -> DataFrame:
+    def _merged(self, parts: list[str], matching: DataFrame | None = None, within: Column | None = None) -> DataFrame:
         if not parts:
             return small_table(self._spark, [], self._columns)
         changes = self._spark.read.schema(f"{self._columns}, revision bigint").parquet(*(f"{self._folder}/{part}" for part in parts))
         names = changes.columns[:-1]
+        if within is not None:
+            changes = changes.where(within)
         if matching is not None:
             changes = join_nulls_equal(changes, matching, matching.columns, "left_semi")
         latest = (F.expr(f"max_by({name}, revision) as {name}") for name in names if name not in self._key)
@@ -73,6 +76,8 @@ class UpsertTable:
         return f"{self._folder}/commits/{batch_id:012d}.json"
 
     def _parts(self, before_batch: int | None) -> list[str]:
+        if before_batch and self._files.exists(previous := self._commit(before_batch - 1)):
+            return self._files.read_json(previous)["parts"]
         committed = (int(name.removesuffix(".json")) for name in self._files.names_in(f"{self._folder}/commits"))
         earlier = [batch_id for batch_id in committed if before_batch is None or batch_id < before_batch]
         return self._files.read_json(self._commit(max(earlier)))["parts"] if earlier else []
