@@ -19,13 +19,28 @@ ALWAYS_FILLED = {
 }
 
 # Each odd value replaces one cell in this many. Snapshots are spared enough to leave complete days.
-RARITY = {"feed_stations": 10**12, "feed_weather": 300, "feed_snapshots": 20_000, "app_stations": 12, "public_sites": 12, "app_users": 25}
+RARITY = {
+    "feed_stations": 10**12,
+    "feed_weather": 300,
+    "feed_snapshots": 20_000,
+    "app_stations": 12,
+    "public_sites": 12,
+    "app_users": 25,
+}
 USUAL_RARITY = 500
 ODD_VALUES = {
     "DOUBLE": ("null", "'nan'::double", "'inf'::double", "'-inf'::double", "-0.0::double", "0"),
     "INTEGER": ("null", "-1", "2147483647"),
     "BIGINT": ("null", "-{0}"),
-    "VARCHAR": ("null", "''", "'  '", "{0} || chr(10)", "' ' || {0}", "upper({0})", "{0} || ', \"二\"' || chr(13) || chr(10) || '\\'"),
+    "VARCHAR": (
+        "null",
+        "''",
+        "'  '",
+        "{0} || chr(10)",
+        "' ' || {0}",
+        "upper({0})",
+        "{0} || ', \"二\"' || chr(13) || chr(10) || '\\'",
+    ),
     "TIMESTAMP": ("null", "{0} + interval 500 millisecond"),
     "DECIMAL": ("null", "0", "-{0}"),
 }
@@ -38,7 +53,8 @@ HOT_KEYS = {
     "app_reservations": ("station_id", "pile_no"),
 }
 
-SESSION = """{"ObjectId2": %s, "Station_Name": " NIGHT LOT ", "Start_Date___Time": "%s", "End_Date___Time": "3/13/2022 04:10",
+SESSION = """{"ObjectId2": %s, "Station_Name": " NIGHT LOT ",
+              "Start_Date___Time": "%s", "End_Date___Time": "3/13/2022 04:10",
               "Charging_Time__hh_mm_ss_": "%s", "Energy__kWh_": %s}"""
 ODD_LINES = (
     SESSION % (900001, "3/13/2022 2:30", "1:44:0", "1.5e1"),
@@ -46,23 +62,39 @@ ODD_LINES = (
     SESSION % (900003, "3/13/2022 24:00", "1:00", '"NaN"'),
     SESSION % (9.5, "3/13/22 2:30", "-1:00:00", "[1]"),
     SESSION % (900004, "3/13/2022 2:30", "99999999999999999999999:00:00", "3") + " and more",
-    *("", "null", "[]", "{}", "[{}]", "{}{}", "{},{}", "7", '"text"', "{'ObjectId2': 1}", '{"objectid2": 5, "Address": null}'),
+    *(
+        "",
+        "null",
+        "[]",
+        "{}",
+        "[{}]",
+        "{}{}",
+        "{},{}",
+        "7",
+        '"text"',
+        "{'ObjectId2': 1}",
+        '{"objectid2": 5, "Address": null}',
+    ),
 )
 
 FURTHER_DAMAGE = (
     "insert into feed_stations select * replace (7001 as station_id, 0 as device_count) from feed_stations limit 1",
     "insert into feed_stations select * replace (-7002 as station_id) from feed_stations limit 1",
-    "insert into feed_stations select * replace (unnest([null, null, 7003, 7003]) as station_id) from (from feed_stations limit 1)",
+    """insert into feed_stations select * replace (unnest([null, null, 7003, 7003]) as station_id)
+       from (from feed_stations limit 1)""",
     "insert into feed_stations select * replace (7004 as station_id, ' ' as address) from feed_stations limit 1",
     "insert into feed_snapshots select first_row.* from (from feed_snapshots limit 1) first_row, range(15000)",
     "insert into public_orders select first_row.* from (from public_orders limit 1) first_row, range(15000)",
-    "update app_stations set station_name = chr(12288) || 'Twin Plaza' || chr(160) || '(' || station_id where station_id % 5 = 0",
+    """update app_stations set station_name = chr(12288) || 'Twin Plaza' || chr(160) || '(' || station_id
+       where station_id % 5 = 0""",
     "update app_stations set piles = [null] || piles, price_rules = price_rules || [null] where station_id % 7 = 0",
-    """update app_stations set price_rules = [row(2, '22:00', '06:30', 1.5, null), row(null, '05:00', '24:00', 0.7, 0.1),
+    """update app_stations set price_rules = [row(2, '22:00', '06:30', 1.5, null),
+        row(null, '05:00', '24:00', 0.7, 0.1),
                                               row(1, '05:00', '09:00', 0.9, 0.1), row(0, '00:00', '01:00', -1, 0.1),
                                               row(0, '24:00', '01:00', 1, 0), row(1, '23:00', '00:00', 2, 0)]
        where station_id % 6 = 0""",
-    "update app_users set vehicles = vehicles || [null], recharges = [null] || recharges, phone = '二345' where user_id % 11 = 0",
+    """update app_users set vehicles = vehicles || [null], recharges = [null] || recharges, phone = '二345'
+       where user_id % 11 = 0""",
     "update app_orders set end_time = end_time + interval 3 day where order_id % 97 = 0",
     "update app_orders set user_id = -1 where order_id % 89 = 0",
     "update app_orders set pile_no = 0 where order_id % 83 = 0",
@@ -72,12 +104,17 @@ FURTHER_DAMAGE = (
 
 
 def _damaged_column(table: str, name: str, data_type: str) -> str:
-    value = f"if(hash(rowid) % 3 = 0, min({name}) filter ({name}::varchar != '') over (), {name})" if name in HOT_KEYS.get(table, ()) else name
+    value = (
+        f"if(hash(rowid) % 3 = 0, min({name}) filter ({name}::varchar != '') over (), {name})"
+        if name in HOT_KEYS.get(table, ())
+        else name
+    )
     if name in ALWAYS_FILLED.get(table, ()):
         return f"{value} as {name}"
     odd_values = ODD_VALUES.get(data_type.split("(")[0], ("null",))
     cases = " ".join(f"when {n} then {odd.format(name)}" for n, odd in enumerate(odd_values))
-    return f"(case hash(rowid || '{name}') % {RARITY.get(table, USUAL_RARITY)} {cases} else {value} end)::{data_type} as {name}"
+    draw = f"hash(rowid || '{name}') % {RARITY.get(table, USUAL_RARITY)}"
+    return f"(case {draw} {cases} else {value} end)::{data_type} as {name}"
 
 
 def write_rough_tables(source_dir: str, target_dir: str) -> str:
@@ -86,7 +123,9 @@ def write_rough_tables(source_dir: str, target_dir: str) -> str:
         for table in SCHEMAS:
             source = database.read_parquet(f"{source_dir}/{table}.parquet")
             source.to_table(f"sound_{table}")
-            columns = ", ".join(_damaged_column(table, name, str(kind)) for name, kind in zip(source.columns, source.types))
+            columns = ", ".join(
+                _damaged_column(table, name, str(kind)) for name, kind in zip(source.columns, source.types)
+            )
             database.sql(f"create table {table} as select {columns} from sound_{table}")
             if table not in ALWAYS_FILLED and table != "feed_stations":
                 database.sql(f"insert into {table} select * from {table} where rowid % 1501 = 7")
@@ -103,5 +142,7 @@ def write_empty_tables(source_dir: str, target_dir: str) -> str:
     """Write all input tables without rows and return their folder."""
     with duckdb.connect() as database:
         for table in SCHEMAS:
-            database.read_parquet(f"{source_dir}/{table}.parquet").limit(0).write_parquet(f"{target_dir}/{table}.parquet")
+            database.read_parquet(f"{source_dir}/{table}.parquet").limit(0).write_parquet(
+                f"{target_dir}/{table}.parquet"
+            )
     return target_dir

@@ -48,7 +48,7 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
 
 def stated(data_dir: str, name: str) -> pa.Table:
     """What a library statement says about a folder of input tables."""
-    return run_sql(data_dir, statement(name).replace("-- uses:", "--"))
+    return run_sql(data_dir, statement(name))
 
 
 def _sort_key(value):
@@ -75,7 +75,9 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     assert actual.column_names == expected.column_names
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows instead of {expected.num_rows}"
     exact_first = sorted(actual.column_names, key=lambda name: "double" in str(actual.schema.field(name).type))
-    found, wanted = (sorted(zip(*(rows[name].to_pylist() for name in exact_first)), key=_sort_key) for rows in (actual, expected))
+    found, wanted = (
+        sorted(zip(*(rows[name].to_pylist() for name in exact_first)), key=_sort_key) for rows in (actual, expected)
+    )
     for left, right in zip(found, wanted):
         if not _same(left, right):
             differences = {name: pair for name, *pair in zip(exact_first, left, right) if not _same(*pair)}

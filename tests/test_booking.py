@@ -22,7 +22,10 @@ def test_merging_accounts_keeps_money_and_rows_and_is_idempotent(spark, lake, ro
     names = ("users", "orders", "reservations")
 
     def totals(users, *owned):
-        return [*users.selectExpr("sum(balance)", "sum(array_size(recharges))").first(), *(rows.count() for rows in owned)]
+        return [
+            *users.selectExpr("sum(balance)", "sum(array_size(recharges))").first(),
+            *(rows.count() for rows in owned),
+        ]
 
     before = read(spark, rough_tables, *names)
     migrations.merge_accounts(lake, *before)
@@ -60,7 +63,11 @@ def test_recovering_chargers_again_changes_no_status(spark, rough_tables):
 
 def test_inserted_tariffs_stay_until_a_station_lists_its_own(spark, lake):
     def upsert(**station):
-        return tuples(tariffs.upsert_tariffs(lake, table_of(spark, "app_stations", {"station_id": 1, "station_name": "A"} | station)))
+        return tuples(
+            tariffs.upsert_tariffs(
+                lake, table_of(spark, "app_stations", {"station_id": 1, "station_name": "A"} | station)
+            )
+        )
 
     defaults = upsert(price=Decimal("1.05"))
     assert [str(row[5]) for row in defaults] == ["0.84", "1.05", "1.37", "1.05", "1.37", "1.05", "0.84"]
@@ -74,8 +81,17 @@ def test_each_timeout_promotes_one_entry_and_a_second_sweep_does_nothing(spark,
     lapsed, waiting = {"kind": 0, "status": 1, "expire_time": EXPORT_TIME}, {"kind": 0, "status": 0}
     booked = {"kind": 1, "status": 0, "remind_sent": 0, "reserve_date": date(2026, 9, 11)}
     clocks = [("17:00", "17:40"), ("17:00", "17:41"), ("17:55", "19:00"), ("18:05", "19:00"), ("18:06", "19:00")]
-    entries = [waiting, lapsed, lapsed, waiting, waiting, *(booked | {"reserve_start": a, "reserve_end": b} for a, b in clocks)]
-    rows = (entry | {"reservation_id": n, "user_id": n, "station_id": 1, "pile_no": 1} for n, entry in enumerate(entries))
+    entries = [
+        waiting,
+        lapsed,
+        lapsed,
+        waiting,
+        waiting,
+        *(booked | {"reserve_start": a, "reserve_end": b} for a, b in clocks),
+    ]
+    rows = (
+        entry | {"reservation_id": n, "user_id": n, "station_id": 1, "pile_no": 1} for n, entry in enumerate(entries)
+    )
     pile = {"code": "A", "pile_type": 0, "power_kw": 7.0, "status": 0, "total_count": 0, "total_duration": 0}
     station = table_of(spark, "app_stations", {"station_id": 1, "station_name": "A", "piles": [pile]})
 
@@ -102,8 +118,13 @@ def test_positions_return_to_the_map_and_others_are_left_alone(spark):
 
 def test_without_recent_orders_the_outlook_follows_the_typical_curve(spark):
     stale = {"order_id": 1, "status": 1, "start_time": at("2026-08-28 17:54:59"), "energy": Decimal("500")}
-    steps = tuples(outlook.network_forecast(table_of(spark, "app_orders", stale), EXPORT_TIME), "step", "load_kwh", "is_default")
-    assert [kwh for _, kwh, is_default in steps if is_default] == [30] * 3 + [8] * 3 + [2] * 6 + [8] + [22] * 3 + [14] * 7 + [30]
+    steps = tuples(
+        outlook.network_forecast(table_of(spark, "app_orders", stale), EXPORT_TIME), "step", "load_kwh", "is_default"
+    )
+    assert (
+        [kwh for _, kwh, is_default in steps if is_default]
+        == [30] * 3 + [8] * 3 + [2] * 6 + [8] + [22] * 3 + [14] * 7 + [30]
+    )
 
 
 def test_the_sales_document_holds_stations_and_forecast(spark, lake, tiny_tables):

@@ -13,7 +13,9 @@ from wattshed.streaming.order_streams import UserVisits
 
 
 def run(lake, *arguments):
-    return cli.run_command(lake.spark, cli.build_parser().parse_args(["--root", lake.root, "--run-id", lake.run_id, *arguments]))
+    return cli.run_command(
+        lake.spark, cli.build_parser().parse_args(["--root", lake.root, "--run-id", lake.run_id, *arguments])
+    )
 
 
 def test_every_query_is_listed_with_its_purpose(capsys):
@@ -39,7 +41,9 @@ def test_a_job_without_a_lake_is_refused(spark):
 def test_a_stream_catches_up_with_its_inbox(spark, lake, tiny_tables, tmp_path):
     read_table(spark, tiny_tables, "app_orders").write.parquet(str(tmp_path / "inbox"))
     assert run(lake, "stream", "user_visits", "--inbox", str(tmp_path / "inbox")) == 0
-    assert_same_rows(UserVisits(spark, f"{lake.root}/streams/user_visits").result(), stated(tiny_tables, "stream_user_visits"))
+    assert_same_rows(
+        UserVisits(spark, f"{lake.root}/streams/user_visits").result(), stated(tiny_tables, "stream_user_visits")
+    )
 
 
 def test_a_stopped_run_resumes_without_doubling_rows(lake, tiny_tables, monkeypatch):

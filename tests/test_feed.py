@@ -56,7 +56,11 @@ def test_every_cell_survives_the_raw_layer_and_a_second_ingest_rewrites_nothing(
 
 def test_faulty_deliveries_are_refused_before_anything_is_stored(lake, tmp_path):
     sound, swapped = header("weather"), header("weather").replace("temp_high,temp_low", "temp_low,temp_high")
-    faults = {"missing": [], "swapped": [[swapped]], "second_file": [[sound, *[WEATHER_DAY] * 3], [swapped, WEATHER_DAY]]}
+    faults = {
+        "missing": [],
+        "swapped": [[swapped]],
+        "second_file": [[sound, *[WEATHER_DAY] * 3], [swapped, WEATHER_DAY]],
+    }
     for name, files in faults.items():
         with pytest.raises(delivery.DeliveryRefused):
             delivery.ingest_delivery(lake, deliver(tmp_path / name, *files))
@@ -76,25 +80,38 @@ def test_the_checksum_sees_content_and_not_order(spark):
 
     one, two = ("x", None), ("y", "z")
     assert checksum(one, two) == checksum(two, one)
-    assert len({checksum(one, two), checksum(one, two, two, two), checksum((None, "x"), two), checksum(("x", ""), two)}) == 4
+    assert (
+        len({checksum(one, two), checksum(one, two, two, two), checksum((None, "x"), two), checksum(("x", ""), two)})
+        == 4
+    )
 
 
 def test_typed_scan_keeps_every_row_with_its_text(spark, rough_tables):
     scanned = queries.typed_session_scan(spark, rough_tables)
     expected = """-- uses: typed_sessions
         select session_id, user_id, station_id, kwh_total, charging_fees, charge_time_hrs, created, ended,
-               5 - list_count([kwh_total, charging_fees, charge_time_hrs]) - list_count([created, ended]) as unread_cells,
+               5 - list_count([kwh_total, charging_fees, charge_time_hrs]) - list_count([created, ended])
+                   as unread_cells,
                platform as raw_values, true as source_file
         from typed_sessions"""
-    evidence = {"raw_values": F.from_json("raw_values", "platform string")["platform"], "source_file": F.col("source_file").endswith(".csv")}
+    evidence = {
+        "raw_values": F.from_json("raw_values", "platform string")["platform"],
+        "source_file": F.col("source_file").endswith(".csv"),
+    }
     assert_same_rows(scanned.withColumns(evidence), run_sql(rough_tables, expected))
 
 
 def test_sample_keys_are_keys_of_flagged_rows(raw, tiny_tables):
     report = quality.rule_report(raw).collect()
     assert len(report) == 29
-    assert all(len(row.sample_keys) == (0 if row.rule_id == "missing_grid" else min(20, row.failed_count)) for row in report)
-    crossing = {str(row["session_id"]) for row in stated(tiny_tables, "clean_sessions").to_pylist() if "cross_midnight" in row["quality_flags"]}
+    assert all(
+        len(row.sample_keys) == (0 if row.rule_id == "missing_grid" else min(20, row.failed_count)) for row in report
+    )
+    crossing = {
+        str(row["session_id"])
+        for row in stated(tiny_tables, "clean_sessions").to_pylist()
+        if "cross_midnight" in row["quality_flags"]
+    }
     assert {key for row in report if row.rule_id == "cross_midnight" for key in row.sample_keys} <= crossing | {"null"}
 
 
@@ -104,14 +121,23 @@ def test_clean_layer_repairs_rows_and_quarantines_with_evidence(lake, raw):
     snapshots = clean.read("snapshot")
     assert snapshots.where(f"in_use + idle + fault != device_count or run_id != '{lake.run_id}'").isEmpty()
     assert not snapshots.where("in_use + idle_raw + fault_raw != device_count").isEmpty()
-    assert clean.read("session").where("array_position(array(mon, tues, wed, thurs, fri, sat, sun), 1) != weekday + 1").isEmpty()
+    assert (
+        clean.read("session")
+        .where("array_position(array(mon, tues, wed, thurs, fri, sat, sun), 1) != weekday + 1")
+        .isEmpty()
+    )
     rejected = quarantine.read("session").collect()
-    assert rejected and all(row.broken_rules and len(json.loads(row.raw_values)) == 22 and row.source_file for row in rejected)
+    assert rejected and all(
+        row.broken_rules and len(json.loads(row.raw_values)) == 22 and row.source_file for row in rejected
+    )
     assert len(lake.read_audit("clean_counts")["tables"]) == 5
 
 
 def test_an_invalid_station_blocks_the_clean_layer(spark, lake, rough_tables):
-    assert tuples(clean_layer.store_clean_layer(lake, RawFeed.from_tables(spark, rough_tables)), "table_name", "blocked") == [("station", True)]
+    assert (
+        tuples(clean_layer.store_clean_layer(lake, RawFeed.from_tables(spark, rough_tables)), "table_name", "blocked")
+        == [("station", True)]
+    )
     assert not lake.has(clean_layer.CLEAN)
     assert list(lake.current(clean_layer.QUARANTINE).tables) == ["station"]
 
@@ -128,11 +154,13 @@ def test_lost_energy_stops_the_load_layer_before_it_writes(lake, raw, monkeypatc
 def test_distribution_profile(spark, rough_tables):
     expected = """-- uses: accepted_sessions, session_power_outliers
         select * from (
-            select station_id, count(*) as sessions, quantile_disc(average_power_kw, [0.01, 0.25, 0.5, 0.75, 0.99]) as power_quantiles,
+            select station_id, count(*) as sessions,
+                   quantile_disc(average_power_kw, [0.01, 0.25, 0.5, 0.75, 0.99]) as power_quantiles,
                    count(*) filter (session_id in (select session_id from session_power_outliers)) as power_outliers
             from accepted_sessions group by station_id
         ), (
-            select count(*) as users, min(n) as min_user_sessions, max(n) as max_user_sessions, avg(n) as mean_user_sessions,
+            select count(*) as users, min(n) as min_user_sessions, max(n) as max_user_sessions,
+                   avg(n) as mean_user_sessions,
                    count(*) filter (n < 3) as users_under_3
             from (select count(*) as n from accepted_sessions group by user_id))"""
     assert_same_rows(queries.distribution_profile(spark, rough_tables), run_sql(rough_tables, expected))
@@ -140,8 +168,10 @@ def test_distribution_profile(spark, rough_tables):
 
 def test_active_user_estimates_are_close(spark, rough_tables):
     exact = """-- uses: accepted_sessions
-        select district, dt, count(*) filter (created::date = dt), count(distinct user_id) filter (created::date = dt), count(distinct user_id)
-        from (select distinct district, created::date as dt from accepted_sessions) join accepted_sessions using (district)
+        select district, dt, count(*) filter (created::date = dt), count(distinct user_id) filter (created::date = dt),
+               count(distinct user_id)
+        from (select distinct district, created::date as dt from accepted_sessions) join accepted_sessions
+            using (district)
         where created::date <= dt group by all order by all"""
     truths = (tuple(row.values()) for row in run_sql(rough_tables, exact).to_pylist())
     for estimate, truth in zip(tuples(queries.approx_active_users(spark, rough_tables)), truths, strict=True):
@@ -154,7 +184,9 @@ def test_a_second_import_replaces_tables_and_log_and_keeps_the_first(lake, tiny_
     assert first == second
     earlier, current = lake.history(copies.ANALYSIS)
     assert earlier.read("session").count() == current.read("session").count()
-    assert tuples(current.read("import_log"), "table_name", "status") == [(row[0], "SUCCESS" if row[-1] else "FAILED") for row in second]
+    assert tuples(current.read("import_log"), "table_name", "status") == [
+        (row[0], "SUCCESS" if row[-1] else "FAILED") for row in second
+    ]
     assert current.manifest["status"] == "FAILED"
 
 

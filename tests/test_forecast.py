@@ -24,12 +24,19 @@ def hourly(spark):
     """Two stations' hours over a change to daylight saving; one hour of the second lacks its snapshots."""
     noise = np.random.default_rng(3)
     hours = [
-        (station, START + timedelta(hours=n), max(0.0, 10 * math.sin(n * math.tau / 24) + noise.normal()), int((station, n) == (2, 300)))
+        (
+            station,
+            START + timedelta(hours=n),
+            max(0.0, 10 * math.sin(n * math.tau / 24) + noise.normal()),
+            int((station, n) == (2, 300)),
+        )
         for station in (1, 2)
         for n in range(400)
     ]
     rows = rows_of(spark, "station_id bigint, event_hour timestamp_ntz, load_kwh double, missing_snapshots int", *hours)
-    return rows.withColumns({"facility_type": F.lit(1), "device_count": F.lit(4)} | {name: F.col("load_kwh") / 9 for name in OBSERVED})
+    return rows.withColumns(
+        {"facility_type": F.lit(1), "device_count": F.lit(4)} | {name: F.col("load_kwh") / 9 for name in OBSERVED}
+    )
 
 
 @pytest.fixture(scope="module")
@@ -38,7 +45,9 @@ def table(hourly):
 
 
 def disturbed_from(hourly, moment):
-    return hourly.withColumns({name: F.expr(f"if(event_hour >= '{moment}', 999, {name})") for name in ("load_kwh", *OBSERVED)})
+    return hourly.withColumns(
+        {name: F.expr(f"if(event_hour >= '{moment}', 999, {name})") for name in ("load_kwh", *OBSERVED)}
+    )
 
 
 def test_features_never_see_their_own_hour_or_later(hourly, table):
@@ -51,7 +60,10 @@ def test_features_never_see_their_own_hour_or_later(hourly, table):
 def test_upcoming_hours_repeat_the_training_features_from_the_past_alone(hourly, table):
     upcoming = features.upcoming_hours(disturbed_from(hourly, "2026-03-14 06:00:00"), at("2026-03-14 05:00"))
     assert upcoming.count() == 48
-    assert_same_rows(upcoming.where("step = 1").select(*FEATURES), table.where("event_hour = '2026-03-14 06:00:00'").select(*FEATURES))
+    assert_same_rows(
+        upcoming.where("step = 1").select(*FEATURES),
+        table.where("event_hour = '2026-03-14 06:00:00'").select(*FEATURES),
+    )
     assert features.upcoming_hours(hourly, START + timedelta(hours=166)).isEmpty()
     assert features.upcoming_hours(hourly, START + timedelta(hours=400)).isEmpty()
 
@@ -94,10 +106,16 @@ def test_each_step_is_the_model_on_features_of_its_own_earlier_predictions(hourl
     """Writing a day's forecasts into the load and running the real feature job must give them back."""
     models = materialize(station_models.fit_stations(table.where("station_id = 1"), Boosting()))
     day = baselines.backtest_hours(table).where("dt = '2026-03-14'")
-    forecasts = materialize(recursive.own_forecasts(recursive.forecast_days(day, disturbed_from(hourly, "2026-03-14")), models))
+    forecasts = materialize(
+        recursive.own_forecasts(recursive.forecast_days(day, disturbed_from(hourly, "2026-03-14")), models)
+    )
 
-    predicted_hours = forecasts.selectExpr("station_id", "timestampadd(HOUR, step - 1, cast(dt as timestamp_ntz)) as event_hour", "predicted_kwh")
-    imagined = hourly.join(predicted_hours, list(features.KEY), "left").withColumn("load_kwh", F.coalesce("predicted_kwh", "load_kwh"))
+    predicted_hours = forecasts.selectExpr(
+        "station_id", "timestampadd(HOUR, step - 1, cast(dt as timestamp_ntz)) as event_hour", "predicted_kwh"
+    )
+    imagined = hourly.join(predicted_hours, list(features.KEY), "left").withColumn(
+        "load_kwh", F.coalesce("predicted_kwh", "load_kwh")
+    )
     steps = features.feature_table(imagined, SPLITS).where("station_id = 1 and date(event_hour) = '2026-03-14'")
     inputs = np.array(steps.orderBy("event_hour").select(*FEATURES).collect(), float)
     inputs[:, -len(OBSERVED) :] = inputs[0, -len(OBSERVED) :]
@@ -115,7 +133,8 @@ def test_release_checks_count_each_kind_of_defect(spark):
     hour = START + timedelta(hours=1)
     forecast = rows_of(
         spark,
-        "station_id bigint, step int, forecast_time timestamp_ntz, model string, lower_kwh double, load_kwh double, upper_kwh double",
+        """station_id bigint, step int, forecast_time timestamp_ntz, model string, lower_kwh double, load_kwh double,
+           upper_kwh double""",
         *steps(1),
         *steps(2, step_2=(1, hour, None, 1.0, math.nan, math.nan)),
         *steps(3, step_1=(1, START, "other", None, 2.0, 3.0)),

@@ -18,26 +18,56 @@ def check(spark, data_type, expression, cases):
 
 def test_numbers_are_read_strictly(spark):
     readable = {" 1.5 ": Decimal("1.5"), "+7": 7, "-0.0000005": Decimal("-0.000001"), "0" * 50 + "1": 1}
-    unreadable = dict.fromkeys([None, "", "n/a", "12,5", "1e3", ".5", "5.", "1.5\n", "\t1", "١", "999999999999.9999995", "9" * 60])
+    unreadable = dict.fromkeys(
+        [None, "", "n/a", "12,5", "1e3", ".5", "5.", "1.5\n", "\t1", "١", "999999999999.9999995", "9" * 60]
+    )
     check(spark, "string", lambda value: parsing.parse_number(value, "decimal(18,6)"), readable | unreadable)
 
 
 def test_times_are_read_strictly_and_ignore_daylight_saving(spark):
-    unreadable = ["2026-02-29 10:00:00", "2026-07-04 24:00:00", "2026-7-4 10:00:00", "2026-07-04T10:00:00", "2026-07-04"]
-    check(spark, "string", parsing.parse_iso_time, {" 2026-03-08 02:30:00": at("2026-03-08 02:30")} | dict.fromkeys(unreadable))
+    unreadable = [
+        "2026-02-29 10:00:00",
+        "2026-07-04 24:00:00",
+        "2026-7-4 10:00:00",
+        "2026-07-04T10:00:00",
+        "2026-07-04",
+    ]
+    check(
+        spark,
+        "string",
+        parsing.parse_iso_time,
+        {" 2026-03-08 02:30:00": at("2026-03-08 02:30")} | dict.fromkeys(unreadable),
+    )
     unreadable = ["13/3/2022 2:30", "3/13/22 2:30", "3/13/2022 2:3", "3/13/2022 2:30:00", "2022-03-13 02:30"]
-    check(spark, "string", parsing.parse_month_first_time, {"3/13/2022 2:30": at("2022-03-13 02:30")} | dict.fromkeys(unreadable))
+    check(
+        spark,
+        "string",
+        parsing.parse_month_first_time,
+        {"3/13/2022 2:30": at("2022-03-13 02:30")} | dict.fromkeys(unreadable),
+    )
 
 
 def test_durations_and_clocks(spark):
-    check(spark, "string", parsing.parse_duration, {"100:2:3": 360123, "1:00": None, "-1:00:00": None, "9" * 19 + ":0:0": None})
-    check(spark, "string", parsing.parse_clock, {"00:00": 0, "24:00": 1440, "24:01": None, "9:30": None, "09:30\n": None})
+    check(
+        spark,
+        "string",
+        parsing.parse_duration,
+        {"100:2:3": 360123, "1:00": None, "-1:00:00": None, "9" * 19 + ":0:0": None},
+    )
+    check(
+        spark, "string", parsing.parse_clock, {"00:00": 0, "24:00": 1440, "24:01": None, "9:30": None, "09:30\n": None}
+    )
 
 
 def test_nanoseconds_are_floored_without_losing_digits(spark):
     cases = {1735690168123456999: at("2025-01-01 00:09:28.123456"), -1: at("1969-12-31 23:59:59.999999"), None: None}
     check(spark, "bigint", clock.from_epoch_nanos, cases)
-    check(spark, "bigint", lambda value: numbers.floor_div(value, 7), {n: n // 7 for n in (-(2**63), -8, -7, 0, 6, 2**63 - 1)})
+    check(
+        spark,
+        "bigint",
+        lambda value: numbers.floor_div(value, 7),
+        {n: n // 7 for n in (-(2**63), -8, -7, 0, 6, 2**63 - 1)},
+    )
 
 
 def test_calendar_positions(spark):
@@ -57,11 +87,20 @@ def test_percentages_round_half_away_from_zero_exactly(spark):
 
 def test_text_helpers(spark):
     # The phone numbers are made up for the test.
-    check(spark, "string", text.mask_phone, {"20200002513": "202****2513", "1234567": "123****4567", "123456": "123456"})
-    check(spark, "string", lambda value: text.salted_hash(value, "é"), {" 1": hashlib.sha256("é 1".encode()).hexdigest()})
+    check(
+        spark, "string", text.mask_phone, {"20200002513": "202****2513", "1234567": "123****4567", "123456": "123456"}
+    )
+    check(
+        spark, "string", lambda value: text.salted_hash(value, "é"), {" 1": hashlib.sha256("é 1".encode()).hexdigest()}
+    )
     check(spark, "string", text.name_before_bracket, {"　A  b (x) (y)": "A  b", "甲（乙）": "甲（乙）", "(x)": ""})
     check(spark, "string", lambda value: text.contains_text(value, "5%_a"), {"x5%_A": True, "5xya": False, None: False})
-    check(spark, "int", lambda value: text.label(value, ["a", "b"]), {1: "b", 2: "unknown", -1: "unknown", None: "unknown"})
+    check(
+        spark,
+        "int",
+        lambda value: text.label(value, ["a", "b"]),
+        {1: "b", 2: "unknown", -1: "unknown", None: "unknown"},
+    )
 
 
 def test_distances(spark):
@@ -74,14 +113,20 @@ def test_datum_shift_matches_a_known_point_and_inverts_everywhere(spark):
     known = spark.range(1).select(geo.wgs84_to_gcj02(geo.point(F.lit(116.404), F.lit(39.915)))).first()[0]
     assert tuple(known) == pytest.approx((116.41024449916938, 39.91640428150164), abs=1e-9)
 
-    grid = [(x, y) for x in (72.004, 88.3, 104.9999, 105.0, 105.00328, 121.7, 137.8347) for y in (0.8293, 35.0, 55.8271)]
-    places = rows_of(spark, "x double, y double", *grid).withColumn("wgs", geo.gcj02_to_wgs84(geo.point(F.col("x"), F.col("y"))))
+    grid = [
+        (x, y) for x in (72.004, 88.3, 104.9999, 105.0, 105.00328, 121.7, 137.8347) for y in (0.8293, 35.0, 55.8271)
+    ]
+    places = rows_of(spark, "x double, y double", *grid).withColumn(
+        "wgs", geo.gcj02_to_wgs84(geo.point(F.col("x"), F.col("y")))
+    )
     for row in places.withColumn("back", geo.gcj02_shift(F.col("wgs"))).collect():
         assert tuple(row.back) == pytest.approx((row.x, row.y), abs=1e-7, rel=0)
 
 
 def test_error_metrics_stay_defined(spark):
-    pairs = rows_of(spark, "g int, a double, p double", (0, 0.0, 0.0), (0, 0.0, 1.0), *((1, a, 9.0) for a in (1.0, 2.0, 3.0)))
+    pairs = rows_of(
+        spark, "g int, a double, p double", (0, 0.0, 0.0), (0, 0.0, 1.0), *((1, a, 9.0) for a in (1.0, 2.0, 3.0))
+    )
     idle, poor = pairs.groupBy("g").agg(*metrics.error_metrics("a", "p")).orderBy("g").collect()
     assert (idle.mae, idle.wmape, idle.smape, idle.r2) == (0.5, None, 1.0, None)
     assert (poor.mae, poor.wmape, poor.r2) == (7, 3.5, pytest.approx(1 - 149 / 2))

@@ -54,7 +54,9 @@ def test_previous_value_is_carried_over_cuts_even_when_null(spark, entries):
     holed = [(group, n, value if value % 3 else None) for group, n, value in entries]
     found = ordering.with_previous(rows_of(spark, "g string, id int, v int", *holed), "v", "id", ["g"], "before")
     expected = [
-        (own[0], previous[1]) for members in grouped(holed).values() for previous, own in itertools.pairwise([(None, None), *members])
+        (own[0], previous[1])
+        for members in grouped(holed).values()
+        for previous, own in itertools.pairwise([(None, None), *members])
     ]
     assert tuples(found, "id", "before") == sorted(expected)
 
@@ -66,7 +68,9 @@ def test_order_statistics_are_exact(spark, entries):
     for group, n, *picks in found.collect():
         values = sorted(value for _, value in grouped(entries)[group])
         assert [n, *picks] == [len(values), *(values[math.ceil(p * n / 100) - 1] for p in percents)]
-    assert tuples(ordering.order_statistics(rows.limit(0), "v", {"median": ordering.percent_position(50)})) == [(0, None)]
+    assert (
+        tuples(ordering.order_statistics(rows.limit(0), "v", {"median": ordering.percent_position(50)})) == [(0, None)]
+    )
 
 
 def test_allocation_crosses_midnight_and_has_no_share_after_an_exact_end(spark):
@@ -125,7 +129,9 @@ def test_an_empty_summary_gives_null_scalars(spark):
 def test_screening_must_account_for_every_raw_row(spark, lake):
     screened = rows_of(spark, "copies bigint, quality_reason string", (3, None), (1, "late"))
     _, counts = store_screened(lake, "orders", spark.range(4), screened)
-    assert [(line["rule_id"], line["failed_rate"]) for line in loss_rates(counts)] == [("duplicate", 0.5), ("late", 0.5)]
+    assert (
+        [(line["rule_id"], line["failed_rate"]) for line in loss_rates(counts)] == [("duplicate", 0.5), ("late", 0.5)]
+    )
     with pytest.raises(RowsUnaccounted):
         store_screened(lake, "orders", spark.range(5), screened)
     assert len(lake.history("orders")) == 1

@@ -19,7 +19,11 @@ from wattshed.sources.lake import Lake, MissingDataset
 
 def store(lake, count):
     with lake.new_version("numbers") as version:
-        version.write("days", lake.spark.range(count).selectExpr("id", "date_add(date'2026-07-04', int(id % 3)) as day"), by_date="day")
+        version.write(
+            "days",
+            lake.spark.range(count).selectExpr("id", "date_add(date'2026-07-04', int(id % 3)) as day"),
+            by_date="day",
+        )
     return version
 
 
@@ -32,7 +36,11 @@ def test_unusable_settings_are_refused(tmp_path):
     (tmp_path / "typo.toml").write_text("[load_model]\ntress = 3\n")
     with pytest.raises(TypeError):
         Settings.from_toml(str(tmp_path / "typo.toml"))
-    for make in (lambda: Settings(run_id="../up"), lambda: Settings(forecast_origin=at("2026-09-11 23:30")), lambda: Splits(date(2027, 1, 1))):
+    for make in (
+        lambda: Settings(run_id="../up"),
+        lambda: Settings(forecast_origin=at("2026-09-11 23:30")),
+        lambda: Splits(date(2027, 1, 1)),
+    ):
         with pytest.raises(ValueError):
             make()
 
@@ -77,7 +85,9 @@ def test_a_large_section_goes_to_files_without_losing_rows(spark, lake):
 
 def test_user_ids_are_found_at_any_depth(spark):
     require_anonymous({"users": spark.range(1)})
-    for content in ({"a": [{"user_id": 1}]}, {"a": spark.range(1).selectExpr("array(struct(id as user_id)) as people")}):
+    for content in (
+        {"a": [{"user_id": 1}]}, {"a": spark.range(1).selectExpr("array(struct(id as user_id)) as people")}
+    ):
         with pytest.raises(NamesUsers):
             require_anonymous(content)
 

@@ -12,7 +12,15 @@ from wattshed.streaming.feed_streams import LatestStatus, QuarterLoad, SnapshotQ
 from wattshed.streaming.order_streams import DistinctOrders, ReservationTimers, UserVisits
 from wattshed.streaming.upserts import UpsertTable
 
-SNAPSHOT = {"station_id": 1, "in_use": 1, "idle": 3, "fault": 0, "charging_power_kw": 7.0, "queue_count": 0, "cum_kwh_day": 1.0}
+SNAPSHOT = {
+    "station_id": 1,
+    "in_use": 1,
+    "idle": 3,
+    "fault": 0,
+    "charging_power_kw": 7.0,
+    "queue_count": 0,
+    "cum_kwh_day": 1.0,
+}
 
 
 @pytest.fixture
@@ -54,24 +62,41 @@ def test_upserts_replace_delete_count_one_attempt_per_batch_and_compact(spark, t
     table.upsert(rows_of(spark, columns, (3, "d")), 2)
     assert tuples(table.read()) == [(None, "c"), (1, None), (3, "d")]
     assert len({local_path(file).parent for file in table.read().inputFiles()}) == 1
-    assert tuples(table.read(before_batch=1, matching=rows_of(spark, "k int", (None,), (2,)))) == [(None, "c"), (2, "b")]
+    assert (
+        tuples(table.read(before_batch=1, matching=rows_of(spark, "k int", (None,), (2,)))) == [(None, "c"), (2, "b")]
+    )
 
 
 def test_a_crash_after_storing_a_batch_doubles_no_energy(spark, tmp_path, monkeypatch):
     job = QuarterLoad(spark, str(tmp_path))
-    session = {"session_id": 1, "station_id": 1, "created": "2026-07-04 23:50:00", "ended": "2026-07-05 00:20:00", "kwh_total": "30", "charging_fees": "3"}
+    session = {
+        "session_id": 1,
+        "station_id": 1,
+        "created": "2026-07-04 23:50:00",
+        "ended": "2026-07-05 00:20:00",
+        "kwh_total": "30",
+        "charging_fees": "3",
+    }
     crash_once(monkeypatch, job.quarters, after_writing=True)
     with pytest.raises(StreamingQueryException):
         deliver(job, session)
     resume(job)
-    quarters = deliver(job, session | {"kwh_total": " 30.0 "}, session | {"session_id": 2, "ended": "2026-07-05 00:00:00"})
-    assert [row[1:] for row in tuples(quarters, "record_time", "load_kwh", "active_sessions")] == [(40, 2), (15, 1), (5, 1)]
+    quarters = deliver(
+        job, session | {"kwh_total": " 30.0 "}, session | {"session_id": 2, "ended": "2026-07-05 00:00:00"}
+    )
+    assert (
+        [row[1:] for row in tuples(quarters, "record_time", "load_kwh", "active_sessions")]
+        == [(40, 2), (15, 1), (5, 1)]
+    )
 
 
 def test_a_late_copy_moves_a_clean_row_to_quarantine_even_across_a_crash(spark, tmp_path, stations, monkeypatch):
     job = SnapshotQuality(spark, str(tmp_path), stations)
     noon, timeless = SNAPSHOT | {"record_time": at("2026-07-04 12:00")}, SNAPSHOT
-    assert tuples(deliver(job, noon, timeless), "destination", "quality_flags") == [("clean", []), ("quarantine", ["required"])]
+    assert tuples(deliver(job, noon, timeless), "destination", "quality_flags") == [
+        ("clean", []),
+        ("quarantine", ["required"]),
+    ]
     crash_once(monkeypatch, job.outputs["quarantine"], after_writing=False)
     with pytest.raises(StreamingQueryException):
         deliver(job, noon, timeless)
@@ -83,7 +108,9 @@ def test_a_late_copy_moves_a_clean_row_to_quarantine_even_across_a_crash(spark,
 def test_an_older_snapshot_never_replaces_a_newer_state(spark, tmp_path, stations):
     job = LatestStatus(spark, str(tmp_path), stations)
     deliver(job, SNAPSHOT | {"record_time": at("2026-07-04 12:00"), "in_use": 3, "fault": 2})
-    states = deliver(job, SNAPSHOT | {"record_time": at("2026-07-01 12:00")}, SNAPSHOT | {"record_time": at("2026-07-05 12:01")})
+    states = deliver(
+        job, SNAPSHOT | {"record_time": at("2026-07-01 12:00")}, SNAPSHOT | {"record_time": at("2026-07-05 12:01")}
+    )
     assert tuples(states, "record_time", "in_use", "idle", "fault") == [(at("2026-07-04 12:00"), 3, 0, 1)]
     assert (tmp_path / "totals.json").read_text().startswith('{"busy": 3, "idle": 0, "fault": 1')
 
@@ -97,7 +124,12 @@ def test_resent_orders_are_stored_once(spark, tmp_path):
 
 def test_a_late_order_joins_two_visits_into_one(spark, tmp_path):
     def order(start, end):
-        return {"user_id": 1, "start_time": at(f"2026-07-04 {start}"), "end_time": end and at(f"2026-07-04 {end}"), "amount": Decimal(1)}
+        return {
+            "user_id": 1,
+            "start_time": at(f"2026-07-04 {start}"),
+            "end_time": end and at(f"2026-07-04 {end}"),
+            "amount": Decimal(1),
+        }
 
     job = UserVisits(spark, str(tmp_path))
     assert deliver(job, order("10:00", "10:30"), order("12:00", None), order("12:30:00.000001", "09:00")).count() == 3
@@ -107,9 +139,27 @@ def test_a_late_order_joins_two_visits_into_one(spark, tmp_path):
 
 def test_timers_wait_for_the_stream_clock_across_restarts(spark, tmp_path):
     job = ReservationTimers(spark, str(tmp_path))
-    booked = {"kind": 1, "status": 0, "remind_sent": 0, "reserve_date": date(2026, 7, 4), "reserve_start": "10:00", "reserve_end": "11:00"}
+    booked = {
+        "kind": 1,
+        "status": 0,
+        "remind_sent": 0,
+        "reserve_date": date(2026, 7, 4),
+        "reserve_start": "10:00",
+        "reserve_end": "11:00",
+    }
     assert deliver(job, booked | {"reservation_id": 1}).isEmpty()
-    assert tuples(deliver(job, {"reservation_id": 2, "assign_time": at("2026-07-04 09:50")}), "reservation_id", "notice") == [(1, "remind")]
-    late = {"reservation_id": 3, "kind": 0, "status": 1, "create_time": at("2026-07-01"), "expire_time": at("2026-07-04 09:00")}
+    assert (
+        tuples(deliver(job, {"reservation_id": 2, "assign_time": at("2026-07-04 09:50")}), "reservation_id", "notice")
+        == [(1, "remind")]
+    )
+    late = {
+        "reservation_id": 3,
+        "kind": 0,
+        "status": 1,
+        "create_time": at("2026-07-01"),
+        "expire_time": at("2026-07-04 09:00"),
+    }
     assert tuples(deliver(job, late), "reservation_id", "notice") == [(1, "remind"), (3, "timeout")]
-    assert tuples(job.pending.read(), "reservation_id", "notice", "due_time") == [(1, "no_show", at("2026-07-04 11:15"))]
+    assert tuples(job.pending.read(), "reservation_id", "notice", "due_time") == [
+        (1, "no_show", at("2026-07-04 11:15"))
+    ]

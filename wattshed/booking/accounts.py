@@ -46,7 +46,12 @@ def ledger(users: DataFrame, orders: DataFrame) -> DataFrame:
         "closing_gap": "if(entry_no = entries, balance - running_balance, null)",
     }
     return entries.selectExpr(
-        "user_id", "entry_no", "entry_time", "kind", "ref_no", *(f"cast({sql} as {MONEY}) as {n}" for n, sql in amounts.items())
+        "user_id",
+        "entry_no",
+        "entry_time",
+        "kind",
+        "ref_no",
+        *(f"cast({sql} as {MONEY}) as {n}" for n, sql in amounts.items()),
     )
 
 
@@ -55,7 +60,8 @@ def search_directory(users: DataFrame, orders: DataFrame, text: str) -> DataFram
     default_then_newest = """sort_array(transform(vehicles, (car, place) ->
                                  struct(coalesce(car.is_default, 0), place, car.plate_number as plate)), false)"""
     found = users.where(
-        contains_text("nickname", text, ascii_case_only=True) | contains_text("phone_masked", text, ascii_case_only=True)
+        contains_text("nickname", text, ascii_case_only=True)
+        | contains_text("phone_masked", text, ascii_case_only=True)
     ).selectExpr("user_id", "nickname", "phone_masked", f"coalesce({default_then_newest}.plate, array()) as plates")
     latest = orders.groupBy("user_id").agg(
         F.max("order_id").alias("latest_order_id"),

@@ -43,7 +43,9 @@ def merged_users(users: DataFrame, duplicates: DataFrame) -> DataFrame:
     return (
         users.join(duplicates, "user_id", "left_anti")
         .join(absorbed, "user_id", "left")
-        .withColumn("balance", F.expr(f"cast(nvl2(more_balance, coalesce(balance, 0) + more_balance, balance) as {MONEY})"))
+        .withColumn(
+            "balance", F.expr(f"cast(nvl2(more_balance, coalesce(balance, 0) + more_balance, balance) as {MONEY})")
+        )
         .withColumn("recharges", F.expr(f"if(array_size(more_recharges) > 0, {in_time_order}, recharges)"))
         .select(*users.columns)
     )
@@ -51,7 +53,11 @@ def merged_users(users: DataFrame, duplicates: DataFrame) -> DataFrame:
 
 def repointed(rows: DataFrame, duplicates: DataFrame) -> DataFrame:
     """Rows of duplicate accounts handed to the survivors."""
-    return rows.join(duplicates, "user_id", "left").withColumn("user_id", F.coalesce("survivor_id", "user_id")).select(*rows.columns)
+    return (
+        rows.join(duplicates, "user_id", "left")
+        .withColumn("user_id", F.coalesce("survivor_id", "user_id"))
+        .select(*rows.columns)
+    )
 
 
 def merge_accounts(lake: Lake, users: DataFrame, orders: DataFrame, reservations: DataFrame) -> DataFrame:
@@ -65,7 +71,9 @@ def merge_accounts(lake: Lake, users: DataFrame, orders: DataFrame, reservations
                 "reservations": repointed(reservations, duplicates),
             }
         )
-    merged_ids = duplicates.groupBy(F.col("survivor_id").alias("owner")).agg(F.sort_array(F.collect_list("user_id")).alias("ids"))
+    merged_ids = duplicates.groupBy(F.col("survivor_id").alias("owner")).agg(
+        F.sort_array(F.collect_list("user_id")).alias("ids")
+    )
     owners = stored["users"].join(merged_ids, F.expr("user_id = owner"), "left")
     for owned in ("orders", "reservations"):
         owners = owners.join(stored[owned].groupBy("user_id").agg(F.count("*").alias(owned)), "user_id", "left")
@@ -109,10 +117,7 @@ def release_deposits(lake: Lake, users: DataFrame, orders: DataFrame) -> DataFra
     new_balance = F.expr(f"cast(nvl2(released, greatest(0, balance_before + released), balance) as {MONEY})")
     with lake.new_version(RELEASED_FUNDS) as version:
         releases = version.write("releases", deposits)
-        stored = version.write_all(
-            {
-                "users": users.join(releases, "user_id", "left").withColumn("balance", new_balance).select(*users.columns),
-                "orders": orders.withColumn("freeze_amount", F.expr(f"if({held}, 0.00, freeze_amount)")),
-            }
-        )
+        credited = users.join(releases, "user_id", "left").withColumn("balance", new_balance)
+        unfrozen = orders.withColumn("freeze_amount", F.expr(f"if({held}, 0.00, freeze_amount)"))
+        stored = version.write_all({"users": credited.select(*users.columns), "orders": unfrozen})
     return releases.join(stored["users"].selectExpr("user_id", "balance as balance_after"), "user_id")

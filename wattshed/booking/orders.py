@@ -38,7 +38,9 @@ def audit(orders: DataFrame, stations: DataFrame, users: DataFrame) -> DataFrame
     return (
         orders.join(stations.select("station_id", pile_count().alias("piles")), "station_id", "left")
         .join(accounts, "user_id", "left")
-        .withColumn("expected_amount", F.expr("cast(if(price_snapshot > 0, energy * price_snapshot, null) as decimal(22,2))"))
+        .withColumn(
+            "expected_amount", F.expr("cast(if(price_snapshot > 0, energy * price_snapshot, null) as decimal(22,2))")
+        )
         .select("order_id", "user_id", "amount", "expected_amount", names_where(FINDINGS).alias("findings"))
         .where("size(findings) > 0")
     )

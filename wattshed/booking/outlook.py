@@ -70,6 +70,8 @@ def idle_outlook(stations: DataFrame, forecast: DataFrame) -> DataFrame:
         with_scalars(capacity, steps, capacity.selectExpr("sum(power_kw) as network_kw"))
         .select("*", F.inline("steps"))
         .withColumn("station_kwh", F.expr("if(power_kw > 0, load_kwh * power_kw / network_kw, 0)"))
-        .withColumn("busy_piles", F.expr("least(chargers, station_kwh / greatest(try_divide(power_kw, chargers), 0.1))"))
+        .withColumn(
+            "busy_piles", F.expr("least(chargers, station_kwh / greatest(try_divide(power_kw, chargers), 0.1))")
+        )
         .selectExpr("station_id", "step", "station_kwh", "busy_piles", f"if(power_kw > 0, {free}, 0) as idle_rate")
     )

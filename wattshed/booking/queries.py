@@ -9,8 +9,8 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattshed.config import DEFAULTS, Settings
 from wattshed.booking import accounts, migrations, orders, outlook, reservations, sales, stations, tariffs
+from wattshed.config import DEFAULTS, Settings
 from wattshed.sources.lake import Lake
 from wattshed.sources.tables import read_table
 
@@ -26,7 +26,9 @@ def merge_duplicate_users(spark: SparkSession, data_dir: str, settings: Settings
     return migrations.merge_accounts(Lake(spark, settings), *_read(spark, data_dir, "users", "orders", "reservations"))
 
 
-def protect_phone_numbers(spark: SparkSession, data_dir: str, salt: str = "demo-salt", settings: Settings = DEFAULTS) -> DataFrame:
+def protect_phone_numbers(
+    spark: SparkSession, data_dir: str, salt: str = "demo-salt", settings: Settings = DEFAULTS
+) -> DataFrame:
     """Replace plain phone numbers by a salted hash and a mask. Real accounts need a secret ``salt``."""
     return migrations.protect_phones(Lake(spark, settings), *_read(spark, data_dir, "users"), salt)
 
@@ -115,7 +117,9 @@ def free_booking_slots(spark: SparkSession, data_dir: str, day: date = date(2026
     return reservations.free_slots(*_read(spark, data_dir, "reservations", "stations"), day)
 
 
-def reservation_sweep(spark: SparkSession, data_dir: str, now: datetime = EXPORT_TIME, settings: Settings = DEFAULTS) -> DataFrame:
+def reservation_sweep(
+    spark: SparkSession, data_dir: str, now: datetime = EXPORT_TIME, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Expire lapsed reservations, call the next in each queue, send due reminders and renumber the queues."""
     return reservations.sweep(Lake(spark, settings), *_read(spark, data_dir, "reservations", "stations"), now)
 
@@ -135,6 +139,8 @@ def station_idle_outlook(spark: SparkSession, data_dir: str, now: datetime = EXP
     return outlook.idle_outlook(*_read(spark, data_dir, "stations"), hour_profile_forecast(spark, data_dir, now))
 
 
-def sales_dashboard_export(spark: SparkSession, data_dir: str, now: datetime = EXPORT_TIME, settings: Settings = DEFAULTS) -> DataFrame:
+def sales_dashboard_export(
+    spark: SparkSession, data_dir: str, now: datetime = EXPORT_TIME, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Export the sales and network summary as one document."""
     return sales.export_sales(Lake(spark, settings), *_read(spark, data_dir, "orders", "stations", "users"), now)

@@ -74,7 +74,9 @@ def conflicts(reservations: DataFrame) -> DataFrame:
     spans = considered.where("from_minute is not null")
     first_slot, last_slot = F.expr(f"from_minute div {SLOT_MINUTES}"), F.expr(f"(to_minute - 1) div {SLOT_MINUTES}")
     overlapping = meet(
-        explode_range(spans, first_slot, last_slot, "slot"), spans.withColumn("slot", first_slot), [*queue, "reserve_date", "slot"]
+        explode_range(spans, first_slot, last_slot, "slot"),
+        spans.withColumn("slot", first_slot),
+        [*queue, "reserve_date", "slot"],
     ).where(
         """a.user_id != b.user_id and b.from_minute < a.to_minute
            and (a.from_minute, a.reservation_id) < (b.from_minute, b.reservation_id)"""
@@ -94,7 +96,8 @@ def conflicts(reservations: DataFrame) -> DataFrame:
 def free_slots(reservations: DataFrame, stations: DataFrame, day: date) -> DataFrame:
     """Each working charger's booked spans and free half hours on a day."""
     # One bit per half hour of the day, set from the span's first half hour to its last.
-    taken = f"shiftleft(2L, int((to_minute - 1) div {SLOT_MINUTES})) - shiftleft(1L, int(from_minute div {SLOT_MINUTES}))"
+    taken = f"""shiftleft(2L, int((to_minute - 1) div {SLOT_MINUTES}))
+                - shiftleft(1L, int(from_minute div {SLOT_MINUTES}))"""
     bookings = (
         with_spans(reservations.where(IS_OPEN).where(F.col("reserve_date") == day))
         .where("from_minute is not null")
@@ -135,7 +138,11 @@ def sweep_actions(reservations: DataFrame, stations: DataFrame, now: datetime) -
         )
     )
     queued = with_running_totals(
-        due, ["reservation_id"], {"place": F.col("waiting")}, PILE, totals={"timeouts": F.expr("int(action = 'timeout')")}
+        due,
+        ["reservation_id"],
+        {"place": F.col("waiting")},
+        PILE,
+        totals={"timeouts": F.expr("int(action = 'timeout')")},
     )
     idle = piles_of(stations).where(f"status = {PileStatus.IDLE}").selectExpr(*PILE, "true as is_idle")
     deadline = time_literal(now + timedelta(seconds=CONFIRM_SECONDS))

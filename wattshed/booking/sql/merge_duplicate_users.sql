@@ -4,7 +4,8 @@ with accounts as (
            (select count(*) from app_reservations r where r.user_id = app_users.user_id) as reservation_count
     from app_users
 )
-select survivor as user_id, first(phone_masked order by user_id) as phone_masked, first(nickname order by user_id) as nickname,
+select survivor as user_id, first(phone_masked order by user_id) as phone_masked,
+       first(nickname order by user_id) as nickname,
        list_sort(list(user_id))[2:] as merged_ids, sum(coalesce(balance, 0))::decimal(18, 2) as balance,
        sum(order_count)::bigint as orders, sum(reservation_count)::bigint as reservations,
        sum(coalesce(len(recharges), 0))::bigint as recharges

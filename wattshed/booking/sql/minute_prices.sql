@@ -6,7 +6,9 @@ with chosen as (
     left join usable_rules using (station_id)
     qualify row_number() over (partition by station_id, minute order by covers desc, since, rule_no) = 1
 )
-select station_id, minute, (case when rule_price > 0 then rule_price when price > 0 then price else 1 end)::decimal(18, 2) as unit_price,
-       case when rule_price > 0 then if(covers, 'rule', 'first_rule') when price > 0 then 'station' else 'default' end as price_source,
+select station_id, minute, (case when rule_price > 0 then rule_price when price > 0 then price else 1 end)::decimal(18,
+           2) as unit_price,
+       case when rule_price > 0 then if(covers, 'rule', 'first_rule') when price > 0 then 'station'
+           else 'default' end as price_source,
        case when rule_price > 0 then band end as band
 from chosen left join app_stations using (station_id)

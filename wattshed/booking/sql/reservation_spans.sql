@@ -1,4 +1,5 @@
-select *, case when has_span then try_cast(reserve_start[:2] as int) * 60 + try_cast(reserve_start[4:] as int) end as since,
+select *, case when has_span then try_cast(reserve_start[:2] as int) * 60 + try_cast(reserve_start[4:] as int) end
+       as since,
        case when has_span then try_cast(reserve_end[:2] as int) * 60 + try_cast(reserve_end[4:] as int) end as until,
        reserve_date + to_minutes(since) as starts_at, reserve_date + to_minutes(until) as ends_at
 from (

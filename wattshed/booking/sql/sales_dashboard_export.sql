@@ -14,5 +14,6 @@ from (select coalesce(sum(amount) filter (end_time::date = '2026-09-11'), 0)::de
      (select count(*) as piles, count(*) filter (status = 0) as idle_piles, count(*) filter (status = 1) as busy_piles,
              count(*) filter (status = 2) as fault_piles
       from piles),
-     (select count(*) as users, count(*) filter (status = 1) as frozen_users, coalesce(sum(balance), 0)::decimal(18, 2) as user_balance
+     (select count(*) as users, count(*) filter (status = 1) as frozen_users,
+         coalesce(sum(balance), 0)::decimal(18, 2) as user_balance
       from app_users)

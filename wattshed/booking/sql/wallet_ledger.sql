@@ -4,10 +4,12 @@ with entries as (
     union all select user_id, coalesce(end_time, start_time), 2, order_id, -amount, null from app_orders
     union all select user_id, coalesce(end_time, start_time), 3, order_id, refund_amount, null from app_orders
 )
-select user_id, row_number() over so_far as entry_no, entry_time, ['recharge', 'charge', 'refund'][kind_no] as kind, ref_no,
+select user_id, row_number() over so_far as entry_no, entry_time, ['recharge', 'charge', 'refund'][kind_no] as kind,
+       ref_no,
        delta::decimal(18, 2) as delta, (sum(delta) over so_far)::decimal(18, 2) as running_balance,
        (balance_after - running_balance)::decimal(18, 2) as recharge_gap,
-       case when entry_no = count(*) over (partition by user_id) then (balance - running_balance)::decimal(18, 2) end as closing_gap
+       case when entry_no = count(*) over (partition by user_id) then (balance - running_balance)::decimal(18, 2) end
+           as closing_gap
 from entries join app_users using (user_id)
 where delta != 0
 window so_far as (partition by user_id order by entry_time nulls first, kind_no, ref_no)

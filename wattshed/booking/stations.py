@@ -58,7 +58,9 @@ def revenue_rank(stations: DataFrame, orders: DataFrame) -> DataFrame:
     return with_rank(inventory(stations, orders), [F.desc("revenue"), "station_id"])
 
 
-def search_nearby(stations: DataFrame, longitude: float, latitude: float, text: str = "", free_only: bool = True) -> DataFrame:
+def search_nearby(
+    stations: DataFrame, longitude: float, latitude: float, text: str = "", free_only: bool = True
+) -> DataFrame:
     """Stations whose name or address holds ``text``, ranked by distance, by free chargers and by price."""
     found = stations.where(contains_text("station_name", text) | contains_text("address", text)).select(
         "station_id",
@@ -77,7 +79,9 @@ def search_nearby(stations: DataFrame, longitude: float, latitude: float, text:
         [F.asc_nulls_last("first_key"), F.round("distance_km", 6).asc_nulls_last(), "station_id"],
         within=["ordering"],
     )
-    return ranked.groupBy(*found.columns).agg(*(F.expr(f"max(if(ordering = '{n}', rank_no, null)) as {n}") for n in first_keys))
+    return ranked.groupBy(*found.columns).agg(
+        *(F.expr(f"max(if(ordering = '{n}', rank_no, null)) as {n}") for n in first_keys)
+    )
 
 
 def wgs84_positions(stations: DataFrame) -> DataFrame:
@@ -124,7 +128,9 @@ def recovered_piles(piles: DataFrame, orders: DataFrame) -> DataFrame:
         piles.join(usage, ["station_id", "pile_no"], "left")
         .fillna(0, list(measures))
         .withColumn("status_before", F.col("status"))
-        .withColumn("status", F.expr(f"if(status = {PileStatus.BUSY} and active_orders = 0, {PileStatus.IDLE}, status)"))
+        .withColumn(
+            "status", F.expr(f"if(status = {PileStatus.BUSY} and active_orders = 0, {PileStatus.IDLE}, status)")
+        )
         .withColumn("counters_match", F.expr("settled_orders <=> total_count and settled_minutes <=> total_duration"))
     )
 

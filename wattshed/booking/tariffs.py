@@ -105,7 +105,9 @@ def day_schedules(stations: DataFrame) -> DataFrame:
     a join by station.
     """
     clocks = f"concat(array(0, {DAY_MINUTES}), coalesce(concat(rules.start_minute, rules.end_minute), array()))"
-    covers = f"pmod(cut - rule.start_minute, {DAY_MINUTES}) <= pmod(rule.end_minute - 1 - rule.start_minute, {DAY_MINUTES})"
+    # Minutes are counted from the rule's start, around midnight if need be.
+    last_covered = f"pmod(rule.end_minute - 1 - rule.start_minute, {DAY_MINUTES})"
+    covers = f"pmod(cut - rule.start_minute, {DAY_MINUTES}) <= {last_covered}"
     rules = F.filter(F.transform("price_rules", _read_rule), lambda rule: rule["usable"])
     return (
         stations.select("station_id", F.expr("if(price > 0, price, null) as base_price"), rules.alias("rules"))
@@ -120,8 +122,8 @@ def day_schedules(stations: DataFrame) -> DataFrame:
             "cuts[place + 1] * 60 as to_second",
             f"""cast(if(by_rule, chosen.price + chosen.service_fee, coalesce(base_price, {FALLBACK_PRICE})) as {MONEY})
                 as unit_price""",
-            """case when by_rule then nvl2(covering, 'rule', 'first_rule') else nvl2(base_price, 'station', 'default') end
-               as price_source""",
+            """case when by_rule then nvl2(covering, 'rule', 'first_rule')
+                    else nvl2(base_price, 'station', 'default') end as price_source""",
             "if(by_rule, chosen.band, null) as band",
         )
     )
@@ -161,11 +163,16 @@ def band_split(orders: DataFrame, stations: DataFrame) -> DataFrame:
         orders.where(f"status = {OrderStatus.FINISHED} and energy is not null")
         .withColumns({"start": epoch_seconds("start_time"), "end": epoch_seconds("end_time")})
         .where("end > start")
-        .join(day_schedules(stations).withColumn("unit_price", F.col("unit_price").cast("double")), "station_id", "left")
+        .join(day_schedules(stations), "station_id", "left")
+        .withColumn("unit_price", F.col("unit_price").cast("double"))
         .fillna(without_rules)
         .withColumn("seconds", seconds_before(F.col("end")) - seconds_before(F.col("start")))
         .where("seconds > 0")
         .withColumn("kwh", F.expr("double(energy) * seconds / (end - start)"))
         .groupBy("order_id", "band")
-        .agg(F.sum("seconds").alias("band_seconds"), F.sum("kwh").alias("energy_kwh"), F.expr("sum(kwh * unit_price) as cost"))
+        .agg(
+            F.sum("seconds").alias("band_seconds"),
+            F.sum("kwh").alias("energy_kwh"),
+            F.expr("sum(kwh * unit_price) as cost"),
+        )
     )

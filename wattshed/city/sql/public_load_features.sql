@@ -10,8 +10,10 @@ with hours as (
                                 rows between current row and 23 following) as ahead
     from hours
 )
-select station_id, period_month, event_hour, load_kwh, active_sessions, model_station_id, device_count, station_total_power_kw,
-       avg_rated_power, past[1] as lag_1, past[2] as lag_2, past[24] as lag_24, past[48] as lag_48, past[168] as lag_168,
+select station_id, period_month, event_hour, load_kwh, active_sessions, model_station_id, device_count,
+       station_total_power_kw,
+       avg_rated_power, past[1] as lag_1, past[2] as lag_2, past[24] as lag_24, past[48] as lag_48,
+       past[168] as lag_168,
        list_avg(past[:24]) as mean_24, list_avg(past) as mean_168,
        sin(2 * pi() * hour(event_hour) / 24) as hour_sin, cos(2 * pi() * hour(event_hour) / 24) as hour_cos,
        sin(2 * pi() * dayofweek(event_hour) / 7) as dow_sin, cos(2 * pi() * dayofweek(event_hour) / 7) as dow_cos,

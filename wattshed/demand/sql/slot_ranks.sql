@@ -5,4 +5,5 @@ with scores as (
     left join (select slot, sum(visits) as all_visits from user_slot_profile group by slot) using (slot)
     left join user_slot_profile using (user_id, slot)
 )
-select user_id, slot, model, row_number() over (partition by user_id, model order by coalesce(score, 0) desc, slot) as r from scores
+select user_id, slot, model, row_number() over (partition by user_id, model order by coalesce(score, 0) desc, slot) as r
+from scores

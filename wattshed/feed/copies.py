@@ -42,7 +42,11 @@ def _orphan_rows(loaded: Version, table: str) -> int:
 
 def _reconcile(loaded: Version, source: DataFrame, table: str) -> dict:
     day = F.to_date(DATED_BY[table])
-    keys = loaded.read(table).groupBy(*KEYS[table]).agg(F.count("*").alias("n"), F.min(day).alias("first"), F.max(day).alias("last"))
+    keys = (
+        loaded.read(table)
+        .groupBy(*KEYS[table])
+        .agg(F.count("*").alias("n"), F.min(day).alias("first"), F.max(day).alias("last"))
+    )
     measured = keys.selectExpr(
         "coalesce(sum(n), 0) as loaded_rows",
         "count_if(n > 1) as repeated_keys",
@@ -87,13 +91,18 @@ def sample_feed(feed: Mapping[str, DataFrame], station_ids: Sequence[int] | None
     if station_ids is None:
         smallest = feed["station"].select("station_id").dropna().distinct().orderBy("station_id").limit(SAMPLE_STATIONS)
         station_ids = [row.station_id for row in smallest.collect()]
-    kept = {name: feed[name].where(F.col("station_id").isin(list(station_ids))) for name in ("station", "session", "snapshot")}
+    kept = {
+        name: feed[name].where(F.col("station_id").isin(list(station_ids)))
+        for name in ("station", "session", "snapshot")
+    }
     session_ids = materialize(kept["session"].select("session_id").distinct())
     readings = feed["bms"].join(session_ids, "session_id", "left_semi")
     return kept | {"weather": feed["weather"], "bms": readings}
 
 
-def write_sample(spark: SparkSession, data_dir: str, target_dir: str, station_ids: Sequence[int] | None = None) -> DataFrame:
+def write_sample(
+    spark: SparkSession, data_dir: str, target_dir: str, station_ids: Sequence[int] | None = None
+) -> DataFrame:
     """Write a sample to a new folder that other jobs can take as their ``data_dir``, and list its rows' keys."""
     sample = sample_feed(read_feed(spark, data_dir), station_ids)
     for_each(spark, sample, lambda name: sample[name].write.parquet(f"{target_dir}/{FEED_TABLES[name]}.parquet"))

@@ -20,7 +20,9 @@ from wattshed.sources.lake import Lake
 DAILY_DASHBOARD = "exports/daily_dashboard"
 BEST_STATIONS = 10
 FAULT_EVENTS, QUEUE_EVENTS, EVENTS = 3, 4, 8
-EVENT_COLUMNS = "event_no int, urgency string, station_id bigint, station_name string, event_time timestamp_ntz, amount bigint"
+EVENT_COLUMNS = """
+    event_no int, urgency string, station_id bigint, station_name string, event_time timestamp_ntz,
+    amount bigint"""
 
 PROFILE_WEEKS = 8
 BACKTEST_DAYS = 14
@@ -53,7 +55,8 @@ def station_days(snapshots: DataFrame) -> DataFrame:
 
     penalties = """200 * fault_rate + 30d * max_fault / device_count + least(2.5 * avg_queue, 15)
                    + 50 * greatest(0, utilization - 0.85)"""
-    level = "case when max_fault > 0 then 'fault' when utilization >= 0.7 or max_queue > 0 then 'busy' else 'normal' end"
+    level = """case when max_fault > 0 then 'fault' when utilization >= 0.7 or max_queue > 0 then 'busy'
+               else 'normal' end"""
     return (
         snapshots.groupBy("station_id", F.to_date("record_time").alias("dt"), "device_count")
         .agg(
@@ -156,7 +159,9 @@ def event_feed(feed: CleanFeed, days: list[date], status: DataFrame, outlook: Da
         lambda: info(outlook.where("is_peak").selectExpr("hour_of_day as amount")),
     )
     events = [event for group in groups for event in group][:EVENTS]
-    return small_table(status.sparkSession, (event | {"event_no": n} for n, event in enumerate(events, 1)), EVENT_COLUMNS)
+    return small_table(
+        status.sparkSession, (event | {"event_no": n} for n, event in enumerate(events, 1)), EVENT_COLUMNS
+    )
 
 
 def headline(feed: CleanFeed, days: list[date]) -> DataFrame:
@@ -179,12 +184,20 @@ def headline(feed: CleanFeed, days: list[date]) -> DataFrame:
     )
     users = feed.sessions.groupBy("user_id").agg(F.bool_or(F.to_date("created") == latest).alias("active"))
     figures = with_scalars(
-        sales.agg(*on_both_days("revenue", "charging_fees"), *on_both_days("energy", "kwh_total"), *on_both_days("orders", "1")),
-        stations.agg(*(total for name in ("online", "in_use", "fault", "device_count") for total in on_both_days(name, name))),
+        sales.agg(
+            *on_both_days("revenue", "charging_fees"),
+            *on_both_days("energy", "kwh_total"),
+            *on_both_days("orders", "1"),
+        ),
+        stations.agg(
+            *(total for name in ("online", "in_use", "fault", "device_count") for total in on_both_days(name, name))
+        ),
         feed.stations.selectExpr("sum(device_count) as devices"),
         users.selectExpr("count(*) as total_users", "count_if(active) as day_users"),
     )
-    changes = (percent_change(F.col(n), F.col(f"{n}_before")).alias(f"{n}_change") for n in ("revenue", "energy", "orders"))
+    changes = (
+        percent_change(F.col(n), F.col(f"{n}_before")).alias(f"{n}_change") for n in ("revenue", "energy", "orders")
+    )
     return figures.where(F.lit(bool(compared))).select(
         latest.alias("data_day"),
         before.alias("previous_day"),

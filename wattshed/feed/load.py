@@ -88,7 +88,9 @@ def energy_balance(sessions: DataFrame, allocation: DataFrame) -> DataFrame:
             allocation.selectExpr("session_id", "0d as settled", "allocated_kwh as allocated"),
         ]
     )
-    balances = entries.groupBy("session_id").agg(F.sum("settled").alias("settled"), F.sum("allocated").alias("allocated"))
+    balances = entries.groupBy("session_id").agg(
+        F.sum("settled").alias("settled"), F.sum("allocated").alias("allocated")
+    )
     return balances.selectExpr(
         "count(*) as sessions",
         "coalesce(sum(settled), 0) as settled_kwh",
@@ -221,7 +223,9 @@ def store_load_layer(lake: Lake, feed: CleanFeed) -> DataFrame:
     """Store the four load tables by date, once no energy is proven lost, and measure them as stored."""
     spark = lake.spark
     balance, span = concurrently(
-        spark, lambda: require_conservation(lake, feed.sessions, session_allocation(feed.sessions)), lambda: load_span(feed)
+        spark,
+        lambda: require_conservation(lake, feed.sessions, session_allocation(feed.sessions)),
+        lambda: load_span(feed),
     )
     with lake.new_version(LOAD) as version:
 

@@ -176,7 +176,9 @@ def district_map(spark: SparkSession, data_dir: str) -> DataFrame:
 def operation_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily network energy, revenue and orders up to the latest data day."""
     feed = _clean(spark, data_dir)
-    return reports.trend(*concurrently(spark, lambda: load.hourly_load(feed), lambda: reports.latest_data_day(feed.snapshots)))
+    return reports.trend(
+        *concurrently(spark, lambda: load.hourly_load(feed), lambda: reports.latest_data_day(feed.snapshots))
+    )
 
 
 def load_factors(spark: SparkSession, data_dir: str) -> DataFrame:

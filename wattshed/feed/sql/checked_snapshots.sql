@@ -5,7 +5,8 @@ with flagged as (
                   or (isfinite(charging_power_kw) and isfinite(cum_kwh_day)) is not true then 'required' end,
         case when count(*) over (partition by s.station_id, record_time) > 1 then 'duplicate' end,
         case when st.station_id is null then 'foreign_key' end,
-        case when in_use < 0 or idle < 0 or fault < 0 or queue_count < 0 or (isfinite(charging_power_kw) and charging_power_kw < 0)
+        case when in_use < 0 or idle < 0 or fault < 0 or queue_count < 0
+            or (isfinite(charging_power_kw) and charging_power_kw < 0)
                   or in_use > device_count or epoch_us(record_time) % 900000000 != 0 then 'snapshot_domain' end,
         case when in_use::bigint + idle + fault != device_count then 'capacity_conflict' end,
         case when cum_kwh_day = 0 then 'zero_cumulative' end

@@ -11,10 +11,13 @@ with days as (
 )
 select today.dt as data_day, before.dt as previous_day, today.revenue::decimal(28, 6) as revenue,
        today.energy_kwh::decimal(28, 6) as energy_kwh, today.orders,
-       (round(1000 * (today.revenue - before.revenue) / nullif(before.revenue, 0)) / 10)::decimal(28, 1) as revenue_change,
-       (round(1000 * (today.energy_kwh - before.energy_kwh) / nullif(before.energy_kwh, 0)) / 10)::decimal(28, 1) as energy_change,
+       (round(1000 * (today.revenue - before.revenue) / nullif(before.revenue, 0)) / 10)::decimal(28, 1)
+           as revenue_change,
+       (round(1000 * (today.energy_kwh - before.energy_kwh) / nullif(before.energy_kwh, 0)) / 10)::decimal(28, 1)
+           as energy_change,
        (round(1000 * (today.orders - before.orders) / before.orders) / 10)::decimal(28, 1) as orders_change,
-       today.online, today.online - before.online as online_delta, (select sum(device_count)::bigint from accepted_stations) as devices,
+       today.online, today.online - before.online as online_delta,
+       (select sum(device_count)::bigint from accepted_stations) as devices,
        (round(1000 * busy / chargers) / 10)::decimal(4, 1) as utilization_pct,
        (round(1000 * faulty / chargers) / 10)::decimal(4, 1) as fault_pct,
        (select count(distinct user_id) from accepted_sessions) as total_users, today.users as day_users

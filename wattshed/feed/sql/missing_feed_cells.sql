@@ -2,7 +2,8 @@ with calendar as (
     select unnest(generate_series(min(dt), max(dt), interval 1 day))::date as dt from feed_weather
 ), cells as (
     select station_id, dt, dt + to_minutes(15 * quarter) as record_time
-    from (select distinct station_id from feed_stations where station_id is not null), calendar, range(96) quarters(quarter)
+    from (select distinct station_id from feed_stations where station_id is not null), calendar,
+        range(96) quarters(quarter)
 ), marked as (
     select cells.*, sent.station_id is null as missing
     from cells

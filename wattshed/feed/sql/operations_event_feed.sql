@@ -1,12 +1,15 @@
 -- uses: shared_days, station_day_status, accepted_stations, accepted_sessions, weekday_profile_forecast
 with today as (
-    select * from station_day_status join accepted_stations using (station_id) where dt = (select max(dt) from shared_days)
+    select * from station_day_status join accepted_stations using (station_id)
+    where dt = (select max(dt) from shared_days)
 ), events as (
-    select row_number() over (order by max_fault desc, health, station_id) as place, 'urgent' as urgency, station_id, station_name,
+    select row_number() over (order by max_fault desc, health, station_id) as place, 'urgent' as urgency, station_id,
+           station_name,
            max_fault_time as event_time, max_fault::bigint as amount
     from today where max_fault > 0 qualify place <= 3
     union all
-    select 10 + row_number() over (order by max_queue desc, utilization desc, station_id) as place, 'warning', station_id, station_name,
+    select 10 + row_number() over (order by max_queue desc, utilization desc, station_id) as place, 'warning',
+           station_id, station_name,
            max_queue_time, max_queue
     from today where max_queue > 0 qualify place <= 14
     union all

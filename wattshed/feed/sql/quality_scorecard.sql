@@ -4,7 +4,8 @@ with dimensions as (
     from (values ('completeness', ['required', 'missing_grid']),
                  ('uniqueness', ['duplicate']),
                  ('validity', ['station_domain', 'weather_domain', 'session_domain', 'snapshot_domain', 'bms_range']),
-                 ('consistency', ['foreign_key', 'dimension_mismatch', 'duration', 'weekday', 'weekday_onehot', 'capacity_conflict']),
+                 ('consistency', ['foreign_key', 'dimension_mismatch', 'duration', 'weekday', 'weekday_onehot',
+                     'capacity_conflict']),
                  ('timeliness', ['missing_grid', 'soc_decrease'])) listed(group_name, rules)
 )
 select kind, group_name, count(*) as rules, sum(failed_count)::bigint as rule_hits, max(failed_rate) as worst_rate,

@@ -5,4 +5,5 @@ from feed_stations where station_id in (from chosen)
 union all select 'weather', null, null, null, dt from feed_weather
 union all select 'session', station_id, session_id, null, null from sessions
 union all select 'snapshot', station_id, null, record_time, null from feed_snapshots where station_id in (from chosen)
-union all select 'bms', null, session_id, record_time, null from feed_bms where session_id in (select session_id from sessions)
+union all select 'bms', null, session_id, record_time, null from feed_bms
+where session_id in (select session_id from sessions)

@@ -10,9 +10,11 @@ with readings as (
     join shared_days earlier on earlier.dt < target.dt and isodow(earlier.dt) = isodow(target.dt)
     qualify row_number() over (partition by target.dt order by earlier.dt desc) <= 8
 ), estimates as (
-    select history.dt, hour_of_day, avg(kw) as estimate from history join readings on readings.dt = earlier_dt group by all
+    select history.dt, hour_of_day, avg(kw) as estimate from history join readings on readings.dt = earlier_dt
+    group by all
 ), backtest as (
-    select avg(abs(kw - coalesce(estimate, 0)) / kw) as mape, greatest(0.10, least(0.28, 1.28 * coalesce(mape, 0.12))) as band
+    select avg(abs(kw - coalesce(estimate, 0)) / kw) as mape,
+           greatest(0.10, least(0.28, 1.28 * coalesce(mape, 0.12))) as band
     from readings left join estimates using (dt, hour_of_day)
     where kw > 1 and dt in (from shared_days order by dt desc limit 14) and dt in (select dt from history)
 )

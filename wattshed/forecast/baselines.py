@@ -58,12 +58,16 @@ def backtest(features: DataFrame) -> DataFrame:
 def with_recent(backtested: DataFrame) -> DataFrame:
     """Mark each station's latest test days as ``recent``."""
     newest_first = Window.partitionBy("station_id", "split").orderBy(F.desc("dt"))
-    return backtested.withColumn("recent", (F.col("split") == "test") & (F.dense_rank().over(newest_first) <= RECENT_DAYS))
+    return backtested.withColumn(
+        "recent", (F.col("split") == "test") & (F.dense_rank().over(newest_first) <= RECENT_DAYS)
+    )
 
 
 def with_selection(backtested: DataFrame) -> DataFrame:
     """Mark as ``selected`` the rows of each station's best model on validation days; ties go to the simpler."""
-    error = F.expr("avg(if(split = 'validation', abs(predicted_kwh - actual_kwh), null)) over (partition by station_id, model)")
+    error = F.expr(
+        "avg(if(split = 'validation', abs(predicted_kwh - actual_kwh), null)) over (partition by station_id, model)"
+    )
     merit = F.when(F.col("error").isNotNull(), F.struct(F.round("error", 6), position_in("model", CANDIDATES), "model"))
     winner = F.coalesce(F.min(merit).over(Window.partitionBy("station_id"))["model"], F.lit(FALLBACK_MODEL))
     return backtested.withColumn("error", error).withColumn("selected", F.col("model") == winner).drop("error")
@@ -88,12 +92,15 @@ def residual_intervals(selection: DataFrame) -> DataFrame:
 
 def interval_coverage(selection: DataFrame) -> DataFrame:
     """How often each station's test hours fell inside the band learned on validation days; 0.8 is the aim."""
-    band = f"percentile(if(split = 'validation', {RESIDUAL}, null), {BAND_QUANTILES}) over (partition by station_id, step)"
+    band = f"""percentile(if(split = 'validation', {RESIDUAL}, null), {BAND_QUANTILES})
+               over (partition by station_id, step)"""
     return (
         selection.where("selected")
         .withColumn("band", F.expr(band))
         .where("split = 'test' and band is not null")
-        .selectExpr("station_id", "model", "actual_kwh", "predicted_kwh as load_kwh", "band[0] as p10", "band[1] as p90")
+        .selectExpr(
+            "station_id", "model", "actual_kwh", "predicted_kwh as load_kwh", "band[0] as p10", "band[1] as p90"
+        )
         .selectExpr("*", *BOUNDS)
         .groupBy("station_id", "model")
         .agg(

@@ -23,7 +23,10 @@ WINNER = "shared_gbt"
 def station_errors(labelled: DataFrame, models: Models) -> DataFrame:
     """Model and baseline errors per station, horizon and held-out split, with the winner on validation."""
     windows = per_horizon(
-        split="split_h{hours}", target="target_h{hours}", baseline="baseline_h{hours}", gbt="gbt_h{hours} * device_count"
+        split="split_h{hours}",
+        target="target_h{hours}",
+        baseline="baseline_h{hours}",
+        gbt="gbt_h{hours} * device_count",
     )
     model_wins = "bool_or(split = 'validation' and gbt_mae < baseline_mae) over (partition by station_id, horizon)"
     return (
@@ -37,7 +40,9 @@ def station_errors(labelled: DataFrame, models: Models) -> DataFrame:
             *error_metrics("target", "gbt", prefix="gbt_"),
         )
         .withColumn("winner", F.expr(f"if({model_wins}, '{WINNER}', '{FALLBACK_MODEL}')"))
-        .withColumn("improvement", F.expr(f"1 - try_divide(if(winner = '{WINNER}', gbt_mae, baseline_mae), baseline_mae)"))
+        .withColumn(
+            "improvement", F.expr(f"1 - try_divide(if(winner = '{WINNER}', gbt_mae, baseline_mae), baseline_mae)")
+        )
     )
 
 
@@ -69,7 +74,9 @@ def score_history(lake: Lake) -> DataFrame:
     source, trained = lake.current(LOAD_FEATURES), lake.current(DIRECT_MODELS)
     scored = with_predictions(source.read("features"), FEATURES, load_models(trained, FEATURES))
     with lake.new_version(SCORED_HISTORY) as version:
-        stored = version.write("hours", scored.select(*KEY, "load_kwh", "device_count", "facility_type", "split", *NAMES))
+        stored = version.write(
+            "hours", scored.select(*KEY, "load_kwh", "device_count", "facility_type", "split", *NAMES)
+        )
         counts = stored.selectExpr("count(*) as rows", "count(distinct station_id) as stations").first()
         version.note(**counts.asDict(), feature_version=source.name, model_version=trained.name)
     return stored
@@ -82,7 +89,9 @@ def upcoming_totals(trained: Version, upcoming: DataFrame) -> DataFrame:
     won = trained.read("production").where(f"split = 'validation' and winner = '{WINNER}'")
     won_totals = model_totals.join(won, ["station_id", "horizon"], "left_semi").withColumnRenamed("horizon", "step")
     return (
-        upcoming.withColumn("baseline_kwh", F.sum("baseline_8week").over(Window.partitionBy("station_id").orderBy("step")))
+        upcoming.withColumn(
+            "baseline_kwh", F.sum("baseline_8week").over(Window.partitionBy("station_id").orderBy("step"))
+        )
         .where(F.col("step").isin(*HORIZONS))
         .join(won_totals, ["station_id", "step"], "left")
         .selectExpr(

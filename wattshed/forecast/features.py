@@ -130,7 +130,11 @@ def training_windows(features: DataFrame) -> DataFrame:
         .rangeBetween(-BASELINE_WEEKS * WEEK_HOURS, -WEEK_HOURS)
     )
     values = features.select(
-        *KEY, "split", "device_count", F.expr("load_kwh / device_count as value"), cell_of("event_hour", HOUR).alias("hour_no")
+        *KEY,
+        "split",
+        "device_count",
+        F.expr("load_kwh / device_count as value"),
+        cell_of("event_hour", HOUR).alias("hour_no"),
     ).withColumn("usual", F.avg("value").over(same_weekly_hour))
     usable = (
         SERIES.unbroken(-WEEK_HOURS)
@@ -143,7 +147,11 @@ def training_windows(features: DataFrame) -> DataFrame:
         "targets": F.array(*(SERIES.sum_ahead("value", hours) for hours in HORIZONS)),
         "baselines": F.array(*(SERIES.sum_ahead("usual", hours) for hours in HORIZONS)),
     }
-    return values.withColumns(windows | {"usable": usable}).where("usable and split != 'demo'").select(*KEY, "split", "device_count", *windows)
+    return (
+        values.withColumns(windows | {"usable": usable})
+        .where("usable and split != 'demo'")
+        .select(*KEY, "split", "device_count", *windows)
+    )
 
 
 def store_features(lake: Lake, hourly: DataFrame) -> DataFrame:

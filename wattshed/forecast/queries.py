@@ -13,7 +13,16 @@ from wattshed.config import DEFAULTS, Settings
 from wattshed.feed.inputs import CleanFeed, RawFeed
 from wattshed.feed.load import hourly_load
 from wattshed.feed.queries import station_hourly_load
-from wattshed.forecast import baselines, capacity, direct_models, features, issue, residual_model, shared_model, station_models
+from wattshed.forecast import (
+    baselines,
+    capacity,
+    direct_models,
+    features,
+    issue,
+    residual_model,
+    shared_model,
+    station_models,
+)
 from wattshed.runtime import concurrently, materialize
 from wattshed.sources.lake import Lake
 

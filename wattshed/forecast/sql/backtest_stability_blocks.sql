@@ -1,7 +1,8 @@
 -- uses: selected_backtest
 with days as (
     select *, actual_kwh as a, predicted_kwh as p, predicted_kwh - actual_kwh as e,
-           dense_rank() over (partition by station_id order by dt) as day_no, count(*) over (partition by station_id) // 24 as d
+           dense_rank() over (partition by station_id order by dt) as day_no,
+           count(*) over (partition by station_id) // 24 as d
     from selected_backtest
     where split = 'test'
 )

@@ -6,7 +6,8 @@ with errors as (
     from (select *, actual_kwh as a, predicted_kwh as p, predicted_kwh - actual_kwh as e from baseline_backtest)
     group by station_id, split, model
 ), winners as (
-    select station_id, first(model order by round(mae, 6), list_position(['hour', 'day', 'week', '8week'], model)) as winner
+    select station_id, first(model order by round(mae, 6), list_position(['hour', 'day', 'week', '8week'], model))
+           as winner
     from errors where split = 'validation' group by station_id
 )
 select errors.*, model = coalesce(winner, '8week') as selected from errors left join winners using (station_id)

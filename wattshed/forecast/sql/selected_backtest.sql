@@ -1,2 +1,3 @@
 -- uses: baseline_backtest, baseline_selection
-select baseline_backtest.* from baseline_backtest join baseline_selection using (station_id, split, model) where selected
+select baseline_backtest.* from baseline_backtest join baseline_selection using (station_id, split, model)
+where selected

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 ERROR_METRICS = ("mae", "rmse", "wmape", "smape", "r2")
 
 
-def error_metrics(actual: str, predicted: str, names: tuple[str, ...] = ERROR_METRICS, prefix: str = "") -> list[Column]:
+def error_metrics(
+    actual: str, predicted: str, names: tuple[str, ...] = ERROR_METRICS, prefix: str = ""
+) -> list[Column]:
     """Errors of column ``predicted`` against column ``actual``.
 
     ``wmape`` is null where nothing was consumed and ``r2`` where the actual values are constant.

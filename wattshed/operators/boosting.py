@@ -32,7 +32,13 @@ def feature_vector(features: Sequence[str]) -> Column:
 
 
 def fit_and_store(
-    version: Version, name: str, train: DataFrame, features: Sequence[str], label: Column, key: Sequence[str], settings: Boosting
+    version: Version,
+    name: str,
+    train: DataFrame,
+    features: Sequence[str],
+    label: Column,
+    key: Sequence[str],
+    settings: Boosting,
 ) -> GBTRegressionModel | None:
     """Fit a model to the hourly rows of ``train`` that have a label, and store it with its manifest entry.
 
@@ -42,7 +48,9 @@ def fit_and_store(
     spark = train.sparkSession
     enable_checkpoints(spark)
     labelled = train.withColumn("label", label).where("label is not null")
-    seen = labelled.selectExpr("count(*) as train_rows", "min(event_hour) as train_start", "max(event_hour) as train_end").first()
+    seen = labelled.selectExpr(
+        "count(*) as train_rows", "min(event_hour) as train_start", "max(event_hour) as train_end"
+    ).first()
     entry = seen.asDict() | {"features": list(features), "settings": asdict(settings)}
     version.manifest.setdefault("models", {})[name] = entry
     if not seen.train_rows:

@@ -16,7 +16,9 @@ from wattshed.functions.numbers import floor_div
 BLOCK = 4096
 
 
-def explode_range(rows: DataFrame, first: Column | int, last: Column | int, name: str, spread: bool = False) -> DataFrame:
+def explode_range(
+    rows: DataFrame, first: Column | int, last: Column | int, name: str, spread: bool = False
+) -> DataFrame:
     """Repeat each row for every integer of ``first..last``; an empty range gives no row.
 
     The range is unfolded block by block, so a long one never becomes a long array. ``spread``
@@ -38,11 +40,15 @@ def allocate(rows: DataFrame, start: Column, end: Column, width: int, shares: Ma
     ``cell`` with its ``overlap_seconds``. ``shares`` maps new columns to the amounts that they
     divide in proportion to the overlap, so that the shares add up to the amount.
     """
-    spans = rows.withColumns({"_start": start, "_end": end} | {f"_{s}": F.col(a).cast("double") for s, a in shares.items()})
+    spans = rows.withColumns(
+        {"_start": start, "_end": end} | {f"_{s}": F.col(a).cast("double") for s, a in shares.items()}
+    )
     last = F.when(F.col("_end") > F.col("_start"), floor_div(F.col("_end") - 1, width))
     return (
         explode_range(spans, floor_div(F.col("_start"), width), last, "cell")
-        .withColumn("overlap_seconds", F.expr(f"int(least(_end, (cell + 1) * {width}) - greatest(_start, cell * {width}))"))
+        .withColumn(
+            "overlap_seconds", F.expr(f"int(least(_end, (cell + 1) * {width}) - greatest(_start, cell * {width}))")
+        )
         .withColumns({share: F.expr(f"_{share} * overlap_seconds / (_end - _start)") for share in shares})
         .drop("_start", "_end", *(f"_{share}" for share in shares))
     )

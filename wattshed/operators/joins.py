@@ -13,7 +13,9 @@ from wattshed.runtime import materialize
 ROWS_PER_SALT = 256
 
 
-def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per_salt: int = ROWS_PER_SALT) -> DataFrame:
+def salted_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per_salt: int = ROWS_PER_SALT
+) -> DataFrame:
     """Inner join that shares a crowded key's matches among many tasks.
 
     Spark splits a skewed join by the bytes that go in, which misses a key whose few thousand

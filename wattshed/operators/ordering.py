@@ -113,5 +113,7 @@ def order_statistics(
     distinct = rows.where(F.col(value).isNotNull()).groupBy(*within, value).agg(F.count("*").alias("_copies"))
     copies = F.col("_copies")
     placed = with_running_totals(distinct, [value], {"_reached": copies}, within, totals={"n": copies})
-    picks = (F.min(F.when(F.col("_reached") >= k(F.col("n")), F.col(value))).alias(name) for name, k in positions.items())
+    picks = (
+        F.min(F.when(F.col("_reached") >= k(F.col("n")), F.col(value))).alias(name) for name, k in positions.items()
+    )
     return placed.groupBy(*within).agg(F.coalesce(F.max("n"), F.lit(0)).alias("n"), *picks)

@@ -70,16 +70,22 @@ class HourlySeries:
         present = " + ".join(f"int({load} is not null)" for load in earlier)
         return F.expr(f"try_divide({summed}, {present})")
 
-    def with_future_hours(self, rows: DataFrame, is_last: Column, hours: int, constant: Sequence[str] = ()) -> DataFrame:
+    def with_future_hours(
+        self, rows: DataFrame, is_last: Column, hours: int, constant: Sequence[str] = ()
+    ) -> DataFrame:
         """Append hours after the rows marked ``is_last``, numbered by ``step`` from 1; known hours have step 0.
 
         The new rows carry only the keys and the ``constant`` columns. Computing features over the
         result gives a forecast its inputs by the very expressions that the model was trained on.
         """
         kept = {*self.keys, *constant, "event_hour"}
-        steps = rows.withColumn("_steps", F.when(is_last, hours).otherwise(0)).selectExpr("*", "explode(sequence(0, _steps)) as step")
+        steps = rows.withColumn("_steps", F.when(is_last, hours).otherwise(0)).selectExpr(
+            "*", "explode(sequence(0, _steps)) as step"
+        )
         blanked = (name if name in kept else f"if(step = 0, {name}, null) as {name}" for name in rows.columns)
-        return steps.selectExpr(*blanked, "step").withColumn("event_hour", F.expr("timestampadd(HOUR, step, event_hour)"))
+        return steps.selectExpr(*blanked, "step").withColumn(
+            "event_hour", F.expr("timestampadd(HOUR, step, event_hour)")
+        )
 
     def targets_inside_split(self, value: str) -> dict[str, Column]:
         """Columns ``target_hH``: the sum over the next H hours, null unless all lie in the row's ``split``."""

@@ -6,9 +6,9 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattshed.config import DEFAULTS, Settings
 from wattshed.city import day_ahead
 from wattshed.city import run as city_run
+from wattshed.config import DEFAULTS, Settings
 from wattshed.demand import models as demand_models
 from wattshed.demand.profile import store_profile
 from wattshed.feed import clean_layer, load, quality, reports
@@ -94,7 +94,9 @@ def publish_hybrid_release(spark: SparkSession, data_dir: str, settings: Setting
         day_ahead.store_day_ahead(lake)
 
     _, figures = concurrently(spark, store_city, lambda: open_data_releases.feed_figures(raw.clean()))
-    return _publish_and_rank(lake, open_data_releases.CITY_RELEASE, open_data_releases.city_release(lake, raw.clean(), figures))
+    return _publish_and_rank(
+        lake, open_data_releases.CITY_RELEASE, open_data_releases.city_release(lake, raw.clean(), figures)
+    )
 
 
 def publish_portal_release(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

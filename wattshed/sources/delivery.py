@@ -27,7 +27,8 @@ CSV_READING = CSV_FORMAT | {"multiLine": True, "enforceSchema": False, "nullValu
 # A file whose cells may hold line breaks is read by one task, so no written file may grow large.
 CSV_WRITING = CSV_FORMAT | {"maxRecordsPerFile": 250_000}
 
-MANIFEST_COLUMNS = "table_name string, source_rows bigint, stored_rows bigint, column_names array<string>, checksum string"
+MANIFEST_COLUMNS = """
+    table_name string, source_rows bigint, stored_rows bigint, column_names array<string>, checksum string"""
 
 
 class DeliveryRefused(ValueError):

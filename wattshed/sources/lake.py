@@ -111,7 +111,9 @@ class Lake:
     def make_current(self, dataset: str, name: str) -> None:
         """Point readers at a finished version; naming an earlier one rolls the dataset back."""
         manifest = self.version(dataset, name).manifest
-        self.files.write_json(self._pointer(dataset), {key: value for key, value in manifest.items() if key != "tables"})
+        self.files.write_json(
+            self._pointer(dataset), {key: value for key, value in manifest.items() if key != "tables"}
+        )
 
     def has(self, dataset: str) -> bool:
         """Whether the dataset has a current version."""

@@ -10,6 +10,7 @@ import re
 from pathlib import Path
 
 FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
+USES = re.compile(r"^-- uses:(.*)\n", re.MULTILINE)
 
 
 def with_dependencies(sql: str) -> str:
@@ -17,14 +18,14 @@ def with_dependencies(sql: str) -> str:
     used: dict[str, str] = {}
 
     def gather(text: str) -> None:
-        for name in re.findall(r"\w+", " ".join(re.findall(r"^-- uses:(.*)$", text, re.MULTILINE))):
+        for name in re.findall(r"\w+", " ".join(USES.findall(text))):
             if name not in used:
                 gather(body := FILES[name].read_text(encoding="utf-8"))
                 used[name] = body
 
     gather(sql)
     tables = ",\n".join(f"{name} as materialized (\n{body})" for name, body in used.items())
-    return f"with {tables}\nselect * from (\n{sql})" if used else sql
+    return USES.sub("", f"with {tables}\nselect * from (\n{sql})") if used else sql
 
 
 def statement(name: str) -> str:

@@ -29,20 +29,26 @@ class QuarterLoad(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        columns = "station_id bigint, record_time timestamp_ntz, load_kwh double, revenue double, active_sessions bigint"
+        columns = """station_id bigint, record_time timestamp_ntz, load_kwh double, revenue double,
+                     active_sessions bigint"""
         self.quarters = UpsertTable(spark, f"{folder}/quarters", columns, ["station_id", "record_time"])
 
     def writer(self, arrivals: DataFrame) -> DataStreamWriter:
         sessions = (
             typed_sessions(arrivals)
             .select("session_id", "station_id", "created", "ended", "kwh_total", "charging_fees")
-            .where("session_id is not null and station_id is not null and ended > created and kwh_total >= 0 and charging_fees >= 0")
+            .dropna()
+            .where("ended > created and kwh_total >= 0 and charging_fees >= 0")
             .dropDuplicates()
         )
         quarters = (
             allocated(sessions, QUARTER)
             .groupBy("station_id", cell_start(F.col("cell"), QUARTER).alias("record_time"))
-            .agg(F.sum("load_kwh").alias("load_kwh"), F.sum("revenue").alias("revenue"), F.count("*").alias("active_sessions"))
+            .agg(
+                F.sum("load_kwh").alias("load_kwh"),
+                F.sum("revenue").alias("revenue"),
+                F.count("*").alias("active_sessions"),
+            )
         )
         return quarters.writeStream.outputMode("update").foreachBatch(self.quarters.upsert)
 
@@ -69,7 +75,12 @@ class PeakAlerts(StreamJob):
             arrivals.where(on_grid(F.col("record_time"), QUARTER) & (finite("charging_power_kw") >= 0))
             .withColumn("place", F.explode(F.lit(list(quarters.values()))))
             .groupBy("station_id", (cell_of("record_time", QUARTER) - F.col("place")).alias("first_cell"))
-            .agg(*(F.expr(f"max(if(place = {place}, charging_power_kw, null)) as {name}") for name, place in quarters.items()))
+            .agg(
+                *(
+                    F.expr(f"max(if(place = {place}, charging_power_kw, null)) as {name}")
+                    for name, place in quarters.items()
+                )
+            )
             .select(
                 "station_id",
                 cell_start(F.col("first_cell"), QUARTER).alias("window_start"),
@@ -98,14 +109,29 @@ class LatestStatus(StreamJob):
 
     def writer(self, arrivals: DataFrame) -> DataStreamWriter:
         usable = check_snapshots(arrivals.withColumn("is_repeated", F.lit(False)), self.stations).where("accepted")
-        newest = F.max(F.struct("record_time", "in_use", "fault_raw", "queue_count", "charging_power_kw", "device_count", "idle", "fault"))
-        states = usable.groupBy("station_id").agg(newest.alias("state")).select("station_id", "state.*").drop("fault_raw")
+        newest = F.max(
+            F.struct(
+                "record_time",
+                "in_use",
+                "fault_raw",
+                "queue_count",
+                "charging_power_kw",
+                "device_count",
+                "idle",
+                "fault",
+            )
+        )
+        states = (
+            usable.groupBy("station_id").agg(newest.alias("state")).select("station_id", "state.*").drop("fault_raw")
+        )
         return states.writeStream.outputMode("update").foreachBatch(self.store)
 
     def store(self, changed: DataFrame, batch_id: int) -> None:
         """Upsert a batch's changed states and refresh the totals."""
         self.states.upsert(changed, batch_id)
-        totals = self.result().selectExpr("sum(in_use) as busy", "sum(idle) as idle", "sum(fault) as fault", "max(record_time) as as_of")
+        totals = self.result().selectExpr(
+            "sum(in_use) as busy", "sum(idle) as idle", "sum(fault) as fault", "max(record_time) as as_of"
+        )
         Files(self.spark, self.folder).write_json(f"{self.folder}/totals.json", totals.first().asDict())
 
     def result(self) -> DataFrame:
@@ -120,7 +146,8 @@ class SnapshotQuality(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, stations: DataFrame) -> None:
         super().__init__(spark, folder)
         self.stations = stations
-        columns = f"""station_id bigint, record_time timestamp_ntz, batch_id bigint, row_no bigint, quality_flags array<string>,
+        columns = f"""station_id bigint, record_time timestamp_ntz, batch_id bigint, row_no bigint,
+        quality_flags array<string>,
                       in_use int, idle int, fault int, raw_values struct<{SCHEMAS[self.source]}>"""
         key = [*SNAPSHOT_KEY, "batch_id", "row_no"]
         self.outputs = {name: UpsertTable(spark, f"{folder}/{name}", columns, key) for name in ("clean", "quarantine")}
@@ -134,21 +161,29 @@ class SnapshotQuality(StreamJob):
         times = keys.agg(F.min("record_time"), F.max("record_time")).first()
         in_reach = F.col("record_time").isNull() | F.col("record_time").between(*map(time_literal, times))
         earlier = union_all(table.read(batch_id, keys.distinct(), in_reach) for table in self.outputs.values())
-        arrived = batch.selectExpr("struct(*) as raw_values", f"{batch_id}L as batch_id", "monotonically_increasing_id() as row_no")
+        arrived = batch.selectExpr(
+            "struct(*) as raw_values", f"{batch_id}L as batch_id", "monotonically_increasing_id() as row_no"
+        )
         with cached(earlier):
             lone = earlier.where("not array_contains(quality_flags, 'duplicate')").select(*arrived.columns)
             repeats = repeated_keys(union_all([keys, earlier.select(*SNAPSHOT_KEY)]), SNAPSHOT_KEY)
             rows = mark_repeats(union_all([arrived, lone]).select("*", "raw_values.*"), repeats)
             with cached(check_snapshots(rows, self.stations).select(*earlier.columns, "accepted")) as checked:
-                accepted, rejected = (checked.where(verdict).drop("accepted") for verdict in ("accepted", "not accepted"))
+                accepted, rejected = (
+                    checked.where(verdict).drop("accepted") for verdict in ("accepted", "not accepted")
+                )
                 concurrently(
                     self.spark,
-                    lambda: self.outputs["clean"].upsert(accepted, batch_id, deleted=rejected.where(f"batch_id < {batch_id}")),
+                    lambda: self.outputs["clean"].upsert(
+                        accepted, batch_id, deleted=rejected.where(f"batch_id < {batch_id}")
+                    ),
                     lambda: self.outputs["quarantine"].upsert(rejected, batch_id),
                 )
 
     def result(self) -> DataFrame:
         return union_all(
-            table.read().selectExpr(*SNAPSHOT_KEY, f"'{name}' as destination", "quality_flags", "in_use", "idle", "fault")
+            table.read().selectExpr(
+                *SNAPSHOT_KEY, f"'{name}' as destination", "quality_flags", "in_use", "idle", "fault"
+            )
             for name, table in self.outputs.items()
         )

@@ -103,7 +103,9 @@ class UserVisits(StreamJob):
         in_reach = F.col("visit_end").isNull() | (F.col("visit_end") >= time_literal(reach))
         with cached(self.visits.read(batch_id, pieces.select("user_id").distinct(), in_reach)) as before:
             with cached(merge_visits(union_all([before, pieces]))) as after:
-                self.visits.upsert(after.join(before, same, "left_anti"), batch_id, deleted=before.join(after, same, "left_anti"))
+                self.visits.upsert(
+                    after.join(before, same, "left_anti"), batch_id, deleted=before.join(after, same, "left_anti")
+                )
 
     def result(self) -> DataFrame:
         return self.visits.read()
@@ -120,7 +122,9 @@ class ReservationTimers(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        columns, key = "reservation_id bigint, notice string, user_id bigint, due_time timestamp_ntz", ["reservation_id", "notice"]
+        columns, key = (
+            "reservation_id bigint, notice string, user_id bigint, due_time timestamp_ntz", ["reservation_id", "notice"]
+        )
         self.notices = UpsertTable(spark, f"{folder}/notices", columns, key)
         self.pending = UpsertTable(spark, f"{folder}/pending", columns, key)
         self.clock = UpsertTable(spark, f"{folder}/clock", "now timestamp_ntz", [])
@@ -134,7 +138,9 @@ class ReservationTimers(StreamJob):
         now = times.agg(F.max("now")).first()[0]
         is_due = F.coalesce(F.col("due_time") <= time_literal(now), F.lit(False))
         deadlines = ", ".join(f"'{notice}', {notice}_at" for notice in NOTICES)
-        timers = batch.selectExpr("reservation_id", "user_id", f"stack({len(NOTICES)}, {deadlines}) as (notice, due_time)")
+        timers = batch.selectExpr(
+            "reservation_id", "user_id", f"stack({len(NOTICES)}, {deadlines}) as (notice, due_time)"
+        )
         arrived, matured = timers.where("due_time is not null"), self.pending.read(batch_id).where(is_due)
         concurrently(
             self.spark,

@@ -20,9 +20,10 @@ FILES_PER_BATCH = 1000
 REPLAY_ROWS_PER_FILE = 500_000
 REPLAY_BATCHES_BETWEEN_STOPS = (2, 1)
 
+ROCKSDB_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 # State that must outlive any delay belongs on disk rather than on the executors' heaps.
 STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": ROCKSDB_STORE,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
@@ -58,7 +59,11 @@ class StreamJob(ABC):
 
     def start(self, inbox: str, files_per_batch: int = FILES_PER_BATCH, every: str | None = None) -> StreamingQuery:
         """Start or resume the job. It stops when it has caught up, or keeps polling ``every`` interval."""
-        arrivals = self.spark.readStream.schema(SCHEMAS[self.source]).option("maxFilesPerTrigger", files_per_batch).parquet(inbox)
+        arrivals = (
+            self.spark.readStream.schema(SCHEMAS[self.source])
+            .option("maxFilesPerTrigger", files_per_batch)
+            .parquet(inbox)
+        )
         writer = self.writer(arrivals).option("checkpointLocation", f"{self.folder}/checkpoint")
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
         # A query copies the session's settings as it starts, so the defaults can be withdrawn at once.

@@ -23,7 +23,9 @@ class UpsertTable:
     because a stateful query saves its state only while its rows are being consumed.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, columns: str, key: Sequence[str], compact_every: int = COMPACT_EVERY) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, columns: str, key: Sequence[str], compact_every: int = COMPACT_EVERY
+    ) -> None:
         self._spark = spark
         self._files = Files(spark, folder)
         self._folder = folder
@@ -31,7 +33,9 @@ class UpsertTable:
         self._key = list(key)
         self._compact_every = compact_every
 
-    def read(self, before_batch: int | None = None, matching: DataFrame | None = None, within: Column | None = None) -> DataFrame:
+    def read(
+        self, before_batch: int | None = None, matching: DataFrame | None = None, within: Column | None = None
+    ) -> DataFrame:
         """The table now, or as it was before a batch.
 
         Two filters apply before changes are merged. ``matching`` keeps the rows that agree with it
@@ -58,14 +62,21 @@ class UpsertTable:
     def _merged(self, parts: list[str], matching: DataFrame | None = None, within: Column | None = None) -> DataFrame:
         if not parts:
             return small_table(self._spark, [], self._columns)
-        changes = self._spark.read.schema(f"{self._columns}, revision bigint").parquet(*(f"{self._folder}/{part}" for part in parts))
+        changes = self._spark.read.schema(f"{self._columns}, revision bigint").parquet(
+            *(f"{self._folder}/{part}" for part in parts)
+        )
         names = changes.columns[:-1]
         if within is not None:
             changes = changes.where(within)
         if matching is not None:
             changes = join_nulls_equal(changes, matching, matching.columns, "left_semi")
         latest = (F.expr(f"max_by({name}, revision) as {name}") for name in names if name not in self._key)
-        return changes.groupBy(*self._key).agg(F.max("revision").alias("revision"), *latest).where("revision % 2 = 1").selectExpr(*names)
+        return (
+            changes.groupBy(*self._key)
+            .agg(F.max("revision").alias("revision"), *latest)
+            .where("revision % 2 = 1")
+            .selectExpr(*names)
+        )
 
     def _write(self, changes: DataFrame, batch_id: int) -> str:
         part = f"parts/{batch_id:012d}-{uuid.uuid4().hex[:8]}"
