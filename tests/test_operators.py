@@ -128,7 +128,7 @@ def test_an_empty_summary_gives_null_scalars(spark):
 
 def test_screening_must_account_for_every_raw_row(spark, lake):
     screened = rows_of(spark, "copies bigint, quality_reason string", (3, None), (1, "late"))
-    _, counts = store_screened(lake, "orders", spark.range(4), screened)
+    counts = store_screened(lake, "orders", spark.range(4), screened).manifest["counts"]
     assert (
         [(line["rule_id"], line["failed_rate"]) for line in loss_rates(counts)] == [("duplicate", 0.5), ("late", 0.5)]
     )

@@ -99,12 +99,12 @@ def energy_balance(sessions: DataFrame, allocation: DataFrame) -> DataFrame:
     )
 
 
-def load_span(feed: CleanFeed) -> Span:
+def load_span(sessions: DataFrame, weather: DataFrame) -> Span:
     """The shortest run of quarter hours that covers all sessions and weather days; empty without either."""
     covered = union_all(
         [
-            feed.sessions.select(epoch_seconds("created").alias("start"), epoch_seconds("ended").alias("end")),
-            feed.weather.selectExpr(f"unix_date(dt) * {DAY}L as start", f"(unix_date(dt) + 1) * {DAY}L as end"),
+            sessions.select(epoch_seconds("created").alias("start"), epoch_seconds("ended").alias("end")),
+            weather.selectExpr(f"unix_date(dt) * {DAY}L as start", f"(unix_date(dt) + 1) * {DAY}L as end"),
         ]
     )
     first, last = covered.agg(floor_div(F.min("start"), QUARTER), floor_div(F.max("end") - 1, QUARTER)).first()
@@ -126,7 +126,7 @@ def _cell_parts(feed: CleanFeed, span: Span, width: int, state: tuple[str, ...])
 
 def quarter_load(feed: CleanFeed, span: Span | None = None) -> DataFrame:
     """Energy, revenue and charger state for every station and quarter hour of the span."""
-    span = span or load_span(feed)
+    span = span or load_span(feed.sessions, feed.weather)
     state = ("in_use", "idle", "fault", "fault_raw", "queue_count", "charging_power_kw", "telemetry_kwh")
     return (
         union_all(_cell_parts(feed, span, QUARTER, state))
@@ -146,7 +146,7 @@ def hourly_load(feed: CleanFeed, span: Span | None = None) -> DataFrame:
     Sessions are spread over hours directly, which gives the sums of ``quarter_load`` from a
     fourth of the rows. A session counts as an order only in the hour in which it starts.
     """
-    span = span or load_span(feed)
+    span = span or load_span(feed.sessions, feed.weather)
     start, end = span.bounds()
     starts = (
         feed.sessions.where((F.col("created") >= start) & (F.col("created") < end))
@@ -180,6 +180,19 @@ def hourly_load(feed: CleanFeed, span: Span | None = None) -> DataFrame:
     )
 
 
+def network_load(stations: DataFrame, weather: DataFrame, sessions: DataFrame) -> DataFrame:
+    """The energy, revenue and orders of ``hourly_load`` summed over stations, without reading any snapshot."""
+    span = load_span(sessions, weather)
+    any_station = stations.agg(F.count("*").alias("stations")).where("stations > 0")
+    parts = [
+        explode_range(any_station, *span.cells(HOUR), "cell"),
+        allocated(sessions, HOUR).select("cell", "load_kwh", "revenue"),
+        sessions.select(cell_of("created", HOUR).alias("cell"), F.lit(1).alias("orders")),
+    ]
+    hours = union_all(parts).groupBy(cell_start(F.col("cell"), HOUR).alias("event_hour"))
+    return hours.agg(*(F.expr(f"coalesce(sum({name}), 0) as {name}") for name in ("load_kwh", "revenue", "orders")))
+
+
 def district_load(hourly: DataFrame) -> DataFrame:
     """Hourly sums per district. Occupancy is weighted by capacity, that of silent stations included."""
     summed = ("load_kwh", "revenue", "telemetry_kwh", "in_use", "idle", "fault", "queue_count", "orders")
@@ -225,7 +238,7 @@ def store_load_layer(lake: Lake, feed: CleanFeed) -> DataFrame:
     balance, span = concurrently(
         spark,
         lambda: require_conservation(lake, feed.sessions, session_allocation(feed.sessions)),
-        lambda: load_span(feed),
+        lambda: load_span(feed.sessions, feed.weather),
     )
     with lake.new_version(LOAD) as version:
 

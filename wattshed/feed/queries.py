@@ -28,6 +28,10 @@ def _sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return RawFeed.from_tables(spark, data_dir).sessions()
 
 
+def _network_load(feed: RawFeed) -> DataFrame:
+    return load.network_load(*concurrently(feed.spark, feed.stations, feed.weather, feed.sessions))
+
+
 def ingest_raw_feed(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Deliver the feed as CSV and land it in the raw layer, twice; the second time changes nothing."""
     lake, folder = Lake(spark, settings), delivery.export_delivery(spark, data_dir)
@@ -175,10 +179,11 @@ def district_map(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def operation_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily network energy, revenue and orders up to the latest data day."""
-    feed = _clean(spark, data_dir)
-    return reports.trend(
-        *concurrently(spark, lambda: load.hourly_load(feed), lambda: reports.latest_data_day(feed.snapshots))
+    feed = RawFeed.from_tables(spark, data_dir)
+    hours, data_day = concurrently(
+        spark, lambda: _network_load(feed), lambda: reports.latest_data_day(feed.snapshots())
     )
+    return reports.trend(hours, data_day)
 
 
 def load_factors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -188,7 +193,7 @@ def load_factors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tariff_contribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Energy and revenue by peak, flat and valley hours."""
-    return reports.band_contribution(station_hourly_load(spark, data_dir))
+    return reports.band_contribution(_network_load(RawFeed.from_tables(spark, data_dir)))
 
 
 def user_segments(spark: SparkSession, data_dir: str) -> DataFrame:

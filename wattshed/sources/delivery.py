@@ -6,14 +6,13 @@ import hashlib
 from collections.abc import Sequence
 
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattshed.operators.frames import small_table
 from wattshed.runtime import for_each, scratch_folder
 from wattshed.sources.documents import KEEP_NULLS
-from wattshed.sources.files import Files
 from wattshed.sources.lake import Lake
 from wattshed.sources.tables import FEED_TABLES, read_table, schema_of
 
@@ -56,10 +55,11 @@ def read_cells(spark: SparkSession, path: str, table: str) -> DataFrame:
 
 def open_delivered(spark: SparkSession, path: str, table: str) -> DataFrame:
     """``read_cells``, refusing a missing file or a wrong header before any work is spent."""
-    if not Files(spark, path).names_in(path):
-        raise DeliveryRefused(f"the delivery has no {table} file at {path}")
+    try:
+        header = spark.read.options(**CSV_READING).csv(path).columns
+    except AnalysisException as error:
+        raise DeliveryRefused(f"the delivery has no {table} file at {path}") from error
     cells = read_cells(spark, path, table)
-    header = spark.read.options(**CSV_READING).csv(path).columns
     if header != cells.columns:
         raise DeliveryRefused(f"{path} has the header {header} instead of {cells.columns}")
     return cells

@@ -10,7 +10,7 @@ Earlier versions are never changed or removed.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import replace
 from typing import Any
@@ -50,12 +50,16 @@ class Version:
         """Where a table, model or document of this version lies."""
         return f"{self.folder}/{name}"
 
-    def write(self, table: str, rows: DataFrame, by_date: str | None = None) -> DataFrame:
-        """Store a table, divided by the date of column ``by_date`` if given, and return it as stored."""
+    def write(self, table: str, rows: DataFrame, by_date: str | None = None, by: Sequence[str] = ()) -> DataFrame:
+        """Store a table and return it as stored.
+
+        It gets a folder for each value of the columns ``by``, and for each date of column ``by_date``.
+        """
         if by_date:
             # Rebalancing gives a small date one file and splits a large one over several tasks.
             rows = rows.withColumn(DATE_COLUMN, F.to_date(by_date)).hint("rebalance", DATE_COLUMN)
-        rows.write.parquet(self.path(table), partitionBy=DATE_COLUMN if by_date else None)
+            by = [*by, DATE_COLUMN]
+        rows.write.parquet(self.path(table), partitionBy=list(by) or None)
         self.tables[table] = {"schema": rows.schema.jsonValue(), "by_date": bool(by_date)}
         return self.read(table)
 

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from wattshed.feed.checks import KEYS, check_snapshots, typed_sessions
 from wattshed.feed.load import HOUR_QUARTERS, allocated
 from wattshed.forecast.capacity import PEAK_SHARE
-from wattshed.functions.clock import QUARTER, cell_of, cell_start, on_grid
+from wattshed.functions.clock import QUARTER, cell_of, cell_start, on_grid, time_literal
 from wattshed.functions.numbers import finite
 from wattshed.operators.frames import union_all
 from wattshed.operators.rules import mark_repeats, repeated_keys
