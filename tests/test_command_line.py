@@ -1,5 +1,8 @@
 """The commands, among them the restart of a run that stopped midway."""
 
+from dataclasses import replace
+from datetime import date
+
 import pytest
 
 from tests.support import assert_same_rows, stated, tuples
@@ -8,6 +11,7 @@ from wattshed.booking.reservations import RESERVATIONS
 from wattshed.feed import load
 from wattshed.plans import audit
 from wattshed.plans.nightly import STAGES
+from wattshed.sources.lake import Lake
 from wattshed.sources.tables import read_table
 from wattshed.streaming.order_streams import UserVisits
 
@@ -63,3 +67,13 @@ def test_a_stopped_run_resumes_without_doubling_rows(lake, tiny_tables, monkeypa
     attempts = audit.attempts(lake)
     assert tuples(attempts.where("status = 'FAILED'"), "error") == [("OSError: storage went away",)]
     assert attempts.where("stage = 'clean_feed_layer'").count() == 1
+
+
+def test_a_killed_attempt_degrades_the_run_and_other_settings_resume_nothing(spark, lake):
+    audit.end_attempt(lake, audit.begin_attempt(lake, STAGES[0]), 5)
+    audit.begin_attempt(lake, STAGES[1])
+    health = tuples(audit.run_health(lake), "status", "run_status")
+    assert health == [("SUCCESS", "DEGRADED"), ("UNFINISHED", "DEGRADED")]
+    assert audit.earlier_success(lake, STAGES[0]) and not audit.earlier_success(lake, STAGES[1])
+    next_night = Lake(spark, replace(lake.settings, ingest_date=date(2026, 9, 13)))
+    assert not audit.earlier_success(next_night, STAGES[0])

@@ -10,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 from tests.support import at, local_path, rows_of, table_of, tuples
 from wattshed.streaming.feed_streams import LatestStatus, QuarterLoad, SnapshotQuality
 from wattshed.streaming.order_streams import DistinctOrders, ReservationTimers, UserVisits
-from wattshed.streaming.upserts import UpsertTable
+from wattshed.streaming.tables import UpsertTable
 
 SNAPSHOT = {
     "station_id": 1,
@@ -38,22 +38,22 @@ def deliver(job, *rows):
     return resume(job)
 
 
-def crash_once(monkeypatch, table, after_writing):
-    """Make a table's next upsert fail, before or after it has stored its rows."""
-    upsert = table.upsert
+def crash_once(monkeypatch, table, after_writing, method="upsert"):
+    """Make a table's next write fail, before or after it has stored its rows."""
+    write = getattr(table, method)
 
     def failing(*args, **kwargs):
         monkeypatch.undo()
         if after_writing:
-            upsert(*args, **kwargs)
+            write(*args, **kwargs)
         raise OSError("the machine went away")
 
-    monkeypatch.setattr(table, "upsert", failing)
+    monkeypatch.setattr(table, method, failing)
 
 
 def test_upserts_replace_delete_count_one_attempt_per_batch_and_compact(spark, tmp_path):
     columns = "k int, v string"
-    table = UpsertTable(spark, str(tmp_path), columns, ["k"], compact_every=2)
+    table = UpsertTable(spark, str(tmp_path), columns, ["k"], merge_every=2)
     assert tuples(table.read()) == []
     table.upsert(rows_of(spark, columns, (1, "a"), (2, "b"), (None, "c")), 0)
     table.upsert(rows_of(spark, columns, (9, "first attempt")), 1)
@@ -61,10 +61,11 @@ def test_upserts_replace_delete_count_one_attempt_per_batch_and_compact(spark, t
     assert tuples(table.read()) == [(None, "c"), (1, None)]
     table.upsert(rows_of(spark, columns, (3, "d")), 2)
     assert tuples(table.read()) == [(None, "c"), (1, None), (3, "d")]
+    table.upsert(rows_of(spark, columns), 3, deleted=rows_of(spark, "k int", (1,)))
+    assert tuples(table.read()) == [(None, "c"), (3, "d")]
     assert len({local_path(file).parent for file in table.read().inputFiles()}) == 1
-    assert (
-        tuples(table.read(before_batch=1, matching=rows_of(spark, "k int", (None,), (2,)))) == [(None, "c"), (2, "b")]
-    )
+    some_keys = rows_of(spark, "k int", (None,), (2,))
+    assert tuples(table.read(before_batch=1, matching=some_keys)) == [(None, "c"), (2, "b")]
 
 
 def test_a_crash_after_storing_a_batch_doubles_no_energy(spark, tmp_path, monkeypatch):
@@ -115,10 +116,13 @@ def test_an_older_snapshot_never_replaces_a_newer_state(spark, tmp_path, station
     assert (tmp_path / "totals.json").read_text().startswith('{"busy": 3, "idle": 0, "fault": 1')
 
 
-def test_resent_orders_are_stored_once(spark, tmp_path):
+def test_resent_orders_are_stored_once_and_a_crash_loses_none(spark, tmp_path, monkeypatch):
     job = DistinctOrders(spark, str(tmp_path))
     orders = [{}, {"charge_start_time": 1}, {"charge_start_time": 2}, {"total_fee": 0.0}, {"total_fee": math.nan}]
-    deliver(job, *orders, *orders)
+    crash_once(monkeypatch, job.orders, after_writing=True, method="append")
+    with pytest.raises(StreamingQueryException):
+        deliver(job, *orders, *orders)
+    assert resume(job).count() == len(orders)
     assert deliver(job, *orders, {"total_fee": -0.0}, {"rated_gun_power_kw": 7.0}).count() == len(orders)
 
 

@@ -56,7 +56,8 @@ def public_load_features(spark: SparkSession, data_dir: str) -> DataFrame:
     clean, sites = _clean(spark, data_dir)
     clean = materialize(clean.drop("total_fee", "transaction_date"))
     stations = materialize(load.model_stations(clean, sites))
-    return load.feature_table(load.hourly_load(clean.join(stations, "station_id", "left_semi")), stations)
+    modelled = materialize(clean.join(stations, "station_id", "left_semi").drop("end_ts", "rated_gun_power_kw"))
+    return load.feature_table(load.hourly_load(modelled), stations)
 
 
 def public_orders_run(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

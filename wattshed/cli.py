@@ -19,6 +19,7 @@ from wattshed.feed.clean_layer import read_clean_layer
 from wattshed.feed.load import read_hourly_load
 from wattshed.forecast import station_models
 from wattshed.forecast.capacity import effective_power
+from wattshed.functions.text import position_in
 from wattshed.plans import audit, open_data_releases
 from wattshed.plans.nightly import STAGES, NightlyRun
 from wattshed.plans.releases import publish
@@ -81,11 +82,12 @@ def _nightly(lake: Lake, args: argparse.Namespace) -> int:
 
 
 def _health(lake: Lake, _args: argparse.Namespace) -> None:
-    audit.run_health(lake).show(truncate=False)
+    audit.run_health(lake).orderBy(position_in("stage", STAGES)).show(truncate=False)
 
 
 def _retrain(lake: Lake, args: argparse.Namespace) -> None:
-    station_models.train(lake, read_clean_layer(lake).stations, read_hourly_load(lake), only=args.station)
+    records = station_models.train(lake, read_clean_layer(lake).stations, read_hourly_load(lake), only=args.station)
+    records.where(records.station_id.isin(args.station)).show(truncate=False)
 
 
 def _city(lake: Lake, args: argparse.Namespace) -> None:

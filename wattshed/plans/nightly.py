@@ -75,15 +75,15 @@ class NightlyRun:
     def execute(self, stages: Sequence[str] = STAGES, resume: bool = False) -> DataFrame:
         """Run the given stages in order, stop at the first that fails, and return each one's outcome.
 
-        ``resume`` takes over the stages that already succeeded under this run id, up to the first
-        that did not. The ingest always runs, because it notices a delivery that has changed.
+        ``resume`` takes over the stages that already succeeded under this run id and these settings,
+        up to the first that did not. The ingest always runs, to notice a delivery that has changed.
         """
         if unknown := set(stages) - set(STAGES):
             raise ValueError(f"unknown stages: {', '.join(sorted(unknown))}")
         outcomes, stopped = [], False
         for stage in sorted(stages, key=STAGES.index):
-            earlier = self.lake.read_audit(stage)
-            resume = resume and earlier is not None and earlier["status"] == audit.SUCCESS
+            earlier = audit.earlier_success(self.lake, stage)
+            resume = resume and earlier is not None
             if stopped:
                 record = {"stage": stage, "status": audit.SKIPPED}
             elif resume and stage != "ingest_raw_feed":
@@ -95,14 +95,14 @@ class NightlyRun:
         return small_table(self.lake.spark, outcomes, "stage_no int, stage string, status string, output_rows bigint")
 
     def _attempt(self, stage: str) -> dict:
-        started_at = utc_now()
+        attempt = audit.begin_attempt(self.lake, stage)
         try:
             rows = getattr(self, stage)().count()
         except Exception as error:
             log.exception("stage %s of run %s failed", stage, self.lake.run_id)
-            return audit.record_attempt(self.lake, stage, started_at, None, error)
-        log.info("stage %s gave %d rows in %s", stage, rows, utc_now() - started_at)
-        return audit.record_attempt(self.lake, stage, started_at, rows)
+            return audit.end_attempt(self.lake, attempt, error=error)
+        log.info("stage %s gave %d rows in %s", stage, rows, utc_now() - attempt["started_at"])
+        return audit.end_attempt(self.lake, attempt, rows)
 
     @cached_property
     def _raw(self) -> RawFeed:

@@ -6,20 +6,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from wattshed.feed.checks import KEYS, check_snapshots, typed_sessions
+from wattshed.feed.checks import check_snapshots, typed_sessions
 from wattshed.feed.load import HOUR_QUARTERS, allocated
 from wattshed.forecast.capacity import PEAK_SHARE
 from wattshed.functions.clock import QUARTER, cell_of, cell_start, on_grid, time_literal
 from wattshed.functions.numbers import finite
-from wattshed.operators.frames import union_all
-from wattshed.operators.rules import mark_repeats, repeated_keys
+from wattshed.operators.frames import join_nulls_equal, union_all
 from wattshed.runtime import concurrently
 from wattshed.sources.files import Files
 from wattshed.sources.tables import SCHEMAS
-from wattshed.streaming.runner import StreamJob, cached
-from wattshed.streaming.upserts import UpsertTable
+from wattshed.streaming.runner import StreamJob, cached, first_arrivals
+from wattshed.streaming.tables import UpsertTable
 
-SNAPSHOT_KEY = list(KEYS["snapshot"])
+QUARTER_KEY = ("station_id", "record_time")
+
+
+def _in_time_range_of(rows: DataFrame) -> Column:
+    """A filter that lets through every stored row which could share a key with ``rows``."""
+    earliest, latest = rows.agg(F.min("record_time"), F.max("record_time")).first()
+    return F.col("record_time").isNull() | F.col("record_time").between(time_literal(earliest), time_literal(latest))
 
 
 class QuarterLoad(StreamJob):
@@ -31,7 +36,7 @@ class QuarterLoad(StreamJob):
         super().__init__(spark, folder)
         columns = """station_id bigint, record_time timestamp_ntz, load_kwh double, revenue double,
                      active_sessions bigint"""
-        self.quarters = UpsertTable(spark, f"{folder}/quarters", columns, ["station_id", "record_time"])
+        self.quarters = UpsertTable(spark, f"{folder}/quarters", columns, QUARTER_KEY)
 
     def writer(self, arrivals: DataFrame) -> DataStreamWriter:
         sessions = (
@@ -39,18 +44,18 @@ class QuarterLoad(StreamJob):
             .select("session_id", "station_id", "created", "ended", "kwh_total", "charging_fees")
             .dropna()
             .where("ended > created and kwh_total >= 0 and charging_fees >= 0")
-            .dropDuplicates()
         )
-        quarters = (
-            allocated(sessions, QUARTER)
-            .groupBy("station_id", cell_start(F.col("cell"), QUARTER).alias("record_time"))
-            .agg(
-                F.sum("load_kwh").alias("load_kwh"),
-                F.sum("revenue").alias("revenue"),
-                F.count("*").alias("active_sessions"),
-            )
+        return first_arrivals(sessions).writeStream.outputMode("update").foreachBatch(self.add)
+
+    def add(self, sessions: DataFrame, batch_id: int) -> None:
+        """Add a batch's new sessions to the quarters that they overlap."""
+        sums = [F.sum(name).alias(name) for name in ("load_kwh", "revenue", "active_sessions")]
+        shares = allocated(sessions, QUARTER).withColumns(
+            {"record_time": cell_start(F.col("cell"), QUARTER), "active_sessions": F.lit(1)}
         )
-        return quarters.writeStream.outputMode("update").foreachBatch(self.quarters.upsert)
+        with cached(shares.groupBy(*QUARTER_KEY).agg(*sums)) as added:
+            stored = self.quarters.read(batch_id, added.select(*QUARTER_KEY), _in_time_range_of(added))
+            self.quarters.upsert(union_all([stored, added]).groupBy(*QUARTER_KEY).agg(*sums), batch_id)
 
     def result(self) -> DataFrame:
         return self.quarters.read()
@@ -146,44 +151,58 @@ class SnapshotQuality(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, stations: DataFrame) -> None:
         super().__init__(spark, folder)
         self.stations = stations
-        columns = f"""station_id bigint, record_time timestamp_ntz, batch_id bigint, row_no bigint,
-        quality_flags array<string>,
-                      in_use int, idle int, fault int, raw_values struct<{SCHEMAS[self.source]}>"""
-        key = [*SNAPSHOT_KEY, "batch_id", "row_no"]
+        columns = f"""station_id bigint, record_time timestamp_ntz, batch_id bigint, row_no bigint, is_first boolean,
+                      quality_flags array<string>, in_use int, idle int, fault int,
+                      raw_values struct<{SCHEMAS[self.source]}>"""
+        key = [*QUARTER_KEY, "batch_id", "row_no"]
         self.outputs = {name: UpsertTable(spark, f"{folder}/{name}", columns, key) for name in ("clean", "quarantine")}
 
     def writer(self, arrivals: DataFrame) -> DataStreamWriter:
         return arrivals.writeStream.foreachBatch(self.route)
 
     def route(self, batch: DataFrame, batch_id: int) -> None:
-        """Check a batch together with the stored rows whose keys it repeats."""
-        keys = batch.select(*SNAPSHOT_KEY)
-        times = keys.agg(F.min("record_time"), F.max("record_time")).first()
-        in_reach = F.col("record_time").isNull() | F.col("record_time").between(*map(time_literal, times))
-        earlier = union_all(table.read(batch_id, keys.distinct(), in_reach) for table in self.outputs.values())
+        """Check a batch together with the stored rows whose keys it repeats.
+
+        One row per key is marked ``is_first``. Only that one is ever looked up, however many copies follow it.
+        """
         arrived = batch.selectExpr(
-            "struct(*) as raw_values", f"{batch_id}L as batch_id", "monotonically_increasing_id() as row_no"
+            *QUARTER_KEY,
+            "struct(*) as raw_values",
+            f"{batch_id}L as batch_id",
+            "monotonically_increasing_id() as row_no",
+        )
+        keys, in_reach = (
+            batch.select(*QUARTER_KEY).distinct(), _in_time_range_of(batch) & F.expr("is_first is not false")
+        )
+        earlier = union_all(table.read(batch_id, keys, in_reach) for table in self.outputs.values())
+        with cached(arrived), cached(earlier), cached(self._checked(arrived, earlier)) as checked:
+            accepted, rejected = (checked.where(verdict).drop("accepted") for verdict in ("accepted", "not accepted"))
+            moved = rejected.where(f"batch_id < {batch_id}")
+            concurrently(
+                self.spark,
+                lambda: self.outputs["clean"].upsert(accepted, batch_id, deleted=moved),
+                lambda: self.outputs["quarantine"].upsert(rejected, batch_id),
+            )
+
+    def _checked(self, arrived: DataFrame, earlier: DataFrame) -> DataFrame:
+        row_id = F.struct("batch_id", "row_no")
+        repeats = (
+            union_all([arrived, earlier])
+            .groupBy(*QUARTER_KEY)
+            .agg(F.expr("count(*) > 1 as is_repeated"), F.min(row_id).alias("first_id"))
+            .where("is_repeated")
+        )
+        lone = earlier.where("not array_contains(quality_flags, 'duplicate')")
+        rows = union_all([arrived, lone]).select("raw_values.*", "raw_values", "batch_id", "row_no")
+        checked = check_snapshots(join_nulls_equal(rows, repeats, QUARTER_KEY), self.stations)
+        return checked.withColumn("is_first", F.coalesce("first_id", row_id) == row_id).select(
+            *earlier.columns, "accepted"
         )
-        with cached(earlier):
-            lone = earlier.where("not array_contains(quality_flags, 'duplicate')").select(*arrived.columns)
-            repeats = repeated_keys(union_all([keys, earlier.select(*SNAPSHOT_KEY)]), SNAPSHOT_KEY)
-            rows = mark_repeats(union_all([arrived, lone]).select("*", "raw_values.*"), repeats)
-            with cached(check_snapshots(rows, self.stations).select(*earlier.columns, "accepted")) as checked:
-                accepted, rejected = (
-                    checked.where(verdict).drop("accepted") for verdict in ("accepted", "not accepted")
-                )
-                concurrently(
-                    self.spark,
-                    lambda: self.outputs["clean"].upsert(
-                        accepted, batch_id, deleted=rejected.where(f"batch_id < {batch_id}")
-                    ),
-                    lambda: self.outputs["quarantine"].upsert(rejected, batch_id),
-                )
 
     def result(self) -> DataFrame:
         return union_all(
             table.read().selectExpr(
-                *SNAPSHOT_KEY, f"'{name}' as destination", "quality_flags", "in_use", "idle", "fault"
+                *QUARTER_KEY, f"'{name}' as destination", "quality_flags", "in_use", "idle", "fault"
             )
             for name, table in self.outputs.items()
         )

@@ -14,8 +14,8 @@ from wattshed.functions.numbers import ENERGY, MONEY, total
 from wattshed.operators.frames import small_table, union_all
 from wattshed.runtime import concurrently
 from wattshed.sources.tables import schema_of
-from wattshed.streaming.runner import StreamJob, cached
-from wattshed.streaming.upserts import UpsertTable
+from wattshed.streaming.runner import StreamJob, cached, first_arrivals
+from wattshed.streaming.tables import AppendTable, UpsertTable
 
 VISIT_GAP_SECONDS = 30 * 60
 NOTICES = ("timeout", "no_show", "remind")
@@ -26,21 +26,17 @@ class DistinctOrders(StreamJob):
 
     source = "public_orders"
 
-    def _schema(self) -> StructType:
-        return StructType([field for field in schema_of(self.source) if field.name in IDENTITY])
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        super().__init__(spark, folder)
+        self.identity = StructType([field for field in schema_of(self.source) if field.name in IDENTITY])
+        self.orders = AppendTable(spark, f"{folder}/orders", self.identity.toDDL())
 
     def writer(self, arrivals: DataFrame) -> DataStreamWriter:
-        # The state store compares bytes, so equal numbers (0.0 and -0.0, or two NaNs) get one spelling.
-        orders = arrivals.select(*self._schema().names)
-        key = {
-            f"same_{name}": F.expr(f"nanvl(if({name} = 0, 0d, {name}), double('NaN'))" if kind == "double" else name)
-            for name, kind in orders.dtypes
-        }
-        distinct = orders.withColumns(key).dropDuplicates(list(key)).drop(*key)
-        return distinct.writeStream.format("parquet").option("path", f"{self.folder}/orders")
+        new_orders = first_arrivals(arrivals.select(*self.identity.names))
+        return new_orders.writeStream.outputMode("update").foreachBatch(self.orders.append)
 
     def result(self) -> DataFrame:
-        return self.spark.read.schema(self._schema()).parquet(f"{self.folder}/orders")
+        return self.orders.read()
 
 
 def merge_visits(pieces: DataFrame) -> DataFrame:

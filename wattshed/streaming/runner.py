@@ -7,17 +7,17 @@ import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from wattshed.runtime import one_partition_per_core, scratch_folder, set_defaults
+from wattshed.sources.files import Files
 from wattshed.sources.tables import SCHEMAS
 
-# A batch's size bounds what any one key can send to a task, however skewed the source is.
 FILES_PER_BATCH = 1000
-REPLAY_ROWS_PER_FILE = 500_000
 REPLAY_BATCHES_BETWEEN_STOPS = (2, 1)
 
 ROCKSDB_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -40,6 +40,18 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def first_arrivals(stream: DataFrame) -> DataFrame:
+    """Each distinct row once, in the batch in which it first arrives. Needs the output mode ``update``.
+
+    ``dropDuplicates`` would send every copy of a row to one task, while an aggregation merges the
+    copies before the shuffle. A row is new as long as it was seen at only one batch's time, and
+    Spark gives a repeated batch the time of its first attempt.
+    """
+    seen = stream.withColumn("_batch_time", F.current_timestamp()).groupBy(*stream.columns)
+    times = seen.agg(F.min("_batch_time").alias("_first"), F.max("_batch_time").alias("_last"))
+    return times.where("_first = _last").select(*stream.columns)
+
+
 class StreamJob(ABC):
     """A job over the arriving files of one ``source`` table. Its checkpoint and output lie in ``folder``."""
 
@@ -81,11 +93,13 @@ class StreamJob(ABC):
         Rows are dealt to the batches by their place in the source files, so they arrive out of order.
         """
         inbox, batches = scratch_folder(self.spark, "inbox"), sum(REPLAY_BATCHES_BETWEEN_STOPS)
-        files = max(1, math.ceil(rows.count() / batches / REPLAY_ROWS_PER_FILE))
         place = F.xxhash64("_metadata.file_name", "_metadata.row_index")
         parts = (rows.where(F.pmod(place, batches) == batch) for batch in range(batches))
+        delivered = 0
         for count in REPLAY_BATCHES_BETWEEN_STOPS:
-            for _ in range(count):
-                next(parts).repartition(files).write.mode("append").parquet(inbox)
-            self.start(inbox, files).awaitTermination()
+            for part in islice(parts, count):
+                part.write.mode("append").parquet(inbox)
+            new_files = len(Files(self.spark, inbox).names_in(inbox)) - delivered
+            delivered += new_files
+            self.start(inbox, min(FILES_PER_BATCH, math.ceil(new_files / count))).awaitTermination()
         return self.result()
