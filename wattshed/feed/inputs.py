@@ -12,7 +12,7 @@ from wattshed.operators.rules import mark_repeats, repeated_keys
 from wattshed.runtime import Once, concurrently, materialize
 from wattshed.sources.delivery import read_raw, with_evidence
 from wattshed.sources.lake import Lake
-from wattshed.sources.tables import FEED_TABLES, read_table
+from wattshed.sources.tables import FEED_TABLES, read_table, spread_if_few_files
 
 WEATHER_VALUES = ("temp_high", "temp_low", "precipitation", "holiday", "sky_condition")
 STATION_COLUMNS = ("station_id", "station_name", "district", "facility_type", "device_count")
@@ -89,8 +89,11 @@ class RawFeed:
         return self.checked(table).where("accepted").select(*columns)
 
     def _marked(self, table: str) -> DataFrame:
-        repeats = repeated_keys(self.raw(table), checks.KEYS[table])
-        return mark_repeats(self.raw(table), repeats if table in ("station", "weather") else materialize(repeats))
+        rows = self.raw(table)
+        repeats = repeated_keys(rows, checks.KEYS[table])
+        if table == "session":
+            rows = spread_if_few_files(rows)
+        return mark_repeats(rows, repeats if table in ("station", "weather") else materialize(repeats))
 
     def _check(self, table: str) -> DataFrame:
         check, *context = {

@@ -9,12 +9,12 @@ from wattshed.forecast.series_models import choose_models
 from wattshed.portal import run, sessions
 from wattshed.runtime import materialize
 from wattshed.sources.lake import Lake
-from wattshed.sources.tables import read_table
+from wattshed.sources.tables import read_table, spread_if_few_files
 
 
 def parse_portal_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The portal's JSON lines, with their free-text times and durations, as typed columns."""
-    return sessions.parse(read_table(spark, data_dir, "portal_lines"))
+    return sessions.parse(spread_if_few_files(read_table(spark, data_dir, "portal_lines")))
 
 
 def clean_portal_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from wattshed.operators.frames import small_table
 from wattshed.runtime import for_each, scratch_folder
 from wattshed.sources.documents import KEEP_NULLS
 from wattshed.sources.lake import Lake
-from wattshed.sources.tables import FEED_TABLES, read_table, schema_of
+from wattshed.sources.tables import FEED_TABLES, read_table, schema_of, spread_if_few_files
 
 EVIDENCE = ("raw_values", "source_file")
 EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
@@ -39,7 +39,7 @@ def export_delivery(spark: SparkSession, data_dir: str, tables: Sequence[str] =
     folder = scratch_folder(spark, "delivery")
 
     def export(table: str) -> None:
-        rows = read_table(spark, data_dir, FEED_TABLES[table])
+        rows = spread_if_few_files(read_table(spark, data_dir, FEED_TABLES[table]))
         cells = rows.selectExpr(*(f"string({name}) as {name}" for name in rows.columns))
         cells.write.options(**CSV_WRITING).csv(f"{folder}/{table}.csv")
 

@@ -43,6 +43,10 @@ class Files:
         """Whether there is a file or folder at ``path``."""
         return self._fs.exists(self._path(path))
 
+    def size(self, path: str) -> int:
+        """A file's length in bytes, by the address that ``DataFrame.inputFiles`` gives."""
+        return self._fs.getFileStatus(self._path(self._context._jvm.java.net.URI(path))).getLen()
+
     def names_in(self, folder: str) -> list[str]:
         """The sorted names in a folder, without hidden ones; empty if there is no such folder."""
         if not self.exists(folder):

@@ -5,6 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from wattshed.sources.files import Files
+
+WORTH_SPREADING_BYTES = 2**19
+SPLIT_BYTES = 2**27
+
 SCHEMAS = {
     "feed_stations": """
         station_id bigint, district string, facility_type int, station_name string, address string,
@@ -75,3 +80,16 @@ def schema_of(table: str) -> StructType:
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read ``<data_dir>/<table>.parquet``, a file or a folder of files, under its declared schema."""
     return spark.read.schema(SCHEMAS[table]).parquet(f"{data_dir}/{table}.parquet")
+
+
+def spread_if_few_files(rows: DataFrame) -> DataFrame:
+    """Deal freshly read rows out before costly work on each, if their files would leave most cores idle.
+
+    Large tables have enough splits of their own and are never shuffled for this.
+    """
+    spark, paths = rows.sparkSession, rows.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    if len(paths) * 2 > cores:
+        return rows
+    size = sum(Files(spark, path).size(path) for path in paths)
+    return rows.hint("rebalance") if WORTH_SPREADING_BYTES <= size <= cores * SPLIT_BYTES / 2 else rows
