@@ -62,22 +62,13 @@ ODD_LINES = (
     SESSION % (900003, "3/13/2022 24:00", "1:00", '"NaN"'),
     SESSION % (9.5, "3/13/22 2:30", "-1:00:00", "[1]"),
     SESSION % (900004, "3/13/2022 2:30", "99999999999999999999999:00:00", "3") + " and more",
-    *(
-        "",
-        "null",
-        "[]",
-        "{}",
-        "[{}]",
-        "{}{}",
-        "{},{}",
-        "7",
-        '"text"',
-        "{'ObjectId2': 1}",
-        '{"objectid2": 5, "Address": null}',
-    ),
+    *("", "null", "[]", "{}", "[{}]", "{}{}", "{},{}", "7", '"text"'),
+    "{'ObjectId2': 1}",
+    '{"objectid2": 5, "Address": null}',
 )
 
 FURTHER_DAMAGE = (
+    "update feed_weather set holiday = 5 where dt = (select min(dt) from feed_weather)",
     "insert into feed_stations select * replace (7001 as station_id, 0 as device_count) from feed_stations limit 1",
     "insert into feed_stations select * replace (-7002 as station_id) from feed_stations limit 1",
     """insert into feed_stations select * replace (unnest([null, null, 7003, 7003]) as station_id)
@@ -88,10 +79,10 @@ FURTHER_DAMAGE = (
     """update app_stations set station_name = chr(12288) || 'Twin Plaza' || chr(160) || '(' || station_id
        where station_id % 5 = 0""",
     "update app_stations set piles = [null] || piles, price_rules = price_rules || [null] where station_id % 7 = 0",
-    """update app_stations set price_rules = [row(2, '22:00', '06:30', 1.5, null),
-        row(null, '05:00', '24:00', 0.7, 0.1),
-                                              row(1, '05:00', '09:00', 0.9, 0.1), row(0, '00:00', '01:00', -1, 0.1),
-                                              row(0, '24:00', '01:00', 1, 0), row(1, '23:00', '00:00', 2, 0)]
+    """update app_stations
+       set price_rules = [row(2, '22:00', '06:30', 1.5, null), row(null, '05:00', '24:00', 0.7, 0.1),
+                          row(1, '05:00', '09:00', 0.9, 0.1), row(0, '00:00', '01:00', -1, 0.1),
+                          row(0, '24:00', '01:00', 1, 0), row(1, '23:00', '00:00', 2, 0)]
        where station_id % 6 = 0""",
     """update app_users set vehicles = vehicles || [null], recharges = [null] || recharges, phone = '二345'
        where user_id % 11 = 0""",
@@ -136,13 +127,3 @@ def write_rough_tables(source_dir: str, target_dir: str) -> str:
         for table in SCHEMAS:
             database.table(table).write_parquet(f"{target_dir}/{table}.parquet")
     return target_dir
-
-
-def write_empty_tables(source_dir: str, target_dir: str) -> str:
-    """Write all input tables without rows and return their folder."""
-    with duckdb.connect() as database:
-        for table in SCHEMAS:
-            database.read_parquet(f"{source_dir}/{table}.parquet").limit(0).write_parquet(
-                f"{target_dir}/{table}.parquet"
-            )
-    return target_dir

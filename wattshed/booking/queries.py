@@ -49,10 +49,8 @@ def user_directory_search(spark: SparkSession, data_dir: str, text: str = "vel")
 
 
 def default_tariff_upsert(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Store the tariff table with defaults for stations without rules, twice; the second run adds nothing."""
-    lake, listed = Lake(spark, settings), read_table(spark, data_dir, "app_stations")
-    tariffs.upsert_tariffs(lake, listed)
-    return tariffs.upsert_tariffs(lake, listed)
+    """Store the stations' price rules as a tariff table, with the default schedule where a station has none."""
+    return tariffs.upsert_tariffs(Lake(spark, settings), *_read(spark, data_dir, "stations"))
 
 
 def order_unit_price(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -52,7 +53,7 @@ def train(lake: Lake) -> DataFrame:
     labelled = materialize(with_direct_targets(source.read("features")))
     with lake.new_version(DIRECT_MODELS) as version:
 
-        def fit(name: str):
+        def fit(name: str) -> GBTRegressionModel | None:
             hours = NAMES[name]
             train_rows, label = labelled.where(f"split_h{hours} = 'train'"), F.expr(f"target_h{hours} / device_count")
             return fit_and_store(version, name, train_rows, FEATURES, label, KEY, lake.settings.load_model)

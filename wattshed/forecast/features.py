@@ -96,11 +96,8 @@ def with_direct_targets(features: DataFrame) -> DataFrame:
 
 
 def per_horizon(**columns: str) -> str:
-    """SQL that turns a row into one per ``horizon``. Each column's SQL may use ``{hours}`` and ``{place}``."""
-    rows = (
-        ", ".join((str(hours), *(sql.format(hours=hours, place=place) for sql in columns.values())))
-        for place, hours in enumerate(HORIZONS)
-    )
+    """SQL that turns a row into one per ``horizon``. In each column's SQL, ``{hours}`` stands for the horizon."""
+    rows = (", ".join((str(hours), *(sql.format(hours=hours) for sql in columns.values()))) for hours in HORIZONS)
     return f"stack({len(HORIZONS)}, {', '.join(rows)}) as (horizon, {', '.join(columns)})"
 
 

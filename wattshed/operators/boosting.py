@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict
 
@@ -13,11 +12,11 @@ from pyspark.sql import functions as F
 
 from wattshed.config import Boosting
 from wattshed.functions.numbers import non_negative
-from wattshed.runtime import enable_checkpoints, for_each
+from wattshed.runtime import enable_checkpoints, for_each, task_count
 from wattshed.sources.lake import Version
 
 # Boosting runs one Spark job per tree level, so tasks are sized to be worth their overhead.
-MIN_TASK_ROWS, MAX_TASK_ROWS = 16_000, 500_000
+ROWS_PER_TASK = (16_000, 500_000)
 
 Models = Mapping[str, GBTRegressionModel | None]
 
@@ -56,8 +55,7 @@ def fit_and_store(
     if not seen.train_rows:
         return None
 
-    fewest, most = (math.ceil(seen.train_rows / rows) for rows in (MAX_TASK_ROWS, MIN_TASK_ROWS))
-    tasks = min(max(spark.sparkContext.defaultParallelism, fewest), most)
+    tasks = task_count(spark, seen.train_rows, ROWS_PER_TASK)
     laid_out = labelled.repartition(tasks, *key).sortWithinPartitions(*key)
     # MLlib plans its input twice, so without the checkpoint it would also shuffle it twice.
     samples = laid_out.select(feature_vector(features).alias("features"), "label").checkpoint()

@@ -27,6 +27,11 @@ def _sliced(rows: DataFrame, within: Sequence[str], order: Order) -> DataFrame:
     return materialize(rows.repartitionByRange(*within, *order).withColumn("_slice", F.spark_partition_id()))
 
 
+def _was_cut(sliced: DataFrame) -> bool:
+    """Every slice has a file of its own, and rows that fit in one slice need no corrections."""
+    return len(sliced.inputFiles()) > 1
+
+
 def with_running_totals(
     rows: DataFrame,
     order: Order,
@@ -42,12 +47,21 @@ def with_running_totals(
     piece = ["_slice", *within]
     sliced = _sliced(rows, within, order)
 
-    # This window sees one row per slice of a group. Without groups, the whole table is one group.
-    group = Window.partitionBy(*within or ["_table"])
+    in_piece = Window.partitionBy(*piece).orderBy(*order)
+    so_far = in_piece.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole_piece = in_piece.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    local = sliced.withColumns(
+        {name: F.sum(value).over(so_far if name in running else whole_piece) for name, value in values.items()}
+    )
+    if not _was_cut(sliced):
+        return local.drop("_slice")
+
+    # This window sees one row per slice of a group, however large the group is.
+    group = Window.partitionBy(*within)
     earlier_pieces = group.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     elsewhere = (
         sliced.groupBy(*piece)
-        .agg(F.min(F.lit(0)).alias("_table"), *(F.sum(value).alias(name) for name, value in values.items()))
+        .agg(*(F.sum(value).alias(name) for name, value in values.items()))
         .select(
             *piece,
             F.count("*").over(group).alias("_pieces"),
@@ -58,18 +72,10 @@ def with_running_totals(
         )
         .where("_pieces > 1")
     )
-
-    whole_piece = Window.partitionBy(*piece).orderBy(*order)
-    frames = {name: Window.currentRow if name in running else Window.unboundedFollowing for name in values}
-    local = sliced.withColumns(
-        {
-            name: F.sum(value).over(whole_piece.rowsBetween(Window.unboundedPreceding, frames[name]))
-            for name, value in values.items()
-        }
-    )
     return (
         join_nulls_equal(local, F.broadcast(elsewhere), piece)
         .withColumns({name: F.expr(f"{name} + coalesce(_elsewhere.{name}, 0)") for name in values})
+        .withColumns({name: F.col(name).cast(local.schema[name].dataType) for name in values})
         .drop("_slice", "_pieces", "_elsewhere")
     )
 
@@ -83,19 +89,18 @@ def with_previous(rows: DataFrame, value: str, order: str, within: Sequence[str]
     """Add the ``value`` of the group's preceding row. ``order`` must be unique in a group and not null."""
     piece = ["_slice", *within]
     sliced = _sliced(rows, within, [order])
+    # The box tells a preceding null from no preceding row in this slice.
     boxed = F.struct(F.col(value).alias("value"))
-    carried = (
-        sliced.groupBy(*piece)
-        .agg(F.max_by(value, order).alias(value))
-        .select(*piece, F.lag(boxed).over(Window.partitionBy(*within).orderBy("_slice")).alias("_carried"))
-        .where("_carried is not null")
-    )
     local = sliced.withColumn(name, F.lag(boxed).over(Window.partitionBy(*piece).orderBy(order)))
-    return (
-        join_nulls_equal(local, F.broadcast(carried), piece)
-        .withColumn(name, F.coalesce(name, "_carried")["value"])
-        .drop("_slice", "_carried")
-    )
+    if _was_cut(sliced):
+        carried = (
+            sliced.groupBy(*piece)
+            .agg(F.max_by(value, order).alias(value))
+            .select(*piece, F.lag(boxed).over(Window.partitionBy(*within).orderBy("_slice")).alias("_carried"))
+            .where("_carried is not null")
+        )
+        local = join_nulls_equal(local, F.broadcast(carried), piece).withColumn(name, F.coalesce(name, "_carried"))
+    return local.withColumn(name, F.col(name)["value"]).drop("_slice", "_carried")
 
 
 def percent_position(percent: int) -> Position:

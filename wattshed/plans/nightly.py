@@ -117,56 +117,72 @@ class NightlyRun:
         return load.read_hourly_load(self.lake)
 
     def ingest_raw_feed(self) -> DataFrame:
+        """Land the delivered files in the immutable raw layer."""
         if not self.delivery:
             raise ValueError("the ingest needs the folder of the delivered files")
         return ingest_delivery(self.lake, self.delivery)
 
     def quality_report(self) -> DataFrame:
+        """Count the hits of every quality rule, before anything is repaired."""
         return quality.store_rule_report(self.lake, self._raw)
 
     def clean_feed_layer(self) -> DataFrame:
+        """Store clean tables and the quarantine; an invalid station fails the stage."""
         counts = clean_layer.store_clean_layer(self.lake, self._raw)
         if counts.first().blocked:
             raise FeedBlocked(f"invalid stations are in {self.lake.current(clean_layer.QUARANTINE).path('station')}")
         return counts
 
     def distribution_profile(self) -> DataFrame:
+        """Profile charging power per station and sessions per user."""
         return profile.store_profiles(self.lake, self._clean.sessions)
 
     def build_load_layer(self) -> DataFrame:
+        """Spread session energy over time; lost energy fails the stage."""
         return load.store_load_layer(self.lake, self._clean)
 
     def build_operation_reports(self) -> DataFrame:
+        """Store the ten operating reports for the latest data day."""
         return reports.store_reports(self.lake, self._clean, self._hourly)
 
     def load_feature_table(self) -> DataFrame:
+        """Store a new version of the forecasting features."""
         return features.store_features(self.lake, self._hourly)
 
     def train_global_load_model(self) -> DataFrame:
+        """Fit the next-hour model that all stations share."""
         return shared_model.train(self.lake)
 
     def train_direct_load_models(self) -> DataFrame:
+        """Fit the shared models for the next 1, 6 and 24 hours."""
         return direct_models.train(self.lake)
 
     def train_station_load_models(self) -> DataFrame:
+        """Fit each station's own model and choose its production model."""
         return station_models.train(self.lake, self._clean.stations, self._hourly)
 
     def user_slot_profile(self) -> DataFrame:
+        """Rate each user's weekly hours, holding out the last two sessions."""
         return store_profile(self.lake, self._clean.sessions)
 
     def train_user_demand_models(self) -> DataFrame:
+        """Fit and choose the demand models, and store the report that may be published."""
         scores = demand_models.train(self.lake)
         demand_models.store_report(self.lake)
         return scores
 
     def evaluate_load_models(self) -> DataFrame:
+        """Compare all load models across the network on test days."""
         return station_models.evaluate(self.lake)
 
     def predict_station_load(self) -> DataFrame:
+        """Issue the next 24 hours; models trained on other features fail the stage."""
         return issue.store_forecast(self.lake, self._clean, self._hourly)
 
     def register_catalog_tables(self) -> DataFrame:
+        """Make the stored layers visible to SQL."""
         return catalog.register_tables(self.lake, CATALOG_TABLES)
 
     def publish_dashboard_release(self) -> DataFrame:
+        """Publish the seven payloads; a refused release fails the stage and leaves the earlier one current."""
         return feed_release.publish_release(self.lake, self._clean.stations)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import atexit
+import math
 import shutil
 import tempfile
 import threading
@@ -119,6 +120,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def task_count(spark: SparkSession, rows: int, rows_per_task: tuple[int, int]) -> int:
+    """One task per core, as far as that keeps each between the least and the most ``rows_per_task``."""
+    most, fewest = (math.ceil(rows / limit) for limit in rows_per_task)
+    return min(max(spark.sparkContext.defaultParallelism, fewest), most)
+
+
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list:
     """Run independent steps side by side so that their Spark jobs share the cluster.
 
