@@ -15,6 +15,7 @@ from wattshed.runtime import shared_folder
 from wattshed.sources.catalog import CatalogMismatch, register_tables
 from wattshed.sources.documents import NamesUsers, require_anonymous, write_document
 from wattshed.sources.lake import Lake, MissingDataset
+from wattshed.sources.tables import spread_if_few_files
 
 
 def store(lake, count):
@@ -39,6 +40,7 @@ def test_unusable_settings_are_refused(tmp_path):
     for make in (
         lambda: Settings(run_id="../up"),
         lambda: Settings(forecast_origin=at("2026-09-11 23:30")),
+        lambda: Settings(forecast_origin=at("2026-08-31 22:00")),
         lambda: Splits(date(2027, 1, 1)),
     ):
         with pytest.raises(ValueError):
@@ -54,6 +56,17 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(cluster({}))
 
 
+def test_only_a_sizeable_single_file_is_spread_over_the_cores(spark, tmp_path):
+    def is_spread(rows, files):
+        path = str(tmp_path / f"{rows} rows in {files}")
+        spark.range(0, rows, 1, files).selectExpr("xxhash64(id)").write.parquet(path)
+        read = spark.read.parquet(path)
+        return spread_if_few_files(read) is not read
+
+    cores = spark.sparkContext.defaultParallelism
+    assert [is_spread(100_000, 1), is_spread(100_000, cores), is_spread(10, 1)] == [cores > 1, False, False]
+
+
 def test_a_rerun_replaces_a_dataset_and_can_be_rolled_back(spark, lake):
     with pytest.raises(MissingDataset):
         lake.current("numbers")

@@ -6,7 +6,7 @@ import re
 import tomllib
 import uuid
 from dataclasses import dataclass, field, is_dataclass, replace
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 
 
 @dataclass(frozen=True)
@@ -84,6 +84,8 @@ class Settings:
             raise ValueError(f"run id {self.run_id!r} cannot be used in a folder name")
         if self.forecast_origin != self.forecast_origin.replace(minute=0, second=0, microsecond=0, tzinfo=None):
             raise ValueError("the forecast origin must be a full wall-clock hour without a zone")
+        if (self.forecast_origin + timedelta(hours=1)).date() < self.splits.validation_end:
+            raise ValueError("models would be trained or chosen on hours after the forecast origin")
 
     @classmethod
     def from_toml(cls, path: str) -> Settings:
