@@ -27,11 +27,6 @@ def _sliced(rows: DataFrame, within: Sequence[str], order: Order) -> DataFrame:
     return materialize(rows.repartitionByRange(*within, *order).withColumn("_slice", F.spark_partition_id()))
 
 
-def _was_cut(sliced: DataFrame) -> bool:
-    """Every slice has a file of its own, and rows that fit in one slice need no corrections."""
-    return len(sliced.inputFiles()) > 1
-
-
 def with_running_totals(
     rows: DataFrame,
     order: Order,
@@ -53,8 +48,6 @@ def with_running_totals(
     local = sliced.withColumns(
         {name: F.sum(value).over(so_far if name in running else whole_piece) for name, value in values.items()}
     )
-    if not _was_cut(sliced):
-        return local.drop("_slice")
 
     # This window sees one row per slice of a group, however large the group is.
     group = Window.partitionBy(*within)
@@ -92,15 +85,14 @@ def with_previous(rows: DataFrame, value: str, order: str, within: Sequence[str]
     # The box tells a preceding null from no preceding row in this slice.
     boxed = F.struct(F.col(value).alias("value"))
     local = sliced.withColumn(name, F.lag(boxed).over(Window.partitionBy(*piece).orderBy(order)))
-    if _was_cut(sliced):
-        carried = (
-            sliced.groupBy(*piece)
-            .agg(F.max_by(value, order).alias(value))
-            .select(*piece, F.lag(boxed).over(Window.partitionBy(*within).orderBy("_slice")).alias("_carried"))
-            .where("_carried is not null")
-        )
-        local = join_nulls_equal(local, F.broadcast(carried), piece).withColumn(name, F.coalesce(name, "_carried"))
-    return local.withColumn(name, F.col(name)["value"]).drop("_slice", "_carried")
+    carried = (
+        sliced.groupBy(*piece)
+        .agg(F.max_by(value, order).alias(value))
+        .select(*piece, F.lag(boxed).over(Window.partitionBy(*within).orderBy("_slice")).alias("_carried"))
+        .where("_carried is not null")
+    )
+    joined = join_nulls_equal(local, F.broadcast(carried), piece)
+    return joined.withColumn(name, F.coalesce(name, "_carried")["value"]).drop("_slice", "_carried")
 
 
 def percent_position(percent: int) -> Position:

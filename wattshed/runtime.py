@@ -67,7 +67,7 @@ def set_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
 
 
 def _is_single_machine(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def shared_folder(spark: SparkSession) -> str:
