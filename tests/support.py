@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 from datetime import datetime
 from pathlib import Path
 
@@ -38,11 +39,17 @@ def local_path(uri: str) -> Path:
     return Path(uri.removeprefix("file:"))
 
 
+def partition_filters(rows: DataFrame, column: str) -> list[str]:
+    """The partition filters of the plan's file scans that read ``column``."""
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    return re.findall(rf"FileScan parquet \[[^]]*\b{column}#.*?PartitionFilters: \[(.*?), PushedFilters", plan)
+
+
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """The result of DuckDB SQL, which may use the library's statements, over a folder of input tables."""
     with duckdb.connect(config={"threads": 2}) as connection:
-        for table in SCHEMAS:
-            connection.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
+        for table in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(table)).create_view(table.stem)
         return connection.sql(with_dependencies(sql)).to_arrow_table()
 
 

@@ -9,13 +9,12 @@ from types import SimpleNamespace
 import pytest
 
 from tests.support import at, local_path, rows_of, tuples
-from wattshed.config import Settings, Splits
-from wattshed.plans.releases import Release, ReleaseRefused, Section, publish
+from wattshed.config import City, Settings, Splits
+from wattshed.plans.releases import COUNT, HEALTH, LIST, Release, ReleaseRefused, Section, one_of, publish
 from wattshed.runtime import shared_folder
 from wattshed.sources.catalog import CatalogMismatch, register_tables
-from wattshed.sources.documents import NamesUsers, require_anonymous, write_document
+from wattshed.sources.documents import NamesUsers, read_outline, read_section, require_anonymous, write_document
 from wattshed.sources.lake import Lake, MissingDataset
-from wattshed.sources.tables import spread_if_few_files
 
 
 def store(lake, count):
@@ -30,7 +29,9 @@ def store(lake, count):
 
 def test_the_example_settings_are_the_defaults():
     example = Settings.from_toml(str(Path(__file__).parents[1] / "examples" / "nightly.toml"))
-    assert example == replace(Settings(), root=example.root, map_centres=example.map_centres)
+    assert example == replace(
+        Settings(), root=example.root, map_centres=example.map_centres, city=City(months=list(City().months))
+    )
 
 
 def test_unusable_settings_are_refused(tmp_path):
@@ -42,6 +43,7 @@ def test_unusable_settings_are_refused(tmp_path):
         lambda: Settings(forecast_origin=at("2026-09-11 23:30")),
         lambda: Settings(forecast_origin=at("2026-08-31 22:00")),
         lambda: Splits(date(2027, 1, 1)),
+        lambda: City(months=["2025-13"]),
     ):
         with pytest.raises(ValueError):
             make()
@@ -56,17 +58,6 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(cluster({}))
 
 
-def test_only_a_sizeable_single_file_is_spread_over_the_cores(spark, tmp_path):
-    def is_spread(rows, files):
-        path = str(tmp_path / f"{rows} rows in {files}")
-        spark.range(0, rows, 1, files).selectExpr("xxhash64(id)").write.parquet(path)
-        read = spark.read.parquet(path)
-        return spread_if_few_files(read) is not read
-
-    cores = spark.sparkContext.defaultParallelism
-    assert [is_spread(100_000, 1), is_spread(100_000, cores), is_spread(10, 1)] == [cores > 1, False, False]
-
-
 def test_a_rerun_replaces_a_dataset_and_can_be_rolled_back(spark, lake):
     with pytest.raises(MissingDataset):
         lake.current("numbers")
@@ -77,23 +68,43 @@ def test_a_rerun_replaces_a_dataset_and_can_be_rolled_back(spark, lake):
     assert len(list(local_path(first.path("days")).glob("dt=*/*.parquet"))) == 3
 
 
-def test_a_failed_write_stays_invisible(spark, lake):
+def test_a_failed_write_stays_invisible_and_leaves_nothing_behind(spark, lake):
     sound = store(lake, 5)
     with pytest.raises(OSError), lake.new_version("numbers") as broken:
         broken.write("days", spark.range(9))
         raise OSError("stopped midway")
     assert [lake.current("numbers").name] == [version.name for version in lake.history("numbers")] == [sound.name]
+    assert list(local_path(sound.folder).parent.iterdir()) == [local_path(sound.folder)]
+
+
+def test_a_table_that_comes_out_as_it_was_is_not_kept_twice(spark, lake):
+    def run(run_id, value):
+        later = Lake(spark, replace(lake.settings, run_id=run_id))
+        with later.new_version("sums", share_unchanged=True) as version:
+            version.write("kwh", later.stamp(rows_of(spark, "kwh double", (value,)).coalesce(1)))
+        stored = Lake(spark, lake.settings).current("sums").read("kwh")
+        return *stored.select("kwh", "run_id").first(), len(list(local_path(lake.root).rglob("*.parquet")))
 
+    assert [run("a", 0.3), run("b", 0.1 + 0.2), run("c", 0.3)] == [(0.3, "a", 1)] * 3
+    assert run("d", 0.30001) == (0.30001, "d", 2)
 
-def test_a_large_section_goes_to_files_without_losing_rows(spark, lake):
+
+@pytest.mark.parametrize("stations", [0, 3, 10_001])
+def test_a_document_is_one_file_of_one_form_at_every_size(spark, lake, stations):
+    names = spark.range(0, stations, 1, 12).selectExpr("id", "'é\\n\\t,{' as name")
     with lake.new_version("report") as version:
-        sections = {"small": spark.range(3).selectExpr("null as gap"), "large": spark.range(4), "note": "é"}
-        write_document(version, "report", sections, date(2026, 9, 11), inline_rows=3)
+        sections = {"gaps": spark.range(2).selectExpr("null as gap"), "note": "é", "stations": names}
+        write_document(version, "report", sections, date(2026, 9, 11))
     document = version.read_json("report")
-    assert (document["run_id"], document["data_time"], document["data"]["note"]) == (lake.run_id, "2026-09-11", "é")
-    assert document["data"]["small"] == {"count": 3, "rows": [{"gap": None}] * 3}
-    assert document["data"]["large"]["count"] == 4
-    assert tuples(spark.read.json(version.path(document["data"]["large"]["lines"]))) == [(0,), (1,), (2,), (3,)]
+    assert (document["run_id"], document["data_time"]) == (lake.run_id, "2026-09-11")
+    assert document["data"] == {
+        "gaps": {"count": 2, "rows": [{"gap": None}] * 2},
+        "note": "é",
+        "stations": {"count": stations, "rows": [{"id": n, "name": "é\n\t,{"} for n in range(stations)]},
+    }
+    assert sorted(path.name for path in local_path(version.folder).iterdir()) == ["manifest.json", "report.json"]
+    assert read_outline(version, "report")["data"]["stations"] == {"count": stations, "rows": []}
+    assert tuples(read_section(version, "report", "stations", names.schema)) == tuples(names)
 
 
 def test_user_ids_are_found_at_any_depth(spark):
@@ -109,7 +120,7 @@ def test_a_refused_release_writes_nothing_and_names_every_defect(spark, lake):
     scores = rows_of(spark, "health int", (50,), (None,))
     sound = publish(lake, "release", Release({"ranking": {"stations": Section(scores)}}, None))
     faulty = {
-        "ranking": {"stations": Section(scores, each_row="health <= 100"), "best": Section(scores, 1, 1)},
+        "ranking": {"stations": Section(scores, {"health": HEALTH}), "best": Section(scores, at_most=1)},
         "people": {"all": Section(scores.limit(0).toDF("user_id"))},
     }
     with pytest.raises(ReleaseRefused) as refusal:
@@ -120,6 +131,21 @@ def test_a_refused_release_writes_nothing_and_names_every_defect(spark, lake):
     assert (folder / json.loads((folder / "current.json").read_text())["files"]["ranking"]).is_file()
 
 
+def test_entries_are_checked_for_absent_fields_types_ranges_and_words(spark, lake):
+    rows = [(1, "WARN", 2.0), (None, None, None), (-1, "warn", 0.5), (-2, "INFO", float("nan"))]
+    fields = {"n": COUNT, "severity": one_of("WARN", "INFO"), "share": COUNT, "keys": LIST}
+    entries = Section(rows_of(spark, "n int, severity string, share double", *rows), fields)
+    with pytest.raises(ReleaseRefused) as refusal:
+        publish(lake, "release", Release({"quality": {"rules": entries}}, None))
+    assert [defect[1:] for defect in refusal.value.defects] == [
+        ("rules.keys", "required", 4),
+        ("rules.n", "range", 2),
+        ("rules.severity", "enum", 1),
+        ("rules.share", "type", 3),
+    ]
+    assert not lake.has("release")
+
+
 def test_the_catalog_follows_the_current_version_and_spares_managed_tables(spark, lake):
     lake = Lake(spark, replace(lake.settings, catalog_namespace="storage_test"))
     tables = {"days": ("numbers", "days"), "absent": ("nothing", "days")}

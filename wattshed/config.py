@@ -5,13 +5,18 @@ from __future__ import annotations
 import re
 import tomllib
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass, field, is_dataclass, replace
 from datetime import UTC, date, datetime, timedelta
 
 
 @dataclass(frozen=True)
 class Boosting:
-    """Settings of gradient-boosted regression trees."""
+    """Settings of gradient-boosted regression trees.
+
+    MLlib samples its split points per partition, so ``partitions`` is part of a shared model. Allow
+    one for every half a million train rows.
+    """
 
     trees: int = 20
     depth: int = 5
@@ -19,6 +24,7 @@ class Boosting:
     learning_rate: float = 0.1
     loss: str = "squared"
     seed: int = 20260912
+    partitions: int = 4
 
 
 @dataclass(frozen=True)
@@ -53,6 +59,22 @@ class MapCentres:
     districts: dict[str, tuple[float, float]] = field(default_factory=dict)
 
 
+@dataclass(frozen=True)
+class City:
+    """Which published orders count, and which sites are forecast.
+
+    A site needs ``min_orders`` orders and some in each of the ``months``. A ``station_limit`` keeps only the busiest.
+    """
+
+    months: Sequence[str] = ("2025-01", "2025-07")
+    min_orders: int = 2000
+    station_limit: int | None = None
+
+    def __post_init__(self) -> None:
+        if not self.months or not all(re.fullmatch(r"\d{4}-(0[1-9]|1[0-2])", month) for month in self.months):
+            raise ValueError(f"the city's months must be given as yyyy-MM: {self.months}")
+
+
 def new_run_id() -> str:
     """A run id that sorts by start time and does not repeat."""
     return f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:6]}"
@@ -63,7 +85,7 @@ class Settings:
     """Everything that may differ between two runs of the same jobs.
 
     Without a ``root``, a run writes to a fresh folder under ``spark.checkpoint.dir``; without a
-    ``run_id`` it gets a new one.
+    ``run_id`` it gets a new one. ``stream_partitions`` sizes a new stream's state, for good.
     """
 
     root: str | None = None
@@ -72,7 +94,9 @@ class Settings:
     catalog_namespace: str = "charging"
     ingest_date: date = date(2026, 9, 12)
     forecast_origin: datetime = datetime(2026, 9, 11, 23)
+    stream_partitions: int | None = None
     splits: Splits = Splits()
+    city: City = City()
     load_model: Boosting = Boosting()
     city_model: Boosting = Boosting(trees=36, depth=6, learning_rate=0.05, loss="absolute", seed=20260915)
     portal_model: Boosting = Boosting(trees=30, depth=5, learning_rate=0.05, loss="absolute", seed=20260915)

@@ -12,11 +12,8 @@ from pyspark.sql import functions as F
 
 from wattshed.config import Boosting
 from wattshed.functions.numbers import non_negative
-from wattshed.runtime import enable_checkpoints, for_each, task_count
-from wattshed.sources.lake import Version
-
-# Boosting runs one Spark job per tree level, so tasks are sized to be worth their overhead.
-ROWS_PER_TASK = (16_000, 500_000)
+from wattshed.runtime import enable_checkpoints, for_each
+from wattshed.sources.lake import Draft, Version
 
 Models = Mapping[str, GBTRegressionModel | None]
 
@@ -31,7 +28,7 @@ def feature_vector(features: Sequence[str]) -> Column:
 
 
 def fit_and_store(
-    version: Version,
+    version: Draft,
     name: str,
     train: DataFrame,
     features: Sequence[str],
@@ -44,8 +41,7 @@ def fit_and_store(
     Gives ``None`` without such rows. The rows are laid out by ``key`` first, because MLlib
     samples them by position: the same rows then give the same model however they arrived.
     """
-    spark = train.sparkSession
-    enable_checkpoints(spark)
+    enable_checkpoints(train.sparkSession)
     labelled = train.withColumn("label", label).where("label is not null")
     seen = labelled.selectExpr(
         "count(*) as train_rows", "min(event_hour) as train_start", "max(event_hour) as train_end"
@@ -55,8 +51,7 @@ def fit_and_store(
     if not seen.train_rows:
         return None
 
-    tasks = task_count(spark, seen.train_rows, ROWS_PER_TASK)
-    laid_out = labelled.repartition(tasks, *key).sortWithinPartitions(*key)
+    laid_out = labelled.repartition(settings.partitions, *key).sortWithinPartitions(*key)
     # MLlib plans its input twice, so without the checkpoint it would also shuffle it twice.
     samples = laid_out.select(feature_vector(features).alias("features"), "label").checkpoint()
     model = GBTRegressor(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
@@ -41,6 +42,17 @@ def join_nulls_equal(left: DataFrame, right: DataFrame, keys: Sequence[str], how
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def row_checksum(rows: DataFrame) -> tuple[int, str]:
+    """The number of rows, and a checksum that ignores how they are ordered or cut into files.
+
+    Row hashes are summed rather than XORed, so that two more copies of a row do not cancel out.
+    """
+    row = F.to_json(F.array(*(rows[name].cast("string") for name in rows.columns)))
+    hashes = rows.select(F.xxhash64(row).alias("first"), F.xxhash64(F.lit(1), row).alias("second"))
+    sums = hashes.agg(F.count("*"), *(F.sum(F.col(name).cast("decimal(38,0)")) for name in hashes.columns)).first()
+    return sums[0], hashlib.sha256("|".join(map(str, (*rows.columns, *sums))).encode()).hexdigest()
+
+
 def small_table(spark: SparkSession, rows: Iterable[dict], columns: str) -> DataFrame:
     """A few records, such as one per stage or stored table, as a DataFrame with the given columns."""
     schema, rows = StructType.fromDDL(columns), list(rows)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from wattshed.functions.clock import HOUR, cell_start
 from wattshed.functions.numbers import floor_div
+from wattshed.runtime import deal_out
 
 BLOCK = 4096
 
@@ -28,7 +29,7 @@ def explode_range(
         "_block", F.expr(f"explode(if(_first <= _last, sequence(_first, _last, {BLOCK}), null))")
     )
     if spread:
-        blocks = blocks.repartition(rows.sparkSession.sparkContext.defaultParallelism, *rows.columns, "_block")
+        blocks = deal_out(blocks, *rows.columns, "_block")
     numbers = F.expr(f"explode(sequence(_block, least(_block + {BLOCK - 1}, _last)))")
     return blocks.withColumn(name, numbers).drop("_first", "_last", "_block")
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattshed.operators.grids import explode_range
-from wattshed.runtime import materialize
+from wattshed.runtime import deal_out, materialize
 
 ROWS_PER_SALT = 256
 
@@ -24,11 +24,8 @@ def salted_join(
     """
     sizes = left.groupBy(*keys).agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts"))
     crowded = materialize(sizes.where("_salts > 1"))
-    if crowded.isEmpty():
-        return left.join(right, list(keys))
     salts = F.coalesce("_salts", F.lit(1))
-    tasks = left.sparkSession.sparkContext.defaultParallelism
     dealt = left.join(crowded, list(keys), "left").withColumn("_salt", F.pmod(F.xxhash64(*left.columns), salts))
     copied = explode_range(right.join(crowded, list(keys), "left"), 0, salts - 1, "_salt")
-    dealt, copied = (side.drop("_salts").repartition(tasks, *keys, "_salt") for side in (dealt, copied))
+    dealt, copied = (deal_out(side.drop("_salts"), *keys, "_salt") for side in (dealt, copied))
     return dealt.join(copied, [*keys, "_salt"]).drop("_salt")

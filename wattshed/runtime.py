@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import atexit
-import math
 import shutil
 import tempfile
 import threading
@@ -17,15 +16,18 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CONCURRENT_JOBS = 8
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
-SESSION_DEFAULTS = {
+# Lets Spark split a join's hot key even where an aggregation on that key then needs another shuffle.
+SPLIT_HOT_KEYS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+
+SESSION_DEFAULTS = SPLIT_HOT_KEYS | {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.codegen.cache.maxEntries": "5000",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -49,13 +51,17 @@ def build_session(app_name: str = "wattshed", master: str | None = None, conf: d
         builder = builder.master(master)
     spark = builder.config(map=SESSION_DEFAULTS | (conf or {})).getOrCreate()
     if _is_single_machine(spark):
-        set_defaults(spark, SINGLE_MACHINE_DEFAULTS | one_partition_per_core(spark))
+        cores = spark.sparkContext.defaultParallelism
+        set_defaults(spark, SINGLE_MACHINE_DEFAULTS | {SHUFFLE_PARTITIONS: str(cores)})
     return spark
 
 
-def one_partition_per_core(spark: SparkSession) -> dict[str, str]:
-    """The setting that sizes shuffles to the session's cores."""
-    return {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+def deal_out(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle into all configured partitions, for work that costs far more than its input's bytes suggest.
+
+    Naming the count keeps Spark from merging the partitions by their size.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS)), *keys)
 
 
 def set_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
@@ -120,12 +126,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def task_count(spark: SparkSession, rows: int, rows_per_task: tuple[int, int]) -> int:
-    """One task per core, as far as that keeps each between the least and the most ``rows_per_task``."""
-    most, fewest = (math.ceil(rows / limit) for limit in rows_per_task)
-    return min(max(spark.sparkContext.defaultParallelism, fewest), most)
-
-
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list:
     """Run independent steps side by side so that their Spark jobs share the cluster.
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Sequence
 
 from py4j.protocol import Py4JJavaError
@@ -10,11 +9,11 @@ from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattshed.operators.frames import small_table
-from wattshed.runtime import for_each, scratch_folder
+from wattshed.operators.frames import row_checksum, small_table
+from wattshed.runtime import for_each, materialize, scratch_folder
 from wattshed.sources.documents import KEEP_NULLS
 from wattshed.sources.lake import Lake
-from wattshed.sources.tables import FEED_TABLES, read_table, schema_of, spread_if_few_files
+from wattshed.sources.tables import FEED_TABLES, read_table, schema_of
 
 EVIDENCE = ("raw_values", "source_file")
 EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
@@ -39,7 +38,7 @@ def export_delivery(spark: SparkSession, data_dir: str, tables: Sequence[str] =
     folder = scratch_folder(spark, "delivery")
 
     def export(table: str) -> None:
-        rows = spread_if_few_files(read_table(spark, data_dir, FEED_TABLES[table]))
+        rows = read_table(spark, data_dir, FEED_TABLES[table])
         cells = rows.selectExpr(*(f"string({name}) as {name}" for name in rows.columns))
         cells.write.options(**CSV_WRITING).csv(f"{folder}/{table}.csv")
 
@@ -82,17 +81,6 @@ def under_schema(cells: DataFrame, table: str) -> DataFrame:
     return with_evidence(cells).selectExpr(*typed, *EVIDENCE)
 
 
-def content_digest(cells: DataFrame) -> tuple[int, str]:
-    """The number of rows, and a checksum that ignores how they are ordered or cut into files.
-
-    Row hashes are summed rather than XORed, so that two more copies of a row do not cancel out.
-    """
-    row = F.to_json(F.array(*cells.columns))
-    hashes = cells.select(F.xxhash64(row).alias("first"), F.xxhash64(F.lit(1), row).alias("second"))
-    sums = hashes.agg(F.count("*"), *(F.sum(F.col(name).cast("decimal(38,0)")) for name in hashes.columns)).first()
-    return sums[0], hashlib.sha256("|".join(map(str, (*cells.columns, *sums))).encode()).hexdigest()
-
-
 def raw_dataset(lake: Lake, table: str) -> str:
     """The dataset that holds a table's files of the run's ingest date."""
     return f"raw/{table}/ingest_date={lake.settings.ingest_date}"
@@ -103,26 +91,31 @@ def read_raw(lake: Lake, table: str) -> DataFrame:
     return under_schema(read_cells(lake.spark, lake.current(raw_dataset(lake, table)).path("files"), table), table)
 
 
-def _inspect(lake: Lake, path: str, table: str) -> dict:
-    cells = open_delivered(lake.spark, path, table)
+def _staged(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """The delivered cells in a form that many tasks can read, so that even one huge file is parsed only once."""
+    cells = open_delivered(spark, path, table)
     try:
-        rows, checksum = content_digest(cells)
+        return materialize(cells)
     except (PySparkException, Py4JJavaError) as error:
         if "CSV header" not in str(error):
             raise
         raise DeliveryRefused(f"a file in {path} does not have the header {cells.columns}") from error
+
+
+def _inspect(lake: Lake, cells: DataFrame, table: str) -> dict:
+    rows, checksum = row_checksum(cells)
     dataset = raw_dataset(lake, table)
     if lake.has(dataset) and lake.current(dataset).manifest["checksum"] != checksum:
         raise DeliveryRefused(f"other {table} rows were already ingested for {lake.settings.ingest_date}")
     return {"table_name": table, "source_rows": rows, "column_names": cells.columns, "checksum": checksum}
 
 
-def _land(lake: Lake, path: str, source: dict) -> dict:
+def _land(lake: Lake, path: str, cells: DataFrame, source: dict) -> dict:
     table = source["table_name"]
     dataset = raw_dataset(lake, table)
 
     def verified_rows(stored: str) -> int:
-        rows, checksum = content_digest(read_cells(lake.spark, stored, table))
+        rows, checksum = row_checksum(read_cells(lake.spark, stored, table))
         if checksum != source["checksum"]:
             raise DeliveryRefused(f"the {rows} rows in {stored} differ from the {source['source_rows']} delivered")
         return rows
@@ -132,7 +125,7 @@ def _land(lake: Lake, path: str, source: dict) -> dict:
         return landed.manifest | {"stored_rows": verified_rows(landed.path("files"))}
     with lake.new_version(dataset) as landed:
         stored = landed.path("files")
-        read_cells(lake.spark, path, table).write.options(**CSV_WRITING).csv(stored)
+        cells.write.options(**CSV_WRITING).csv(stored)
         landed.note(**source, stored_rows=verified_rows(stored), source_path=path, path=stored)
     return landed.manifest
 
@@ -144,6 +137,7 @@ def ingest_delivery(lake: Lake, delivery: str) -> DataFrame:
     rewrites nothing; other content for the same ingest date is refused.
     """
     paths = {table: f"{delivery}/{table}.csv" for table in FEED_TABLES}
-    sources = for_each(lake.spark, paths, lambda table: _inspect(lake, paths[table], table))
-    manifests = for_each(lake.spark, paths, lambda table: _land(lake, paths[table], sources[table]))
+    cells = for_each(lake.spark, paths, lambda table: _staged(lake.spark, paths[table], table))
+    sources = for_each(lake.spark, paths, lambda table: _inspect(lake, cells[table], table))
+    manifests = for_each(lake.spark, paths, lambda table: _land(lake, paths[table], cells[table], sources[table]))
     return small_table(lake.spark, manifests.values(), MANIFEST_COLUMNS)

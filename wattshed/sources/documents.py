@@ -1,9 +1,14 @@
-"""JSON documents for dashboards, whose sections may be tables of any size."""
+"""JSON documents for dashboards, whose sections may be tables of any size.
+
+A document is one file, and a table in it is always ``{"count": n, "rows": [...]}``. Each row has a
+line of its own, indented by one tab for the first table, two for the second and so on. That means
+nothing to a JSON parser, but lets Spark read a table of a large document back in parallel.
+"""
 
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from datetime import date
 from typing import Any
 
@@ -12,11 +17,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType
 
 from wattshed.runtime import for_each
-from wattshed.sources.files import utc_now
-from wattshed.sources.lake import Version
+from wattshed.sources.files import Excerpt, Files, json_text, utc_now
+from wattshed.sources.lake import Draft, Lake, Version
 
 SCHEMA_VERSION = "1.0"
-INLINE_ROWS = 10_000
+INDENT = "\t"
 KEEP_NULLS = {"ignoreNullFields": "false"}
 USER_FIELDS = frozenset({"user_id", "model_id"})
 
@@ -49,44 +54,83 @@ def require_anonymous(content: Any) -> None:
         raise NamesUsers(f"content to be published holds {', '.join(sorted(found))}")
 
 
-def _table_section(version: Version, name: str, rows: DataFrame, inline_rows: int) -> dict:
-    lines = rows.select(F.to_json(F.struct("*"), KEEP_NULLS).alias("line"))
-    head = lines.limit(inline_rows + 1).collect()
-    if len(head) <= inline_rows:
-        return {"count": len(head), "rows": [json.loads(row.line) for row in head]}
-    lines.write.text(version.path(name))
-    return {"count": rows.sparkSession.read.text(version.path(name)).count(), "lines": name}
+def json_entries(rows: DataFrame) -> DataFrame:
+    """Each row as the JSON ``entry`` that a document holds for it."""
+    return rows.select(F.to_json(F.struct("*"), KEEP_NULLS).alias("entry"))
 
 
-def write_document(
-    version: Version,
-    name: str,
-    sections: Mapping[str, Any],
-    data_time: date | None,
-    data_nature: str | None = None,
-    inline_rows: int = INLINE_ROWS,
-) -> dict:
-    """Store ``<name>.json``: the sections inside an envelope that says what they are and who wrote them.
-
-    A DataFrame section becomes ``{"count": n, "rows": [...]}``. Above ``inline_rows`` rows the
-    executors write it as JSON-lines files beside the document instead, and the section becomes
-    ``{"count": n, "lines": folder}``. No row is left out either way.
-    """
-    lake = version.lake
-    tables = [section for section, content in sections.items() if isinstance(content, DataFrame)]
-    written = for_each(
-        lake.spark, tables, lambda table: _table_section(version, f"{name}.{table}", sections[table], inline_rows)
-    )
-    document = {
+def envelope(lake: Lake, data_time: date | None, data_nature: str | None = None) -> dict:
+    """What every document says about its data and about who wrote it."""
+    return {
         "schema_version": SCHEMA_VERSION,
         "data_nature": data_nature or lake.settings.data_nature,
         "data_time": data_time,
         "written_at": utc_now(),
         "run_id": lake.run_id,
-        "data": {**sections, **written},
     }
-    version.write_json(name, document)
-    return document
+
+
+def _write_lines(rows: DataFrame, folder: str, indent: str) -> int:
+    """Let the executors write a table's lines, each with the comma that precedes it, and count them."""
+    json_entries(rows).select(F.concat(F.lit(f"{indent},"), "entry")).write.text(folder, compression="none")
+    return rows.sparkSession.read.text(folder).count()
+
+
+def _lines_in_order(files: Files, folder: str, indent: str) -> Iterator[str | Excerpt]:
+    """The lines that ``_write_lines`` left, without the first one's comma."""
+    parts = (f"{folder}/{name}" for name in sorted(files.names_in(folder), key=lambda name: (len(name), name)))
+    for number, part in enumerate(filter(files.size, parts)):
+        yield from [Excerpt(part)] if number else [indent, Excerpt(part, len(indent) + 1)]
+
+
+def write_document(
+    version: Draft, name: str, sections: Mapping[str, Any], data_time: date | None, data_nature: str | None = None
+) -> dict[str, int]:
+    """Store ``<name>.json``, the sections inside their envelope, and return each table's number of rows.
+
+    Executors write the tables' lines, and their files are streamed into the document. No table is collected.
+    """
+    lake = version.lake
+    tables = [section for section, content in sections.items() if isinstance(content, DataFrame)]
+    staging = lake.files.new_folder(version.folder, "lines")
+    places = {table: (f"{staging.path}/{number}", INDENT * number) for number, table in enumerate(tables, 1)}
+    counts = for_each(lake.spark, tables, lambda table: _write_lines(sections[table], *places[table]))
+
+    def pieces() -> Iterator[str | Excerpt]:
+        yield json_text(envelope(lake, data_time, data_nature)).removesuffix("}") + ', "data": {'
+        for number, (section, content) in enumerate(sections.items()):
+            yield f"{', ' if number else ''}{json_text(section)}: "
+            if section in places:
+                yield f'{{"count": {counts[section]}, "rows": [\n'
+                yield from _lines_in_order(lake.files, *places[section])
+                yield "]}"
+            else:
+                yield json_text(content)
+        yield "}}\n"
+
+    lake.files.write_pieces(version.path(f"{name}.json"), pieces())
+    staging.remove()
+    return counts
+
+
+def _stored_lines(version: Version, name: str) -> DataFrame:
+    return version.lake.spark.read.text(version.path(f"{name}.json"))
+
+
+def read_outline(version: Version, name: str) -> dict:
+    """A stored document with its tables' counts, but none of their rows."""
+    lines = _stored_lines(version, name).select("_metadata.file_block_start", "value")
+    in_order = sorted(lines.where(~F.col("value").startswith(INDENT)).collect(), key=lambda line: line[0])
+    return json.loads("".join(line.value for line in in_order))
+
+
+def read_section(version: Version, name: str, section: str, schema: StructType) -> DataFrame:
+    """The rows of one table, from the stored document itself."""
+    data = read_outline(version, name)["data"]
+    tables = [key for key, content in data.items() if isinstance(content, dict) and list(content) == ["count", "rows"]]
+    own_lines = f"^{INDENT * (tables.index(section) + 1)},?(?=[{{])"
+    entries = _stored_lines(version, name).where(F.col("value").rlike(own_lines))
+    return entries.select(F.inline(F.array(F.from_json(F.regexp_replace("value", own_lines, ""), schema))))
 
 
 def records(summary: DataFrame) -> list[dict]:

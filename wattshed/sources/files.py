@@ -1,15 +1,19 @@
-"""Small control files (manifests, pointers, audit records) on Hadoop-compatible file systems."""
+"""Manifests, pointers, audit records and documents on Hadoop-compatible file systems."""
 
 from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Iterable
+from contextlib import closing
 from datetime import UTC, date, datetime
 from decimal import Decimal
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import SparkSession
 
+COPY_BUFFER_BYTES = 2**20
+
 
 def utc_now() -> datetime:
     """The time of writing, in UTC and without a zone."""
@@ -24,6 +28,18 @@ def _plain(value: Any) -> Any:
     raise TypeError(f"cannot write {type(value).__name__} as JSON")
 
 
+def json_text(value: Any) -> str:
+    """A value as one line of strict JSON."""
+    return json.dumps(value, ensure_ascii=False, allow_nan=False, default=_plain)
+
+
+class Excerpt(NamedTuple):
+    """The content of a file from a byte offset on."""
+
+    path: str
+    offset: int = 0
+
+
 class Files:
     """The file system that holds ``root``."""
 
@@ -31,6 +47,7 @@ class Files:
         self._context = spark.sparkContext
         self._hadoop = self._context._jvm.org.apache.hadoop.fs
         self._path = self._hadoop.Path
+        self._copy = self._context._jvm.org.apache.hadoop.io.IOUtils.copyBytes
         file_system = self._path(root).getFileSystem(self._context._jsc.hadoopConfiguration())
         # On a local disk, checksum side files would turn one rename into two.
         self._fs = file_system.getRawFileSystem() if file_system.getUri().getScheme() == "file" else file_system
@@ -44,8 +61,8 @@ class Files:
         return self._fs.exists(self._path(path))
 
     def size(self, path: str) -> int:
-        """A file's length in bytes, by the address that ``DataFrame.inputFiles`` gives."""
-        return self._fs.getFileStatus(self._path(self._context._jvm.java.net.URI(path))).getLen()
+        """A file's length in bytes."""
+        return self._fs.getFileStatus(self._path(path)).getLen()
 
     def names_in(self, folder: str) -> list[str]:
         """The sorted names in a folder, without hidden ones; empty if there is no such folder."""
@@ -56,28 +73,48 @@ class Files:
 
     def read_json(self, path: str) -> Any:
         """The content of a small JSON file."""
-        stream = self._fs.open(self._path(path))
-        try:
+        with closing(self._fs.open(self._path(path))) as stream:
             return json.loads(stream.readAllBytes())
-        finally:
-            stream.close()
 
     def write_json(self, path: str, value: Any) -> None:
-        """Write a small JSON file in one step: readers see the earlier content or all of the new."""
-        content = json.dumps(value, ensure_ascii=False, allow_nan=False, default=_plain).encode()
+        """Write a small JSON file in one step."""
+        self.write_pieces(path, [json_text(value)])
+
+    def write_pieces(self, path: str, pieces: Iterable[str | Excerpt]) -> None:
+        """Write a file in one step: readers see the earlier content or all of the new. Excerpts are streamed."""
         target = self._path(path)
         staged = self._path(target.getParent(), f".{uuid.uuid4().hex}.staged")
-        stream = self._fs.create(staged, False)
-        try:
-            stream.write(content)
-        finally:
-            stream.close()
+        with closing(self._fs.create(staged, False)) as stream:
+            for piece in pieces:
+                if isinstance(piece, str):
+                    stream.write(piece.encode())
+                else:
+                    with closing(self._fs.open(self._path(piece.path))) as source:
+                        source.seek(piece.offset)
+                        self._copy(source, stream, COPY_BUFFER_BYTES)
         if not self._fs.rename(staged, target):
             self._rename_over(staged, target)
 
+    def new_folder(self, parent: str, label: str) -> OwnFolder:
+        """An unused folder in ``parent``, which comes into being when something is written to it."""
+        return OwnFolder(self, f"{parent}/{label}-{uuid.uuid4().hex[:12]}")
+
     def _rename_over(self, staged: Any, target: Any) -> None:
         """HDFS renames onto an existing file only through ``FileContext``."""
         rename = self._hadoop.Options.Rename
         options = self._context._gateway.new_array(rename, 1)
         options[0] = rename.OVERWRITE
         self._hadoop.FileContext.getFileContext(self._fs.getUri(), self._fs.getConf()).rename(staged, target, options)
+
+
+class OwnFolder:
+    """A folder whose name this run made up. Only what lies in such a folder is ever removed."""
+
+    def __init__(self, files: Files, path: str) -> None:
+        self._files = files
+        self.path = path
+        self.name = path.rpartition("/")[2]
+
+    def remove(self, entry: str = "") -> None:
+        """Remove one entry of the folder, or all of it."""
+        self._files._fs.delete(self._files._path(f"{self.path}/{entry}"), True)

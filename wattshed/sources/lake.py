@@ -3,16 +3,19 @@
 A job writes all its tables, models and documents to a new folder
 ``<root>/<dataset>/versions/<version>`` and then replaces ``<root>/<dataset>/current.json``.
 Readers go through that pointer, so they see a job's output completely or not at all, a rerun
-replaces it without doubling rows, and whatever a failed attempt wrote stays invisible.
-Earlier versions are never changed or removed.
+replaces it without doubling rows, and a failed attempt removes what it wrote.
+
+Earlier versions are never changed or removed. So that reruns do not double the large layers, a
+table that comes out as it was is not kept twice: the new version's manifest names the earlier files.
 """
 
 from __future__ import annotations
 
-import uuid
+import logging
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import replace
+from datetime import date
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,16 +24,37 @@ from pyspark.sql.types import StructType
 
 from wattshed.config import DEFAULTS, Settings, new_run_id
 from wattshed.functions.clock import time_literal
+from wattshed.operators.frames import row_checksum
 from wattshed.runtime import for_each, scratch_folder
-from wattshed.sources.files import Files, utc_now
+from wattshed.sources.files import Files, OwnFolder, utc_now
+from wattshed.sources.tables import BASED_ON, file_name
+
+log = logging.getLogger(__name__)
 
 DATE_COLUMN = "dt"
+STAMPS = ("run_id", "written_at")
 
 
 class MissingDataset(LookupError):
     """A job needs the output of a job that has not succeeded yet."""
 
 
+def on_dates(rows: DataFrame, time: str, first: date | None, last: date | None) -> DataFrame:
+    """The rows whose ``time`` lies on the dates ``first..last``, by filters that skip date folders and row groups."""
+    if DATE_COLUMN in rows.columns:
+        rows = rows.where(F.col(DATE_COLUMN).between(first, last))
+    end = F.timestamp_add("DAY", F.lit(1), time_literal(last))
+    return rows.where((F.col(time) >= time_literal(first)) & (F.col(time) < end))
+
+
+def _same_rows(left: DataFrame, right: DataFrame) -> bool:
+    """Whether two stored tables agree, but for their stamps and for rounding noise beyond seven digits."""
+    if left.schema != right.schema or left.count() != right.count():
+        return False
+    values = [F.col(name).cast("float" if kind == "double" else kind) for name, kind in left.drop(*STAMPS).dtypes]
+    return row_checksum(left.select(*values)) == row_checksum(right.select(*values))
+
+
 class Version:
     """One version of a dataset. ``manifest`` lists its tables and holds what the job noted about it."""
 
@@ -48,7 +72,28 @@ class Version:
 
     def path(self, name: str) -> str:
         """Where a table, model or document of this version lies."""
-        return f"{self.folder}/{name}"
+        elsewhere = self.tables.get(name, {}).get("path")
+        return f"{self.lake.root}/{elsewhere}" if elsewhere else f"{self.folder}/{name}"
+
+    def read(self, table: str) -> DataFrame:
+        """A stored table."""
+        if (path := self.path(table)) not in self._opened:
+            schema = StructType.fromJson(self.tables[table]["schema"])
+            self._opened[path] = self.lake.spark.read.schema(schema).parquet(path)
+        return self._opened[path]
+
+    def read_json(self, name: str) -> Any:
+        """A stored document."""
+        return self.lake.files.read_json(self.path(f"{name}.json"))
+
+
+class Draft(Version):
+    """A version that this run is writing. Tables equal to those of ``compared`` stay in their earlier files."""
+
+    def __init__(self, lake: Lake, dataset: str, folder: OwnFolder, compared: Version | None) -> None:
+        super().__init__(lake, dataset, {"version": folder.name, "run_id": lake.run_id, "tables": {}})
+        self._own_folder = folder
+        self._compared = compared
 
     def write(self, table: str, rows: DataFrame, by_date: str | None = None, by: Sequence[str] = ()) -> DataFrame:
         """Store a table and return it as stored.
@@ -61,27 +106,33 @@ class Version:
             by = [*by, DATE_COLUMN]
         rows.write.parquet(self.path(table), partitionBy=list(by) or None)
         self.tables[table] = {"schema": rows.schema.jsonValue(), "by_date": bool(by_date)}
+        earlier = self._compared
+        if earlier and table in earlier.tables and _same_rows(self.read(table), earlier.read(table)):
+            self._own_folder.remove(table)
+            self.adopt(table, earlier)
         return self.read(table)
 
     def write_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Store several undivided tables concurrently."""
         return for_each(self.lake.spark, tables, lambda table: self.write(table, tables[table]))
 
-    def read(self, table: str) -> DataFrame:
-        """A stored table."""
-        if table not in self._opened:
-            schema = StructType.fromJson(self.tables[table]["schema"])
-            self._opened[table] = self.lake.spark.read.schema(schema).parquet(self.path(table))
-        return self._opened[table]
+    def write_inputs(self, tables: Mapping[str, DataFrame], based_on: str | None = None) -> dict[str, DataFrame]:
+        """Store input tables, so that other jobs can take this version's ``folder`` as their ``data_dir``.
+
+        They find all tables that are not among these in the folder ``based_on``.
+        """
+        if based_on:
+            self.write_json(BASED_ON, Files(self.lake.spark, based_on).qualified(based_on))
+        return for_each(self.lake.spark, tables, lambda table: self.write(file_name(table), tables[table]))
+
+    def adopt(self, table: str, other: Version) -> None:
+        """Take over a table of another version in the same lake without copying it."""
+        self.tables[table] = other.tables[table] | {"path": other.path(table).removeprefix(f"{self.lake.root}/")}
 
     def write_json(self, name: str, value: Any) -> None:
         """Store a small document as ``<name>.json``."""
         self.lake.files.write_json(self.path(f"{name}.json"), value)
 
-    def read_json(self, name: str) -> Any:
-        """A stored document."""
-        return self.lake.files.read_json(self.path(f"{name}.json"))
-
     def note(self, **facts: Any) -> None:
         """Add facts to the manifest."""
         self.manifest.update(facts)
@@ -101,16 +152,24 @@ class Lake:
         self._versions: dict[tuple[str, str], Version] = {}
 
     @contextmanager
-    def new_version(self, dataset: str) -> Iterator[Version]:
-        """A fresh version that becomes current if, and when, the block ends without an error."""
-        manifest = {"version": f"{self.run_id}-{uuid.uuid4().hex[:8]}", "run_id": self.run_id, "tables": {}}
-        version = Version(self, dataset, manifest)
-        yield version
+    def new_version(self, dataset: str, share_unchanged: bool = False) -> Iterator[Draft]:
+        """A fresh version that becomes current if the block ends without an error, and is removed otherwise.
+
+        With ``share_unchanged``, a table equal to the current version's keeps that one's files and stamps.
+        """
+        folder = self.files.new_folder(f"{self.root}/{dataset}/versions", self.run_id)
+        version = Draft(self, dataset, folder, self.current(dataset) if share_unchanged and self.has(dataset) else None)
+        try:
+            yield version
+        except Exception:
+            folder.remove()
+            raise
         version.note(written_at=utc_now(), application_id=self.spark.sparkContext.applicationId)
         version.write_json("manifest", version.manifest)
         version.manifest = version.read_json("manifest")
         self._versions[dataset, version.name] = version
         self.make_current(dataset, version.name)
+        log.info("stored %s", version.folder)
 
     def make_current(self, dataset: str, name: str) -> None:
         """Point readers at a finished version; naming an earlier one rolls the dataset back."""
@@ -159,7 +218,7 @@ class Lake:
 
     def stamp(self, rows: DataFrame) -> DataFrame:
         """Add the run id and the time of writing (UTC) to every row."""
-        return rows.withColumns({"run_id": F.lit(self.run_id), "written_at": time_literal(utc_now())})
+        return rows.withColumns(dict(zip(STAMPS, (F.lit(self.run_id), time_literal(utc_now())))))
 
     def _pointer(self, dataset: str) -> str:
         return f"{self.root}/{dataset}/current.json"

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from wattshed.runtime import SPLIT_HOT_KEYS, set_defaults
 from wattshed.sources.files import Files
 
-WORTH_SPREADING_BYTES = 2**19
-SPLIT_BYTES = 2**27
+BASED_ON = "based_on"
 
 SCHEMAS = {
     "feed_stations": """
@@ -46,7 +46,7 @@ SCHEMAS = {
                                  price: decimal(12,2), service_fee: decimal(12,2)>>""",
     "app_users": """
         user_id bigint, phone string, phone_masked string, nickname string, avatar string,
-        balance decimal(12,2), status int, register_time timestamp_ntz,
+        balance decimal(18,2), status int, register_time timestamp_ntz,
         vehicles array<struct<plate_number: string, brand_model: string, energy_type: string,
                               battery_capacity: double, is_default: int, create_time: timestamp_ntz>>,
         recharges array<struct<amount: decimal(12,2), balance_after: decimal(12,2),
@@ -77,19 +77,19 @@ def schema_of(table: str) -> StructType:
     return StructType.fromDDL(SCHEMAS[table])
 
 
-def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Read ``<data_dir>/<table>.parquet``, a file or a folder of files, under its declared schema."""
-    return spark.read.schema(SCHEMAS[table]).parquet(f"{data_dir}/{table}.parquet")
+def file_name(table: str) -> str:
+    """What a table is called in a folder of input tables."""
+    return f"{table}.parquet"
 
 
-def spread_if_few_files(rows: DataFrame) -> DataFrame:
-    """Deal freshly read rows out before costly work on each, if their files would leave most cores idle.
+def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """Read ``<data_dir>/<table>.parquet``, a file or a folder of files, under its declared schema.
 
-    Large tables have enough splits of their own and are never shuffled for this.
+    A folder that holds only changed tables names the folder with the others in ``based_on.json``.
+    Any of these tables may have a hot key, so Spark is allowed to split one unless the session forbids it.
     """
-    spark, paths = rows.sparkSession, rows.inputFiles()
-    cores = spark.sparkContext.defaultParallelism
-    if len(paths) * 2 > cores:
-        return rows
-    size = sum(Files(spark, path).size(path) for path in paths)
-    return rows.hint("rebalance") if WORTH_SPREADING_BYTES <= size <= cores * SPLIT_BYTES / 2 else rows
+    set_defaults(spark, SPLIT_HOT_KEYS)
+    files, path, base = Files(spark, data_dir), f"{data_dir}/{file_name(table)}", f"{data_dir}/{BASED_ON}.json"
+    if files.exists(base) and not files.exists(path):
+        return read_table(spark, files.read_json(base), table)
+    return spark.read.schema(SCHEMAS[table]).parquet(path)
