@@ -11,6 +11,8 @@ from tests.support import assert_same_rows, local_path, rows_of, run_sql, stated
 from wattshed.config import MapCentres
 from wattshed.feed import clean_layer, copies, dashboard, load, quality, queries
 from wattshed.feed.inputs import RawFeed
+from wattshed.operators.frames import row_checksum
+from wattshed.plans.queries import register_catalog_tables
 from wattshed.sources import delivery
 from wattshed.sources.lake import Lake
 from wattshed.sources.tables import FEED_TABLES, read_table, schema_of
@@ -76,7 +78,7 @@ def test_other_content_for_the_same_date_is_refused(lake, tmp_path):
 
 def test_the_checksum_sees_content_and_not_order(spark):
     def checksum(*rows):
-        return delivery.content_digest(rows_of(spark, "a string, b string", *rows))[1]
+        return row_checksum(rows_of(spark, "a string, b string", *rows))[1]
 
     one, two = ("x", None), ("y", "z")
     assert checksum(one, two) == checksum(two, one)
@@ -142,6 +144,19 @@ def test_an_invalid_station_blocks_the_clean_layer(spark, lake, rough_tables):
     assert list(lake.current(clean_layer.QUARANTINE).tables) == ["station"]
 
 
+def test_a_blocked_run_registers_only_its_quality_report(spark, lake, tiny_tables, rough_tables):
+    settings = replace(lake.settings, catalog_namespace="blocked_test")
+    assert register_catalog_tables(spark, tiny_tables, settings).count() == 11
+    blocked = register_catalog_tables(spark, rough_tables, settings)
+    assert tuples(blocked, "table_name") == [("ads_data_quality_report",)]
+
+
+def test_a_day_beyond_the_weather_is_bounded_by_the_sessions(raw):
+    feed = raw.clean()
+    for day in (date(2026, 9, 11), date(2026, 9, 12), date(2027, 1, 1), None):
+        assert load.day_span(feed, day) == load.load_span(feed.sessions, feed.weather).on(day)
+
+
 def test_lost_energy_stops_the_load_layer_before_it_writes(lake, raw, monkeypatch):
     whole = load.session_allocation
     monkeypatch.setattr(load, "session_allocation", lambda sessions: whole(sessions).where("minute(record_time) != 45"))
@@ -190,9 +205,9 @@ def test_a_second_import_replaces_tables_and_log_and_keeps_the_first(lake, tiny_
     assert current.manifest["status"] == "FAILED"
 
 
-def test_sampling_a_sample_changes_nothing(spark, small_tables, tmp_path):
-    once = copies.write_sample(spark, small_tables, str(tmp_path / "once"), [1002, 1005])
-    assert_same_rows(copies.write_sample(spark, str(tmp_path / "once"), str(tmp_path / "twice")), once)
+def test_sampling_a_sample_changes_nothing(lake, small_tables):
+    once = copies.store_sample(lake, small_tables, [1002, 1005])
+    assert_same_rows(copies.store_sample(lake, lake.current(copies.SAMPLE).folder), once)
 
 
 def test_the_daily_dashboard_is_one_document_with_stable_positions(spark, lake, raw):

@@ -16,6 +16,7 @@ from wattshed.sources.lake import Lake, Version
 from wattshed.sources.tables import FEED_TABLES, read_table
 
 ANALYSIS = "analysis"
+SAMPLE = "sample"
 SAMPLE_STATIONS = 3
 PARENTS = {"session": "station", "snapshot": "station", "bms": "session"}
 RECONCILED_COLUMNS = """
@@ -100,15 +101,14 @@ def sample_feed(feed: Mapping[str, DataFrame], station_ids: Sequence[int] | None
     return kept | {"weather": feed["weather"], "bms": readings}
 
 
-def write_sample(
-    spark: SparkSession, data_dir: str, target_dir: str, station_ids: Sequence[int] | None = None
-) -> DataFrame:
-    """Write a sample to a new folder that other jobs can take as their ``data_dir``, and list its rows' keys."""
-    sample = sample_feed(read_feed(spark, data_dir), station_ids)
-    for_each(spark, sample, lambda name: sample[name].write.parquet(f"{target_dir}/{FEED_TABLES[name]}.parquet"))
+def store_sample(lake: Lake, data_dir: str, station_ids: Sequence[int] | None = None) -> DataFrame:
+    """Store a sample in a folder that other jobs can take as their ``data_dir``, and list its rows' keys."""
+    sample = sample_feed(read_feed(lake.spark, data_dir), station_ids)
+    with lake.new_version(SAMPLE) as version:
+        version.write_inputs({FEED_TABLES[name]: rows for name, rows in sample.items()})
     listed = ("station_id", "session_id", "record_time", "dt")
     keys = (
         rows.select(F.lit(name).alias("table_name"), *(column for column in listed if column in rows.columns))
-        for name, rows in read_feed(spark, target_dir).items()
+        for name, rows in read_feed(lake.spark, version.folder).items()
     )
     return union_all(keys).select("table_name", *listed)

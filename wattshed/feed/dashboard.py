@@ -15,7 +15,7 @@ from wattshed.operators.frames import small_table, union_all, with_scalars
 from wattshed.operators.ordering import with_rank
 from wattshed.runtime import concurrently
 from wattshed.sources.documents import records, write_document
-from wattshed.sources.lake import Lake
+from wattshed.sources.lake import Lake, on_dates
 
 DAILY_DASHBOARD = "exports/daily_dashboard"
 BEST_STATIONS = 10
@@ -38,7 +38,7 @@ def data_days(feed: CleanFeed) -> list[date]:
 
 
 def _on(rows: DataFrame, time: str, days: list[date]) -> DataFrame:
-    return rows.where(F.to_date(time).isin(days))
+    return on_dates(rows, time, min(days, default=None), max(days, default=None)).where(F.to_date(time).isin(days))
 
 
 def _best_first() -> list[Column]:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +12,7 @@ from wattshed.operators.rules import mark_repeats, repeated_keys
 from wattshed.runtime import Once, concurrently, materialize
 from wattshed.sources.delivery import read_raw, with_evidence
 from wattshed.sources.lake import Lake
-from wattshed.sources.tables import FEED_TABLES, read_table, spread_if_few_files
+from wattshed.sources.tables import FEED_TABLES, read_table
 
 WEATHER_VALUES = ("temp_high", "temp_low", "precipitation", "holiday", "sky_condition")
 STATION_COLUMNS = ("station_id", "station_name", "district", "facility_type", "device_count")
@@ -73,17 +73,20 @@ class RawFeed:
         """The accepted weather days."""
         return self._once("weather", lambda: materialize(self._accepted("weather", ("dt", *WEATHER_VALUES))))
 
-    def sessions(self) -> DataFrame:
-        """The accepted sessions, stored so that their text is parsed only once."""
-        return self._once("sessions", lambda: materialize(self._accepted("session", SESSION_COLUMNS)))
+    def sessions(self, stored: bool = True) -> DataFrame:
+        """The accepted sessions. ``stored`` has their text parsed only once, for jobs that read them several times."""
+        rows = self._accepted("session", SESSION_COLUMNS)
+        return self._once("sessions", lambda: materialize(rows)) if stored else rows
 
-    def snapshots(self) -> DataFrame:
-        """The accepted snapshots. Checking them again costs less than storing them would."""
-        return self._accepted("snapshot", SNAPSHOT_COLUMNS)
+    def snapshots(self, stored: bool = False) -> DataFrame:
+        """The accepted snapshots. Checking them a second time costs less than having them ``stored``."""
+        rows = self._accepted("snapshot", SNAPSHOT_COLUMNS)
+        return self._once("snapshots", lambda: materialize(rows)) if stored else rows
 
-    def clean(self) -> CleanFeed:
-        """All accepted rows that later jobs need."""
-        return CleanFeed(*concurrently(self.spark, self.stations, self.weather, self.sessions, self.snapshots))
+    def clean(self, stored: Collection[str] = ("sessions",)) -> CleanFeed:
+        """All accepted rows that later jobs need. ``stored`` names the large tables that they read whole and often."""
+        large = (lambda: self.sessions("sessions" in stored), lambda: self.snapshots("snapshots" in stored))
+        return CleanFeed(*concurrently(self.spark, self.stations, self.weather, *large))
 
     def _accepted(self, table: str, columns: tuple[str, ...]) -> DataFrame:
         return self.checked(table).where("accepted").select(*columns)
@@ -91,8 +94,6 @@ class RawFeed:
     def _marked(self, table: str) -> DataFrame:
         rows = self.raw(table)
         repeats = repeated_keys(rows, checks.KEYS[table])
-        if table == "session":
-            rows = spread_if_few_files(rows)
         return mark_repeats(rows, repeats if table in ("station", "weather") else materialize(repeats))
 
     def _check(self, table: str) -> DataFrame:

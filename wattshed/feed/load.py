@@ -111,11 +111,22 @@ def load_span(sessions: DataFrame, weather: DataFrame) -> Span:
     return EMPTY_SPAN if first is None else Span(first, last)
 
 
+def day_span(feed: CleanFeed, day: date | None) -> Span:
+    """The part of ``load_span`` on one date. Sessions are read only if the weather days do not reach around it."""
+    by_weather = load_span(feed.sessions.limit(0), feed.weather).on(day)
+    return load_span(feed.sessions, feed.weather).on(day) if by_weather == EMPTY_SPAN else by_weather
+
+
+def sessions_during(sessions: DataFrame, span: Span) -> DataFrame:
+    """The sessions that overlap a span."""
+    start, end = span.bounds()
+    return sessions.where((F.col("ended") > start) & (F.col("created") < end))
+
+
 def _cell_parts(feed: CleanFeed, span: Span, width: int, state: tuple[str, ...]) -> list[DataFrame]:
     """The span's empty grid, its sessions' shares and its snapshots' ``state``, each by station and cell."""
     start, end = span.bounds()
-    sessions = feed.sessions.where((F.col("ended") > start) & (F.col("created") < end))
-    shares = allocated(sessions, width).where(F.col("cell").between(*span.cells(width)))
+    shares = allocated(sessions_during(feed.sessions, span), width).where(F.col("cell").between(*span.cells(width)))
     snapshots = feed.snapshots.where((F.col("record_time") >= start) & (F.col("record_time") < end))
     return [
         explode_range(feed.stations.select("station_id"), *span.cells(width), "cell", spread=True),
@@ -240,7 +251,7 @@ def store_load_layer(lake: Lake, feed: CleanFeed) -> DataFrame:
         lambda: require_conservation(lake, feed.sessions, session_allocation(feed.sessions)),
         lambda: load_span(feed.sessions, feed.weather),
     )
-    with lake.new_version(LOAD) as version:
+    with lake.new_version(LOAD, share_unchanged=True) as version:
 
         def store_hourly_tables() -> None:
             hourly = version.write("station_hourly_load", hourly_load(feed, span), by_date="event_hour")

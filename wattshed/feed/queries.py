@@ -6,6 +6,8 @@ in the session's shared folder.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wattshed.config import DEFAULTS, Settings
@@ -13,7 +15,7 @@ from wattshed.feed import clean_layer, copies, dashboard, load, profile, quality
 from wattshed.feed.checks import SESSION_AMOUNTS, SESSION_TIMES, typed_sessions
 from wattshed.feed.inputs import CleanFeed, RawFeed
 from wattshed.operators.frames import union_all
-from wattshed.runtime import concurrently, materialize, scratch_folder
+from wattshed.runtime import concurrently, materialize
 from wattshed.sources import delivery
 from wattshed.sources.lake import Lake
 
@@ -24,8 +26,13 @@ def _clean(spark: SparkSession, data_dir: str) -> CleanFeed:
     return RawFeed.from_tables(spark, data_dir).clean()
 
 
-def _sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return RawFeed.from_tables(spark, data_dir).sessions()
+def _sessions(spark: SparkSession, data_dir: str, stored: bool = True) -> DataFrame:
+    return RawFeed.from_tables(spark, data_dir).sessions(stored)
+
+
+def _latest_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    feed = RawFeed.from_tables(spark, data_dir).clean(stored=())
+    return reports.station_health(feed.stations, *reports.latest_day_load(feed))
 
 
 def _network_load(feed: RawFeed) -> DataFrame:
@@ -118,14 +125,16 @@ def import_feed_reconcile(spark: SparkSession, data_dir: str, settings: Settings
     return copies.import_feed(lake, data_dir)
 
 
-def sample_feed_by_station(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a development copy of three stations that keeps all references, and list its rows."""
-    return copies.write_sample(spark, data_dir, scratch_folder(spark, "sample"))
+def sample_feed_by_station(
+    spark: SparkSession, data_dir: str, station_ids: Sequence[int] | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Store a development copy of some stations, by default three, that keeps all references, and list its rows."""
+    return copies.store_sample(Lake(spark, settings), data_dir, station_ids)
 
 
 def session_quarter_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each session's energy and fees per quarter hour, with the running cost."""
-    return load.session_allocation(_sessions(spark, data_dir))
+    return load.session_allocation(_sessions(spark, data_dir, stored=False))
 
 
 def energy_conservation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,14 +176,12 @@ def operation_overview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def station_health_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stations ranked by health on the latest data day, with alerts for queues and faults."""
-    feed = _clean(spark, data_dir)
-    return reports.health_rank(reports.station_health(feed.stations, *reports.latest_day_load(feed)))
+    return reports.health_rank(_latest_health(spark, data_dir))
 
 
 def district_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest data day's energy, capacity and congestion per district."""
-    feed = _clean(spark, data_dir)
-    return reports.district_summary(reports.station_health(feed.stations, *reports.latest_day_load(feed)))
+    return reports.district_summary(_latest_health(spark, data_dir))
 
 
 def operation_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -198,7 +205,7 @@ def tariff_contribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users grouped by how often they charge."""
-    return reports.segments(_sessions(spark, data_dir))
+    return reports.segments(_sessions(spark, data_dir, stored=False))
 
 
 def load_discrepancy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -209,12 +216,12 @@ def load_discrepancy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated daily and cumulative distinct users per district."""
-    return reports.active_users(_sessions(spark, data_dir))
+    return reports.active_users(_sessions(spark, data_dir, stored=False))
 
 
 def build_operation_reports(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Store the ten operating reports under one run id."""
-    feed = _clean(spark, data_dir)
+    feed = RawFeed.from_tables(spark, data_dir).clean(stored=("sessions", "snapshots"))
     return reports.store_reports(Lake(spark, settings), feed, materialize(load.hourly_load(feed)))
 
 
