@@ -64,6 +64,8 @@ ODD_LINES = (
     SESSION % (900004, "3/13/2022 2:30", "99999999999999999999999:00:00", "3") + " and more",
     *("", "null", "[]", "{}", "[{}]", "{}{}", "{},{}", "7", '"text"'),
     "{'ObjectId2': 1}",
+    '{"ObjectId2":1},null] junk',
+    '{"ObjectId2":1},{"ObjectId2":"x"}] junk',
     '{"objectid2": 5, "Address": null}',
 )
 
