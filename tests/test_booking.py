@@ -1,11 +1,11 @@
 """The booking app's migrations and sweeps, and the edges that the sample tables seldom reach."""
 
 import math
-from datetime import date
+from datetime import date, timedelta
 from decimal import Decimal
 
-from tests.support import assert_same_rows, at, table_of, tuples
-from wattshed.booking import migrations, outlook, reservations, sales, stations, tariffs
+from tests.support import assert_same_rows, at, run_sql, table_of, tuples
+from wattshed.booking import migrations, outlook, queries, reservations, sales, stations, tariffs, upgrade
 from wattshed.booking.queries import EXPORT_TIME
 from wattshed.sources.tables import read_table
 
@@ -28,11 +28,11 @@ def test_merging_accounts_keeps_money_and_rows_and_is_idempotent(spark, lake, ro
         ]
 
     before = read(spark, rough_tables, *names)
-    migrations.merge_accounts(lake, *before)
-    merged = stored(lake, migrations.MERGED_ACCOUNTS, *names)
+    queries.merge_duplicate_users(spark, rough_tables, lake.settings)
+    merged = read(spark, folder := lake.current(migrations.MERGED_ACCOUNTS).folder, *names)
     assert totals(*merged) == totals(*before) and merged[0].count() < before[0].count()
-    migrations.merge_accounts(lake, *merged)
-    for again, once in zip(stored(lake, migrations.MERGED_ACCOUNTS, *names), merged):
+    queries.merge_duplicate_users(spark, folder, lake.settings)
+    for again, once in zip(read(spark, lake.current(migrations.MERGED_ACCOUNTS).folder, *names), merged):
         assert_same_rows(again, once)
 
 
@@ -45,12 +45,27 @@ def test_protected_phones_stay_as_they_are(spark, rough_tables):
 
 
 def test_deposits_are_released_only_once(spark, lake, rough_tables):
-    users, orders = read(spark, rough_tables, "users", "orders")
-    assert not migrations.release_deposits(lake, users, orders).isEmpty()
-    released = stored(lake, migrations.RELEASED_FUNDS, "users", "orders")
+    (orders,) = read(spark, rough_tables, "orders")
+    assert not queries.release_frozen_funds(spark, rough_tables, lake.settings).isEmpty()
+    released = read(spark, folder := lake.current(migrations.RELEASED_FUNDS).folder, "users", "orders")
     assert orders.exceptAll(released[1]).count() == orders.where("status = 0 and freeze_amount > 0").count()
-    assert migrations.release_deposits(lake, *released).isEmpty()
-    assert_same_rows(*stored(lake, migrations.RELEASED_FUNDS, "users"), released[0])
+    assert queries.release_frozen_funds(spark, folder, lake.settings).isEmpty()
+    assert_same_rows(*read(spark, lake.current(migrations.RELEASED_FUNDS).folder, "users"), released[0])
+
+
+def test_an_upgraded_database_feeds_other_jobs_and_its_second_pass_changes_nothing(spark, lake, rough_tables):
+    accounts = queries.upgrade_app_database(spark, rough_tables, settings=lake.settings)
+    first, second = lake.history(upgrade.UPGRADED)
+    for table in first.tables:
+        assert_same_rows(second.read(table).drop("status_before"), first.read(table).drop("status_before"))
+    (before,), (after,) = read(spark, rough_tables, "users"), read(spark, second.folder, "users")
+    credited, *balances = (
+        rows.groupBy().sum(name).first()[0]
+        for rows, name in ((accounts, "credited"), (before, "balance"), (after, "balance"))
+    )
+    assert credited and balances[1] == balances[0] + credited
+    assert after.where("length(phone) != 64").isEmpty()
+    assert not queries.reservation_list(spark, second.folder).isEmpty()
 
 
 def test_recovering_chargers_again_changes_no_status(spark, rough_tables):
@@ -77,7 +92,7 @@ def test_inserted_tariffs_stay_until_a_station_lists_its_own(spark, lake):
     assert tuples(lake.current(tariffs.TARIFFS).read("quarantine"), "rule_no", "end_time") == [(2, "7h")]
 
 
-def test_each_timeout_promotes_one_entry_and_a_second_sweep_does_nothing(spark, lake):
+def test_each_timeout_promotes_one_entry_and_a_second_sweep_does_nothing(spark, lake, tmp_path):
     lapsed, waiting = {"kind": 0, "status": 1, "expire_time": EXPORT_TIME}, {"kind": 0, "status": 0}
     booked = {"kind": 1, "status": 0, "remind_sent": 0, "reserve_date": date(2026, 9, 11)}
     clocks = [("17:00", "17:40"), ("17:00", "17:41"), ("17:55", "19:00"), ("18:05", "19:00"), ("18:06", "19:00")]
@@ -95,7 +110,14 @@ def test_each_timeout_promotes_one_entry_and_a_second_sweep_does_nothing(spark,
     pile = {"code": "A", "pile_type": 0, "power_kw": 7.0, "status": 0, "total_count": 0, "total_duration": 0}
     station = table_of(spark, "app_stations", {"station_id": 1, "station_name": "A", "piles": [pile]})
 
-    actions = reservations.sweep(lake, table_of(spark, "app_reservations", *rows), station, EXPORT_TIME)
+    table_of(spark, "app_reservations", *rows).write.parquet(str(tmp_path / "app_reservations.parquet"))
+    station.write.parquet(str(tmp_path / "app_stations.parquet"))
+
+    def sweep(seconds_later):
+        now = EXPORT_TIME + timedelta(seconds=seconds_later)
+        return queries.reservation_sweep(spark, str(tmp_path), now, lake.settings)
+
+    actions = sweep(0)
     assert [row[1:] for row in tuples(actions, "reservation_id", "action", "queue_position")] == [
         *[("promote", 0), ("timeout", None), ("timeout", None), ("promote", 0), ("none", 1)],
         *[("no_show", None), ("none", None), ("none", None), ("remind", None), ("none", None)],
@@ -103,7 +125,27 @@ def test_each_timeout_promotes_one_entry_and_a_second_sweep_does_nothing(spark,
     swept, notices = stored(lake, reservations.RESERVATIONS, "reservations", "notices")
     assert [user for (user,) in tuples(notices, "user_id")] == [0, 1, 2, 3, 5, 8]
     assert reservations.sweep(lake, swept, station, EXPORT_TIME).where("action != 'none'").isEmpty()
-    assert_same_rows(*stored(lake, reservations.RESERVATIONS, "reservations"), swept)
+    assert sweep(0).where("action != 'none'").isEmpty()
+    for again, once in zip(stored(lake, reservations.RESERVATIONS, "reservations", "notices"), (swept, notices)):
+        assert_same_rows(again, once)
+
+    a_minute_later = [(0, "timeout"), (3, "timeout"), (4, "promote"), (6, "no_show"), (9, "remind")]
+    assert tuples(sweep(60).where("action != 'none'"), "reservation_id", "action") == a_minute_later
+    (all_notices,) = stored(lake, reservations.RESERVATIONS, "notices")
+    assert tuples(all_notices.exceptAll(notices), "reservation_id", "notice") == a_minute_later
+    assert all_notices.count() == 11
+
+
+def test_lists_narrow_to_one_kind_of_reservation_or_one_user_s_page(spark, rough_tables):
+    waiting = """-- uses: reservation_list
+        select reservation_id, queue_position, group_no as list_no from reservation_list
+        where kind_label = 'queue' and status_label = 'active'"""
+    listed = queries.reservation_list(spark, rough_tables, status=0, kind=0)
+    assert_same_rows(listed.select("reservation_id", "queue_position", "list_no"), run_sql(rough_tables, waiting))
+    second_page = """-- uses: order_history_pages
+        select * from order_history_pages where page_no = 1 qualify user_id = min(user_id) over ()"""
+    expected = run_sql(rough_tables, second_page)
+    assert_same_rows(queries.order_history_pages(spark, rough_tables, expected["user_id"][0].as_py(), 1), expected)
 
 
 def test_positions_return_to_the_map_and_others_are_left_alone(spark):

@@ -1,13 +1,14 @@
 """One-off repairs of the account tables.
 
-Each migration is a function from tables to tables that changes nothing when applied to its own
-output, and its tables become visible together. A restart therefore either finds the old tables
-and does the work, or finds the new ones and has nothing left to do.
+Each migration reads a folder of input tables and stores its changed tables, visible together, in
+a version whose ``folder`` is such an input in turn: for the next migration or for any other job.
+Applied to its own output it changes nothing. A restart therefore either reads the old tables and
+does the work, or reads the new ones and has nothing left to do.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattshed.booking.codes import OrderStatus
@@ -16,10 +17,12 @@ from wattshed.functions.parsing import matches
 from wattshed.functions.text import mask_phone, salted_hash
 from wattshed.runtime import materialize
 from wattshed.sources.lake import Lake
+from wattshed.sources.tables import read_table
 
 MERGED_ACCOUNTS = "booking/merged_accounts"
 PROTECTED_PHONES = "booking/protected_phones"
 RELEASED_FUNDS = "booking/released_funds"
+OWNED = ("orders", "reservations")
 PHONE_HASH = "[0-9a-f]{64}"
 
 
@@ -43,9 +46,7 @@ def merged_users(users: DataFrame, duplicates: DataFrame) -> DataFrame:
     return (
         users.join(duplicates, "user_id", "left_anti")
         .join(absorbed, "user_id", "left")
-        .withColumn(
-            "balance", F.expr(f"cast(nvl2(more_balance, coalesce(balance, 0) + more_balance, balance) as {MONEY})")
-        )
+        .withColumn("balance", (F.zeroifnull("balance") + F.zeroifnull("more_balance")).cast(MONEY))
         .withColumn("recharges", F.expr(f"if(array_size(more_recharges) > 0, {in_time_order}, recharges)"))
         .select(*users.columns)
     )
@@ -60,30 +61,34 @@ def repointed(rows: DataFrame, duplicates: DataFrame) -> DataFrame:
     )
 
 
-def merge_accounts(lake: Lake, users: DataFrame, orders: DataFrame, reservations: DataFrame) -> DataFrame:
+def holdings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every account with its balance and the numbers of its orders, reservations and top-ups."""
+    owners = read_table(spark, data_dir, "app_users")
+    for owned in OWNED:
+        counts = read_table(spark, data_dir, f"app_{owned}").groupBy("user_id").agg(F.count("*").alias(owned))
+        owners = owners.join(counts, "user_id", "left")
+    return owners.selectExpr(
+        *("user_id", "phone", "phone_masked", "nickname", "balance"),
+        *(f"coalesce({owned}, 0) as {owned}" for owned in OWNED),
+        "coalesce(array_size(recharges), 0L) as recharges",
+    )
+
+
+def merge_accounts(lake: Lake, data_dir: str) -> DataFrame:
     """Store the three tables with duplicate accounts merged, and list what each survivor now owns."""
+    users = read_table(lake.spark, data_dir, "app_users")
     with lake.new_version(MERGED_ACCOUNTS) as version:
         duplicates = version.write("duplicates", duplicate_accounts(users))
-        stored = version.write_all(
-            {
-                "users": merged_users(users, duplicates),
-                "orders": repointed(orders, duplicates),
-                "reservations": repointed(reservations, duplicates),
-            }
-        )
+        tables = {"app_users": merged_users(users, duplicates)}
+        for owned in OWNED:
+            tables[f"app_{owned}"] = repointed(read_table(lake.spark, data_dir, f"app_{owned}"), duplicates)
+        version.write_inputs(tables, based_on=data_dir)
     merged_ids = duplicates.groupBy(F.col("survivor_id").alias("owner")).agg(
         F.sort_array(F.collect_list("user_id")).alias("ids")
     )
-    owners = stored["users"].join(merged_ids, F.expr("user_id = owner"), "left")
-    for owned in ("orders", "reservations"):
-        owners = owners.join(stored[owned].groupBy("user_id").agg(F.count("*").alias(owned)), "user_id", "left")
+    owners = holdings(lake.spark, version.folder).join(merged_ids, F.expr("user_id = owner"), "left")
     return owners.selectExpr(
-        *("user_id", "phone_masked", "nickname"),
-        "coalesce(ids, array()) as merged_ids",
-        f"cast(coalesce(balance, 0) as {MONEY}) as balance",
-        "coalesce(orders, 0) as orders",
-        "coalesce(reservations, 0) as reservations",
-        "coalesce(array_size(recharges), 0L) as recharges",
+        "user_id", "phone_masked", "nickname", "coalesce(ids, array()) as merged_ids", "balance", *OWNED, "recharges"
     )
 
 
@@ -98,15 +103,17 @@ def protected_users(users: DataFrame, salt: str) -> DataFrame:
     )
 
 
-def protect_phones(lake: Lake, users: DataFrame, salt: str) -> DataFrame:
+def protect_phones(lake: Lake, data_dir: str, salt: str) -> DataFrame:
     """Store the accounts without plain phone numbers, and list their phones as stored."""
+    users = protected_users(read_table(lake.spark, data_dir, "app_users"), salt)
     with lake.new_version(PROTECTED_PHONES) as version:
-        stored = version.write("users", protected_users(users, salt))
-    return stored.select("user_id", "phone", "phone_masked", "migrated")
+        stored = version.write_inputs({"app_users": users}, based_on=data_dir)
+    return stored["app_users"].select("user_id", "phone", "phone_masked", "migrated")
 
 
-def release_deposits(lake: Lake, users: DataFrame, orders: DataFrame) -> DataFrame:
+def release_deposits(lake: Lake, data_dir: str) -> DataFrame:
     """Return what open orders hold beyond their bill to the wallets, and list the wallets that changed."""
+    users, orders = (read_table(lake.spark, data_dir, table) for table in ("app_users", "app_orders"))
     held = f"status = {OrderStatus.CHARGING} and freeze_amount > 0"
     deposits = (
         orders.where(held)
@@ -119,5 +126,7 @@ def release_deposits(lake: Lake, users: DataFrame, orders: DataFrame) -> DataFra
         releases = version.write("releases", deposits)
         credited = users.join(releases, "user_id", "left").withColumn("balance", new_balance)
         unfrozen = orders.withColumn("freeze_amount", F.expr(f"if({held}, 0.00, freeze_amount)"))
-        stored = version.write_all({"users": credited.select(*users.columns), "orders": unfrozen})
-    return releases.join(stored["users"].selectExpr("user_id", "balance as balance_after"), "user_id")
+        stored = version.write_inputs(
+            {"app_users": credited.select(*users.columns), "app_orders": unfrozen}, based_on=data_dir
+        )
+    return releases.join(stored["app_users"].selectExpr("user_id", "balance as balance_after"), "user_id")

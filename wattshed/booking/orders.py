@@ -61,9 +61,17 @@ def outcome_mix(orders: DataFrame) -> DataFrame:
 
 
 def history_pages(
-    orders: DataFrame, stations: DataFrame, page_size: int = PAGE_SIZE, admin_list_size: int = ADMIN_LIST_SIZE
+    orders: DataFrame,
+    stations: DataFrame,
+    user_id: int | None = None,
+    page_no: int | None = None,
+    page_size: int = PAGE_SIZE,
+    admin_list_size: int = ADMIN_LIST_SIZE,
 ) -> DataFrame:
-    """Every user's orders at known chargers in pages, newest first, with page totals."""
+    """Every user's orders at known chargers in pages from 0, newest first, with page totals.
+
+    With a ``user_id``, only that user's orders are sorted; of the others, only each status's newest leave the scan.
+    """
     chargers = piles_of(stations, "station_name").selectExpr(
         "station_id", "pile_no", "station_name", "code as pile_code", "1 as listed"
     )
@@ -78,13 +86,15 @@ def history_pages(
         .groupBy("status")
         .agg(F.min("order_id").alias("oldest_listed"))
     )
+    own = named if user_id is None else named.where(F.col("user_id") == user_id)
     numbered = with_running_totals(
-        named, [F.desc("order_id")], {"place": F.zeroifnull("listed")}, ["user_id"], totals={"user_orders": F.lit(1)}
+        own, [F.desc("order_id")], {"place": F.zeroifnull("listed")}, ["user_id"], totals={"user_orders": F.lit(1)}
     )
     page = "over (partition by user_id, page_no)"
     return (
         join_nulls_equal(numbered.where("listed = 1"), oldest_in_admin_list, ["status"])
         .withColumn("page_no", F.expr(f"(place - 1) div {page_size}"))
+        .where(F.lit(True) if page_no is None else F.col("page_no") == page_no)
         .selectExpr(
             *("order_id", "user_id", "status", "station_name", "pile_code", "page_no"),
             f"int((place - 1) % {page_size} + 1) as row_no",

@@ -9,12 +9,13 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattshed.booking import accounts, migrations, orders, outlook, reservations, sales, stations, tariffs
+from wattshed.booking import accounts, migrations, orders, outlook, reservations, sales, stations, tariffs, upgrade
 from wattshed.config import DEFAULTS, Settings
 from wattshed.sources.lake import Lake
 from wattshed.sources.tables import read_table
 
 EXPORT_TIME = datetime(2026, 9, 11, 17, 55)
+DEMO_SALT = "demo-salt"
 
 
 def _read(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFrame]:
@@ -23,19 +24,30 @@ def _read(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFrame]:
 
 def merge_duplicate_users(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Merge accounts that share a masked phone number into the oldest, with all that they own."""
-    return migrations.merge_accounts(Lake(spark, settings), *_read(spark, data_dir, "users", "orders", "reservations"))
+    return migrations.merge_accounts(Lake(spark, settings), data_dir)
 
 
 def protect_phone_numbers(
-    spark: SparkSession, data_dir: str, salt: str = "demo-salt", settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: str, salt: str = DEMO_SALT, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Replace plain phone numbers by a salted hash and a mask. Real accounts need a secret ``salt``."""
-    return migrations.protect_phones(Lake(spark, settings), *_read(spark, data_dir, "users"), salt)
+    return migrations.protect_phones(Lake(spark, settings), data_dir, salt)
 
 
 def release_frozen_funds(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Return the deposits of open orders to their users' wallets, exactly once."""
-    return migrations.release_deposits(Lake(spark, settings), *_read(spark, data_dir, "users", "orders"))
+    return migrations.release_deposits(Lake(spark, settings), data_dir)
+
+
+def upgrade_app_database(
+    spark: SparkSession, data_dir: str, salt: str = DEMO_SALT, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Apply all five migrations in turn, apply them again to what they stored, and list each account's outcome."""
+    lake = Lake(spark, settings)
+    changes = upgrade.upgrade(lake, data_dir, salt)
+    first_pass = lake.current(upgrade.UPGRADED)
+    upgrade.upgrade(lake, first_pass.folder, salt, first_pass.read("piles"))
+    return upgrade.outcome(changes, lake.current(upgrade.UPGRADED))
 
 
 def wallet_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,14 +85,17 @@ def order_outcome_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.outcome_mix(*_read(spark, data_dir, "orders"))
 
 
-def order_history_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every user's order history in pages, newest first."""
-    return orders.history_pages(*_read(spark, data_dir, "orders", "stations"))
+def order_history_pages(
+    spark: SparkSession, data_dir: str, user_id: int | None = None, page_no: int | None = None
+) -> DataFrame:
+    """Order histories in pages, newest first: of every user or of one, whole or a single page."""
+    return orders.history_pages(*_read(spark, data_dir, "orders", "stations"), user_id, page_no)
 
 
 def recover_pile_state(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Free chargers that are marked busy without an open order, and check their usage counters."""
-    return stations.store_recovered_piles(Lake(spark, settings), *_read(spark, data_dir, "stations", "orders"))
+    listed, all_orders = _read(spark, data_dir, "stations", "orders")
+    return stations.store_recovered_piles(Lake(spark, settings), stations.piles_of(listed), all_orders)
 
 
 def station_inventory_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,6 +120,13 @@ def station_name_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return stations.distinct_names(*_read(spark, data_dir, "stations"))
 
 
+def reservation_list(
+    spark: SparkSession, data_dir: str, status: int | None = None, kind: int | None = None
+) -> DataFrame:
+    """Reservations newest first, of any or of one status and kind, with labels, names and place in the queue."""
+    return reservations.admin_list(*_read(spark, data_dir, "reservations", "stations", "users"), status, kind)
+
+
 def reservation_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Open reservations that overlap on one charger or repeat a user's request."""
     return reservations.conflicts(*_read(spark, data_dir, "reservations"))

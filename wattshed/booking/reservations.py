@@ -1,4 +1,4 @@
-"""Appointments and queues: conflicts, free slots, the periodic sweep and fulfilment by orders."""
+"""Appointments and queues: their list, conflicts, free slots, the periodic sweep and fulfilment by orders."""
 
 from __future__ import annotations
 
@@ -7,10 +7,12 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattshed.booking.codes import PileStatus, ReservationKind, ReservationStatus
+from wattshed.booking.codes import PileStatus, ReservationKind, ReservationStatus, labels
+from wattshed.booking.orders import ADMIN_LIST_SIZE
 from wattshed.booking.stations import piles_of
 from wattshed.functions.clock import clock_text, time_literal
 from wattshed.functions.parsing import parse_clock
+from wattshed.functions.text import label
 from wattshed.operators.frames import union_all
 from wattshed.operators.grids import explode_range
 from wattshed.operators.joins import salted_join
@@ -53,6 +55,37 @@ def with_deadlines(reservations: DataFrame) -> DataFrame:
     )
 
 
+def admin_list(
+    reservations: DataFrame, stations: DataFrame, users: DataFrame, status: int | None = None, kind: int | None = None
+) -> DataFrame:
+    """The reservations of known users at known chargers, numbered newest first, with labels and place in the queue.
+
+    ``status`` and ``kind`` narrow the list at the scan. A queue also counts the entries that are not listed.
+    """
+    for column, code in (("status", status), ("kind", kind)):
+        if code is not None:
+            reservations = reservations.where(F.col(column) == int(code))
+    waiting = reservations.where(IS_WAITING).select(*PILE, "reservation_id")
+    places = with_rank(waiting, ["reservation_id"], "place", PILE).drop(*PILE)
+    chargers = piles_of(stations, "station_name").selectExpr(*PILE, "station_name", "code as pile_code")
+    listed = (
+        reservations.join(users.select("user_id", "phone_masked"), "user_id")
+        .join(chargers, list(PILE))
+        .join(places, "reservation_id", "left")
+        .select(
+            *("reservation_id", "user_id", "phone_masked", "station_id", "station_name", "pile_no", "pile_code"),
+            label("kind", labels(ReservationKind)).alias("kind_label"),
+            label("status", labels(ReservationStatus)).alias("status_label"),
+            *("create_time", "assign_time", "expire_time", "reserve_date", "reserve_start", "reserve_end"),
+            F.zeroifnull("place").cast("int").alias("queue_position"),
+        )
+    )
+    newest_first = [F.desc("reservation_id")]
+    numbered = with_rank(listed, newest_first, "list_no")
+    grouped = with_rank(numbered, newest_first, "group_no", ["kind_label", "status_label"])
+    return grouped.withColumn("in_admin_list", F.col("list_no") <= ADMIN_LIST_SIZE)
+
+
 def conflicts(reservations: DataFrame) -> DataFrame:
     """The pairs of open reservations on one charger that overlap or belong to the same user.
 
@@ -166,19 +199,41 @@ def sweep_actions(reservations: DataFrame, stations: DataFrame, now: datetime) -
     )
 
 
+def after_notices(reservations: DataFrame, notices: DataFrame) -> DataFrame:
+    """The reservations as the sweeps that sent ``notices`` left them. One that was closed meanwhile stays as it is."""
+    effects = notices.groupBy("reservation_id").agg(
+        F.expr("bool_or(notice in ('timeout', 'no_show')) as lapsed"),
+        F.expr("bool_or(notice = 'remind') as reminded"),
+        F.expr(f"max(if(notice = 'promote', timestampadd(SECOND, {CONFIRM_SECONDS}, sent_at), null)) as deadline"),
+    )
+    swept = {
+        "status": f"""case when lapsed then {ReservationStatus.EXPIRED}
+                           when deadline is not null then {ReservationStatus.ASSIGNED} else status end""",
+        "expire_time": "coalesce(deadline, expire_time)",
+        "remind_sent": "if(reminded, 1, remind_sent)",
+    }
+    return (
+        reservations.join(effects, "reservation_id", "left")
+        .withColumns({column: F.expr(f"if({IS_OPEN}, {sql}, {column})") for column, sql in swept.items()})
+        .select(*reservations.columns)
+    )
+
+
 def sweep(lake: Lake, reservations: DataFrame, stations: DataFrame, now: datetime) -> DataFrame:
-    """Sweep the reservations, store the updated table with one notice per action, and return the actions."""
-    with lake.new_version(RESERVATIONS) as version:
-        actions = version.write("actions", sweep_actions(reservations, stations, now))
-        changes = actions.where("action != 'none'")
-        after = {"status": "status_after", "expire_time": "expire_after", "remind_sent": "remind_after"}
-        merged = reservations.join(changes, "reservation_id", "left").withColumns(
-            {column: F.expr(f"nvl2(action, {changed}, {column})") for column, changed in after.items()}
-        )
-        notices = reservations.join(changes, "reservation_id").select(
+    """Sweep the reservations, store the updated table, add one notice per action, and return the actions.
+
+    The lake's earlier sweeps are laid over the input first. So a reservation gets each kind of
+    notice once, whether or not the app has taken those changes in yet.
+    """
+    sent = [lake.current(RESERVATIONS).read("notices")] if lake.has(RESERVATIONS) else []
+    current = after_notices(reservations, *sent) if sent else reservations
+    with lake.new_version(RESERVATIONS, share_unchanged=True) as version:
+        actions = version.write("actions", sweep_actions(current, stations, now))
+        fresh = reservations.join(actions.where("action != 'none'"), "reservation_id").select(
             "reservation_id", "user_id", *PILE, F.col("action").alias("notice"), time_literal(now).alias("sent_at")
         )
-        version.write_all({"reservations": merged.select(*reservations.columns), "notices": notices})
+        notices = version.write("notices", union_all([*sent, fresh]))
+        version.write("reservations", after_notices(reservations, notices))
     return actions
 
 

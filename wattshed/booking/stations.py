@@ -125,7 +125,8 @@ def recovered_piles(piles: DataFrame, orders: DataFrame) -> DataFrame:
     }
     usage = orders.groupBy("station_id", "pile_no").agg(*(F.expr(sql).alias(name) for name, sql in measures.items()))
     return (
-        piles.join(usage, ["station_id", "pile_no"], "left")
+        piles.drop(*measures, "status_before", "counters_match")
+        .join(usage, ["station_id", "pile_no"], "left")
         .fillna(0, list(measures))
         .withColumn("status_before", F.col("status"))
         .withColumn(
@@ -135,9 +136,9 @@ def recovered_piles(piles: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
-def store_recovered_piles(lake: Lake, stations: DataFrame, orders: DataFrame) -> DataFrame:
+def store_recovered_piles(lake: Lake, piles: DataFrame, orders: DataFrame) -> DataFrame:
     """Store the chargers with their recovered status, and report what changed."""
     with lake.new_version(PILES) as version:
-        stored = version.write("piles", recovered_piles(piles_of(stations), orders))
+        stored = version.write("piles", recovered_piles(piles, orders))
     checks = ("active_orders", "settled_orders", "settled_minutes", "counters_match")
     return stored.selectExpr("station_id", "pile_no", "status_before", "status as status_after", *checks)
