@@ -6,13 +6,15 @@ from datetime import date, timedelta
 
 import numpy as np
 import pytest
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, at, rows_of, tuples
 from wattshed.config import Boosting, Splits
 from wattshed.forecast import baselines, features, recursive, station_models, trees
 from wattshed.forecast.features import FEATURES, OBSERVED
-from wattshed.forecast.release_checks import violations
+from wattshed.forecast.release_checks import horizon_violations, violations
+from wattshed.operators.boosting import fit_and_store
 from wattshed.runtime import materialize
 
 START = at("2026-03-01")
@@ -102,13 +104,20 @@ def test_a_failed_fit_is_recorded_and_spares_the_other_stations(hourly, table):
     assert tuples(forecasts.groupBy("station_id").count()) == [(1, 96)]
 
 
-def test_each_step_is_the_model_on_features_of_its_own_earlier_predictions(hourly, table):
+@pytest.mark.parametrize("kind", ["own", "shared"])
+def test_each_step_is_the_model_on_features_of_its_own_earlier_predictions(lake, hourly, table, kind):
     """Writing a day's forecasts into the load and running the real feature job must give them back."""
-    models = materialize(station_models.fit_stations(table.where("station_id = 1"), Boosting()))
-    day = baselines.backtest_hours(table).where("dt = '2026-03-14'")
-    forecasts = materialize(
-        recursive.own_forecasts(recursive.forecast_days(day, disturbed_from(hourly, "2026-03-14")), models)
-    )
+    unknown_day = disturbed_from(hourly, "2026-03-14").where("station_id = 1")
+    hours = baselines.backtest_hours(features.feature_table(unknown_day, SPLITS)).where("dt = '2026-03-14'")
+    day = materialize(recursive.forecast_days(hours, unknown_day))
+    if kind == "own":
+        models = materialize(station_models.fit_stations(table.where("station_id = 1"), Boosting()))
+        forecasts = materialize(recursive.own_forecasts(day, models))
+    else:
+        with lake.new_version("model") as version:
+            train_rows, label = table.where("split = 'train'"), F.col("load_kwh")
+            model = fit_and_store(version, "next_hour", train_rows, FEATURES, label, features.KEY, Boosting(trees=8))
+        forecasts = materialize(recursive.shared_forecasts(day, model))
 
     predicted_hours = forecasts.selectExpr(
         "station_id", "timestampadd(HOUR, step - 1, cast(dt as timestamp_ntz)) as event_hour", "predicted_kwh"
@@ -119,8 +128,11 @@ def test_each_step_is_the_model_on_features_of_its_own_earlier_predictions(hourl
     steps = features.feature_table(imagined, SPLITS).where("station_id = 1 and date(event_hour) = '2026-03-14'")
     inputs = np.array(steps.orderBy("event_hour").select(*FEATURES).collect(), float)
     inputs[:, -len(OBSERVED) :] = inputs[0, -len(OBSERVED) :]
-    ensemble = {name: np.array(value) for name, value in models.first().asDict().items()}
-    expected = np.maximum(trees.predict(ensemble, inputs), 0)
+    if kind == "own":
+        ensemble = {name: np.array(value) for name, value in models.first().asDict().items()}
+        expected = np.maximum(trees.predict(ensemble, inputs), 0)
+    else:
+        expected = np.maximum([model.predict(Vectors.dense(step)) for step in inputs], 0)
     assert [kwh for _, kwh in tuples(forecasts, "step", "predicted_kwh")] == pytest.approx(expected)
     assert expected.max() > 5
 
@@ -145,3 +157,15 @@ def test_release_checks_count_each_kind_of_defect(spark):
         *((3, rule, 1) for rule in ("invalid_bounds", "misaligned_time", "unknown_model")),
         (4, "missing_station", 1),
     ]
+
+
+def test_every_station_needs_one_sound_total_per_horizon(spark):
+    rows = [(1, 1, "gbt", 0.0), (1, 6, "gbt", 2.0), (1, 24, "gbt", 9.0)]
+    rows += [(2, 1, "other", -1.0), (2, 24, "gbt", 9.0), (2, 24, None, math.nan)]
+    totals = rows_of(spark, "station_id bigint, horizon int, model string, prediction_kwh double", *rows)
+    assert [row[:3] for row in tuples(horizon_violations(totals, spark.range(1, 3).toDF("station_id"), ["gbt"]))] == [
+        (2, 1, "invalid_total"),
+        (2, 1, "unknown_model"),
+        (2, 6, "missing_horizon"),
+        *((2, 24, rule) for rule in ("invalid_total", "repeated_horizon", "unknown_model")),
+    ]

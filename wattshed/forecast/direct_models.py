@@ -83,21 +83,24 @@ def score_history(lake: Lake) -> DataFrame:
     return stored
 
 
+def upcoming_candidates(trained: Version, upcoming: DataFrame) -> DataFrame:
+    """Each station's energy over every ``horizon`` ahead, as ``baseline_kwh`` and as the models' ``gbt_kwh``."""
+    predicted = with_predictions(upcoming.where("step = 1"), FEATURES, load_models(trained, FEATURES))
+    by_model = predicted.selectExpr("station_id", per_horizon(gbt_kwh="gbt_h{hours} * device_count"))
+    so_far = F.sum("baseline_8week").over(Window.partitionBy("station_id").orderBy("step"))
+    by_baseline = upcoming.select("station_id", F.col("step").alias("horizon"), so_far.alias("baseline_kwh"))
+    return by_baseline.join(by_model, ["station_id", "horizon"])
+
+
 def upcoming_totals(trained: Version, upcoming: DataFrame) -> DataFrame:
     """At steps 1, 6 and 24, each station's winning model and its forecast of the energy up to that step."""
-    predicted = with_predictions(upcoming.where("step = 1"), FEATURES, load_models(trained, FEATURES))
-    model_totals = predicted.selectExpr("station_id", per_horizon(model_kwh="gbt_h{hours} * device_count"))
-    won = trained.read("production").where(f"split = 'validation' and winner = '{WINNER}'")
-    won_totals = model_totals.join(won, ["station_id", "horizon"], "left_semi").withColumnRenamed("horizon", "step")
+    winners = trained.read("production").where("split = 'validation'").select("station_id", "horizon", "winner")
     return (
-        upcoming.withColumn(
-            "baseline_kwh", F.sum("baseline_8week").over(Window.partitionBy("station_id").orderBy("step"))
-        )
-        .where(F.col("step").isin(*HORIZONS))
-        .join(won_totals, ["station_id", "step"], "left")
+        upcoming_candidates(trained, upcoming)
+        .join(winners, ["station_id", "horizon"], "left")
         .selectExpr(
-            *("station_id", "step"),
-            f"nvl2(model_kwh, '{WINNER}', '{FALLBACK_MODEL}') as direct_model",
-            "coalesce(model_kwh, baseline_kwh) as direct_total_kwh",
+            *("station_id", "horizon as step"),
+            f"coalesce(winner, '{FALLBACK_MODEL}') as direct_model",
+            f"if(winner = '{WINNER}', gbt_kwh, baseline_kwh) as direct_total_kwh",
         )
     )

@@ -12,7 +12,7 @@ from wattshed.config import Splits
 from wattshed.feed.inputs import WEATHER_VALUES
 from wattshed.functions.clock import HOUR, WEEK_HOURS, cell_of, cyclic, time_literal
 from wattshed.operators.series import HORIZONS, HourlySeries
-from wattshed.sources.lake import Lake
+from wattshed.sources.lake import Lake, on_dates
 
 LOAD_FEATURES = "features/load"
 STEPS = 24
@@ -65,14 +65,21 @@ def feature_table(hourly: DataFrame, splits: Splits) -> DataFrame:
     return usable.withColumn("split", split).selectExpr(*KEY, *FEATURES[1:], "load_kwh", "baseline_8week", "split")
 
 
+def hours_up_to(hourly: DataFrame, origin: datetime, hours: int) -> DataFrame:
+    """The given number of hours that end with ``origin``. Of a stored table, only their dates are read."""
+    since = origin - timedelta(hours=hours - 1)
+    dates = on_dates(hourly, "event_hour", since.date(), origin.date())
+    return dates.where(F.col("event_hour").between(time_literal(since), time_literal(origin)))
+
+
 def upcoming_hours(hourly: DataFrame, origin: datetime) -> DataFrame:
     """The 24 hours after ``origin`` with as many features as are known by then; step 1 has them all.
 
     Stations without the full week up to the origin are left out.
     """
-    since, until = time_literal(origin - timedelta(weeks=BASELINE_WEEKS)), time_literal(origin)
-    known = hourly.where(F.col("event_hour").between(since, until))
-    extended = SERIES.with_future_hours(known, F.col("event_hour") == until, STEPS, ("facility_type", "device_count"))
+    known = hours_up_to(hourly, origin, BASELINE_WEEKS * WEEK_HOURS)
+    is_last = F.col("event_hour") == time_literal(origin)
+    extended = SERIES.with_future_hours(known, is_last, STEPS, ("facility_type", "device_count"))
     return (
         _with_features(extended)
         .where(f"step > 0 and earlier_hours - (step - 1) >= {WEEK_HOURS}")
@@ -119,7 +126,11 @@ def direct_targets(features: DataFrame) -> DataFrame:
 
 
 def training_windows(features: DataFrame) -> DataFrame:
-    """Unbroken weeks of load per device, with the next 1, 6 and 24 hours' sums and their weekly baselines."""
+    """Unbroken weeks of load per device, with the next 1, 6 and 24 hours' sums and their weekly baselines.
+
+    The origins are chosen first. Their histories are then sliced from arrays of 168 rows each, so
+    no history is built for a row that does not keep it.
+    """
     # Feature rows have gaps, so the earlier weeks are found by time and not by position.
     same_weekly_hour = (
         Window.partitionBy("station_id", F.pmod("hour_no", WEEK_HOURS))
@@ -139,21 +150,38 @@ def training_windows(features: DataFrame) -> DataFrame:
         & (SERIES.later("split", STEPS - 1) == F.col("split"))
         & ((F.col("split") != "train") | (SERIES.earlier_rows() % TRAIN_STRIDE == 0))
     )
-    windows = {
-        "history": SERIES.trailing("collect_list(value)", WEEK_HOURS),
-        "targets": F.array(*(SERIES.sum_ahead("value", hours) for hours in HORIZONS)),
-        "baselines": F.array(*(SERIES.sum_ahead("usual", hours) for hours in HORIZONS)),
-    }
+    origin = F.struct(
+        *("event_hour", "split", "device_count"),
+        F.expr(f"place % {WEEK_HOURS} + 1 as history_start"),
+        *("targets", "baselines"),
+    )
+    weeks = (
+        values.withColumns(
+            {
+                "place": SERIES.earlier_rows(),
+                "usable": usable & (F.col("split") != "demo"),
+                "targets": F.array(*(SERIES.sum_ahead("value", hours) for hours in HORIZONS)),
+                "baselines": F.array(*(SERIES.sum_ahead("usual", hours) for hours in HORIZONS)),
+            }
+        )
+        .groupBy("station_id", F.expr(f"place div {WEEK_HOURS} as week"))
+        .agg(
+            F.expr("sort_array(collect_list(struct(place, value))).value as loads"),
+            F.collect_list(F.when(F.col("usable"), origin)).alias("origins"),
+        )
+    )
+    two_weeks = F.concat(F.lag("loads").over(Window.partitionBy("station_id").orderBy("week")), "loads")
+    history = f"slice(two_weeks, history_start, {WEEK_HOURS}) as history"
     return (
-        values.withColumns(windows | {"usable": usable})
-        .where("usable and split != 'demo'")
-        .select(*KEY, "split", "device_count", *windows)
+        weeks.withColumn("two_weeks", two_weeks)
+        .select("station_id", "two_weeks", F.inline("origins"))
+        .selectExpr(*KEY, "split", "device_count", history, "targets", "baselines")
     )
 
 
 def store_features(lake: Lake, hourly: DataFrame) -> DataFrame:
-    """Store the feature table as a new version, and name its features and split dates in the pointer."""
-    with lake.new_version(LOAD_FEATURES) as version:
-        stored = version.write("features", feature_table(hourly, lake.settings.splits))
+    """Store the feature table by split as a new version, and name its features and split dates in the pointer."""
+    with lake.new_version(LOAD_FEATURES, share_unchanged=True) as version:
+        stored = version.write("features", feature_table(hourly, lake.settings.splits), by=["split"])
         version.note(features=FEATURES, splits=asdict(lake.settings.splits))
     return stored

@@ -19,6 +19,7 @@ from wattshed.forecast import (
     direct_models,
     features,
     issue,
+    promotion,
     residual_model,
     shared_model,
     station_models,
@@ -65,6 +66,12 @@ def _with_all_models(spark: SparkSession, data_dir: str, settings: Settings) ->
     return run
 
 
+def _train_corrections(lake: Lake) -> DataFrame:
+    direct_models.train(lake)
+    direct_models.score_history(lake)
+    return residual_model.train(lake)
+
+
 def load_feature_table(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Store the versioned table of 40 leak-free features per station and hour."""
     return features.store_features(Lake(spark, settings), station_hourly_load(spark, data_dir))
@@ -155,10 +162,14 @@ def score_feature_history(spark: SparkSession, data_dir: str, settings: Settings
 
 def train_residual_load_model(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Learn a correction to the weekly baseline, and choose among three forecasts per station."""
-    lake = _lake_with_features(spark, data_dir, settings)
-    direct_models.train(lake)
-    direct_models.score_history(lake)
-    return residual_model.train(lake)
+    return _train_corrections(_lake_with_features(spark, data_dir, settings))
+
+
+def promote_residual_model(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Issue the next 1, 6 and 24 hours' energy, from the stored correction model where it won."""
+    run = _prepared(spark, data_dir, settings)
+    _train_corrections(run.lake)
+    return promotion.store_energy_forecast(run.lake, run.hourly)
 
 
 def train_station_load_models(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -174,3 +185,10 @@ def evaluate_load_models(spark: SparkSession, data_dir: str, settings: Settings
 def predict_station_load(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each station's 24-hour forecast from its production model."""
     return issue.store_forecast(*_with_all_models(spark, data_dir, settings))
+
+
+def publish_forecast_evidence(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Publish the forecast with each station's test errors, recent backtest, training range and importances."""
+    run = _with_all_models(spark, data_dir, settings)
+    issue.store_forecast(*run)
+    return issue.published_evidence(run.lake)
