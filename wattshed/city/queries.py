@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattshed.city import day_ahead, load, orders, run
+from wattshed.city import day_ahead, horizons, load, orders, run
 from wattshed.config import DEFAULTS, Settings
 from wattshed.operators.ordering import with_rank
 from wattshed.runtime import materialize
@@ -16,46 +16,46 @@ def _raw(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, data_dir, "public_orders"), read_table(spark, data_dir, "public_sites")
 
 
-def _clean(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def _clean(spark: SparkSession, data_dir: str, settings: Settings) -> tuple[DataFrame, DataFrame]:
     raw_orders, sites = _raw(spark, data_dir)
-    return orders.clean(raw_orders), sites
+    return orders.clean(raw_orders, settings.city.months), sites
 
 
-def clean_public_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_public_orders(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each distinct published order with converted times and, if it is invalid, one reason."""
     raw_orders, sites = _raw(spark, data_dir)
-    screened = orders.screen(raw_orders)
+    screened = orders.screen(raw_orders, settings.city.months)
     *values, copies, reason = screened.columns
     return orders.with_site_type(screened, sites).select(*values, "construction_site", copies, reason)
 
 
-def public_daily_operation(spark: SparkSession, data_dir: str) -> DataFrame:
+def public_daily_operation(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Daily orders, energy, revenue and plug utilization of the whole city."""
-    return orders.daily_operation(*_clean(spark, data_dir))
+    return orders.daily_operation(*_clean(spark, data_dir, settings))
 
 
-def public_usage_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+def public_usage_breakdown(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The city's charging by kind of place, time of day and weekend."""
-    return orders.usage_breakdown(*_clean(spark, data_dir))
+    return orders.usage_breakdown(*_clean(spark, data_dir, settings), settings.city.months)
 
 
-def public_model_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+def public_model_stations(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The sites with enough history to forecast, ranked by their orders."""
-    stations = with_rank(load.model_stations(*_clean(spark, data_dir)), load.busiest_first())
+    stations = with_rank(load.model_stations(*_clean(spark, data_dir, settings), settings.city), load.busiest_first())
     numbers = ("station_id", "model_station_id", "rank_no")
     return stations.select(*numbers, *stations.drop(*numbers).columns)
 
 
-def public_hourly_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def public_hourly_load(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Gap-free hourly load per site and month."""
-    return load.hourly_load(orders.clean(read_table(spark, data_dir, "public_orders")))
+    return load.hourly_load(orders.clean(read_table(spark, data_dir, "public_orders"), settings.city.months))
 
 
-def public_load_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def public_load_features(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """17 leak-free features and three targets per model station and hour."""
-    clean, sites = _clean(spark, data_dir)
+    clean, sites = _clean(spark, data_dir, settings)
     clean = materialize(clean.drop("total_fee", "transaction_date"))
-    stations = materialize(load.model_stations(clean, sites))
+    stations = materialize(load.model_stations(clean, sites, settings.city))
     modelled = materialize(clean.join(stations, "station_id", "left_semi").drop("end_ts", "rated_gun_power_kw"))
     return load.feature_table(load.hourly_load(modelled), stations)
 
@@ -69,4 +69,11 @@ def public_day_ahead_profile(spark: SparkSession, data_dir: str, settings: Setti
     """Each model station's best 24-hour forecast, spread over the hours, with an error band."""
     lake = Lake(spark, settings)
     run.run(lake, *_raw(spark, data_dir))
-    return day_ahead.store_day_ahead(lake)
+    return day_ahead.store_day_ahead(lake, day_ahead.current_origins(lake))
+
+
+def public_horizon_forecast(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Choose each model station's best model for the next 1, 6 and 24 hours, and publish all forecasts or none."""
+    lake = Lake(spark, settings)
+    run.run(lake, *_raw(spark, data_dir))
+    return horizons.store_horizon_forecast(lake, day_ahead.current_origins(lake))
