@@ -1,6 +1,7 @@
 """Late rows, repeats, crashes and restarts. Every delivery below goes to a newly started query."""
 
 import math
+import re
 from datetime import date
 from decimal import Decimal
 
@@ -10,7 +11,7 @@ from pyspark.errors import StreamingQueryException
 from tests.support import at, local_path, rows_of, table_of, tuples
 from wattshed.streaming.feed_streams import LatestStatus, QuarterLoad, SnapshotQuality
 from wattshed.streaming.order_streams import DistinctOrders, ReservationTimers, UserVisits
-from wattshed.streaming.tables import UpsertTable
+from wattshed.streaming.tables import AppendTable, UpsertTable
 
 SNAPSHOT = {
     "station_id": 1,
@@ -51,6 +52,25 @@ def crash_once(monkeypatch, table, after_writing, method="upsert"):
     monkeypatch.setattr(table, method, failing)
 
 
+@pytest.fixture
+def divisions_read(monkeypatch):
+    """Gathers the divisions whose files batches ask for."""
+    read, asked = AppendTable.read, set()
+
+    def watched(table, before_batch=None, divisions=None):
+        rows = read(table, before_batch, divisions)
+        if before_batch is not None:
+            asked.update(int(number) for file in rows.inputFiles() for number in re.findall(r"division=(\d+)", file))
+        return rows
+
+    monkeypatch.setattr(AppendTable, "read", watched)
+    return asked
+
+
+def day_number(day):
+    return (date(2026, 7, day) - date(1970, 1, 1)).days
+
+
 def test_upserts_replace_delete_count_one_attempt_per_batch_and_compact(spark, tmp_path):
     columns = "k int, v string"
     table = UpsertTable(spark, str(tmp_path), columns, ["k"], merge_every=2)
@@ -64,6 +84,7 @@ def test_upserts_replace_delete_count_one_attempt_per_batch_and_compact(spark, t
     table.upsert(rows_of(spark, columns), 3, deleted=rows_of(spark, "k int", (1,)))
     assert tuples(table.read()) == [(None, "c"), (3, "d")]
     assert len({local_path(file).parent for file in table.read().inputFiles()}) == 1
+    assert spark.read.parquet(*table.read().inputFiles()).count() == 2
     some_keys = rows_of(spark, "k int", (None,), (2,))
     assert tuples(table.read(before_batch=1, matching=some_keys)) == [(None, "c"), (2, "b")]
 
@@ -167,3 +188,48 @@ def test_timers_wait_for_the_stream_clock_across_restarts(spark, tmp_path):
     assert tuples(job.pending.read(), "reservation_id", "notice", "due_time") == [
         (1, "no_show", at("2026-07-04 11:15"))
     ]
+
+
+def test_one_very_late_session_reads_only_its_own_date(spark, tmp_path, divisions_read):
+    def sessions(session_id, days):
+        amounts = {"session_id": session_id, "station_id": 1, "kwh_total": "1", "charging_fees": "1"}
+        return [amounts | {"created": f"2026-07-{day} 10:00:00", "ended": f"2026-07-{day} 10:15:00"} for day in days]
+
+    job = QuarterLoad(spark, str(tmp_path))
+    deliver(job, *sessions(1, range(10, 20)))
+    quarters = tuples(deliver(job, *sessions(2, [10, 19])), "record_time", "load_kwh")
+    assert [kwh for _, kwh in quarters] == [2, *[1] * 8, 2]
+    assert divisions_read == {day_number(10), day_number(19)}
+
+
+def test_one_very_late_snapshot_reads_only_its_own_date(spark, tmp_path, stations, divisions_read):
+    job = SnapshotQuality(spark, str(tmp_path), stations)
+    days = [SNAPSHOT | {"record_time": at(f"2026-07-{day} 12:00")} for day in range(10, 20)]
+    deliver(job, *days[:-1])
+    assert deliver(job, days[0], days[-1]).where("destination = 'quarantine'").count() == 2
+    assert divisions_read == {day_number(10)}
+
+
+def test_a_late_order_reads_only_its_user_s_division(spark, tmp_path, divisions_read):
+    job = UserVisits(spark, str(tmp_path))
+    deliver(job, *({"user_id": user, "start_time": at("2026-07-04 00:10")} for user in range(50)))
+    assert deliver(job, {"user_id": 7, "start_time": at("2026-07-03 23:50")}).count() == 50
+    assert len(divisions_read) == 1
+
+
+def test_the_clock_reads_only_the_timers_of_the_dates_that_it_passes(spark, tmp_path, divisions_read):
+    job = ReservationTimers(spark, str(tmp_path))
+    called = {"kind": 0, "status": 1}
+    deliver(job, *(called | {"reservation_id": n, "expire_time": at(f"2026-07-{n} 12:00")} for n in range(10, 20)))
+    deliver(job, {"create_time": at("2026-07-13")})
+    divisions_read.clear()
+    assert deliver(job, {"create_time": at("2026-07-14 13:00")}).count() == 5
+    assert divisions_read == {day_number(13), day_number(14)}
+
+
+def test_a_stream_s_partitions_are_its_own_setting(spark, tmp_path):
+    job = DistinctOrders(spark, str(tmp_path))
+    table_of(spark, job.source, {}).write.parquet(f"{job.folder}/inbox")
+    job.start(f"{job.folder}/inbox", partitions=3).awaitTermination()
+    assert sorted(path.name for path in tmp_path.glob("checkpoint/state/0/[0-9]*")) == ["0", "1", "2"]
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"

@@ -9,22 +9,21 @@ from pyspark.sql.streaming import DataStreamWriter
 from wattshed.feed.checks import check_snapshots, typed_sessions
 from wattshed.feed.load import HOUR_QUARTERS, allocated
 from wattshed.forecast.capacity import PEAK_SHARE
-from wattshed.functions.clock import QUARTER, cell_of, cell_start, on_grid, time_literal
+from wattshed.functions.clock import QUARTER, cell_of, cell_start, on_grid
 from wattshed.functions.numbers import finite
 from wattshed.operators.frames import join_nulls_equal, union_all
 from wattshed.runtime import concurrently
 from wattshed.sources.files import Files
 from wattshed.sources.tables import SCHEMAS
 from wattshed.streaming.runner import StreamJob, cached, first_arrivals
-from wattshed.streaming.tables import UpsertTable
+from wattshed.streaming.tables import UpsertTable, day_number
 
 QUARTER_KEY = ("station_id", "record_time")
 
 
-def _in_time_range_of(rows: DataFrame) -> Column:
-    """A filter that lets through every stored row which could share a key with ``rows``."""
-    earliest, latest = rows.agg(F.min("record_time"), F.max("record_time")).first()
-    return F.col("record_time").isNull() | F.col("record_time").between(time_literal(earliest), time_literal(latest))
+def _days_of(rows: DataFrame) -> set[int]:
+    """The divisions that hold every stored row which could share a key with ``rows``."""
+    return {day for (day,) in rows.select(day_number("record_time")).distinct().collect()}
 
 
 class QuarterLoad(StreamJob):
@@ -36,7 +35,7 @@ class QuarterLoad(StreamJob):
         super().__init__(spark, folder)
         columns = """station_id bigint, record_time timestamp_ntz, load_kwh double, revenue double,
                      active_sessions bigint"""
-        self.quarters = UpsertTable(spark, f"{folder}/quarters", columns, QUARTER_KEY)
+        self.quarters = UpsertTable(spark, f"{folder}/quarters", columns, QUARTER_KEY, day_number("record_time"))
 
     def writer(self, arrivals: DataFrame) -> DataStreamWriter:
         sessions = (
@@ -54,7 +53,7 @@ class QuarterLoad(StreamJob):
             {"record_time": cell_start(F.col("cell"), QUARTER), "active_sessions": F.lit(1)}
         )
         with cached(shares.groupBy(*QUARTER_KEY).agg(*sums)) as added:
-            stored = self.quarters.read(batch_id, added.select(*QUARTER_KEY), _in_time_range_of(added))
+            stored = self.quarters.read(batch_id, added.select(*QUARTER_KEY), {"true": _days_of(added)})
             self.quarters.upsert(union_all([stored, added]).groupBy(*QUARTER_KEY).agg(*sums), batch_id)
 
     def result(self) -> DataFrame:
@@ -155,7 +154,10 @@ class SnapshotQuality(StreamJob):
                       quality_flags array<string>, in_use int, idle int, fault int,
                       raw_values struct<{SCHEMAS[self.source]}>"""
         key = [*QUARTER_KEY, "batch_id", "row_no"]
-        self.outputs = {name: UpsertTable(spark, f"{folder}/{name}", columns, key) for name in ("clean", "quarantine")}
+        self.outputs = {
+            name: UpsertTable(spark, f"{folder}/{name}", columns, key, day_number("record_time"))
+            for name in ("clean", "quarantine")
+        }
 
     def writer(self, arrivals: DataFrame) -> DataStreamWriter:
         return arrivals.writeStream.foreachBatch(self.route)
@@ -171,9 +173,7 @@ class SnapshotQuality(StreamJob):
             f"{batch_id}L as batch_id",
             "monotonically_increasing_id() as row_no",
         )
-        keys, in_reach = (
-            batch.select(*QUARTER_KEY).distinct(), _in_time_range_of(batch) & F.expr("is_first is not false")
-        )
+        keys, in_reach = batch.select(*QUARTER_KEY).distinct(), {"is_first": _days_of(batch)}
         earlier = union_all(table.read(batch_id, keys, in_reach) for table in self.outputs.values())
         with cached(arrived), cached(earlier), cached(self._checked(arrived, earlier)) as checked:
             accepted, rejected = (checked.where(verdict).drop("accepted") for verdict in ("accepted", "not accepted"))

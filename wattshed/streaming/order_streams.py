@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -9,15 +11,16 @@ from pyspark.sql.types import StructType
 
 from wattshed.booking.reservations import with_deadlines
 from wattshed.city.orders import IDENTITY
-from wattshed.functions.clock import cell_of, time_literal
+from wattshed.functions.clock import DAY, cell_number, cell_of, time_literal
 from wattshed.functions.numbers import ENERGY, MONEY, total
 from wattshed.operators.frames import small_table, union_all
 from wattshed.runtime import concurrently
 from wattshed.sources.tables import schema_of
 from wattshed.streaming.runner import StreamJob, cached, first_arrivals
-from wattshed.streaming.tables import AppendTable, UpsertTable
+from wattshed.streaming.tables import NO_DATE, AppendTable, UpsertTable, day_number
 
 VISIT_GAP_SECONDS = 30 * 60
+USER_BUCKET = "pmod(xxhash64(user_id), 32)"
 NOTICES = ("timeout", "no_show", "remind")
 
 
@@ -69,7 +72,8 @@ class UserVisits(StreamJob):
     """Each user's orders joined into visits.
 
     A session window would close for good once the watermark passed it. Here a late order is
-    merged with its user's stored visits, and the visits that it replaces are deleted.
+    merged with its user's stored visits, and the visits that it replaces are deleted. Visits are
+    divided by a hash of the user, and each division is read back only as far as its own new orders reach.
     """
 
     source = "app_orders"
@@ -78,7 +82,7 @@ class UserVisits(StreamJob):
         super().__init__(spark, folder)
         columns = f"""user_id bigint, visit_start timestamp_ntz, visit_end timestamp_ntz, orders bigint,
                       energy_kwh {ENERGY}, amount {MONEY}"""
-        self.visits = UpsertTable(spark, f"{folder}/visits", columns, ["user_id", "visit_start"])
+        self.visits = UpsertTable(spark, f"{folder}/visits", columns, ["user_id", "visit_start"], F.expr(USER_BUCKET))
 
     def writer(self, arrivals: DataFrame) -> DataStreamWriter:
         pieces = arrivals.where("start_time is not null").selectExpr(
@@ -95,8 +99,10 @@ class UserVisits(StreamJob):
         """Merge a batch's orders into the stored visits, writing only the visits that change."""
         # A visit changes only by gaining orders, so these columns tell whether it did.
         same = ["user_id", "visit_start", "orders"]
-        reach = pieces.agg(F.timestamp_add("SECOND", F.lit(-VISIT_GAP_SECONDS), F.min("visit_start"))).first()[0]
-        in_reach = F.col("visit_end").isNull() | (F.col("visit_end") >= time_literal(reach))
+        reach = F.expr(f"string(date(timestampadd(SECOND, {-VISIT_GAP_SECONDS}, min(visit_start))))")
+        in_reach = defaultdict(set)
+        for bucket, day in pieces.groupBy(F.expr(USER_BUCKET)).agg(reach).collect():
+            in_reach[f"visit_end >= timestamp_ntz'{day}'"].add(bucket)
         with cached(self.visits.read(batch_id, pieces.select("user_id").distinct(), in_reach)) as before:
             with cached(merge_visits(union_all([before, pieces]))) as after:
                 self.visits.upsert(
@@ -111,7 +117,7 @@ class ReservationTimers(StreamJob):
     """Reminders and expiry notices, sent as the stream's own clock passes their deadlines.
 
     Spark's event-time timers drop rows that arrive behind the clock, so the pending timers and
-    the clock are kept as tables instead.
+    the clock are kept as tables instead. A batch reads only the timers of the dates that the clock moves over.
     """
 
     source = "app_reservations"
@@ -122,7 +128,7 @@ class ReservationTimers(StreamJob):
             "reservation_id bigint, notice string, user_id bigint, due_time timestamp_ntz", ["reservation_id", "notice"]
         )
         self.notices = UpsertTable(spark, f"{folder}/notices", columns, key)
-        self.pending = UpsertTable(spark, f"{folder}/pending", columns, key)
+        self.pending = UpsertTable(spark, f"{folder}/pending", columns, [*key, "due_time"], day_number("due_time"))
         self.clock = UpsertTable(spark, f"{folder}/clock", "now timestamp_ntz", [])
 
     def writer(self, arrivals: DataFrame) -> DataStreamWriter:
@@ -130,14 +136,17 @@ class ReservationTimers(StreamJob):
 
     def advance(self, batch: DataFrame, batch_id: int) -> None:
         """Move the clock on, fire what is due, and keep the rest pending."""
-        times = union_all([self.clock.read(batch_id), batch.selectExpr("greatest(create_time, assign_time) as now")])
-        now = times.agg(F.max("now")).first()[0]
+        stored = self.clock.read(batch_id).selectExpr("now", "now as before")
+        times = union_all([stored, batch.selectExpr("greatest(create_time, assign_time) as now")])
+        before, now = times.agg(F.max("before"), F.max("now")).first()
+        first_day, last_day = (cell_number(time, DAY) if time else NO_DATE for time in (before, now))
         is_due = F.coalesce(F.col("due_time") <= time_literal(now), F.lit(False))
         deadlines = ", ".join(f"'{notice}', {notice}_at" for notice in NOTICES)
         timers = batch.selectExpr(
             "reservation_id", "user_id", f"stack({len(NOTICES)}, {deadlines}) as (notice, due_time)"
         )
-        arrived, matured = timers.where("due_time is not null"), self.pending.read(batch_id).where(is_due)
+        arrived = timers.where("due_time is not null")
+        matured = self.pending.read(batch_id, within={"true": range(first_day, last_day + 1)}).where(is_due)
         concurrently(
             self.spark,
             lambda: self.notices.upsert(union_all([matured, arrived.where(is_due)]), batch_id),

@@ -18,40 +18,43 @@ from wattshed.streaming.order_streams import DistinctOrders, ReservationTimers,
 from wattshed.streaming.runner import StreamJob
 
 
-def _replay(job: type[StreamJob], spark: SparkSession, data_dir: str, *fixed_tables: DataFrame) -> DataFrame:
-    return job(spark, scratch_folder(spark, "stream"), *fixed_tables).replay(read_table(spark, data_dir, job.source))
+def _replay(
+    kind: type[StreamJob], spark: SparkSession, data_dir: str, settings: Settings, *fixed_tables: DataFrame
+) -> DataFrame:
+    job = kind(spark, scratch_folder(spark, "stream"), *fixed_tables)
+    return job.replay(read_table(spark, data_dir, job.source), settings.stream_partitions)
 
 
-def stream_quarter_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_quarter_load(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Quarter-hour energy and revenue per station, kept up to date as settled sessions arrive."""
-    return _replay(QuarterLoad, spark, data_dir)
+    return _replay(QuarterLoad, spark, data_dir, settings)
 
 
 def stream_peak_alerts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Sliding hours in which a station's measured load passes 85% of its capacity."""
-    return _replay(PeakAlerts, spark, data_dir, materialize(effective_pile_power(spark, data_dir, settings)))
+    return _replay(PeakAlerts, spark, data_dir, settings, materialize(effective_pile_power(spark, data_dir, settings)))
 
 
-def stream_snapshot_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_snapshot_quality(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Arriving snapshots routed to a clean table or a quarantine."""
-    return _replay(SnapshotQuality, spark, data_dir, RawFeed.from_tables(spark, data_dir).stations())
+    return _replay(SnapshotQuality, spark, data_dir, settings, RawFeed.from_tables(spark, data_dir).stations())
 
 
-def stream_latest_status(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_latest_status(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each station's latest charger state."""
-    return _replay(LatestStatus, spark, data_dir, RawFeed.from_tables(spark, data_dir).stations())
+    return _replay(LatestStatus, spark, data_dir, settings, RawFeed.from_tables(spark, data_dir).stations())
 
 
-def stream_order_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_order_dedup(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Published orders ingested so that a resent order is stored exactly once."""
-    return _replay(DistinctOrders, spark, data_dir)
+    return _replay(DistinctOrders, spark, data_dir, settings)
 
 
-def stream_user_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_user_visits(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each user's orders joined into visits that are separated by inactivity."""
-    return _replay(UserVisits, spark, data_dir)
+    return _replay(UserVisits, spark, data_dir, settings)
 
 
-def stream_reservation_timers(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_reservation_timers(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The reminders and expiry notices that fell due by the stream's own clock."""
-    return _replay(ReservationTimers, spark, data_dir)
+    return _replay(ReservationTimers, spark, data_dir, settings)

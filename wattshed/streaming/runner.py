@@ -13,11 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from wattshed.runtime import one_partition_per_core, scratch_folder, set_defaults
+from wattshed.runtime import SHUFFLE_PARTITIONS, scratch_folder
 from wattshed.sources.files import Files
 from wattshed.sources.tables import SCHEMAS
 
 FILES_PER_BATCH = 1000
+SMALL_STREAM_PARTITIONS = 8
 REPLAY_BATCHES_BETWEEN_STOPS = (2, 1)
 
 ROCKSDB_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -31,6 +32,23 @@ STATE_ON_DISK = {
 _starting = threading.Lock()
 
 
+@contextmanager
+def _stream_settings(spark: SparkSession, partitions: int | None) -> Iterator[None]:
+    """A query copies the session's settings as it starts, so its own can be withdrawn again at once."""
+    defaults = STATE_ON_DISK | {SHUFFLE_PARTITIONS: str(SMALL_STREAM_PARTITIONS)}
+    with _starting:
+        given = {key: value for key in defaults if (value := spark.conf.get(key, None)) is not None}
+        for key, value in (defaults | given | ({SHUFFLE_PARTITIONS: str(partitions)} if partitions else {})).items():
+            spark.conf.set(key, value)
+        try:
+            yield
+        finally:
+            for key, value in given.items():
+                spark.conf.set(key, value)
+            for key in defaults.keys() - given.keys():
+                spark.conf.unset(key)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows that a batch uses several times. Unlike a scratch table, they leave nothing behind per batch."""
@@ -69,8 +87,18 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The stored output as of the last finished batch."""
 
-    def start(self, inbox: str, files_per_batch: int = FILES_PER_BATCH, every: str | None = None) -> StreamingQuery:
-        """Start or resume the job. It stops when it has caught up, or keeps polling ``every`` interval."""
+    def start(
+        self,
+        inbox: str,
+        files_per_batch: int = FILES_PER_BATCH,
+        every: str | None = None,
+        partitions: int | None = None,
+    ) -> StreamingQuery:
+        """Start or resume the job. It stops when it has caught up, or keeps polling ``every`` interval.
+
+        The first start fixes the job's ``partitions`` in its checkpoint. They default to the shuffle
+        partitions that the session was given, and only without those to a number fit for a small stream.
+        """
         arrivals = (
             self.spark.readStream.schema(SCHEMAS[self.source])
             .option("maxFilesPerTrigger", files_per_batch)
@@ -78,16 +106,10 @@ class StreamJob(ABC):
         )
         writer = self.writer(arrivals).option("checkpointLocation", f"{self.folder}/checkpoint")
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        # A query copies the session's settings as it starts, so the defaults can be withdrawn at once.
-        with _starting:
-            defaults = set_defaults(self.spark, STATE_ON_DISK | one_partition_per_core(self.spark))
-            try:
-                return writer.start()
-            finally:
-                for key in defaults:
-                    self.spark.conf.unset(key)
-
-    def replay(self, rows: DataFrame) -> DataFrame:
+        with _stream_settings(self.spark, partitions):
+            return writer.start()
+
+    def replay(self, rows: DataFrame, partitions: int | None = None) -> DataFrame:
         """Backfill from a stored table: deliver all its rows as files, in several batches with a stop between.
 
         Rows are dealt to the batches by their place in the source files, so they arrive out of order.
@@ -101,5 +123,6 @@ class StreamJob(ABC):
                 part.write.mode("append").parquet(inbox)
             new_files = len(Files(self.spark, inbox).names_in(inbox)) - delivered
             delivered += new_files
-            self.start(inbox, min(FILES_PER_BATCH, math.ceil(new_files / count))).awaitTermination()
+            files_per_batch = min(FILES_PER_BATCH, math.ceil(new_files / count))
+            self.start(inbox, files_per_batch, partitions=partitions).awaitTermination()
         return self.result()

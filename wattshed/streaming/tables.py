@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +11,15 @@ from wattshed.operators.frames import join_nulls_equal, small_table, union_all
 from wattshed.sources.files import Files
 
 MERGE_EVERY = 16
+DIVISION = "division"
+NO_DATE = -(2**31)
+
+Condense = Callable[[DataFrame, bool], DataFrame]
+
+
+def day_number(time: str) -> Column:
+    """A division by date: the days since 1970, and one more division for rows without a time."""
+    return F.coalesce(F.unix_date(F.to_date(time)), F.lit(NO_DATE))
 
 
 class AppendTable:
@@ -21,36 +29,61 @@ class AppendTable:
     counts twice. It cannot simply be skipped, because a stateful query saves its state only while
     its rows are being consumed. Folders that cover equally many batches are merged, which keeps
     their number small without ever rewriting the whole table for a few new rows.
+
+    With ``divided_by``, a whole number of each row, every folder has a subfolder per division, so
+    that a batch can read just the divisions that it touches.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, columns: str, merge_every: int = MERGE_EVERY) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        columns: str,
+        divided_by: Column | None = None,
+        merge_every: int = MERGE_EVERY,
+    ) -> None:
         self._spark = spark
         self._files = Files(spark, folder)
         self._folder = folder
         self._columns = columns
+        self._divided_by = divided_by
         self._merge_every = merge_every
 
-    def read(self, before_batch: int | None = None) -> DataFrame:
-        """The table now, or as it was before a batch."""
-        return self._rows(self._parts(before_batch))
+    def read(self, before_batch: int | None = None, divisions: Collection[int] | None = None) -> DataFrame:
+        """The table, or some of its divisions: now, or as it was before a batch."""
+        return self._rows(self._parts(before_batch), divisions)
 
-    def append(self, rows: DataFrame, batch_id: int, condense: Callable[[DataFrame], DataFrame] | None = None) -> None:
-        """Add a batch's rows. ``condense`` may drop superseded rows from folders that are merged."""
+    def append(self, rows: DataFrame, batch_id: int, condense: Condense | None = None) -> None:
+        """Add a batch's rows.
+
+        ``condense`` may drop superseded rows from folders that are merged, and is told whether these are all there are.
+        """
         parts = [*self._parts(batch_id), self._write(rows, batch_id, batches=1)]
         while len(alike := [part for part in parts if part["batches"] == parts[-1]["batches"]]) >= self._merge_every:
-            merged = condense(self._rows(alike)) if condense else self._rows(alike)
+            merged = condense(self._rows(alike), alike == parts) if condense else self._rows(alike)
             parts[-len(alike) :] = [self._write(merged, batch_id, sum(part["batches"] for part in alike))]
         self._files.write_json(self._commit(batch_id), parts)
 
-    def _rows(self, parts: list[dict]) -> DataFrame:
-        if not parts:
+    def _rows(self, parts: list[dict], divisions: Collection[int] | None = None) -> DataFrame:
+        paths = [
+            f"{self._folder}/parts/{part['name']}/{subfolder}"
+            for part in parts
+            for subfolder in part["subfolders"]
+            if divisions is None or int(subfolder.removeprefix(f"{DIVISION}=")) in divisions
+        ]
+        if not paths:
             return small_table(self._spark, [], self._columns)
-        return self._spark.read.schema(self._columns).parquet(*(f"{self._folder}/{part['path']}" for part in parts))
+        return self._spark.read.schema(self._columns).parquet(*paths)
 
     def _write(self, rows: DataFrame, batch_id: int, batches: int) -> dict:
-        path = f"parts/{batch_id:012d}-{uuid.uuid4().hex[:8]}"
-        rows.write.parquet(f"{self._folder}/{path}")
-        return {"path": path, "batches": batches}
+        part = self._files.new_folder(f"{self._folder}/parts", f"{batch_id:012d}")
+        if self._divided_by is None:
+            rows.write.parquet(part.path)
+            return {"name": part.name, "batches": batches, "subfolders": [""]}
+        # Ranges give a small division one file, and share a large one among tasks.
+        ranged = rows.withColumn(DIVISION, self._divided_by).repartitionByRange(DIVISION, F.xxhash64(*rows.columns))
+        ranged.write.parquet(part.path, partitionBy=DIVISION)
+        return {"name": part.name, "batches": batches, "subfolders": self._files.names_in(part.path)}
 
     def _commit(self, batch_id: int) -> str:
         return f"{self._folder}/commits/{batch_id:012d}.json"
@@ -64,39 +97,49 @@ class AppendTable:
 
 
 class UpsertTable:
-    """A log of changes, read as the latest change per ``key``. A batch costs only what it changes."""
+    """A log of changes, read as the latest change per ``key``. ``divided_by`` may depend on the key alone."""
 
     def __init__(
-        self, spark: SparkSession, folder: str, columns: str, key: Sequence[str], merge_every: int = MERGE_EVERY
+        self,
+        spark: SparkSession,
+        folder: str,
+        columns: str,
+        key: Sequence[str],
+        divided_by: Column | None = None,
+        merge_every: int = MERGE_EVERY,
     ) -> None:
-        self._changes = AppendTable(spark, folder, f"{columns}, revision bigint", merge_every)
+        self._changes = AppendTable(spark, folder, f"{columns}, revision bigint", divided_by, merge_every)
         self._key = list(key)
 
     def read(
-        self, before_batch: int | None = None, matching: DataFrame | None = None, within: Column | None = None
+        self,
+        before_batch: int | None = None,
+        matching: DataFrame | None = None,
+        within: Mapping[str, Collection[int] | None] | None = None,
     ) -> DataFrame:
         """The table now, or as it was before a batch.
 
         Two filters apply before changes are merged. ``matching`` keeps the rows that agree with it
-        in some of the key's columns. ``within`` lets the scan skip files by their statistics; once
-        it holds for a change, it must hold for all later ones of that key, deletions included.
+        in some of the key's columns. ``within`` maps SQL conditions to the divisions to read under
+        each; once a condition holds for a change, it must hold for all later ones of that key.
         """
-        changes = self._changes.read(before_batch)
-        if within is not None:
-            changes = changes.where(within)
+        scans = {"true": None} if within is None else within or {"false": ()}
+        changes = union_all(self._changes.read(before_batch, some).where(sql) for sql, some in scans.items())
         if matching is not None:
             changes = join_nulls_equal(changes, matching, matching.columns, "left_semi")
-        return self._latest(changes).where("revision % 2 = 1").drop("revision")
+        return self._latest(changes, complete=True).drop("revision")
 
     def upsert(self, rows: DataFrame, batch_id: int, deleted: DataFrame | None = None) -> None:
-        """Insert or replace ``rows``, and remove those keys of ``deleted`` that are not among them."""
+        """Insert or replace ``rows``, and remove those of the ``deleted`` rows whose keys are not among them."""
         # Rows get odd revisions and deletions even ones, so that within a batch a row beats its deletion.
         revision = F.lit(2 * batch_id).cast("bigint")
         changes = [rows.withColumn("revision", revision + 1)]
         if deleted is not None:
-            changes.append(deleted.select(*self._key, revision.alias("revision")))
+            changes.append(deleted.withColumn("revision", revision))
         self._changes.append(union_all(changes), batch_id, condense=self._latest)
 
-    def _latest(self, changes: DataFrame) -> DataFrame:
+    def _latest(self, changes: DataFrame, complete: bool) -> DataFrame:
+        """Each key's last change. Among the ``complete`` changes of a key, a deletion has nothing left to hide."""
         values = (F.expr(f"max_by({name}, revision) as {name}") for name in changes.columns if name not in self._key)
-        return changes.groupBy(*self._key).agg(*values).selectExpr(*changes.columns)
+        latest = changes.groupBy(*self._key).agg(*values).selectExpr(*changes.columns)
+        return latest.where("revision % 2 = 1") if complete else latest
