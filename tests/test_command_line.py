@@ -5,10 +5,12 @@ from datetime import date
 
 import pytest
 
-from tests.support import assert_same_rows, stated, tuples
+from tests.support import assert_same_rows, local_path, stated, tuples
 from wattshed import cli
 from wattshed.booking.reservations import RESERVATIONS
 from wattshed.feed import load
+from wattshed.feed.copies import SAMPLE
+from wattshed.feed.queries import station_health_rank
 from wattshed.plans import audit
 from wattshed.plans.nightly import STAGES
 from wattshed.sources.lake import Lake
@@ -37,6 +39,11 @@ def test_a_query_takes_parameters_and_stores_its_result_and_its_tables(spark, la
         run(lake, *query, "--set", "when=later")
 
 
+def test_a_sample_of_chosen_stations_stays_in_the_lake_and_feeds_another_query(spark, lake, small_tables):
+    assert run(lake, "query", "sample_feed_by_station", "--data", small_tables, "--set", "station_ids=[1002,1005]") == 0
+    assert tuples(station_health_rank(spark, lake.current(SAMPLE).folder), "station_id") == [(1002,), (1005,)]
+
+
 def test_a_job_without_a_lake_is_refused(spark):
     with pytest.raises(SystemExit, match="needs a lake"):
         cli.run_command(spark, cli.build_parser().parse_args(["nightly"]))
@@ -58,7 +65,7 @@ def test_a_stopped_run_resumes_without_doubling_rows(lake, tiny_tables, monkeypa
     with monkeypatch.context() as broken:
         broken.setattr(load, "daily_operation", fail)
         assert run(lake, *nightly) == 1
-    assert not lake.has(load.LOAD)
+    assert not lake.has(load.LOAD) and not list((local_path(lake.root) / load.LOAD).rglob("*.parquet"))
 
     assert run(lake, *nightly, "--resume") == 0
     assert_same_rows(load.read_hourly_load(lake).drop("dt"), stated(tiny_tables, "station_hourly_load"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import importlib
 import inspect
+import json
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import replace
@@ -12,7 +13,6 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattshed.city import day_ahead
 from wattshed.city import run as city_run
 from wattshed.config import Settings
 from wattshed.feed.clean_layer import read_clean_layer
@@ -54,14 +54,18 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 
 def _query_options(query: Callable, given: Sequence[str], settings: Settings) -> dict:
-    """A query's further arguments: the run's settings, and each ``name=value`` read as the type of its default."""
+    """A query's further arguments: the run's settings, and each ``name=value`` read as the type of its default.
+
+    A parameter that is unset by default takes JSON, such as ``7`` or ``[1002, 1005]``.
+    """
     defaults = {name: parameter.default for name, parameter in list(inspect.signature(query).parameters.items())[2:]}
     options = {"settings": settings} if defaults.pop("settings", None) else {}
     for name, _, text in (option.partition("=") for option in given):
         if name not in defaults:
             raise SystemExit(f"{query.__name__} has no parameter {name}; it has: {', '.join(defaults) or 'none'}")
         kind = type(defaults[name])
-        options[name] = kind.fromisoformat(text) if issubclass(kind, date) else kind(text)
+        read = json.loads if defaults[name] is None else kind.fromisoformat if issubclass(kind, date) else kind
+        options[name] = read(text)
     return options
 
 
@@ -91,10 +95,12 @@ def _retrain(lake: Lake, args: argparse.Namespace) -> None:
 
 
 def _city(lake: Lake, args: argparse.Namespace) -> None:
+    given = {name: value for name in vars(lake.settings.city) if (value := getattr(args, name)) is not None}
+    lake = Lake(lake.spark, replace(lake.settings, city=replace(lake.settings.city, **given)))
     orders, sites = (read_table(lake.spark, args.data, table) for table in ("public_orders", "public_sites"))
     feed = read_clean_layer(lake)
     city_run.run(lake, orders, sites, args.reuse_run)
-    day_ahead.store_day_ahead(lake)
+    open_data_releases.store_city_forecasts(lake)
     release = open_data_releases.city_release(lake, feed, open_data_releases.feed_figures(feed))
     publish(lake, open_data_releases.CITY_RELEASE, release)
 
@@ -113,7 +119,7 @@ def _stream(lake: Lake, args: argparse.Namespace) -> None:
         feed = read_clean_layer(lake)
         fixed_tables = [materialize(effective_power(feed.stations, feed.snapshots, lake.settings.forecast_origin))]
     job = STREAMS[args.name](lake.spark, f"{lake.root}/streams/{args.name}", *fixed_tables)
-    job.start(args.inbox, every=args.every).awaitTermination()
+    job.start(args.inbox, every=args.every, partitions=lake.settings.stream_partitions).awaitTermination()
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -154,6 +160,9 @@ def build_parser() -> argparse.ArgumentParser:
     city = command("city", _city, "clean, forecast and publish a city's orders; needs the lake's clean feed")
     city.add_argument("--data", required=True, help=tables_help)
     city.add_argument("--reuse-run", help=reuse_help)
+    city.add_argument("--months", nargs="+", metavar="YYYY-MM", help="the published months")
+    city.add_argument("--min-orders", type=int, help="the orders that a site needs to be forecast")
+    city.add_argument("--station-limit", type=int, help="forecast only this many of the busiest sites")
 
     portal = command("portal", _portal, "clean, forecast and publish a portal's sessions")
     source = portal.add_mutually_exclusive_group(required=True)

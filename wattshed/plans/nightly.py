@@ -18,6 +18,7 @@ from wattshed.feed.inputs import CleanFeed, RawFeed
 from wattshed.forecast import direct_models, features, issue, shared_model, station_models
 from wattshed.operators.frames import small_table
 from wattshed.plans import audit, feed_release
+from wattshed.runtime import concurrently, materialize
 from wattshed.sources import catalog
 from wattshed.sources.delivery import ingest_delivery
 from wattshed.sources.files import utc_now
@@ -186,3 +187,31 @@ class NightlyRun:
     def publish_dashboard_release(self) -> DataFrame:
         """Publish the seven payloads; a refused release fails the stage and leaves the earlier one current."""
         return feed_release.publish_release(self.lake, self._clean.stations)
+
+
+def store_dashboard_inputs(lake: Lake, raw: RawFeed) -> None:
+    """Store all that the dashboard's release reads, straight from the checked feed and without the layers between."""
+    spark, feed = lake.spark, raw.clean(stored=("sessions", "snapshots"))
+    hourly = materialize(load.hourly_load(feed))
+
+    def store_station_models() -> None:
+        shared_model.train(lake)
+        station_models.train(lake, feed.stations, hourly)
+
+    def store_forecast() -> None:
+        features.store_features(lake, hourly)
+        concurrently(spark, store_station_models, lambda: direct_models.train(lake))
+        issue.store_forecast(lake, feed, hourly)
+
+    def store_demand() -> None:
+        store_profile(lake, feed.sessions)
+        demand_models.train(lake)
+        demand_models.store_report(lake)
+
+    concurrently(
+        spark,
+        store_forecast,
+        store_demand,
+        lambda: reports.store_reports(lake, feed, hourly),
+        lambda: quality.store_rule_report(lake, raw),
+    )

@@ -6,19 +6,17 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattshed.city import day_ahead
 from wattshed.city import run as city_run
 from wattshed.config import DEFAULTS, Settings
-from wattshed.demand import models as demand_models
 from wattshed.demand.profile import store_profile
-from wattshed.feed import clean_layer, load, quality, reports
+from wattshed.feed import clean_layer, load, quality
 from wattshed.feed.inputs import RawFeed
-from wattshed.forecast import direct_models, features, issue, shared_model, station_models
+from wattshed.forecast.issue import FORECAST
 from wattshed.plans import feed_release, open_data_releases
-from wattshed.plans.nightly import CATALOG_TABLES, NightlyRun
+from wattshed.plans.nightly import CATALOG_TABLES, NightlyRun, store_dashboard_inputs
 from wattshed.plans.releases import Release, ReleaseRefused, publish
 from wattshed.portal import run as portal_run
-from wattshed.runtime import concurrently, materialize
+from wattshed.runtime import concurrently
 from wattshed.sources.catalog import register_tables
 from wattshed.sources.delivery import export_delivery
 from wattshed.sources.lake import Lake
@@ -28,11 +26,13 @@ log = logging.getLogger(__name__)
 
 
 def _publish_and_rank(lake: Lake, dataset: str, release: Release) -> DataFrame:
-    try:
+    """Publish a release and return its ranking. With no station to rank there is no release; other refusals raise."""
+    ranking = open_data_releases.ranking_of(release)
+    if ranking.isEmpty():
+        log.warning("%s was not published: no station has enough history", dataset)
+    else:
         publish(lake, dataset, release)
-    except ReleaseRefused as refusal:
-        log.warning("%s was not published: %s", dataset, refusal)
-    return open_data_releases.ranking_of(release)
+    return ranking
 
 
 def nightly_lake_run(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -41,45 +41,24 @@ def nightly_lake_run(spark: SparkSession, data_dir: str, settings: Settings = DE
 
 
 def register_catalog_tables(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Store the layers and register them as external tables, twice; the second time changes nothing."""
+    """Store the layers and register just those as external tables, twice; the second time changes nothing."""
     lake, raw = Lake(spark, settings), RawFeed.from_tables(spark, data_dir)
     layers = [lambda: quality.store_rule_report(lake, raw), lambda: clean_layer.store_clean_layer(lake, raw)]
+    tables = {name: place for name, place in CATALOG_TABLES.items() if place[0] == quality.QUALITY}
     if not clean_layer.is_blocked(raw):
         layers += [lambda: load.store_load_layer(lake, raw.clean()), lambda: store_profile(lake, raw.sessions())]
+        tables = {name: place for name, place in CATALOG_TABLES.items() if place[0] != FORECAST}
     concurrently(spark, *layers)
-    register_tables(lake, CATALOG_TABLES)
-    return register_tables(lake, CATALOG_TABLES)
+    register_tables(lake, tables)
+    return register_tables(lake, tables)
 
 
 def publish_dashboard_release(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Build what the operator's dashboard shows, and publish its seven payloads if all are sound."""
     lake, raw = Lake(spark, settings), RawFeed.from_tables(spark, data_dir)
-    feed = raw.clean()
-    hourly = materialize(load.hourly_load(feed))
-
-    def store_station_models() -> None:
-        shared_model.train(lake)
-        station_models.train(lake, feed.stations, hourly)
-
-    def store_forecast() -> None:
-        features.store_features(lake, hourly)
-        concurrently(spark, store_station_models, lambda: direct_models.train(lake))
-        issue.store_forecast(lake, feed, hourly)
-
-    def store_demand() -> None:
-        store_profile(lake, feed.sessions)
-        demand_models.train(lake)
-        demand_models.store_report(lake)
-
-    concurrently(
-        spark,
-        store_forecast,
-        store_demand,
-        lambda: reports.store_reports(lake, feed, hourly),
-        lambda: quality.store_rule_report(lake, raw),
-    )
+    store_dashboard_inputs(lake, raw)
     try:
-        return feed_release.publish_release(lake, feed.stations)
+        return feed_release.publish_release(lake, raw.stations())
     except ReleaseRefused as refusal:
         log.warning("the dashboard was not published: %s", refusal)
         return feed_release.describe_refusal(lake, refusal)
@@ -91,7 +70,7 @@ def publish_hybrid_release(spark: SparkSession, data_dir: str, settings: Setting
 
     def store_city() -> None:
         city_run.run(lake, read_table(spark, data_dir, "public_orders"), read_table(spark, data_dir, "public_sites"))
-        day_ahead.store_day_ahead(lake)
+        open_data_releases.store_city_forecasts(lake)
 
     _, figures = concurrently(spark, store_city, lambda: open_data_releases.feed_figures(raw.clean()))
     return _publish_and_rank(
