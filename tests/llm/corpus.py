@@ -6,12 +6,9 @@ import random
 import re
 import string
 
-import duckdb
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from tests.support import rows_of
-from wattshed.statements import statement
 
 COLUMNS = "doc_id long, text string, source string"
 CLASHING_NAMES = """row name size words lines rate copies place slot shard content fingerprint digest kept text_tag
@@ -61,9 +58,3 @@ def documents(spark: SparkSession, rows: list[tuple], partitions: int = 3) -> Da
     """``(doc_id, text, source)`` rows, with extra columns named like those that the operators make."""
     docs = rows_of(spark, COLUMNS, *rows).repartition(partitions)
     return docs.selectExpr("*", *(f"'extra' as `{name}`" for name in CLASHING_NAMES), "map(1, 2) as `a.b`")
-
-
-def stated_on_documents(data_dir: str, name: str) -> pa.Table:
-    with duckdb.connect() as connection:
-        connection.read_parquet(f"{data_dir}/documents.parquet").create_view("documents")
-        return connection.sql(statement(name)).to_arrow_table()

@@ -6,15 +6,14 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.corpus import documents, odd_rows, stated_on_documents
-from tests.support import assert_same_rows, rows_of, tuples
-from wattshed.llm import queries
-from wattshed.llm.exact_dedup import drop_exact_duplicates, find_exact_duplicates, merge_digest_runs
-from wattshed.runtime import materialize
+from tests.llm.corpus import documents, odd_rows
+from tests.support import assert_same_rows, stated, tuples
+from wattshed.llm import exact_dedup, queries
+from wattshed.llm.exact_dedup import drop_exact_duplicates, find_exact_duplicates
 
 
 @pytest.mark.parametrize(
-    ("keep", "fan_in", "verify_text"), [("smallest", 2, False), ("largest", 3, True), ("largest", 8, False)]
+    ("keep", "fan_in", "verify_text"), [("smallest", 2, True), ("largest", 3, True), ("largest", 8, False)]
 )
 def test_groups_equal_those_of_a_dictionary(spark, keep, fan_in, verify_text):
     rows = [*odd_rows(), *((n, "hot" if n % 3 == 0 else f"text {n % 211}", "a") for n in range(200, 900))]
@@ -31,10 +30,11 @@ def test_groups_equal_those_of_a_dictionary(spark, keep, fan_in, verify_text):
     assert tuples(found.drop("text_tag")) == sorted(expected)
 
 
-def test_colliding_digests_stay_apart(spark):
-    rows = [(n, b"one digest", bytes([n % 2])) for n in range(40)]
-    digests = materialize(rows_of(spark, "doc_id long, digest binary, witness binary", *rows).repartition(5))
-    assert tuples(merge_digest_runs(digests, fan_in=2), "keep_id", "group_size") == [(0, 20), (1, 20)]
+def test_different_texts_stay_apart_even_if_all_digests_collide(spark, monkeypatch):
+    monkeypatch.setattr(exact_dedup, "_digest", lambda text: F.lit(b"one digest"))
+    docs = documents(spark, [(n, f"text {n % 2}", None) for n in range(40)] + [(40, "alone", None)], 5)
+    found = find_exact_duplicates(docs, fan_in=2)
+    assert tuples(found, "doc_id", "keep_id", "group_size") == [*((n, n % 2, 20) for n in range(40)), (40, 40, 1)]
 
 
 def test_one_whole_row_stays_of_repeated_and_unnamed_rows(spark):
@@ -50,5 +50,5 @@ def test_an_empty_table(spark):
 
 
 def test_the_query_matches_its_sql(spark, small_tables):
-    expected = stated_on_documents(small_tables, "exact_duplicates")
+    expected = stated(small_tables, "exact_duplicates")
     assert_same_rows(queries.exact_duplicates(spark, small_tables), expected)

@@ -7,12 +7,13 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.llm.corpus import words
+from tests.llm.corpus import documents, words
 from tests.support import rows_of, tuples
 from wattshed.llm.batches import chunks, whole_groups
 from wattshed.llm.components import connected_components
-from wattshed.llm.rows import look_up
+from wattshed.llm.rows import keep_documents, look_up, text_tag
 from wattshed.llm.words import split_words
+from wattshed.runtime import materialize
 
 
 @settings(database=None, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
@@ -38,6 +39,13 @@ def test_a_lookup_spreads_a_hot_key_over_the_tasks(spark):
     assert len(per_task) == 8 and max(count for _, count in per_task) < 400
 
 
+def test_keeping_documents_shuffles_each_side_once(spark):
+    docs = materialize(documents(spark, [(1, "a", None), (1, "a", None), (2, "b", None)]))
+    kept = keep_documents(docs, materialize(docs.where("doc_id = 1").select("doc_id", text_tag())).hint("merge"))
+    assert kept._jdf.queryExecution().executedPlan().toString().count("Exchange") == 2
+    assert tuples(kept, "doc_id", "text") == [(1, "a")]
+
+
 def test_components_of_a_shuffled_chain_a_star_and_odd_links(spark):
     chain = random.Random(1).sample(range(60), 60)
     star = [(500, leaf) for leaf in range(100, 400)]

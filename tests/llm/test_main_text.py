@@ -19,6 +19,8 @@ LAYOUTS = [
     f"<DIV ID=cookie_bar>{OTHER}</DIV><div class=story>@</div><div class='user-comments'><p>{OTHER}<p>Yes</div>",
     f"<form><div class='with-sidebar'>{LINKS}<main>@</main><div class=sidebar>{prose(1, 5)}</div></div></form>",
     f"<article>@<form><p>{OTHER}<textarea>x</textarea></form><p hidden>{OTHER}<section id=comments>{OTHER}",
+    f"<div>{OTHER}</div><div>{LINKS}<div>@</div><div><div><p>{OTHER}</div></div></div><div>{OTHER}</div>",
+    f"{LINKS}@{LINKS}<p>{prose(3, 4)}",
     f"<table><tr><td>{LINKS}<td>@<tr><td>{LINKS}<td>© {prose(2, 3)}</table>",
 ]
 

@@ -4,8 +4,8 @@ from collections import Counter
 
 import pytest
 
-from tests.llm.corpus import documents, odd_rows, prose, stated_on_documents, words
-from tests.support import assert_same_rows, tuples
+from tests.llm.corpus import documents, odd_rows, prose, words
+from tests.support import assert_same_rows, stated, tuples
 from wattshed.llm import quality, queries
 from wattshed.llm.quality import MEASURES, Estimate, judge_quality, keep_quality, order_rules, plan_cascade
 
@@ -72,7 +72,7 @@ def test_an_empty_table(spark):
 
 def test_the_query_matches_its_sql_and_the_labels(spark, small_tables):
     verdicts = queries.quality_verdicts(spark, small_tables).toArrow()
-    assert_same_rows(verdicts, stated_on_documents(small_tables, "quality_verdicts"))
+    assert_same_rows(verdicts, stated(small_tables, "quality_verdicts"))
     labels = queries.read_corpus(spark, small_tables, "labels").toArrow()
     judged = [row for row in verdicts.join(labels, "doc_id", join_type="inner").to_pylist() if not row["base_failed"]]
     assert {row["kept"] for row in judged if row["quality"] == 1 and row["toxic"] == 0} == {True}

@@ -44,10 +44,10 @@ def slices_by_size(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     return (slice(start, end) for start, end in pairwise([*firsts, len(sizes)]))
 
 
-def chunks(batches: Batches, column: str = "text", limit: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches between rows into about ``limit`` bytes of ``column``, which bounds a task's working memory."""
+def chunks(batches: Batches, limit: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut batches between rows into about ``limit`` bytes of ``text``, which bounds a task's working memory."""
     for batch in batches:
-        for rows in slices_by_size(pc.binary_length(batch[column]).fill_null(0).to_numpy(), limit):
+        for rows in slices_by_size(pc.binary_length(batch["text"]).fill_null(0).to_numpy(), limit):
             yield batch[rows]
 
 

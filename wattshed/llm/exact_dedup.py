@@ -2,18 +2,19 @@
 
 Every partition sorts its digests into a run. At each level of a k-nomial tree, ``fan_in`` runs are
 merged into one, and of equal entries only the winning identifier and the count go on. So that no
-task ever holds the merged whole, a run made from n partitions is cut into n ranges of the digest,
-its lanes, each merged by its own task. A text with any number of copies is one entry per run.
+task ever holds the merged whole, a run is cut into ranges of the digest, its lanes, in proportion
+to the partitions that it came from. A text with any number of copies is one entry per run.
 
-Entries are verified at every level: equal SHA-256 digests merge only if their witnesses are equal
-too. The witness is the text's length and an independent checksum or, on request, the text itself.
+Entries are verified at every level: equal SHA-256 digests merge only if their witnesses, the texts
+themselves, are equal byte for byte. A first tree without witnesses finds the digests that repeat,
+so that only those rows' texts travel through the second.
 """
 
 from __future__ import annotations
 
 import heapq
 from collections.abc import Callable, Iterable, Iterator
-from itertools import batched, groupby
+from itertools import groupby
 from operator import itemgetter
 from typing import Literal
 
@@ -34,7 +35,10 @@ Entry = tuple[bytes, bytes, int | None, int]
 
 WINNER = {"smallest": min, "largest": max}
 ENTRY = {"digest": pa.binary(), "witness": pa.binary(), "keep_id": pa.int64(), "group_size": pa.int64()}
-BLOCK_ENTRIES = 4096
+ENTRY_BYTES = 64
+BLOCK_BYTES = 2**18
+LANES_PER_PARTITION = 8
+FAN_IN = 4
 
 # Runs travel in blocks. A block names the run and lane that it goes to, its sender and its place in the sender's order.
 BLOCK = pa.schema(
@@ -44,11 +48,11 @@ BLOCK = pa.schema(
 
 
 def _lanes_by_level(runs: int, fan_in: int) -> list[int]:
-    """How many partitions' entries a run holds after each level, which is also its number of lanes."""
-    lanes = [min(fan_in, runs)]
-    while lanes[-1] < runs:
-        lanes.append(min(lanes[-1] * fan_in, runs))
-    return lanes
+    """Into how many lanes each level cuts its runs."""
+    partitions = [min(fan_in, runs)]
+    while partitions[-1] < runs:
+        partitions.append(min(partitions[-1] * fan_in, runs))
+    return [count * LANES_PER_PARTITION for count in partitions]
 
 
 def _winners(entries: Iterable[Entry], keep: Keep) -> Iterator[Entry]:
@@ -63,9 +67,20 @@ def _winners(entries: Iterable[Entry], keep: Keep) -> Iterator[Entry]:
         yield digest, witness, winner, group_size
 
 
+def _portions(entries: Iterable[Entry]) -> Iterator[list[Entry]]:
+    portion, size = [], 0
+    for entry in entries:
+        if size >= BLOCK_BYTES:
+            yield portion
+            portion, size = [], 0
+        portion.append(entry)
+        size += ENTRY_BYTES + len(entry[1])
+    yield portion
+
+
 def _blocks(entries: Iterable[Entry], run: int, lanes: int, sender: int) -> Iterator[pa.RecordBatch]:
     for lane, in_lane in groupby(entries, lambda entry: int.from_bytes(entry[0][:4]) * lanes >> 32):
-        for place, block in enumerate(batched(in_lane, BLOCK_ENTRIES)):
+        for place, block in enumerate(_portions(in_lane)):
             yield pa.record_batch([[value] for value in (run, lane, sender, place, *zip(*block))], schema=BLOCK)
 
 
@@ -86,7 +101,7 @@ def _merge_level(blocks: DataFrame, lanes: int, next_lanes: int, fan_in: int, ke
     return blocks.groupBy("run", "lane").applyInArrow(merge, blocks.schema)
 
 
-def merge_digest_runs(digests: DataFrame, keep: Keep = "smallest", fan_in: int = 8) -> DataFrame:
+def merge_digest_runs(digests: DataFrame, keep: Keep = "smallest", fan_in: int = FAN_IN) -> DataFrame:
     """``(digest, witness, keep_id, group_size)`` for each distinct pair among stored ``(doc_id, digest, witness)``.
 
     ``fan_in`` 2 gives the binomial tree; more runs to a merge make fewer levels, each of which is a shuffle.
@@ -108,38 +123,48 @@ def merge_digest_runs(digests: DataFrame, keep: Keep = "smallest", fan_in: int =
     return blocks.select(F.inline(F.arrays_zip(*ENTRY)))
 
 
+def _digest(text: Column) -> Column:
+    return F.unhex(F.sha2(text, 256))
+
+
 def find_exact_duplicates(
     docs: DataFrame,
     keep: Keep = "smallest",
     normalise: Callable[[Column], Column] | None = None,
-    verify_text: bool = False,
-    fan_in: int = 8,
+    verify_text: bool = True,
+    fan_in: int = FAN_IN,
 ) -> DataFrame:
     """``(doc_id, keep_id, group_size, kept, digest, text_tag)`` for every row; ``keep_id`` names the row that stays.
 
-    Texts are compared after ``normalise``, and a null text equals the empty one. ``verify_text``
-    compares the texts themselves at every level, at the price of shuffling them there.
+    Texts are compared after ``normalise``, and a null text equals the empty one. Without
+    ``verify_text`` equal digests are trusted, and no text is shuffled.
 
     A repeated row counts each time and gets the same answer each time. A null ``doc_id`` loses to
     any other, and stays only in a group that has no other.
     """
-    text = normalise(or_empty()) if normalise else or_empty()
-    checksum = F.unhex(F.format_string("%016x%08x", F.xxhash64(text), F.octet_length(text)))
-    witness = text.cast("binary") if verify_text else checksum
-    digests = materialize(
-        docs.select(document_id(), text_tag(), F.unhex(F.sha2(text, 256)).alias("digest"), witness.alias("witness"))
-    )
-    identity = F.concat("digest", F.unhex(F.md5("witness")) if verify_text else "witness").alias("identity")
-    merged = merge_digest_runs(digests, keep, fan_in)
-    groups = materialize(merged.where("group_size > 1").select(identity, "keep_id", "group_size"))
-    found = look_up(digests.select("doc_id", "text_tag", identity), groups, "identity", "group_size", "doc_id")
+    witness = (normalise(or_empty()) if normalise else or_empty()).cast("binary")
+    texts = docs.select(document_id(), text_tag(), _digest(witness).alias("digest"), witness.alias("witness"))
+    # The checksum only leads a row back to its own among verified groups that share a digest.
+    checksum = F.unhex(F.hex(F.xxhash64("witness"))) if verify_text else F.lit(b"")
+    identity = F.concat("digest", checksum).alias("identity")
+
+    def repeated(rows: DataFrame, key: Column | str) -> DataFrame:
+        merged = merge_digest_runs(rows, keep, fan_in)
+        return materialize(merged.where("group_size > 1").select(key, "keep_id", "group_size"))
+
+    digests = materialize(texts.select("doc_id", "text_tag", "digest", identity))
+    groups = repeated(digests.withColumn("witness", F.lit(b"")), "digest" if verify_text else identity)
+    if verify_text:
+        suspects = look_up(texts, groups, "digest", "group_size", spread_by="doc_id").where("group_size > 1")
+        groups = repeated(materialize(suspects.select("doc_id", "digest", "witness")), identity)
+    found = look_up(digests, groups, "identity", "group_size", spread_by="doc_id")
     keep_id = F.coalesce("keep_id", "doc_id")
     return found.select(
         "doc_id",
         keep_id.alias("keep_id"),
         F.coalesce("group_size", F.lit(1)).alias("group_size"),
         F.col("doc_id").eqNullSafe(keep_id).alias("kept"),
-        F.substring("identity", 1, 32).alias("digest"),
+        "digest",
         "text_tag",
     )
 

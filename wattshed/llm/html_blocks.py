@@ -10,6 +10,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass
 from html import unescape
+from itertools import chain, islice
 from typing import NamedTuple
 
 # Element names of the HTML standard, by their effect on text.
@@ -36,6 +37,10 @@ FURNITURE_WORDS = frozenset(
 )
 CONTENT_WORDS = frozenset("article content entry main post story".split())
 
+# Grades of containers. Outside an article element, those of the page's core and of a content mark add up.
+MARKED, CORE, ARTICLE = 1, 2, 4
+CORE_TAGS = frozenset("center div main td".split())
+
 MARKUP = re.compile(
     rf"""<(?: !--(?:-?>|.*?(?:--!?>|\Z))
             | (?P<raw>{"|".join(RAW_TEXT_TAGS)})(?=[\s/>]).*?(?:</(?P=raw)\s*>|\Z)
@@ -53,8 +58,8 @@ LONG_NUMBER = re.compile(r"&#0*(\d{1,8})\d*")
 class Features(NamedTuple):
     """What the classifier sees of a block.
 
-    ``container`` is 2 inside an article element, 1 inside another element marked as content, else 0.
-    ``outranked`` says that other text of the page has a higher one.
+    ``container`` grades what is around the block, from nothing special (0) to an article element.
+    ``outranked`` says that other text of the page has a higher grade.
     """
 
     words: int
@@ -69,7 +74,7 @@ class Features(NamedTuple):
     outranked: bool
 
 
-@dataclass
+@dataclass(eq=False)
 class Element:
     """An element with what it inherits from those around it. ``block`` is the tag of the nearest block element."""
 
@@ -103,7 +108,7 @@ def _element(tag: str, markup: str, parent: Element) -> Element:
         block=tag if tag in BLOCK_TAGS else parent.block,
         unseen=parent.unseen or hidden or tag in UNSEEN_TAGS,
         link=parent.link or (tag == "a" and "href" in attributes),
-        container=max(parent.container, 2 if tag == "article" else int(tag == "main" or bool(names & CONTENT_WORDS))),
+        container=max(parent.container, ARTICLE if tag == "article" else MARKED * bool({tag, *names} & CONTENT_WORDS)),
         furniture=marked,
         holds_title=tag in ("h1", "main"),
     )
@@ -124,6 +129,8 @@ class _Page:
                 self._tag(markup["tag"].lower(), bool(markup["closing"]), markup["attributes"])
         self._text(html[position:])
         self._settle_furniture()
+        if all(element.container < ARTICLE or element.furniture for element in self.elements):
+            self._grade_core()
 
     def _text(self, text: str) -> None:
         if text and not self._current.unseen:
@@ -164,6 +171,21 @@ class _Page:
             wrapper = element.holds_title and 2 * element.characters > root.characters
             element.furniture = element.parent.furniture or (element.furniture and not wrapper)
 
+    def _grade_core(self) -> None:
+        """Grade the core of a page without an article: its smallest proper part with the title and most plain text."""
+        root, *inner = self.elements
+        plain = Counter()
+        for text, element in chain.from_iterable(self.blocks):
+            plain[element] += 0 if element.link or element.furniture else len(text.strip())
+        for element in reversed(inner):
+            plain[element.parent] += plain[element]
+        parts = (part for part in reversed(inner) if part.tag in CORE_TAGS and part.characters < root.characters)
+        inside = set(islice((part for part in parts if part.holds_title and 2 * plain[part] > plain[root]), 1))
+        for element in inner:
+            if element in inside or element.parent in inside:
+                inside.add(element)
+                element.container = min(element.container + CORE, ARTICLE)
+
 
 class _Block(NamedTuple):
     text: str = ""

@@ -6,7 +6,8 @@ class shares its probability among its words by their exact counts, and keeps a
 for its unseen word. So probabilities sum to 1 over the whole vocabulary, however large that is.
 
 Counts cover every training token and stay in a table. Tasks get a bounded part of it, the
-frequent tokens. All others are found by a join, which for that reason has no hot training token.
+frequent tokens. All others are found by a join. Only an unseen or very long token can be hot
+there, and both sides are plain tables, so Spark can split it.
 """
 
 from __future__ import annotations

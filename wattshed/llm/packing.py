@@ -153,10 +153,14 @@ def pack(docs: DataFrame, vocabulary: str, packing: Packing) -> DataFrame:
 
     A null or empty text is its end id alone. Every row is packed, whether its ``doc_id`` is repeated or null.
     """
+    # A worker keeps a broadcast value between tasks, and with it the encoder and the words that it remembers.
+    per_worker = docs.sparkSession.sparkContext.broadcast({"vocabulary": vocabulary})
 
     def pack_partition(batches: Batches) -> Batches:
+        if "encoder" not in per_worker.value:
+            per_worker.value["encoder"] = Encoder(per_worker.value["vocabulary"])
         partition, packer = TaskContext.get().partitionId(), Packer(packing, packing.open_windows)
-        closed = packer.pack(_documents(batches, Encoder(vocabulary), packing.end_id))
+        closed = packer.pack(_documents(batches, per_worker.value["encoder"], packing.end_id))
         yield from _piece_rows(closed, count(partition * SEQUENCES_PER_PARTITION), partition)
         yield from _piece_rows(packer.windows, repeat(None), partition)
 

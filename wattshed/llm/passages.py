@@ -20,15 +20,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from wattshed.llm.batches import Batches, chunks, slices_by_size, whole_groups
-from wattshed.llm.rows import document_id, look_up, text_tag
+from wattshed.llm.rows import document_id, look_up, text_name, text_tag
 from wattshed.llm.suffixes import compare_suffixes, covered_runs, find_anchors
 from wattshed.llm.words import WORD, or_empty, split_words
-from wattshed.operators.frames import join_nulls_equal, union_all
+from wattshed.operators.frames import union_all
 from wattshed.runtime import materialize
 
 MIN_WORDS = 50
 CONTEXTS_PER_GRAM = 20_000
-WORDS_PER_BATCH = 2**20
+CHUNK_BYTES = 2**20
+WORDS_PER_BATCH = 2**18
 TEXT = ["doc_id", "text_tag"]
 
 SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
@@ -38,11 +39,16 @@ RESULT = pa.schema(
 )
 
 
+def _with_findings(texts: DataFrame, findings: DataFrame) -> DataFrame:
+    """Join findings that were grouped by ``name``, and so need no further shuffle."""
+    return texts.select("*", text_name()).join(findings, "name", "left").drop("name")
+
+
 def _lone_anchors(texts: DataFrame, window: int) -> DataFrame:
     """For each text, the ``lone`` positions of the anchors whose gram is no other anchor's."""
 
     def grams(batches: Batches) -> Batches:
-        for chunk in chunks(batches):
+        for chunk in chunks(batches, CHUNK_BYTES):
             anchors = find_anchors(split_words(chunk["text"]), window)
             owners = {name: chunk[name].take(anchors.row) for name in TEXT}
             yield pa.record_batch(owners | {"position": anchors.position.astype(np.int32), "gram": anchors.gram})
@@ -51,14 +57,14 @@ def _lone_anchors(texts: DataFrame, window: int) -> DataFrame:
     counted = anchors.groupBy("gram").agg(
         F.count("*").alias("anchors"), *(F.min(name).alias(name) for name in (*TEXT, "position"))
     )
-    return counted.where("anchors = 1").groupBy(*TEXT).agg(F.collect_list("position").alias("lone"))
+    return counted.where("anchors = 1").groupBy(text_name()).agg(F.collect_list("position").alias("lone"))
 
 
 def _shared_anchors(texts: DataFrame, window: int) -> DataFrame:
     """The anchors that are not lone, with their contexts."""
 
     def contexts(batches: Batches) -> Batches:
-        for chunk in chunks(batches):
+        for chunk in chunks(batches, CHUNK_BYTES):
             words, lone = split_words(chunk["text"]), chunk["lone"]
             is_shared = np.ones(len(words.flat), bool)
             is_shared[words.starts[pc.list_parent_indices(lone).to_numpy()] + lone.flatten().to_numpy()] = False
@@ -73,7 +79,7 @@ def _shared_anchors(texts: DataFrame, window: int) -> DataFrame:
                 )
 
     columns = "doc_id long, text_tag int, position long, gram long, lead long, windows long, context string"
-    return join_nulls_equal(texts, materialize(_lone_anchors(texts, window)), TEXT).mapInArrow(contexts, columns)
+    return _with_findings(texts, _lone_anchors(texts, window)).mapInArrow(contexts, columns)
 
 
 def _by_sorted_suffixes(contexts: DataFrame, window: int) -> DataFrame:
@@ -121,14 +127,15 @@ def _marks(shared: DataFrame, firsts: DataFrame) -> DataFrame:
     every = F.expr("shiftleft(shiftleft(1L, int(windows)) - 1, int(lead - windows + 1))").alias("every")
     masks = union_all([shared.select(*TEXT, "position", every), firsts]).fillna(0, ["every", "first", "alone"])
     return (
-        masks.repartition(*TEXT)
-        .groupBy(*TEXT, "position")
+        masks.select("*", text_name())
+        .repartition("name")
+        .groupBy("name", "position")
         .agg(
             F.expr("bit_or(every) & ~bit_or(alone)").alias("repeated"),
             F.expr("bit_or(every) & ~bit_or(first)").alias("copied"),
         )
         .where("repeated <> 0")
-        .groupBy(*TEXT)
+        .groupBy("name")
         .agg(F.collect_list(F.struct("position", "repeated", "copied")).alias("marks"))
     )
 
@@ -167,7 +174,7 @@ def remove_repeated_passages(
         raise ValueError("a passage has at least one word")
 
     def cut(batches: Batches) -> Batches:
-        for chunk in chunks(batches):
+        for chunk in chunks(batches, CHUNK_BYTES):
             texts = chunk["text"].to_pylist()
             results = zip(*(_cut(text, marks.values, min_words) for text, marks in zip(texts, chunk["marks"])))
             columns = [chunk["doc_id"], split_words(chunk["text"]).counts, *map(list, results)]
@@ -175,5 +182,5 @@ def remove_repeated_passages(
 
     texts = docs.select(document_id(), text_tag(), or_empty().alias("text"))
     shared = materialize(_shared_anchors(texts, min_words))
-    marks = materialize(_marks(shared, _first_occurrences(shared, min_words, contexts_per_gram)))
-    return join_nulls_equal(texts, marks, TEXT).mapInArrow(cut, from_arrow_schema(RESULT))
+    marks = _marks(shared, _first_occurrences(shared, min_words, contexts_per_gram))
+    return _with_findings(texts, marks).mapInArrow(cut, from_arrow_schema(RESULT))

@@ -107,3 +107,17 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, how many have the same text and which of them stays: the one with the largest id."""
     found = find_exact_duplicates(read_corpus(spark, data_dir), KEPT_COPY)
     return found.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
+
+
+QUERIES = (
+    source_mixture,
+    language_model_scores,
+    packed_sequences,
+    near_duplicates,
+    page_main_text,
+    quality_verdicts,
+    formatted_chats,
+    repeated_passages,
+    document_shards,
+    exact_duplicates,
+)

@@ -22,6 +22,14 @@ def text_tag() -> Column:
     return F.hash(or_empty()).alias("text_tag")
 
 
+def text_name() -> Column:
+    """The struct ``name`` of ``doc_id`` and ``text_tag``. In a join of structs, null matches null.
+
+    Its type is spelled out because a join that must cast its key loses the key's partitioning.
+    """
+    return F.struct("doc_id", "text_tag").cast("struct<doc_id: bigint, text_tag: int>").alias("name")
+
+
 def whole_row() -> Column:
     """All columns as one struct ``row``, so that their names cannot clash with an operator's own."""
     return F.struct("*").alias("row")
@@ -50,8 +58,7 @@ def look_up(rows: DataFrame, table: DataFrame, key: str, weight: str, spread_by:
 
 def keep_documents(docs: DataFrame, kept: DataFrame) -> DataFrame:
     """One whole row of ``docs`` for every ``doc_id`` and ``text_tag`` in ``kept``. Texts are shuffled once."""
-    name = F.struct(document_id(), text_tag()).alias("name")
-    names = kept.select(F.struct("doc_id", "text_tag").alias("name"))
+    named = docs.select(document_id(), text_tag(), whole_row()).select(text_name(), "row")
     place = F.row_number().over(Window.partitionBy("name").orderBy("name"))
-    chosen = docs.select(name, whole_row()).join(names, "name", "left_semi")
+    chosen = named.join(kept.select(text_name()).distinct(), "name")
     return chosen.withColumn("place", place).where("place = 1").select("row.*")

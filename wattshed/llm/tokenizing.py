@@ -8,14 +8,16 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from wattshed.llm.batches import offsets_of, ranges, sums_by_run
+from wattshed.llm.batches import as_lists, offsets_of, ranges, sums_by_run
 from wattshed.llm.words import split_words
 
 ID_TYPE = np.dtype("<u4")
 REMEMBERED_WORDS = 2**19
 WORDS_PER_CALL = 256
+KNOWN_WORD = pa.schema({"word": pa.string(), "ids": pa.list_(pa.uint32()), "uses": pa.int64()})
 
 
 def read_vocabulary(name: str, folder: str | None = None) -> str:
@@ -27,7 +29,7 @@ class Encoder:
     """Encodes whole texts, without truncation, padding or added special tokens.
 
     A vocabulary that marks word ends and drops white space gives a word the same ids wherever it
-    stands. Each distinct word is then encoded once, and remembered until memory for words is full.
+    stands. Words are then encoded once and remembered; when memory is full, the rarer half is forgotten.
     """
 
     def __init__(self, vocabulary: str) -> None:
@@ -36,34 +38,44 @@ class Encoder:
         self._tokenizer.no_padding()
         marks_word_ends = bool(getattr(self._tokenizer.model, "end_of_word_suffix", None))
         self._by_word = marks_word_ends and self._ids(" a \t\n\v\f\rb ") == self._ids("a") + self._ids("b")
-        self._forget()
+        self._known = pa.record_batch([[], [], []], schema=KNOWN_WORD)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, end to end, and how many belong to each."""
         if not self._by_word:
             encoded = [self._ids(text or "") for text in texts.to_pylist()]
             return np.fromiter(chain.from_iterable(encoded), ID_TYPE), np.fromiter(map(len, encoded), np.int64)
-        if len(self._words) > REMEMBERED_WORDS:
-            self._forget()
-        words, known = split_words(texts), len(self._words)
-        numbered = pa.concat_arrays([self._words, words.flat]).dictionary_encode()
-        self._remember(numbered.dictionary[known:])
-        numbers = numbered.indices[known:].to_numpy()
-        lengths = self._lengths[numbers]
-        return self._word_ids[ranges(offsets_of(self._lengths)[numbers], lengths)], sums_by_run(lengths, words.counts)
+        words = split_words(texts)
+        numbered = words.flat.dictionary_encode()
+        known, numbers = self._recall(numbered.dictionary), numbered.indices.to_numpy()
+        starts, lengths = known.offsets.to_numpy()[numbers], known.value_lengths().to_numpy()[numbers]
+        return known.values.to_numpy()[ranges(starts, lengths)], sums_by_run(lengths, words.counts)
 
     def _ids(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
 
-    def _forget(self) -> None:
-        self._words = pa.array([], pa.string())
-        self._word_ids, self._lengths = np.empty(0, ID_TYPE), np.empty(0, np.int64)
+    def _recall(self, words: pa.Array) -> pa.ListArray:
+        """The ids of distinct words, from memory as far as they are in it."""
+        known = self._known
+        if len(known) > REMEMBERED_WORDS:
+            known = known.sort_by([("uses", "descending")])[: REMEMBERED_WORDS // 2]
+        # Hashing the few asked words and probing with the many known ones stays within the processor's cache.
+        asked_as = pc.index_in(known["word"], value_set=words).fill_null(-1).to_numpy()
+        asked, places = np.flatnonzero(asked_as >= 0), np.full(len(words), -1)
+        places[asked_as[asked]] = asked
+        new = words.filter(places < 0)
+        places[places < 0] = len(known) + np.arange(len(new))
+        used = pa.record_batch([known["word"], known["ids"], pc.add(known["uses"], 1 * (asked_as >= 0))], KNOWN_WORD)
+        learned = pa.record_batch([new, self._word_ids(new.to_pylist()), np.ones(len(new), np.int64)], KNOWN_WORD)
+        self._known = pa.concat_batches([used, learned])
+        return self._known["ids"].take(places)
 
-    def _remember(self, words: pa.Array) -> None:
-        ids, lengths = [self._word_ids], [self._lengths]
-        for some in batched(words.to_numpy(zero_copy_only=False), WORDS_PER_CALL):
-            encoded = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoded.ids, ID_TYPE))
-            lengths.append(np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(some)))
-        self._words = pa.concat_arrays([self._words, words])
-        self._word_ids, self._lengths = np.concatenate(ids), np.concatenate(lengths)
+    def _word_ids(self, words: list[str]) -> pa.ListArray:
+        """Encode many words per call, and hand each id to the word in which its token starts."""
+        ids, lengths = [], []
+        for some in batched(words, WORDS_PER_CALL):
+            encoded = self._tokenizer.encode(" ".join(some), add_special_tokens=False)
+            word_starts = offsets_of([len(word) + 1 for word in some])
+            ids += encoded.ids
+            lengths += np.diff(np.searchsorted([start for start, _ in encoded.offsets], word_starts)).tolist()
+        return as_lists(np.array(ids, ID_TYPE), lengths)
