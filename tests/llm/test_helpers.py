@@ -11,7 +11,7 @@ from tests.llm.corpus import documents, words
 from tests.support import rows_of, tuples
 from wattshed.llm.batches import chunks, whole_groups
 from wattshed.llm.components import connected_components
-from wattshed.llm.rows import keep_documents, look_up, text_tag
+from wattshed.llm.rows import keep_documents, look_up, possibly_among, text_tag
 from wattshed.llm.words import split_words
 from wattshed.runtime import materialize
 
@@ -53,3 +53,11 @@ def test_components_of_a_shuffled_chain_a_star_and_odd_links(spark):
     expected = [(node, 0) for node in range(60)] + [(node, 100) for node in [*range(100, 400), 500]]
     found = connected_components(rows_of(spark, "left long, right long", *links))
     assert tuples(found) == [*expected, (900, 900), (901, 900)]
+
+
+def test_a_filter_of_any_size_lets_every_member_through(spark):
+    rows = spark.range(5000)
+    members = rows.where("id % 50 = 0")
+    roomy, full = ({row.id for row in possibly_among(rows, members, "id", size).collect()} for size in (128, 1))
+    assert set(range(0, 5000, 50)) <= roomy & full
+    assert len(roomy) < 110 < len(full)

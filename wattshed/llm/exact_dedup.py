@@ -7,7 +7,8 @@ to the partitions that it came from. A text with any number of copies is one ent
 
 Entries are verified at every level: equal SHA-256 digests merge only if their witnesses, the texts
 themselves, are equal byte for byte. A first tree without witnesses finds the digests that repeat,
-so that only those rows' texts travel through the second.
+so that only those rows' texts travel through the second. A filter of bounded size spares most
+other texts even the join that picks them out.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from wattshed.llm.batches import Batches
-from wattshed.llm.rows import document_id, keep_documents, look_up, text_tag
+from wattshed.llm.rows import document_id, keep_documents, look_up, possibly_among, text_tag
 from wattshed.llm.words import or_empty
 from wattshed.runtime import materialize
 
@@ -155,7 +156,8 @@ def find_exact_duplicates(
     digests = materialize(texts.select("doc_id", "text_tag", "digest", identity))
     groups = repeated(digests.withColumn("witness", F.lit(b"")), "digest" if verify_text else identity)
     if verify_text:
-        suspects = look_up(texts, groups, "digest", "group_size", spread_by="doc_id").where("group_size > 1")
+        sifted = possibly_among(texts, groups, "digest")
+        suspects = look_up(sifted, groups, "digest", "group_size", spread_by="doc_id").where("group_size > 1")
         groups = repeated(materialize(suspects.select("doc_id", "digest", "witness")), identity)
     found = look_up(digests, groups, "identity", "group_size", spread_by="doc_id")
     keep_id = F.coalesce("keep_id", "doc_id")
