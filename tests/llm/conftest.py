@@ -2,6 +2,13 @@
 
 import pytest
 
+from tests.conftest import tables_folder
+
+
+@pytest.fixture(scope="session")
+def medium_tables():
+    return tables_folder("sf0.1")
+
 
 @pytest.fixture(autouse=True)
 def small_batches(spark, many_partitions):

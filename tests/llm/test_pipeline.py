@@ -7,14 +7,14 @@ from tests.llm.corpus import documents, odd_rows, prose
 from wattshed.runtime import materialize
 
 
-def test_each_stage_s_decisions_reach_the_next(spark):
+def test_each_stage_s_decisions_reach_the_next(spark, tmp_path):
     clean = [(200 + n, prose(n + 1, 80), ("a", "b", None)[n % 3]) for n in range(30)]
     exact, near = (300, clean[0][1], "a"), (301, clean[1][1].replace(" ", "  "), "a")
     docs = first = documents(spark, [*odd_rows()[:10], *clean, clean[5], exact, near, (None, prose(99, 80), None)])
     seen = {}
     for name, stage in corpus_pipeline.STAGES:
         assert docs.dtypes == first.dtypes
-        docs = materialize(stage(spark, docs, ""))
+        docs = materialize(stage(spark, docs, str(tmp_path)))
         seen[name] = Counter(row.doc_id for row in docs.collect() if row.asDict().get("start", 0) == 0)
 
     sound = Counter([*range(200, 230), 300, 301, None])

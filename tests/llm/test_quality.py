@@ -77,6 +77,6 @@ def test_the_query_matches_its_sql_and_the_labels(spark, small_tables):
     judged = [row for row in verdicts.join(labels, "doc_id", join_type="inner").to_pylist() if not row["base_failed"]]
     assert {row["kept"] for row in judged if row["quality"] == 1 and row["toxic"] == 0} == {True}
     assert {row["kept"] for row in judged if row["quality"] == 0} == {False}
-    # A list of English insults cannot know the invented ones that the other toxic documents use.
+    # So few labels teach hardly any insults of the other languages.
     toxic = Counter(row["kept"] for row in judged if row["quality"] == 1 and row["toxic"] == 1)
     assert toxic[False] > toxic[True]

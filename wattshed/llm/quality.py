@@ -14,6 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wattshed.llm.insults import LABELLED_IDS, insult_rule, learn_insults
 from wattshed.llm.rows import document_id, whole_row
 from wattshed.llm.words import WORD_CHARACTER, or_empty, words_of
 from wattshed.runtime import materialize
@@ -22,12 +23,6 @@ SAMPLE_ROWS = 1000
 LEAST_SECONDS = 1e-3
 SYMBOL = r"[#*$%&|<>]"
 
-# Common English terms of abuse. Several have harmless senses too, so the rule looks at their density.
-INSULTS = (
-    "asshole bastard bitch clown cretin disgusting dumbass idiot imbecile jerk loser moron pathetic scum scumbag "
-    "stupid trash worthless"
-).split()
-
 # SQL conditions that reject a document, over its ``text`` and the columns of ``MEASURES``.
 BASE_RULES = {
     "too_short": "n_words < 50",
@@ -38,7 +33,7 @@ RULES = BASE_RULES | {
     "repeated_lines": "n_dup_lines >= 3 and 100 * n_dup_lines > 40 * n_lines",
     "shouting": r"100L * length(regexp_replace(text, r'\P{Lu}+', '')) > 30L * length(text)",
     "few_letters": r"2L * length(regexp_replace(text, r'[\p{L}\p{M}\s]+', '')) > length(text)",
-    "insults": rf"regexp_count(lower(text), r'\b(?:{'|'.join(INSULTS)})s?\b') >= greatest(2, length(text) / 1000)",
+    "insults": insult_rule(),
 }
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words")
 
@@ -51,6 +46,11 @@ class Estimate(NamedTuple):
     rejected: float
 
 
+def rules_from_labels(docs: DataFrame, labels: DataFrame, labelled_ids: int = LABELLED_IDS) -> dict[str, str]:
+    """``RULES``, whose list of insults also holds those learned from at most ``labelled_ids`` labelled documents."""
+    return RULES | {"insults": insult_rule(learn_insults(docs, labels, labelled_ids))}
+
+
 def _given(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)``, with ``value`` computed once even where ``use`` reads it inside a loop."""
     return F.transform(F.array(value), use)[0]

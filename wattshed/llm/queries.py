@@ -12,11 +12,12 @@ from wattshed.llm.main_text import extract_main_text, labelled_examples, train_b
 from wattshed.llm.mixing import Mixture, document_copies
 from wattshed.llm.packing import Packing, pack
 from wattshed.llm.passages import remove_repeated_passages
-from wattshed.llm.quality import BASE_RULES, judge_quality
+from wattshed.llm.quality import BASE_RULES, RULES, judge_quality, rules_from_labels
 from wattshed.llm.sharding import assign_shards
 from wattshed.llm.simhash import find_near_duplicates
 from wattshed.llm.tokenizing import read_vocabulary
 from wattshed.llm.words import or_empty
+from wattshed.sources.files import Files
 
 MIXTURE = Mixture(weights=(3, 1, 2), budget=1.5, max_copies=2)
 PACKING = Packing(length=4096, end_id=2)
@@ -77,10 +78,17 @@ def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return texts.withColumn("n_chars", F.length("text").cast("long"))
 
 
+def corpus_rules(docs: DataFrame, data_dir: str) -> dict[str, str]:
+    """The quality rules for ``docs``. If the folder has a table ``labels``, they learn further insults from it."""
+    spark, path = docs.sparkSession, f"{data_dir}/labels.parquet"
+    return rules_from_labels(docs, spark.read.parquet(path)) if Files(spark, path).exists(path) else RULES
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's measures of quality, whether it is too short or repetitive, and whether all rules keep it."""
     base_failed = F.expr(" or ".join(BASE_RULES.values())).alias("base_failed")
-    return judge_quality(read_corpus(spark, data_dir)).select(
+    docs = read_corpus(spark, data_dir)
+    return judge_quality(docs, corpus_rules(docs, data_dir)).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", base_failed, "kept"
     )
 
