@@ -13,8 +13,8 @@ from wattshed.runtime import materialize
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that no quality rule rejects. Null and empty texts are too short."""
-    return keep_quality(docs)
+    """The documents that no quality rule rejects, with insults learned from the labels. Null texts are too short."""
+    return keep_quality(docs, queries.corpus_rules(docs, sf_dir))
 
 
 def exact_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
