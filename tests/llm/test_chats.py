@@ -41,6 +41,19 @@ def test_a_long_conversation_goes_on_in_parts_and_absorbs_its_snapshot(spark):
     assert "".join(row[3] for row in found) == rendered(chat)
 
 
+def test_short_and_long_conversations_hash_alike(spark):
+    start = [(0, "user", "x"), (0, "user", "y"), (1, None, None)]
+    logs = {
+        1: start,
+        2: [*start, (2, "user", "more"), (None, "user", "last")],
+        3: [(0, "user", "again"), (None, "user", "last")],
+        None: [(0, "user", "again"), (None, "user", "last")] * 3,
+    }
+    rows = [(conv_id, *turn) for conv_id, turns in logs.items() for turn in turns]
+    found = tuples(format_chats(logged(spark, rows), turns_per_part=4), "conv_id", "part", "n_turns", "copies")
+    assert found == [(2, 0, 4, 1), (2, 1, 1, 1), (3, 0, 2, 2)]
+
+
 def test_nulls_ties_and_repeated_rows(spark):
     long_text = "long " * 50_000
     rows = [(1, None, "user", "last"), (1, 0, None, None), (1, 0, None, ""), (None, 0, "user", long_text)]

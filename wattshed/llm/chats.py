@@ -10,9 +10,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wattshed.llm.rows import possibly_among, surely_not_among
 from wattshed.llm.words import or_empty
 from wattshed.operators.frames import join_nulls_equal
 from wattshed.operators.ordering import with_running_totals
@@ -43,12 +44,37 @@ def _hashed_turns(turns: DataFrame) -> DataFrame:
     return plain.withColumns({name: F.xxhash64(F.lit(name), "role", "text") for name in CONTENT})
 
 
-def _prefixes(hashed: DataFrame) -> DataFrame:
-    """Every turn's ``place`` among its conversation's ``turns``, and the hash of the prefix that it ends."""
+def _prefix_terms() -> dict[str, Column]:
+    """What the turn at a ``place`` adds to each half of the rolling hash."""
+    return {prefix: F.xxhash64("place", half).cast("decimal(20,0)") for prefix, half in zip(PREFIX, CONTENT)}
+
+
+def _in_order(*more: str) -> Column:
+    """The aggregate of a group's distinct turns, in their order and with ``more`` of their columns."""
+    return F.sort_array(F.collect_set(F.struct(F.isnull("turn").alias("unnumbered"), "turn", *CONTENT, *more)))
+
+
+def _short_prefixes(hashed: DataFrame) -> DataFrame:
+    """Every turn's ``place`` among its conversation's ``turns``, and the hash of the prefix that it ends.
+
+    It takes one shuffle, but each conversation meets in one task.
+    """
+    placed = (
+        hashed.groupBy("conv_id")
+        .agg(_in_order().alias("ordered"))
+        .selectExpr("conv_id", "bigint(size(ordered)) as turns", "posexplode(ordered) as (earlier, turn)")
+        .selectExpr("conv_id", "turns", "earlier + 1L as place", "turn.*")
+    )
+    so_far = Window.partitionBy("conv_id").orderBy("place").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    sums = (F.sum(term).over(so_far).alias(prefix) for prefix, term in _prefix_terms().items())
+    return materialize(placed.select("conv_id", "place", "turns", *sums))
+
+
+def _long_prefixes(hashed: DataFrame) -> DataFrame:
+    """The same beside the columns of ``TURN``, computed in slices, for conversations of any length."""
     order, one = [F.asc_nulls_last("turn"), *CONTENT], F.lit(1)
     placed = with_running_totals(hashed.select(*TURN).distinct(), order, {"place": one}, ["conv_id"], {"turns": one})
-    terms = {prefix: F.xxhash64("place", half).cast("decimal(20,0)") for prefix, half in zip(PREFIX, CONTENT)}
-    return materialize(with_running_totals(materialize(placed), ["place"], terms, ["conv_id"]))
+    return materialize(with_running_totals(materialize(placed), ["place"], _prefix_terms(), ["conv_id"]))
 
 
 def _maximal(prefixes: DataFrame) -> DataFrame:
@@ -96,18 +122,19 @@ def format_chats(
     ``unknown``, a null text is empty, and rows without ``conv_id`` form one conversation.
     """
     hashed = _hashed_turns(turns)
-    prefixes = _prefixes(hashed)
+    crowded = materialize(hashed.groupBy("conv_id").count().where(F.col("count") > turns_per_part))
+    short = _short_prefixes(surely_not_among(hashed, crowded, "conv_id"))
+    long = _long_prefixes(possibly_among(hashed, crowded, "conv_id"))
     # Few turns lie beyond a first part, so Spark can usually broadcast them and shuffle the texts only once.
     part = F.expr(f"(place - 1) div {turns_per_part}").alias("part")
-    later = materialize(prefixes.where(F.col("place") > turns_per_part).select(*TURN, part))
-    turn = F.struct(F.isnull("turn").alias("unnumbered"), "turn", *CONTENT, "role", "text")
+    later = materialize(long.where(F.col("place") > turns_per_part).select(*TURN, part))
     parts = (
         join_nulls_equal(hashed, later, TURN)
         .groupBy(F.struct("conv_id", F.coalesce("part", F.lit(0)).alias("part")).alias("name"))
-        .agg(F.sort_array(F.collect_set(turn)).alias("turns"))
+        .agg(_in_order("role", "text").alias("turns"))
     )
     wanted = (
-        _maximal(prefixes)
+        _maximal(short.unionByName(long.select(short.columns)))
         .withColumn("part", F.expr(f"explode(sequence(0L, (turns - 1) div {turns_per_part}))"))
         .select(F.struct("conv_id", "part").alias("name"), "copies")
     )

@@ -57,16 +57,25 @@ def look_up(rows: DataFrame, table: DataFrame, key: str, weight: str, spread_by:
     )
 
 
+def _sifted(rows: DataFrame, table: DataFrame, key: str, filter_words: int, how: str) -> DataFrame:
+    word = F.pmod(F.xxhash64(key), F.lit(filter_words))
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(xxhash64(`{key}`), {at}) & 63))" for at in (40, 46, 52)))
+    words = table.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    return rows.join(F.broadcast(words), [word == F.col("_word"), bits.bitwiseAND(F.col("_bits")) == bits], how)
+
+
 def possibly_among(rows: DataFrame, table: DataFrame, key: str, filter_words: int = FILTER_WORDS) -> DataFrame:
     """All rows whose ``key`` is in ``table``, and some others, without a shuffle of ``rows``.
 
     The table is folded into a blocked Bloom filter of at most ``filter_words`` longs, which is broadcast.
     Up to eight keys per word it lets one stranger in twenty through, and beyond that gradually more.
     """
-    word = F.pmod(F.xxhash64(key), F.lit(filter_words))
-    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(xxhash64(`{key}`), {at}) & 63))" for at in (40, 46, 52)))
-    words = table.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    return rows.join(F.broadcast(words), [word == F.col("_word"), bits.bitwiseAND(F.col("_bits")) == bits], "left_semi")
+    return _sifted(rows, table, key, filter_words, "left_semi")
+
+
+def surely_not_among(rows: DataFrame, table: DataFrame, key: str, filter_words: int = FILTER_WORDS) -> DataFrame:
+    """Exactly the rows that ``possibly_among`` leaves out. All rows of a key, null included, go the same way."""
+    return _sifted(rows, table, key, filter_words, "left_anti")
 
 
 def keep_documents(docs: DataFrame, kept: DataFrame) -> DataFrame:
