@@ -39,10 +39,15 @@ def test_a_lookup_spreads_a_hot_key_over_the_tasks(spark):
     assert len(per_task) == 8 and max(count for _, count in per_task) < 400
 
 
-def test_keeping_documents_shuffles_each_side_once(spark):
+def test_keeping_documents_shuffles_each_side_once_and_merges_repeats_before(spark, request):
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    spark.conf.set(setting, "-1")
+    request.addfinalizer(lambda: spark.conf.unset(setting))
     docs = materialize(documents(spark, [(1, "a", None), (1, "a", None), (2, "b", None)]))
-    kept = keep_documents(docs, materialize(docs.where("doc_id = 1").select("doc_id", text_tag())).hint("merge"))
-    assert kept._jdf.queryExecution().executedPlan().toString().count("Exchange") == 2
+    kept = keep_documents(docs, docs.select("doc_id", text_tag(), F.expr("doc_id = 1 as kept")))
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") - plan.count("Exchange hashpartitioning(_grouping") == 2
+    assert "row_number(), 1, Partial" in plan
     assert tuples(kept, "doc_id", "text") == [(1, "a")]
 
 

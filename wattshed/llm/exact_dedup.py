@@ -173,4 +173,4 @@ def find_exact_duplicates(
 
 def drop_exact_duplicates(docs: DataFrame, keep: Keep = "smallest", **options) -> DataFrame:
     """One row of ``docs``, with all its columns, per distinct text. Options are those of ``find_exact_duplicates``."""
-    return keep_documents(docs, find_exact_duplicates(docs, keep, **options).where("kept"))
+    return keep_documents(docs, find_exact_duplicates(docs, keep, **options))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wattshed.llm.words import or_empty
 from wattshed.operators.frames import join_nulls_equal
+from wattshed.runtime import materialize
 
 HOT_KEYS = 2000
 HOT_FROM_ROWS = 100
@@ -78,9 +79,16 @@ def surely_not_among(rows: DataFrame, table: DataFrame, key: str, filter_words:
     return _sifted(rows, table, key, filter_words, "left_anti")
 
 
-def keep_documents(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """One whole row of ``docs`` for every ``doc_id`` and ``text_tag`` in ``kept``. Texts are shuffled once."""
+def keep_documents(docs: DataFrame, verdicts: DataFrame, filter_words: int = FILTER_WORDS) -> DataFrame:
+    """One whole row of ``docs`` for every ``doc_id`` and ``text_tag`` that is ``kept`` in ``verdicts``.
+
+    ``verdicts`` has a row for each row of ``docs``. A filter lets nearly all rows that simply stay pass
+    without a shuffle. Of the others, each task sends on only one row per name.
+    """
+    tallies = verdicts.groupBy(text_name()).agg(F.count("*").alias("rows"), F.bool_or("kept").alias("kept"))
+    affected = materialize(tallies.where("rows > 1 or not kept"))
     named = docs.select(document_id(), text_tag(), whole_row()).select(text_name(), "row")
     place = F.row_number().over(Window.partitionBy("name").orderBy("name"))
-    chosen = named.join(kept.select(text_name()).distinct(), "name")
-    return chosen.withColumn("place", place).where("place = 1").select("row.*")
+    suspects = possibly_among(named, affected, "name", filter_words).withColumn("place", place).where("place = 1")
+    cleared = suspects.join(affected.where("not kept"), "name", "left_anti")
+    return surely_not_among(named, affected, "name", filter_words).select("row.*").union(cleared.select("row.*"))

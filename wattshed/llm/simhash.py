@@ -152,4 +152,5 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int =
 
     Of the rows whose component is null, one stays per distinct text.
     """
-    return keep_documents(docs, find_near_duplicates(docs, shingle_words, radius).where("doc_id <=> component_id"))
+    found = find_near_duplicates(docs, shingle_words, radius)
+    return keep_documents(docs, found.withColumn("kept", F.expr("doc_id <=> component_id")))
