@@ -13,6 +13,7 @@ from wattshed.llm.main_text import Split, extract_main_text, labelled_examples,
 
 LINKS = "<ul>" + "".join(f"<li><a href=/{n}>{prose(n, 2)}</a>" for n in range(4)) + "</ul>"
 OTHER = prose(9, 35)
+LONGER_THAN_THE_ARTICLE = prose(8, 400)
 LAYOUTS = [
     f"<header>{OTHER}</header><nav>{LINKS}</nav><article>@</article><aside>{OTHER}</aside><footer>{OTHER}</footer>",
     f"<div>{OTHER}</div><main><article>@<div class='adSlot'>{OTHER}</div></article><div>{OTHER}</div></main>",
@@ -22,6 +23,15 @@ LAYOUTS = [
     f"<div>{OTHER}</div><div>{LINKS}<div>@</div><div><div><p>{OTHER}</div></div></div><div>{OTHER}</div>",
     f"{LINKS}@{LINKS}<p>{prose(3, 4)}",
     f"<table><tr><td>{LINKS}<td>@<tr><td>{LINKS}<td>© {prose(2, 3)}</table>",
+    f"<main>@</main><div><article><h3>{prose(4, 4)}</h3><p>{OTHER}</article></div>",
+    f"<div>{LINKS}</div><div>@<section><article><p>{OTHER}</article><article>Yes</article></section></div>",
+    f"<article>@<section><article><p>{OTHER}</article><article><p>Yes</article></section></article>",
+    f"<article>@</article><article><h2>{prose(4, 4)}</h2><p>{OTHER}</article>",
+    f"<article class='post sponsored'>@</article><div id=comments><p>{LONGER_THAN_THE_ARTICLE}</div>",
+    f"<div class='post tag-social has-comments'>@</div><div id=comments><p>{LONGER_THAN_THE_ARTICLE}</div>",
+    f"<div class=sidebar-layout><main>@</main><article>Yes</article></div><footer>{LONGER_THAN_THE_ARTICLE}</footer>",
+    f"<article>@</article><aside><h2>More</h2><article><h3><a href=/other>{prose(4, 4)}</a></h3></article></aside>",
+    f"<article>@<div aria-label=Advertisement><p>{OTHER}</div></article>",
 ]
 
 
@@ -61,6 +71,27 @@ def test_the_article_is_found_in_unseen_layouts(tree, layout):
     assert main_text_of(html, tree).split("\n\n") == [title, *paragraphs]
 
 
+@pytest.mark.parametrize("container", ["<article>@</article>", "<div class=post>@</div>", "<main>@</main>"])
+@pytest.mark.parametrize("heading", ["h1", "h2"])
+def test_linked_headings_and_sentences_stay_while_lists_of_links_go(tree, container, heading):
+    blocks = [
+        f"<{heading}><a href=/self>{prose(0, 5)}</a></{heading}>",
+        f"<p>{prose(1, 60)}",
+        f"<h3><a href='#part'>{prose(2, 3)}</a></h3>",
+        f"<p>{prose(3, 25)}",
+        f"<p>Read <a href=/paper>{prose(4, 6)}</a> first.",
+        f"<p>{prose(5, 40)}",
+    ]
+    html = f"<h1><a href=/>Logo</a></h1>{LINKS}" + container.replace("@", "".join(blocks) + LINKS)
+    assert main_text_of(html, tree).split("\n\n") == [re.sub("<[^>]*>", "", block) for block in blocks]
+
+
+@pytest.mark.parametrize("above", ["<h1>{}</h1><p>{}</p>", "<article><h1>{}</h1><p>{}</p></article>"])
+def test_an_article_below_its_title_and_summary_is_no_teaser(tree, above):
+    html = above.format(prose(0, 5), prose(1, 20)) + f"<article><p>{prose(2, 60)}</article>"
+    assert main_text_of(html, tree).endswith(prose(2, 60))
+
+
 def test_the_tree_follows_its_labels(spark):
     pages = [(f"<p>{prose(n, 2)}<p>{prose(n, 10)}", prose(n, 2)) for n in range(5)] + [(None, None)]
     labelled = rows_of(spark, "html string, main_text string", *pages)

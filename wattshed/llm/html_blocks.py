@@ -8,9 +8,10 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterable
 from dataclasses import dataclass
 from html import unescape
-from itertools import chain, islice
+from itertools import chain, dropwhile, islice, takewhile
 from typing import NamedTuple
 
 # Element names of the HTML standard, by their effect on text.
@@ -26,7 +27,7 @@ RAW_TEXT_TAGS = "iframe noembed noframes noscript script style textarea title".s
 ENDED_BY = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}}
 ENDED_BY |= {"tr": {"tr"}, "p": BLOCK_TAGS}
 
-# Element names, and words in class, id and role, by which authors mark a page's furniture and its content.
+# Element names, and words in the naming attributes, by which authors mark a page's furniture and its content.
 FURNITURE_TAGS = frozenset("aside dialog footer form menu nav search".split())
 FURNITURE_WORDS = frozenset(
     """ad ads adsense advert adverts advertisement advertising alert alertdialog aside banner breadcrumb breadcrumbs
@@ -36,6 +37,7 @@ FURNITURE_WORDS = frozenset(
     social sponsor sponsored subscribe toolbar topbar widget""".split()
 )
 CONTENT_WORDS = frozenset("article content entry main post story".split())
+NAMING_ATTRIBUTES = ("class", "id", "role", "aria-label")
 
 # Grades of containers. Outside an article element, those of the page's core and of a content mark add up.
 MARKED, CORE, ARTICLE = 1, 2, 4
@@ -51,6 +53,8 @@ MARKUP = re.compile(
 )
 ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# Names such as has-comments and tag-social say what an element has or is about, not what it is.
+QUALIFIER = re.compile(r"(?<![\w-])(?:category|has|no|tag|with|without)[-_]\S*+")
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 LONG_NUMBER = re.compile(r"&#0*(\d{1,8})\d*")
 
@@ -59,7 +63,8 @@ class Features(NamedTuple):
     """What the classifier sees of a block.
 
     ``container`` grades what is around the block, from nothing special (0) to an article element.
-    ``outranked`` says that other text of the page has a higher grade.
+    ``outranked`` says that other text of the page has a higher grade. A ``title`` is a heading
+    outside the furniture with which the grade rises.
     """
 
     words: int
@@ -69,6 +74,7 @@ class Features(NamedTuple):
     next_words: int
     next_link_density: float
     heading: bool
+    title: bool
     furniture: bool
     container: int
     outranked: bool
@@ -76,18 +82,25 @@ class Features(NamedTuple):
 
 @dataclass(eq=False)
 class Element:
-    """An element with what it inherits from those around it. ``block`` is the tag of the nearest block element."""
+    """An element with what it inherits from those around it.
+
+    ``block`` is the tag of the nearest block element, and ``article`` is the nearest article element.
+    """
 
     tag: str
     parent: Element | None = None
     block: str = ""
     unseen: bool = False
     link: bool = False
+    article: Element | None = None
     container: int = 0
     furniture: bool = False
     holds_title: bool = False
     characters: int = 0
 
+    def __post_init__(self) -> None:
+        self.article = self if self.tag == "article" else self.parent and self.parent.article
+
 
 Run = tuple[str, Element]
 
@@ -96,18 +109,19 @@ def _element(tag: str, markup: str, parent: Element) -> Element:
     attributes = {name.lower(): value for name, value in ATTRIBUTE.findall(markup)} if markup else {}
     names = set()
     if attributes and tag not in ("html", "body"):
-        named = " ".join(attributes.get(key, "") for key in ("class", "id", "role"))
-        names = set(map(str.lower, NAME_WORD.findall(named)))
+        named = " ".join(attributes.get(key, "") for key in NAMING_ATTRIBUTES)
+        names = set(map(str.lower, NAME_WORD.findall(QUALIFIER.sub("", named))))
     hidden = "hidden" in attributes or ("style" in attributes and bool(HIDING_STYLE.search(attributes["style"])))
     # An article's own header holds its title, and a heading's id often repeats its words.
     page_header = (tag == "header" or "header" in names) and not parent.container and not names & CONTENT_WORDS
     marked = tag not in HEADINGS and (page_header or tag in FURNITURE_TAGS or bool(names & FURNITURE_WORDS))
+    bookmark = parent.block in HEADINGS and attributes.get("href", "").lstrip("'\"").startswith("#")
     return Element(
         tag,
         parent,
         block=tag if tag in BLOCK_TAGS else parent.block,
         unseen=parent.unseen or hidden or tag in UNSEEN_TAGS,
-        link=parent.link or (tag == "a" and "href" in attributes),
+        link=parent.link or (tag == "a" and "href" in attributes and not bookmark),
         container=max(parent.container, ARTICLE if tag == "article" else MARKED * bool({tag, *names} & CONTENT_WORDS)),
         furniture=marked,
         holds_title=tag in ("h1", "main"),
@@ -129,6 +143,7 @@ class _Page:
                 self._tag(markup["tag"].lower(), bool(markup["closing"]), markup["attributes"])
         self._text(html[position:])
         self._settle_furniture()
+        self._mark_side_articles()
         if all(element.container < ARTICLE or element.furniture for element in self.elements):
             self._grade_core()
 
@@ -162,14 +177,33 @@ class _Page:
             self._current = self._current.parent
 
     def _settle_furniture(self) -> None:
-        """Pass the mark of furniture inwards, except from a wrapper: an element with the title and most of the text."""
+        """Pass the mark of furniture inwards, but neither into the main element nor from a wrapper.
+
+        A wrapper holds the title, and is an article or has most of the page's text.
+        """
         root, *inner = self.elements
         for element in reversed(inner):
             element.parent.characters += element.characters
             element.parent.holds_title |= element.holds_title
         for element in inner:
-            wrapper = element.holds_title and 2 * element.characters > root.characters
-            element.furniture = element.parent.furniture or (element.furniture and not wrapper)
+            wrapper = element.holds_title and (element.tag == "article" or 2 * element.characters > root.characters)
+            inherited = element.parent.furniture and element.tag != "main"
+            element.furniture = inherited or (element.furniture and not wrapper)
+
+    def _characters_under_title(self) -> int:
+        """How much plain text follows the first title before an article begins or ends. A linked logo is no title."""
+        runs = [run for run in chain.from_iterable(self.blocks) if not run[1].furniture and not run[0].isspace()]
+        runs = list(dropwhile(lambda run: run[1].block != "h1" or (run[1].link and not run[1].container), runs))
+        under = takewhile(lambda run: run[1].article is runs[0][1].article, runs)
+        return sum(len(text.strip()) for text, element in under if not element.link and element.block not in HEADINGS)
+
+    def _mark_side_articles(self) -> None:
+        """Take an untitled article for a teaser or a reader's comment if the text under the title is longer."""
+        untitled = [element for element in self.elements if element.tag == "article" and not element.holds_title]
+        if untitled:
+            lead = self._characters_under_title()
+            for element in self._within(article for article in untitled if article.characters < lead):
+                element.furniture = True
 
     def _grade_core(self) -> None:
         """Grade the core of a page without an article: its smallest proper part with the title and most plain text."""
@@ -180,11 +214,17 @@ class _Page:
         for element in reversed(inner):
             plain[element.parent] += plain[element]
         parts = (part for part in reversed(inner) if part.tag in CORE_TAGS and part.characters < root.characters)
-        inside = set(islice((part for part in parts if part.holds_title and 2 * plain[part] > plain[root]), 1))
-        for element in inner:
-            if element in inside or element.parent in inside:
+        cores = (part for part in parts if part.holds_title and 2 * plain[part] > plain[root])
+        for element in self._within(islice(cores, 1)):
+            element.container = min(element.container + CORE, ARTICLE)
+
+    def _within(self, parts: Iterable[Element]) -> set[Element]:
+        """The parts and all elements inside them."""
+        inside = set(parts)
+        for element in self.elements:
+            if element.parent in inside:
                 inside.add(element)
-                element.container = min(element.container + CORE, ARTICLE)
+        return inside
 
 
 class _Block(NamedTuple):
@@ -222,6 +262,7 @@ def text_blocks(html: str | None) -> list[tuple[str, Features]]:
             Features(
                 *(measure for each in (block, before, after) for measure in (each.words, each.link_density)),
                 block.heading,
+                block.heading and not block.furniture and block.container > before.container,
                 block.furniture,
                 block.container,
                 block.container < best,
