@@ -107,15 +107,26 @@ def _rendered(turns: Column, template: ChatTemplate) -> tuple[Column, Column]:
     return text, F.aggregate(turns, nothing, with_turn)["spans"]
 
 
+def _holds_markers(turns: Column, template: ChatTemplate) -> Column:
+    """Whether a role or a text holds what opens or ends a turn, and so could pass for a turn of its own."""
+    markers = list(filter(None, (template.before_role.strip(), template.after_text.strip())))
+
+    def is_held(marker: Column) -> Column:
+        return F.exists(turns, lambda turn: turn["role"].contains(marker) | turn["text"].contains(marker))
+
+    return F.exists(F.lit(markers).cast("array<string>"), is_held)
+
+
 def format_chats(
     turns: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_part: int = TURNS_PER_PART
 ) -> DataFrame:
     """Render the maximal conversations among ``(conv_id, turn, role, text)`` rows.
 
-    Returns ``(conv_id, part, n_turns, copies, text, loss_spans)``. A conversation is one row, part 0,
-    and goes on in further rows after every ``turns_per_part`` turns. ``copies`` counts the logged
-    conversations equal to it. ``loss_spans`` are the half-open ranges of code points that hold the
-    trained role's texts with their end markers.
+    Returns ``(conv_id, part, n_turns, copies, text, loss_spans, holds_markers)``. A conversation is one
+    row, part 0, and goes on in further rows after every ``turns_per_part`` turns. ``copies`` counts the
+    logged conversations equal to it. ``loss_spans`` are the half-open ranges of code points that hold the
+    trained role's texts with their end markers. Texts are rendered unchanged, and ``holds_markers`` warns
+    of a row in which one contains the template's own markers, which a tokenizer would take for real ones.
 
     Only the order of the turn numbers matters. Null numbers come last, different turns with one
     number stand in the order of their hashes, and a repeated row counts once. A null role is
@@ -139,6 +150,7 @@ def format_chats(
         .select(F.struct("conv_id", "part").alias("name"), "copies")
     )
     text, spans = _rendered(F.col("turns"), template)
+    warning = _holds_markers(F.col("turns"), template).alias("holds_markers")
     return parts.join(wanted, "name").select(
-        "name.*", F.size("turns").alias("n_turns"), "copies", text.alias("text"), spans.alias("loss_spans")
+        "name.*", F.size("turns").alias("n_turns"), "copies", text.alias("text"), spans.alias("loss_spans"), warning
     )
