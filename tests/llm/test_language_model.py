@@ -10,9 +10,9 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import documents, lower_words, odd_rows, prose
-from tests.support import assert_same_rows, tuples
+from tests.support import assert_same_rows, rows_of, tuples
 from wattshed.llm import queries
-from wattshed.llm.language_model import LanguageModel, ModelSettings
+from wattshed.llm.language_model import LanguageModel, ModelSettings, deal_into_shards
 from wattshed.llm.log_bilinear import END, Scorer, Weights, add_gradient, contexts_of, initial_parameters
 
 SMALL = ModelSettings(word_symbols=12, ending_classes=7, width=6, phases=2, shard_tokens=9000, frequent_tokens=64)
@@ -86,6 +86,12 @@ def test_counts_are_exact_and_the_layout_has_no_say(spark):
     assert_same_rows(one.drop("score", "perplexity"), other.drop("score", "perplexity"))
 
 
+def test_the_repeats_of_one_row_are_shared_among_all_shards(spark):
+    streams = rows_of(spark, "draw long, symbols binary", *[(2**63 - 1, b"hot")] * 400, (-1, b"one"), (6, b"two"))
+    dealt = deal_into_shards(streams.repartition(3), 4).groupBy("symbols", "shard").count()
+    assert tuples(dealt) == [*((b"hot", shard, 100) for shard in range(4)), (b"one", 3, 1), (b"two", 2, 1)]
+
+
 def test_the_model_learns_word_order(spark):
     draw = random.Random(0)
 

@@ -23,8 +23,9 @@ from pyspark.sql import functions as F
 
 from wattshed.llm.batches import Batches, as_lists, chunks, offsets_of, sums_by_run
 from wattshed.llm.log_bilinear import END, Scorer, contexts_of, initial_parameters, train
-from wattshed.llm.rows import document_id
+from wattshed.llm.rows import document_id, possibly_among, surely_not_among
 from wattshed.llm.words import or_empty, split_words
+from wattshed.operators.ordering import with_rank
 from wattshed.runtime import materialize
 
 END_TOKEN = ""
@@ -145,18 +146,30 @@ class Lexicon:
         return symbols, counts
 
 
-def _symbol_streams(docs: DataFrame, lexicon: Lexicon, shards: int) -> DataFrame:
-    """``(shard, symbols)`` per document. A hash of the row picks its shard, so the layout of ``docs`` has no say."""
+def _symbol_streams(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """``(draw, symbols)`` per document; ``draw`` is a hash of its id and text."""
 
     def encode(batches: Batches) -> Batches:
         for chunk in chunks(batches):
             tokens, numbers, lengths = _tokens(chunk["text"])
             symbols = lexicon.look_up(tokens)[0].astype(SYMBOL_TYPE)[numbers]
             streams = [stream.tobytes() for stream in np.split(symbols, offsets_of(lengths)[1:-1])]
-            yield pa.record_batch({"shard": chunk["shard"], "symbols": pa.array(streams, pa.binary())})
+            yield pa.record_batch({"draw": chunk["draw"], "symbols": pa.array(streams, pa.binary())})
 
-    shard = F.pmod(F.xxhash64(document_id(), or_empty()), F.lit(shards)).alias("shard")
-    return docs.select(shard, or_empty().alias("text")).mapInArrow(encode, "shard long, symbols binary")
+    draw = F.xxhash64(document_id(), or_empty()).alias("draw")
+    return docs.select(draw, or_empty().alias("text")).mapInArrow(encode, "draw long, symbols binary")
+
+
+def deal_into_shards(streams: DataFrame, shards: int) -> DataFrame:
+    """``(shard, symbols)`` for every ``(draw, symbols)``. The draw picks the shard, so the layout has no say.
+
+    Repeats of a row take the following shards in turn, or any number of them would meet in one task.
+    """
+    stored = materialize(streams.withColumn("row", F.monotonically_increasing_id()))
+    repeated = materialize(stored.groupBy("draw").count().where("count > 1"))
+    in_turn = materialize(with_rank(possibly_among(stored, repeated, "draw"), ["row"], "turn", ["draw"]))
+    single = surely_not_among(stored, repeated, "draw").withColumn("turn", F.lit(1))
+    return single.unionByName(in_turn).selectExpr(f"(pmod(draw, {shards}) + turn - 1) % {shards} as shard", "symbols")
 
 
 def _train_phase(
@@ -198,7 +211,7 @@ class LanguageModel:
         train_tokens = int(lexicon.seen.sum())
 
         shards = settings.phases * max(math.ceil(train_tokens / settings.shard_tokens / settings.phases), 1)
-        streams = materialize(_symbol_streams(docs, lexicon, shards))
+        streams = deal_into_shards(_symbol_streams(docs, lexicon), shards)
         parameters = initial_parameters(settings.symbols, settings.width, settings.seed)
         schedule = np.linspace(settings.learning_rate, 0, settings.phases * settings.steps, endpoint=False)
         for phase, rates in enumerate(np.split(schedule, settings.phases)):
