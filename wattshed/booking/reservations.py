@@ -12,7 +12,7 @@ from wattshed.booking.orders import ADMIN_LIST_SIZE
 from wattshed.booking.stations import piles_of
 from wattshed.functions.clock import clock_text, time_literal
 from wattshed.functions.parsing import parse_clock
-from wattshed.functions.text import label
+from wattshed.functions.text import UNKNOWN, label
 from wattshed.operators.frames import union_all
 from wattshed.operators.grids import explode_range
 from wattshed.operators.joins import salted_join
@@ -55,6 +55,19 @@ def with_deadlines(reservations: DataFrame) -> DataFrame:
     )
 
 
+def _numbered(listed: DataFrame) -> DataFrame:
+    """Add ``list_no`` and ``group_no``. The pairs of labels are few, so one sort can keep a count for each."""
+    groups = {
+        f"{kind}_{status}": (F.col("kind_label") == kind) & (F.col("status_label") == status)
+        for kind in (*labels(ReservationKind), UNKNOWN)
+        for status in (*labels(ReservationStatus), UNKNOWN)
+    }
+    counts = {"list_no": F.lit(1)} | {group: is_member.cast("int") for group, is_member in groups.items()}
+    group_no = F.coalesce(*(F.when(is_member, F.col(group)) for group, is_member in groups.items()))
+    counted = with_running_totals(listed, [F.desc("reservation_id")], counts)
+    return counted.select(*listed.columns, "list_no", group_no.alias("group_no"))
+
+
 def admin_list(
     reservations: DataFrame, stations: DataFrame, users: DataFrame, status: int | None = None, kind: int | None = None
 ) -> DataFrame:
@@ -80,10 +93,7 @@ def admin_list(
             F.zeroifnull("place").cast("int").alias("queue_position"),
         )
     )
-    newest_first = [F.desc("reservation_id")]
-    numbered = with_rank(listed, newest_first, "list_no")
-    grouped = with_rank(numbered, newest_first, "group_no", ["kind_label", "status_label"])
-    return grouped.withColumn("in_admin_list", F.col("list_no") <= ADMIN_LIST_SIZE)
+    return _numbered(listed).withColumn("in_admin_list", F.col("list_no") <= ADMIN_LIST_SIZE)
 
 
 def conflicts(reservations: DataFrame) -> DataFrame:

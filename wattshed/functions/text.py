@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+UNKNOWN = "unknown"
 OUTER_WHITE_SPACE = r"\A\p{IsWhite_Space}+|\p{IsWhite_Space}+\z"
 
 
@@ -20,7 +21,7 @@ def contains_text(text: Column | str, wanted: str, ascii_case_only: bool = False
     return F.coalesce(fold(text).contains(fold(F.lit(wanted))), F.lit(False))
 
 
-def label(code: Column | str, labels: Sequence[str], otherwise: str = "unknown") -> Column:
+def label(code: Column | str, labels: Sequence[str], otherwise: str = UNKNOWN) -> Column:
     """The label at position ``code``, counted from 0."""
     return F.coalesce(F.get(F.lit(list(labels)), code), F.lit(otherwise))
 
