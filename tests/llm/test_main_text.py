@@ -4,6 +4,8 @@ import re
 from html import unescape
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 
 from tests.llm.corpus import prose
 from tests.support import rows_of, tuples
@@ -14,6 +16,7 @@ from wattshed.llm.main_text import Split, extract_main_text, labelled_examples,
 LINKS = "<ul>" + "".join(f"<li><a href=/{n}>{prose(n, 2)}</a>" for n in range(4)) + "</ul>"
 OTHER = prose(9, 35)
 LONGER_THAN_THE_ARTICLE = prose(8, 400)
+VISIBLE_TAGS = [*"article aside b br div h1 h2 header li main p td tr".split(), "a href=#x", "div class='ad post'"]
 LAYOUTS = [
     f"<header>{OTHER}</header><nav>{LINKS}</nav><article>@</article><aside>{OTHER}</aside><footer>{OTHER}</footer>",
     f"<div>{OTHER}</div><main><article>@<div class='adSlot'>{OTHER}</div></article><div>{OTHER}</div></main>",
@@ -59,6 +62,13 @@ def test_blocks_of_untidy_markup(html, expected):
     assert [text for text, _ in text_blocks(html)] == expected
 
 
+@settings(database=None, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(st.sampled_from(["", "/"]), st.sampled_from(VISIBLE_TAGS))))
+def test_no_nesting_of_tags_loses_or_reorders_a_word(tags):
+    html = "".join(f"<{closing}{tag}> {n} " for n, (closing, tag) in enumerate(tags))
+    assert " ".join(text for text, _ in text_blocks(html)).split() == list(map(str, range(len(tags))))
+
+
 def test_a_block_knows_the_words_and_link_density_of_its_neighbours():
     _, (_, middle), _ = text_blocks("<p><a href=x>all link</a><p>one two three<p>half<a href=x>link</a>")
     assert middle[:6] == (3, 0.0, 2, 1.0, 1, 0.5)
