@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import documents, words
 from tests.support import rows_of, tuples
-from wattshed.llm.batches import chunks, whole_groups
+from wattshed.llm.batches import CHUNK_BYTES, chunks, map_texts, whole_groups
 from wattshed.llm.components import connected_components
 from wattshed.llm.rows import keep_documents, look_up, possibly_among, text_tag
 from wattshed.llm.words import split_words
@@ -66,3 +66,12 @@ def test_a_filter_of_any_size_lets_every_member_through(spark):
     roomy, full = ({row.id for row in possibly_among(rows, members, "id", size).collect()} for size in (128, 1))
     assert set(range(0, 5000, 50)) <= roomy & full
     assert len(roomy) < 110 < len(full)
+
+
+def test_long_texts_reach_python_in_batches_of_bounded_size(spark):
+    def sizes(batches):
+        return (pa.record_batch({"texts": [len(batch)]}) for batch in batches)
+
+    texts = spark.range(20, numPartitions=1).selectExpr(f"repeat('x', {CHUNK_BYTES // 4}) as text")
+    counts = [row.texts for row in map_texts(texts, sizes, "texts long").collect()]
+    assert sum(counts) == 20 and max(counts) <= 5

@@ -2,16 +2,36 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
+
+from wattshed.runtime import set_defaults
 
 Batches = Iterable[pa.RecordBatch]
 
 CHUNK_BYTES = 2**22
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def map_texts(rows: DataFrame, transform: Callable[[Batches], Batches], schema: StructType | str) -> DataFrame:
+    """``mapInArrow`` for rows with whole texts, in little memory outside the executors' heaps.
+
+    A task holds a batch several times over, in the JVM and in Python. So batches are limited to
+    ``CHUNK_BYTES`` unless the session sets their size, and a worker returns its buffers before it idles.
+    """
+
+    def transform_and_release(batches: Batches) -> Batches:
+        yield from transform(batches)
+        pa.default_memory_pool().release_unused()
+
+    set_defaults(rows.sparkSession, {BATCH_BYTES_SETTING: str(CHUNK_BYTES)})
+    return rows.mapInArrow(transform_and_release, schema)
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:

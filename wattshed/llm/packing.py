@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from wattshed.llm.batches import Batches, chunks, offsets_of
+from wattshed.llm.batches import Batches, chunks, map_texts, offsets_of
 from wattshed.llm.rows import document_id
 from wattshed.llm.tokenizing import ID_TYPE, Encoder
 from wattshed.llm.words import or_empty
@@ -175,7 +175,7 @@ def pack(docs: DataFrame, vocabulary: str, packing: Packing) -> DataFrame:
         return pa.Table.from_batches(_piece_rows(windows, sequence_ids, partition), PIECE)
 
     schema = from_arrow_schema(PIECE)
-    pieces = materialize(docs.select(document_id(), or_empty().alias("text")).mapInArrow(pack_partition, schema))
+    pieces = materialize(map_texts(docs.select(document_id(), or_empty().alias("text")), pack_partition, schema))
     neighbours = F.expr(f"partition div {PARTITIONS_PER_MERGE}")
     merged = pieces.where("sequence_id is null").groupBy(neighbours).applyInArrow(merge_leftovers, schema)
     return pieces.where("sequence_id is not null").unionByName(merged).drop("partition")

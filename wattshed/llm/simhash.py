@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattshed.llm.batches import Batches, chunks, group_starts, ranges, whole_groups
+from wattshed.llm.batches import Batches, chunks, group_starts, map_texts, ranges, whole_groups
 from wattshed.llm.bit_planes import linked_roots
 from wattshed.llm.components import connected_components
 from wattshed.llm.rows import document_id, keep_documents, look_up, text_tag
@@ -27,6 +27,7 @@ from wattshed.runtime import materialize
 
 HASH_SEED = 42
 BUCKET_LIMIT = 8192
+CHUNK_BYTES = 2**19
 
 
 def _majority_bits(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -57,12 +58,12 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     """
 
     def compute(batches: Batches) -> Batches:
-        for chunk in chunks(batches):
+        for chunk in chunks(batches, CHUNK_BYTES):
             prints = pa.array(_fingerprint(chunk["text"], shingle_words))
             yield chunk.drop_columns("text").append_column("fingerprint", prints)
 
     texts = docs.select(document_id(), text_tag(), or_empty().alias("text"))
-    return texts.mapInArrow(compute, "doc_id long, text_tag int, fingerprint long")
+    return map_texts(texts, compute, "doc_id long, text_tag int, fingerprint long")
 
 
 def _parts(bits: Column, count: int) -> Column:
