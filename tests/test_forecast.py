@@ -7,6 +7,7 @@ from datetime import date, timedelta
 import numpy as np
 import pytest
 from pyspark.ml.linalg import Vectors
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, at, rows_of, tuples
@@ -104,6 +105,25 @@ def test_a_failed_fit_is_recorded_and_spares_the_other_stations(hourly, table):
     assert tuples(forecasts.groupBy("station_id").count()) == [(1, 96)]
 
 
+@pytest.mark.parametrize(("rows", "least", "partitions"), [(1000, 4, 4), (1000, 7, 7), (1_300_000, 4, 6)])
+def test_more_train_rows_give_more_partitions_and_not_larger_ones(lake, monkeypatch, rows, least, partitions):
+    fit, sizes = GBTRegressor.fit, []
+
+    def watched(regressor, samples):
+        sizes.extend(size for _, size in samples.groupBy(F.spark_partition_id()).count().collect())
+        return fit(regressor, samples)
+
+    monkeypatch.setattr(GBTRegressor, "fit", watched)
+    hours = lake.spark.range(rows).selectExpr(
+        "id % 500 as station_id", f"timestampadd(HOUR, id div 500, timestamp_ntz'{START}') as event_hour"
+    )
+    label, settings = F.expr("double(station_id)"), Boosting(trees=1, depth=1, partitions=least)
+    with lake.new_version("model") as version:
+        fit_and_store(version, "next_hour", hours, ["station_id"], label, features.KEY, settings)
+    assert max(sizes) <= 250_000
+    assert (len(sizes), sum(sizes)) == (partitions, rows)
+
+
 @pytest.mark.parametrize("kind", ["own", "shared"])
 def test_each_step_is_the_model_on_features_of_its_own_earlier_predictions(lake, hourly, table, kind):
     """Writing a day's forecasts into the load and running the real feature job must give them back."""
