@@ -2,14 +2,14 @@
 
 import math
 import re
-from datetime import date
+from datetime import date, timedelta
 from decimal import Decimal
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.support import at, local_path, rows_of, table_of, tuples
-from wattshed.streaming.feed_streams import LatestStatus, QuarterLoad, SnapshotQuality
+from wattshed.streaming.feed_streams import LatestStatus, PeakAlerts, QuarterLoad, SnapshotQuality
 from wattshed.streaming.order_streams import DistinctOrders, ReservationTimers, UserVisits
 from wattshed.streaming.tables import AppendTable, UpsertTable
 
@@ -137,6 +137,30 @@ def test_an_older_snapshot_never_replaces_a_newer_state(spark, tmp_path, station
     assert (tmp_path / "totals.json").read_text().startswith('{"busy": 3, "idle": 0, "fault": 1')
 
 
+@pytest.mark.parametrize("first", ["2026-07-04 00:00", "1969-12-31 10:15"])
+def test_sliding_hours_share_their_state_and_count_late_and_repeated_readings(spark, tmp_path, first):
+    def time_of(quarter):
+        return at(first) + timedelta(minutes=15 * quarter)
+
+    def snapshots(powers):
+        return [SNAPSHOT | {"record_time": time_of(n), "charging_power_kw": kw} for n, kw in powers.items()]
+
+    job = PeakAlerts(spark, str(tmp_path), rows_of(spark, "station_id bigint, capacity_kwh double", (1, 10.0)))
+    early = {n: float(n * 7 % 23) for n in range(96) if n % 5}
+    late = {n: float(40 - n * 11 % 41) for n in range(0, 96, 3)}
+    table_of(spark, job.source, *snapshots(early)).write.parquet(f"{job.folder}/inbox")
+    query = job.start(f"{job.folder}/inbox")
+    query.awaitTermination()
+
+    greatest, expected = {n: max(early.get(n, 0), late.get(n, 0)) for n in early | late}, []
+    for start in range(-3, 96):
+        readings = [greatest[n] for n in range(start, start + 4) if n in greatest]
+        if sum(readings) / 4 > 8.5:
+            expected.append((time_of(start), len(readings), sum(readings) / 4))
+    assert tuples(deliver(job, *snapshots(late)), "window_start", "readings", "load_kwh") == expected
+    assert sum(batch.stateOperators[0].numRowsUpdated for batch in query.recentProgress) == 5
+
+
 def test_resent_orders_are_stored_once_and_a_crash_loses_none(spark, tmp_path, monkeypatch):
     job = DistinctOrders(spark, str(tmp_path))
     orders = [{}, {"charge_start_time": 1}, {"charge_start_time": 2}, {"total_fee": 0.0}, {"total_fee": math.nan}]

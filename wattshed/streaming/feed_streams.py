@@ -10,7 +10,7 @@ from wattshed.feed.checks import check_snapshots, typed_sessions
 from wattshed.feed.load import HOUR_QUARTERS, allocated
 from wattshed.forecast.capacity import PEAK_SHARE
 from wattshed.functions.clock import QUARTER, cell_of, cell_start, on_grid
-from wattshed.functions.numbers import finite
+from wattshed.functions.numbers import finite, floor_div
 from wattshed.operators.frames import join_nulls_equal, union_all
 from wattshed.runtime import concurrently
 from wattshed.sources.files import Files
@@ -19,6 +19,7 @@ from wattshed.streaming.runner import StreamJob, cached, first_arrivals
 from wattshed.streaming.tables import UpsertTable, day_number
 
 QUARTER_KEY = ("station_id", "record_time")
+BLOCK_WINDOWS = 24
 
 
 def _days_of(rows: DataFrame) -> set[int]:
@@ -61,7 +62,11 @@ class QuarterLoad(StreamJob):
 
 
 class PeakAlerts(StreamJob):
-    """Sliding hours in which a station's measured load passes 85% of its ``capacity_kwh``."""
+    """Sliding hours in which a station's measured load passes 85% of its ``capacity_kwh``.
+
+    Neighbouring windows share most of their readings, so one row of state holds the quarters of a whole
+    block of windows. A row per window would put four copies of every reading into a task's memory.
+    """
 
     source = "feed_snapshots"
 
@@ -72,27 +77,33 @@ class PeakAlerts(StreamJob):
         self.alerts = UpsertTable(spark, f"{folder}/alerts", columns, ["station_id", "window_start"])
 
     def writer(self, arrivals: DataFrame) -> DataStreamWriter:
-        # A window keeps the greatest reading of each of its quarters. Repeats then change nothing,
-        # and its load can only rise, so an alert never has to be withdrawn.
-        quarters = {f"kw_{place}": place for place in range(HOUR_QUARTERS)}
-        windows = (
+        # A quarter keeps its greatest reading. Repeats then change nothing, and a window's
+        # load can only rise, so an alert never has to be withdrawn.
+        cell, place, first_cell = F.col("cell"), F.col("place"), F.col("block") * BLOCK_WINDOWS
+        overhang = HOUR_QUARTERS - 1
+        in_blocks = F.sequence(floor_div(cell - overhang, BLOCK_WINDOWS), floor_div(cell, BLOCK_WINDOWS))
+        greatest = (F.expr(f"max(if(place = {n}, charging_power_kw, null))") for n in range(BLOCK_WINDOWS + overhang))
+        blocks = (
             arrivals.where(on_grid(F.col("record_time"), QUARTER) & (finite("charging_power_kw") >= 0))
-            .withColumn("place", F.explode(F.lit(list(quarters.values()))))
-            .groupBy("station_id", (cell_of("record_time", QUARTER) - F.col("place")).alias("first_cell"))
-            .agg(
-                *(
-                    F.expr(f"max(if(place = {place}, charging_power_kw, null)) as {name}")
-                    for name, place in quarters.items()
-                )
-            )
+            .withColumn("cell", cell_of("record_time", QUARTER))
+            .withColumn("block", F.explode(in_blocks))
+            .withColumn("place", cell - first_cell)
+            .groupBy("station_id", "block")
+            .agg(F.array(*greatest).alias("quarters_kw"))
+        )
+        quarters = [F.get("quarters_kw", place + n) for n in range(HOUR_QUARTERS)]
+        windows = (
+            blocks.join(self.capacities, "station_id")
+            .withColumn("place", F.explode(F.lit(list(range(BLOCK_WINDOWS)))))
             .select(
                 "station_id",
-                cell_start(F.col("first_cell"), QUARTER).alias("window_start"),
-                sum(F.col(name).isNotNull().cast("int") for name in quarters).alias("readings"),
-                (sum(F.zeroifnull(name) for name in quarters) / HOUR_QUARTERS).alias("load_kwh"),
+                cell_start(first_cell + place, QUARTER).alias("window_start"),
+                sum(kw.isNotNull().cast("int") for kw in quarters).alias("readings"),
+                (sum(F.zeroifnull(kw) for kw in quarters) / HOUR_QUARTERS).alias("load_kwh"),
+                "capacity_kwh",
             )
         )
-        alerts = windows.join(self.capacities, "station_id").where(f"round(load_kwh / capacity_kwh, 6) > {PEAK_SHARE}")
+        alerts = windows.where(f"readings > 0 and round(load_kwh / capacity_kwh, 6) > {PEAK_SHARE}")
         return alerts.writeStream.outputMode("update").foreachBatch(self.alerts.upsert)
 
     def result(self) -> DataFrame:
