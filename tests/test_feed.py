@@ -76,6 +76,29 @@ def test_other_content_for_the_same_date_is_refused(lake, tmp_path):
     assert tuples(delivery.read_raw(lake, "weather"), "dt", "precipitation") == [(date(2026, 7, 4), 0)]
 
 
+def test_a_repeated_delivery_is_checked_without_being_staged(lake, tmp_path, monkeypatch):
+    sound, swapped = header("weather"), header("weather").replace("temp_high,temp_low", "temp_low,temp_high")
+    folder = deliver(tmp_path / "first", [sound, *[WEATHER_DAY] * 4])
+    manifests = tuples(delivery.ingest_delivery(lake, folder))
+    monkeypatch.setattr(delivery, "materialize", lambda rows: pytest.fail("the delivery was staged again"))
+    assert tuples(delivery.ingest_delivery(lake, folder)) == manifests
+    faulty = deliver(tmp_path / "second", [sound, *[WEATHER_DAY] * 3], [swapped, WEATHER_DAY])
+    with pytest.raises(delivery.DeliveryRefused, match="header"):
+        delivery.ingest_delivery(lake, faulty)
+
+
+def test_checks_of_landed_sessions_do_not_parse_their_text_again(lake, tmp_path):
+    folder = deliver(tmp_path / "delivery", [header("weather")])
+    # A made-up session whose fees and end cannot be read.
+    session = "1, 2.5 ,1e3,2026-07-04 08:00:00,2026-07-04" + "," * 17
+    (tmp_path / "delivery" / "session.csv").write_text(f"{header('session')}\n{session}\n")
+    delivery.ingest_delivery(lake, folder)
+    checked = RawFeed.from_lake(lake).checked("session")
+    assert "RLIKE" not in checked._jdf.queryExecution().optimizedPlan().toString()
+    shown = checked.selectExpr("kwh_total", "charging_fees", "hour(created)", "ended", "raw_values.ended as text")
+    assert tuples(shown) == [(2.5, None, 8, None, "2026-07-04")]
+
+
 def test_the_checksum_sees_content_and_not_order(spark):
     def checksum(*rows):
         return row_checksum(rows_of(spark, "a string, b string", *rows))[1]
