@@ -71,6 +71,16 @@ def test_upcoming_hours_repeat_the_training_features_from_the_past_alone(hourly,
     assert features.upcoming_hours(hourly, START + timedelta(hours=400)).isEmpty()
 
 
+def test_upcoming_hours_take_only_the_baseline_from_earlier_weeks(hourly, table):
+    # Made-up text that cannot be cast, so that building a feature from these hours fails.
+    unreadable = hourly.withColumn("orders", F.expr("if(event_hour <= '2026-03-09 05:00:00', 'x', string(orders))"))
+    upcoming = features.upcoming_hours(unreadable, at("2026-03-16 05:00"))
+    assert_same_rows(
+        upcoming.where("step = 1").select(*FEATURES, "baseline_8week"),
+        table.where("event_hour = '2026-03-16 06:00:00'").select(*FEATURES, "baseline_8week"),
+    )
+
+
 def test_targets_cross_neither_gaps_nor_splits(table):
     six_hours = features.direct_targets(table).where("horizon = 6 and station_id = 2")
     splits = dict(tuples(six_hours, "event_hour", "split"))
